@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?>{_QUOTED}|[^",\r\n]*+)'
 _FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"

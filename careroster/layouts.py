@@ -7,6 +7,9 @@ import re
 # A record number names a patient only within one facility.
 PATIENT = ["facility", "mrn"]
 
+# What tells people apart across facilities.
+NAME_AND_BIRTH = ("first_name", "last_name", "birth_date")
+
 # The record number under which front desks book all walk-in patients.
 WALK_IN_MRN = "999999999"
 

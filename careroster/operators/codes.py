@@ -26,6 +26,11 @@ def canonical_codes(frame: DataFrame, column: str) -> DataFrame:
     return frame.withColumn(column, sorted_distinct(split_codes(column)))
 
 
+def with_row_codes(roster: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the distinct codes in a row's code columns as the sorted array `codes`."""
+    return canonical_codes(combine_columns(roster, columns, "codes"), "codes")
+
+
 def explode_codes(entries: DataFrame, column: str = "code") -> DataFrame:
     """One row for each code in a cell, repeats included. A cell without codes gives none."""
     return entries.withColumn(column, F.explode(split_codes(column)))

@@ -11,7 +11,7 @@ from careroster.functions.logic import any_of, is_true
 from careroster.functions.text import is_blank, is_missing
 from careroster.operators.schema import FLAG
 from careroster.operators.skew import enrich_by_key
-from careroster.profiles import Gate
+from careroster.profiles import Gate, Profile
 
 
 def fails(gate: Gate | None) -> Column:
@@ -29,6 +29,11 @@ def fails(gate: Gate | None) -> Column:
     return value.isNotNull() & any_of(failures)
 
 
+def fails_any_gate(profile: Profile) -> Column:
+    """Whether one of a facility's insurance or site gates rejects the row."""
+    return any_of(map(fails, profile.gates))
+
+
 def all_missing(columns: Sequence[str]) -> Column:
     """Whether every one of the columns is null or empty."""
     return ~any_of(~is_missing(column) for column in columns)

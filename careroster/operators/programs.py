@@ -36,12 +36,20 @@ DEVICE_OF_DATA_POINT = {
 
 @dataclass(frozen=True)
 class Program:
-    """A care program, how many distinct listed codes it needs, and the columns that speak of it."""
+    """A care program and the names of the columns that speak of it.
+
+    Attributes:
+        codes_needed: How many distinct listed codes a patient must have.
+        marker: Whether one code is on the program's list.
+        codes, count: The array of a patient's listed codes, and their number.
+        label: The program's name if it is met, else null.
+    """
 
     name: str
     codes_needed: int
     marker: str
     codes: str
+    count: str
     label: str
 
     def is_met(self) -> Column:
@@ -49,8 +57,8 @@ class Program:
         return code_count(self.codes) >= self.codes_needed
 
 
-CCM = Program("CCM", codes_needed=2, marker="is_ccm", codes="ccm_codes", label="ccm_qualified")
-RPM = Program("RPM", codes_needed=1, marker="is_rpm", codes="rpm_codes", label="rpm_qualified")
+CCM = Program("CCM", 2, "is_ccm", "ccm_codes", "ccm_count", "ccm_qualified")
+RPM = Program("RPM", 1, "is_rpm", "rpm_codes", "rpm_count", "rpm_qualified")
 PROGRAMS = (CCM, RPM)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroster.functions.dates import month_of
-from careroster.functions.logic import any_of, is_true
-from careroster.operators.flags import fails
+from careroster.functions.logic import is_true
+from careroster.operators.flags import fails_any_gate
 from careroster.operators.frames import earliest_per_key
 from careroster.profiles import PAYER_ONLY, Profile
 from careroster.sources.storage import KeyedTable, StoredTable
@@ -54,9 +54,8 @@ def upsert_enrollments(
 
 def monthly_exports(tables: Tables, profile: Profile) -> DataFrame:
     """Each patient's first row in each `month` of loading, and whether it `passes` at that time."""
-    gates = (profile.primary, profile.secondary, profile.site)
     rows = identified(roster(tables, profile)).select(
-        *_EXPORTED, month_of("loaded_at").alias("month"), any_of(map(fails, gates)).alias("fails")
+        *_EXPORTED, month_of("loaded_at").alias("month"), fails_any_gate(profile).alias("fails")
     )
     excluded_since = (
         of_facilities(tables["exclusions"], [profile])

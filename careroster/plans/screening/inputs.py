@@ -18,7 +18,7 @@ class MissingInputError(ValueError):
 
 def required_inputs(profile: Profile) -> dict[str, list[str]]:
     """The tables that a facility's rules read, each with the columns read from it."""
-    gates = [gate.column for gate in (profile.primary, profile.secondary, profile.site) if gate]
+    gates = [gate.column for gate in profile.gates]
     roster_columns = ["row_id", "mrn", "home_phone", "cell_phone", "email", *gates]
     roster_columns += [*profile.code_columns, *profile.capitalized, *profile.phone_columns]
     required = {profile.roster_table: roster_columns, "exclusions": ["facility", "mrn"]}

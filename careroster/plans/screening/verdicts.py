@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from careroster.functions.logic import any_of, is_true
 from careroster.functions.text import is_blank
 from careroster.layouts import PATIENT
-from careroster.operators.codes import canonical_codes, combine_columns, explode_codes
+from careroster.operators.codes import explode_codes, with_row_codes
 from careroster.operators.flags import all_missing, eligible, fails, flag_where, marker
 from careroster.operators.frames import union_all
 from careroster.operators.programs import PROGRAMS, CodeLists, match_codes, match_row_codes, qualify
@@ -106,8 +106,7 @@ def _judge_rows(rows: DataFrame, profile: Profile, lists: CodeLists | None) -> D
     )
     if not profile.code_columns:
         return rows
-    rows = canonical_codes(combine_columns(rows, profile.code_columns, "codes"), "codes")
-    return match_row_codes(rows, lists, profile.name)
+    return match_row_codes(with_row_codes(rows, profile.code_columns), lists, profile.name)
 
 
 def _with_patient_facts(

@@ -86,6 +86,10 @@ class Profile:
     def roster_table(self) -> str:
         return f"roster_{self.name}"
 
+    @property
+    def gates(self) -> list[Gate]:
+        return [gate for gate in (self.primary, self.secondary, self.site) if gate]
+
     @property
     def has_programs(self) -> bool:
         return self.diagnosis_table or bool(self.code_columns)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroster import filesystem
 from careroster.functions.text import is_filled
-from careroster.layouts import table_column
+from careroster.layouts import PATIENT, table_column
 from careroster.operators.codes import explode_codes
-from careroster.operators.frames import union_all
+from careroster.operators.frames import earliest_per_key, union_all
 from careroster.operators.programs import CodeLists, complete_rules, with_earliest_rule
 from careroster.operators.schema import conform_headers, ensure_columns
 from careroster.profiles import PROFILES, Profile, roster_columns
@@ -63,6 +63,12 @@ def of_facilities(table: DataFrame, profiles: Iterable[Profile]) -> DataFrame:
     return table.where(F.col("facility").isin([profile.name for profile in profiles]))
 
 
+def by_facility(profiles: Iterable[Profile], value: Callable[[Profile], Column]) -> Column:
+    """An expression that takes its value from the profile of each row's own facility."""
+    facility = F.col("facility")
+    return F.coalesce(*(F.when(facility == each.name, value(each)) for each in profiles))
+
+
 def identified(rows: DataFrame) -> DataFrame:
     """The rows whose record number can name a patient: not null, empty or all spaces."""
     return rows.where(is_filled("mrn"))
@@ -87,6 +93,12 @@ def patient_rows(tables: Tables, profiles: Iterable[Profile] = PROFILES) -> Data
     return identified(rosters(tables, profiles))
 
 
+def first_rows(tables: Tables, profiles: Iterable[Profile], columns: Iterable[str]) -> DataFrame:
+    """Some columns of each patient's earliest roster row."""
+    rows = patient_rows(tables, profiles).select(*PATIENT, "row_id", *columns)
+    return earliest_per_key(rows, PATIENT)
+
+
 def patient_codes(tables: Tables) -> DataFrame:
     """One row for each code in a patient's diagnosis entries, repeats included."""
     return explode_codes(identified(tables["patient_diagnoses"]))
