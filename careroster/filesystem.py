@@ -26,3 +26,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     system, location = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The files of length zero that match a pattern, with their modification time in milliseconds."""
+    system, location = _resolve(spark, pattern)
+    return {
+        status.getPath().toString(): status.getModificationTime()
+        for status in system.globStatus(location) or ()
+        if status.getLen() == 0 and status.isFile()
+    }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from careroster.functions import csv
 from careroster.layouts import DIAGNOSES_LAYOUT, EXCLUSIONS_LAYOUT, table_column
-from careroster.operators.frames import settings_table
+from careroster.operators.frames import inline_table
 from careroster.operators.skew import enrich_by_key
 from careroster.profiles import PROFILES, Profile, roster_columns
 from careroster.workspace import checkpointed
@@ -157,4 +157,4 @@ def _expected_headers(spark: SparkSession, profiles: Sequence[Profile]) -> DataF
         "kind string, _owner string, expected_header array<string>, "
         "standard_names array<string>, slots array<int>"
     )
-    return settings_table(spark, rows, schema)
+    return inline_table(spark, rows, schema)

@@ -37,7 +37,7 @@ def left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFr
     return select_columns(rows.join(lookup, list(keys), "left"), [*rows.columns, *added])
 
 
-def settings_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
+def inline_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """A few rows of settings as a table. Arrow makes it part of the plan, with a known size."""
     if not rows:
         return spark.createDataFrame([], schema)

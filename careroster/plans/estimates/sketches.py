@@ -13,7 +13,7 @@ from careroster.functions.codes import category
 from careroster.functions.dates import hours_between, month_of
 from careroster.functions.text import folded
 from careroster.layouts import NAME_AND_BIRTH
-from careroster.operators.frames import settings_table
+from careroster.operators.frames import inline_table
 from careroster.profiles import PROFILES, Profile, with_columns
 from careroster.sources.tables import InputFolder, patient_codes, rosters
 
@@ -101,7 +101,7 @@ def approx_facility_overlap(
     names = sorted(profile.name for profile in profiles)
     wanted = [{"facility_a": a, "facility_b": b} for a, b in combinations(names, 2)]
     pairs = (
-        settings_table(spark, wanted, "facility_a string, facility_b string")
+        inline_table(spark, wanted, "facility_a string, facility_b string")
         .join(sketches.toDF("facility_a", "a"), "facility_a", "left")
         .join(sketches.toDF("facility_b", "b"), "facility_b", "left")
     )

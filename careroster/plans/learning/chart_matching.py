@@ -68,8 +68,7 @@ def learn_chart_matching(
     under `min_probability` is taken to have none.
     """
     charts = checkpointed(comparable_charts(patient_rows(InputFolder(spark, data_dir), profiles)))
-    groups = _memberships(charts, range(PATTERNS)).groupBy("fields", "group").count()
-    groups = checkpointed(groups.where(F.col("count") > 1))
+    groups = checkpointed(shared_groups(charts))
 
     model = fit(pattern_counts(groups))
     logger.info("Agreement within one person: %s", dict(zip(FIELDS, model.agreement[0].tolist())))
@@ -97,6 +96,12 @@ def comparable_charts(rows: DataFrame) -> DataFrame:
     return records.select(*PATIENT, values.alias("values"))
 
 
+def shared_groups(charts: DataFrame) -> DataFrame:
+    """The `count` of every `group` of several charts that agree in a set of `fields`."""
+    sizes = _memberships(charts, range(PATTERNS)).groupBy("fields", "group").count()
+    return sizes.where(F.col("count") > 1)
+
+
 def pattern_counts(groups: DataFrame) -> np.ndarray:
     """How many pairs of charts agree in exactly each set of fields."""
     size = F.col("count").cast("decimal(18, 0)")

@@ -11,7 +11,7 @@ from careroster.functions.codes import code_text
 from careroster.functions.text import is_filled, is_spaces
 from careroster.layouts import PATIENT
 from careroster.operators.codes import explode_codes, with_row_codes
-from careroster.operators.frames import named, settings_table, union_all
+from careroster.operators.frames import named, inline_table, union_all
 from careroster.operators.programs import match_codes, match_row_codes
 from careroster.operators.schema import audit_lengths
 from careroster.operators.skew import enrich_by_key
@@ -59,7 +59,7 @@ def profile_roster_columns(
     found = values.groupBy(*column).agg(
         *named(counts), F.max(F.length(value)).cast("bigint").alias("max_length")
     )
-    every_column = settings_table(spark, expected, "facility string, column_name string")
+    every_column = inline_table(spark, expected, "facility string, column_name string")
     return every_column.join(found, column, "left").fillna(0, list(counts))
 
 

@@ -11,7 +11,7 @@ from careroster.functions.contacts import is_usable_email, usable_phone
 from careroster.functions.text import empty_to_null, is_missing
 from careroster.layouts import PATIENT
 from careroster.operators.contacts import phone_to_call
-from careroster.operators.frames import settings_table
+from careroster.operators.frames import inline_table
 from careroster.profiles import PROFILES, Profile
 from careroster.sources.tables import InputFolder, first_rows, patient_rows
 
@@ -39,7 +39,7 @@ def contact_reachability(
         )
     )
     names = [{"facility": profile.name} for profile in profiles]
-    return settings_table(spark, names, "facility string").join(counts, "facility", "left").fillna(0)
+    return inline_table(spark, names, "facility string").join(counts, "facility", "left").fillna(0)
 
 
 def shared_phone_numbers(

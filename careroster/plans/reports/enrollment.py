@@ -12,7 +12,7 @@ from careroster.functions.logic import any_of, is_true
 from careroster.functions.text import ascii_lower, digits, is_blank, is_spaces, or_empty
 from careroster.layouts import PATIENT
 from careroster.operators.flags import eligible
-from careroster.operators.frames import named, settings_table
+from careroster.operators.frames import named, inline_table
 from careroster.operators.ordering import total_before
 from careroster.operators.programs import CCM, PROGRAMS, RPM
 from careroster.operators.schema import ensure_columns
@@ -45,7 +45,7 @@ def enrollment_pivot(
         )
         .fillna(ALL)
     )
-    total = settings_table(spark, [{"facility": ALL, "state": ALL}], "facility string, state string")
+    total = inline_table(spark, [{"facility": ALL, "state": ALL}], "facility string, state string")
     return cells.join(total, total.columns, "full").fillna(0)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careroster.functions.text import ascii_lower, is_filled
 from careroster.operators.flags import fails
-from careroster.operators.frames import settings_table
+from careroster.operators.frames import inline_table
 from careroster.profiles import PROFILES, Profile
 from careroster.sources.tables import InputFolder, by_facility, first_rows, rosters
 
@@ -40,7 +40,7 @@ def payer_rule_matrix(
         )
     )
     cells = [{"facility": own.name, "profile": tried.name} for own in profiles for tried in profiles]
-    matrix = settings_table(spark, cells, "facility string, profile string")
+    matrix = inline_table(spark, cells, "facility string, profile string")
     return matrix.join(counts, matrix.columns, "left").fillna(0)
 
 

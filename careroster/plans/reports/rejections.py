@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careroster.functions.logic import any_of
 from careroster.layouts import PATIENT
-from careroster.operators.frames import named, settings_table
+from careroster.operators.frames import named, inline_table
 from careroster.operators.sampling import stratified_sample
 from careroster.operators.schema import FLAG
 from careroster.plans.screening.verdicts import REASONS, verdicts
@@ -54,7 +54,7 @@ def screening_funnel(
         for profile in profiles
         for step, reason in enumerate(REASONS, start=1)
     ]
-    outline = settings_table(spark, every_step, "facility string, step int, rule_name string")
+    outline = inline_table(spark, every_step, "facility string, step int, rule_name string")
     return outline.join(counts, ["facility", "step"], "left").fillna(0)
 
 

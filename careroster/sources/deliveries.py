@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroster import filesystem
+from careroster.operators.frames import inline_table, union_all
 
 DELIVERIES = "csv_files"
 
@@ -28,7 +29,7 @@ def loose_files_pattern(spark: SparkSession, data_dir: str) -> str | None:
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV files that were delivered into a folder, loose or packed."""
     if pattern := loose_files_pattern(spark, data_dir):
-        return as_deliveries(spark.read.format("binaryFile").load(pattern))
+        return as_deliveries(_read_loose_files(spark, pattern))
     return spark.read.parquet(f"{data_dir}/{DELIVERIES}.parquet")
 
 
@@ -47,3 +48,14 @@ def as_deliveries(files: DataFrame) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").cast("string").alias("content"),
     )
+
+
+def _read_loose_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every file under the pattern. Spark passes over those of length zero, so they are added."""
+    files = spark.read.format("binaryFile").load(pattern)
+    empty = filesystem.empty_files(spark, f"{pattern}/[0-9]*")
+    if not empty:
+        return files
+    rows = [{"path": path, "modified": modified} for path, modified in empty.items()]
+    listed = inline_table(spark, rows, "path string, modified bigint")
+    return union_all([files, listed.withColumn("modificationTime", F.timestamp_millis("modified"))])

@@ -14,10 +14,11 @@ from careroster.operators.ordering import number_in_blocks
 
 SNAPSHOT_FORMATS = ("parquet", "csv")
 
-# RFC 4180: quotes are doubled, a backslash is ordinary and nothing is trimmed.
+# RFC 4180: quotes are doubled, no other character escapes anything and nothing is trimmed.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
