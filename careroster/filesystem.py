@@ -36,3 +36,10 @@ def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
         for status in system.globStatus(location) or ()
         if status.getLen() == 0 and status.isFile()
     }
+
+
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder or lies below it, however the two are spelled."""
+    resolved = (_resolve(spark, each) for each in (path, folder))
+    path, folder = (f"{system.makeQualified(at).toString()}/" for system, at in resolved)
+    return path.startswith(folder)

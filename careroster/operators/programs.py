@@ -5,17 +5,21 @@ Codes match list entries exactly. Entries are never cleaned, and a prefix is not
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from careroster.functions.codes import code_count, sorted_set
 from careroster.functions.logic import is_true
-from careroster.operators.frames import broadcast_if_small, is_small, left_join, named
+from careroster.operators.frames import broadcast_if_small, left_join, named, union_all
 from careroster.operators.updates import map_values, update_where
 
+INLINE_ENTRIES = 5_000
+
 MONITORING_REASON = "Monitoring Physiological Data"
 
 # What each monitoring device measures.
@@ -177,28 +181,35 @@ def match_codes(
 
 
 def match_row_codes(roster: DataFrame, lists: CodeLists, facility: str) -> DataFrame:
-    """Add the matches of each roster row's own array `codes`.
+    """Add the matches of each roster row's own sorted array `codes`.
 
-    Lists of a checked size are compared inside the row, without a shuffle. Larger ones are joined
-    code by code, and the matches are joined back on `row_id`.
+    Lists of up to `INLINE_ENTRIES` become constants that are tested inside the row, without a
+    shuffle. Longer ones are joined code by code, and the matches are joined back on `row_id`.
     """
-    if not (is_small(lists.ccm) and is_small(lists.rpm)):
+    both = union_all([lists.ccm, lists.rpm.where(F.col("facility") == facility)])
+    entries = both.limit(INLINE_ENTRIES + 1).collect()
+    if len(entries) > INLINE_ENTRIES:
         codes = roster.select(
             F.lit(facility).alias("facility"), "row_id", F.explode("codes").alias("code")
         )
         return left_join(roster, match_codes(codes, lists, ["row_id"]), ["row_id"])
 
-    rpm = lists.rpm.where(F.col("facility") == facility)
-    matches = {
-        CCM.codes: F.array_intersect(lists.ccm.agg(sorted_set("code")).scalar(), "codes"),
-        RPM.codes: F.array_intersect(rpm.agg(sorted_set("code")).scalar(), "codes"),
-    }
-    if lists.has_rules:
-        rules = rpm.agg(sorted_set("rule")).scalar()
-        deciding_code = F.get(F.array_intersect(rules["code"], "codes"), 0)
-        position = F.array_position(rules["code"], deciding_code).cast("int")
-        matches["rule"] = F.try_element_at(rules, position)
-    return roster.withColumns(matches)
+    ccm = [entry.code for entry in entries if entry.facility is None]
+    rpm = [entry.code for entry in entries if entry.facility is not None]
+    matched = roster.withColumns(
+        {
+            CCM.codes: F.filter("codes", lambda code: code.isin(ccm)),
+            RPM.codes: F.filter("codes", lambda code: code.isin(rpm)),
+        }
+    )
+    if not lists.has_rules:
+        return matched
+    rule_of_code = F.from_json(
+        F.lit(json.dumps({entry.code: entry.rule.asDict() for entry in entries if entry.rule})),
+        MapType(StringType(), both.schema["rule"].dataType),
+    )
+    rules = F.transform(RPM.codes, lambda code: F.try_element_at(rule_of_code, code))
+    return matched.withColumn("rule", F.array_min(rules))
 
 
 def qualify(matches: DataFrame) -> DataFrame:

@@ -8,35 +8,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careroster.operators.ordering import total_before, with_range_block
+from careroster.operators.skew import find_hot_keys, mark_hot_keys
 
 
-def number_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def number_runs(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
     """Add `run`, which numbers from 1 each key's stretches of consecutive rows with one `value`.
 
-    Runs are found inside blocks of the first `order` column, which must be numeric. Only a summary
-    of each block meets the key's other blocks, to learn whether it continues the run before it.
+    The rows of a hot key are cut into blocks of the numeric column `order`, and runs are found in
+    each block. Only summaries of its blocks then meet, to learn where each one's numbers start.
     """
-    block = [*keys, "_block"]
-    in_block = Window.partitionBy(*block).orderBy(*order)
-    boxed = F.struct(value)
-    local = (
-        with_range_block(rows, order[0], "_block")
-        .withColumn("_starts", ~F.lag(boxed).over(in_block).eqNullSafe(boxed))
-        .withColumn("run", F.count_if("_starts").over(in_block))
-    )
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        return _runs_within(rows, keys, order, value)
 
-    position = F.struct(*order)
-    continues = F.lag("closing").over(Window.partitionBy(*keys).orderBy("_block")).eqNullSafe(F.col("opening"))
-    earlier_runs = total_before(F.col("runs") - F.col("continued"), keys, ["_block"])
-    offsets = (
-        local.groupBy(*block)
-        .agg(
-            F.min_by(boxed, position).alias("opening"),
-            F.max_by(boxed, position).alias("closing"),
-            F.max("run").alias("runs"),
-        )
-        .withColumn("continued", continues.cast("int"))
-        .select(*block, (earlier_runs - F.col("continued")).alias("_offset"))
+    is_hot, block = F.isnotnull("_hot"), [*keys, "_block"]
+    blocked = mark_hot_keys(with_range_block(rows, order, "_block"), hot, keys)
+    offsets = _block_offsets(_runs_within(blocked.where(is_hot), block, order, value), keys, value)
+
+    blocked = blocked.select(*rows.columns, F.when(is_hot, F.col("_block")).otherwise(0).alias("_block"))
+    runs = _runs_within(blocked, block, order, value).join(offsets, block, "left")
+    return runs.select(*rows.columns, (F.col("run") + F.coalesce("_offset", F.lit(0))).alias("run"))
+
+
+def _runs_within(rows: DataFrame, group: Sequence[str], order: str, value: str) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy(order)
+    # In a struct, a null value differs from the absence of an earlier row.
+    starts = ~F.lag(F.struct(value)).over(in_order).eqNullSafe(F.struct(value))
+    return rows.withColumn("run", starts).withColumn("run", F.count_if("run").over(in_order))
+
+
+def _block_offsets(runs: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """What to add to each block's run numbers. A run that goes on into a block counts once."""
+    blocks = runs.groupBy(*keys, "_block").agg(
+        F.min_by(F.struct(value), "run").alias("opening"),
+        F.max_by(F.struct(value), "run").alias("closing"),
+        F.max("run").alias("runs"),
     )
-    run = (F.col("run") + F.col("_offset")).alias("run")
-    return local.join(offsets, block).select(*rows.columns, run)
+    before = F.lag("closing").over(Window.partitionBy(*keys).orderBy("_block"))
+    blocks = blocks.withColumn("continued", before.eqNullSafe(F.col("opening")).cast("int"))
+    earlier_runs = total_before(F.col("runs") - F.col("continued"), keys, ["_block"])
+    return blocks.select(*keys, "_block", (earlier_runs - F.col("continued")).alias("_offset"))

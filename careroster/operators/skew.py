@@ -48,35 +48,33 @@ def enrich_by_key(
         lookups: Tables with the key columns and one row, or a few, per key.
     """
     aggregates = aggregates or {}
-    hot = _hot_keys(rows, keys, aggregates)
+    hot = find_hot_keys(rows, keys, aggregates)
     if hot is None:
         group = Window.partitionBy(*keys)
         values = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
         return _join_all(rows.withColumns(values), lookups, keys)
 
-    def with_salts(frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-
     salts = F.coalesce("_hot._salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*spread_by), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     group = Window.partitionBy(*keys, "_salt")
     values = {
         name: F.when(F.isnull("_hot"), aggregate.over(group)).otherwise(F.col("_hot")[name])
         for name, aggregate in aggregates.items()
     }
-    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = mark_hot_keys(rows, hot, keys).withColumn("_salt", own_salt).withColumns(values)
     copies = [
-        with_salts(lookup).withColumn("_salt", every_salt).drop(*hot.columns) for lookup in lookups
+        mark_hot_keys(lookup, hot, keys).withColumn("_salt", every_salt).drop("_hot")
+        for lookup in lookups
     ]
-    enriched = _join_all(salted.withColumns(values).drop(*hot.columns), copies, [*keys, "_salt"])
-    return enriched.drop("_salt")
+    return _join_all(salted.drop("_hot"), copies, [*keys, "_salt"]).drop("_salt")
 
 
-def _hot_keys(
-    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column] | None = None
 ) -> DataFrame | None:
-    """The most frequent keys with their number of salts and exact aggregates, if any are hot."""
-    spark = rows.sparkSession
+    """Count the rows of each key now, and list the hot keys; None if there are none."""
+    spark, aggregates = rows.sparkSession, aggregates or {}
     threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     salts = F.least(F.ceil(F.col("_rows") / threshold), F.lit(spread_width(spark)))
     hot = (
@@ -90,10 +88,16 @@ def _hot_keys(
             F.struct(salts.alias("_salts"), *aggregates).alias("_hot"),
         )
     )
+    # Fixing the list here makes sure that all sides of a join salt the same keys.
     found = hot.toArrow()
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
+def mark_hot_keys(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_hot`: for a hot key, a struct of its number of salts and its aggregates; else null."""
+    return rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left").drop("_hot_key")
+
+
 def _join_all(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     for lookup in lookups:
         rows = left_join(rows, lookup, keys)

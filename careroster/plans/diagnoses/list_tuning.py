@@ -12,6 +12,8 @@ from careroster.operators.programs import CCM, RPM, match_codes, per_program
 from careroster.sources.tables import InputFolder, code_lists, patient_codes
 from careroster.workspace import checkpointed
 
+BROADCAST_PICKS = 100_000
+
 
 def code_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each list entry who carries it, who qualifies, and who would not without it."""
@@ -64,13 +66,13 @@ def grow_rpm_list(spark: SparkSession, data_dir: str, *, picks: int = 10) -> Dat
 
 def greedy_cover(groups: DataFrame, picks: int) -> DataFrame:
     """Pick codes until none gains anybody. `groups` counts each facility's patients by `codes`."""
-    chosen = _best_codes(groups, 1)
+    chosen = checkpointed(_best_codes(groups, 1))
+    few_facilities = chosen.count() * picks <= BROADCAST_PICKS
+    covered = (F.col("facility") == F.col("taken_at")) & F.array_contains("codes", F.col("taken"))
     for pick in range(2, picks + 1):
-        chosen = checkpointed(chosen)
         taken = chosen.select(F.col("facility").alias("taken_at"), F.col("code").alias("taken"))
-        covered = (F.col("facility") == F.col("taken_at")) & F.array_contains("codes", F.col("taken"))
-        # At most `picks` rows for each facility are broadcast.
-        chosen = chosen.union(_best_codes(groups.join(F.broadcast(taken), covered, "left_anti"), pick))
+        uncovered = groups.join(F.broadcast(taken) if few_facilities else taken, covered, "left_anti")
+        chosen = chosen.union(checkpointed(_best_codes(uncovered, pick)))
     return chosen
 
 

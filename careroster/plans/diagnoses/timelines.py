@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from careroster.functions.dates import strict_date
 from careroster.functions.logic import any_of
 from careroster.layouts import PATIENT
-from careroster.operators.frames import named
+from careroster.operators.frames import union_all
 from careroster.operators.programs import PROGRAMS, Program, per_program, program_codes
 from careroster.operators.skew import enrich_by_key
 from careroster.profiles import PROFILES, Profile, with_columns
@@ -67,25 +67,22 @@ def recent_code_counts(visits: DataFrame, dated: DataFrame, lookback_days: int)
 
     Visits are not joined to diagnoses. Each day on which a code is charted raises the count until
     it expires or the code is charted again, and a running sum over the patient's days reads the
-    count off. A patient has one row per calendar day there, however many entries they have.
+    count off. A patient has at most one row per listed code and day, however many their entries.
     """
     markers = [program.marker for program in PROGRAMS]
-    days = dated.select(*PATIENT, "code", *markers, F.to_date("noted_at").alias("day")).distinct()
+    charted = dated.select(*PATIENT, F.to_date("noted_at").alias("day"), "code", *markers)
+    asked = visits.select(*PATIENT, F.col("visit_date").alias("day"))
+    days = union_all([charted, asked]).distinct().repartition(*PATIENT)
+
     charted_again = F.lead("day").over(Window.partitionBy(*PATIENT, "code").orderBy("day"))
     spans = days.withColumn("until", F.least(F.date_add("day", lookback_days), charted_again))
     up_and_down = F.stack(F.lit(2), "day", F.lit(1), "until", F.lit(-1)).alias("visit_date", "step")
-    steps = spans.select(*PATIENT, *markers, up_and_down)
 
-    asked = visits.select(*PATIENT, "visit_date", F.lit(True).alias("asked"))
-    changes = {
-        program.count: F.sum(F.when(F.col(program.marker), F.col("step")).otherwise(0))
+    so_far = Window.partitionBy(*PATIENT).orderBy("visit_date")
+    counts = {
+        program.count: F.sum(F.when(F.col(program.marker), F.col("step")).otherwise(0)).over(so_far)
         for program in PROGRAMS
     }
-    calendar = (
-        steps.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*PATIENT, "visit_date")
-        .agg(F.max("asked").alias("asked"), *named(changes))
-    )
-    so_far = Window.partitionBy(*PATIENT).orderBy("visit_date")
-    running = calendar.withColumns({name: F.sum(name).over(so_far) for name in changes})
-    return running.where("asked").drop("asked")
+    running = spans.select("*", up_and_down).withColumns(counts)
+    is_visit = F.isnull("code") & (F.col("step") == 1)
+    return running.where(is_visit).select(*PATIENT, "visit_date", *counts)

@@ -14,7 +14,7 @@ limit on candidates.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,7 @@ PATTERNS = 2 ** len(FIELDS)
 # Where fitting starts: how often each field agrees for one person, and for two housemates.
 _FIRST_GUESS = ((0.9, 0.9, 0.9, 0.6, 0.4, 0.7), (0.01, 0.5, 0.001, 0.6, 0.01, 0.9))
 _FITTING_STEPS = 200
+_PLACES = range(len(FIELDS))
 _AGREES = (np.arange(PATTERNS)[:, None] >> np.arange(len(FIELDS))) & 1
 
 
@@ -112,7 +113,7 @@ def pattern_counts(groups: DataFrame) -> np.ndarray:
 def exactly(at_least: Mapping[int, int]) -> np.ndarray:
     """Turn the pairs that agree in at least each set of fields into those with just that set."""
     counts = [at_least.get(pattern, 0) for pattern in range(PATTERNS)]
-    for bit in (1 << place for place in range(len(FIELDS))):
+    for bit in (1 << place for place in _PLACES):
         counts = [n if pattern & bit else n - counts[pattern | bit] for pattern, n in enumerate(counts)]
     return np.array(counts, dtype=float).clip(min=0)
 
@@ -136,10 +137,14 @@ def best_pairs(
 ) -> DataFrame:
     """Pair each chart with another member of the most telling group that it shares."""
     telling = [fields for fields in range(1, PATTERNS) if probabilities[fields] >= min_probability]
-    probability = F.lit(list(probabilities))[F.col("fields")]
-    shared = groups.where(F.col("fields").isin(telling))
-    members = checkpointed(_memberships(charts, telling).join(shared, ["fields", "group"], "left_semi"))
+    # Whoever shares a set of fields shares its subsets, so the smallest sets rule most charts out.
+    smallest = [a for a in telling if not any(b != a and a & b == b for b in telling)]
+    candidates = _shared_memberships(charts, groups, smallest).select("chart.facility", "chart.mrn")
+    members = checkpointed(
+        _shared_memberships(charts.join(candidates, PATIENT, "left_semi"), groups, telling)
+    )
 
+    probability = F.lit(list(probabilities))[F.col("fields")]
     ends = {"lowest": F.min("chart"), "highest": F.max("chart")}
     partner = F.when(F.col("chart") == F.col("lowest"), F.col("highest")).otherwise(F.col("lowest"))
     pairs = (
@@ -149,24 +154,30 @@ def best_pairs(
         .select(F.least("chart", "partner").alias("a"), F.greatest("chart", "partner").alias("b"))
         .distinct()
     )
-    agrees = [F.col("a.values")[place] == F.col("b.values")[place] for place in range(len(FIELDS))]
-    pattern = sum(F.when(same, 1 << place).otherwise(0) for place, same in enumerate(agrees))
-    return pairs.withColumn("fields", pattern).select(
+    agrees = [F.col("a.values")[place] == F.col("b.values")[place] for place in _PLACES]
+    return pairs.withColumn("fields", _field_set(agrees)).select(
         *(F.col(side)[key].alias(f"{key}_{side}") for side in "ab" for key in PATIENT),
         *(same.alias(f"same_{field}") for field, same in zip(FIELDS, agrees)),
         probability.alias("match_probability"),
     )
 
 
+def _field_set(included: Iterable[Column]) -> Column:
+    return sum(F.when(holds, 1 << place).otherwise(0) for place, holds in enumerate(included))
+
+
 def _memberships(charts: DataFrame, field_sets: Sequence[int]) -> DataFrame:
     """Each chart's `group` under each set of `fields` that it has all the values of."""
-    places = range(len(FIELDS))
-    known = sum(F.when(F.col("values")[place].isNotNull(), 1 << place).otherwise(0) for place in places)
-    fields = F.col("fields")
-    chosen = (F.when(fields.bitwiseAND(1 << place) > 0, F.col("values")[place]) for place in places)
+    values, fields = F.col("values"), F.col("fields")
+    chosen = (F.when(fields.bitwiseAND(1 << place) > 0, values[place]) for place in _PLACES)
     return (
-        charts.withColumn("known", known)
+        charts.withColumn("known", _field_set(values[place].isNotNull() for place in _PLACES))
         .withColumn("fields", F.explode(F.lit(list(field_sets)).cast("array<int>")))
         .where(fields.bitwiseAND(F.col("known")) == fields)
         .select(F.struct(*charts.columns).alias("chart"), fields, F.xxhash64(*chosen).alias("group"))
     )
+
+
+def _shared_memberships(charts: DataFrame, groups: DataFrame, field_sets: list[int]) -> DataFrame:
+    shared = groups.where(F.col("fields").isin(field_sets))
+    return _memberships(charts, field_sets).join(shared, ["fields", "group"], "left_semi")

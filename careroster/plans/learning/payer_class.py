@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from careroster.workspace import checkpointed
 logger = logging.getLogger(__name__)
 
 HELD_OUT_EVERY = 5
+MAX_CLASSES = 50
 FEATURES = 2**13
 
 
@@ -67,15 +68,21 @@ def labeled_spellings(rows: DataFrame) -> DataFrame:
 
 
 def train(labeled: DataFrame) -> PipelineModel:
-    """Fit a softmax regression on each text's whole spelling, its words and its trigrams."""
+    """Fit a softmax regression on each text's whole spelling, its words and its trigrams.
+
+    Labels are typed by hand, so only the `MAX_CLASSES` commonest are taken to be classes.
+    """
+    labels = labeled.groupBy("financial_class").agg(F.sum("count").alias("rows"))
+    classes = labels.orderBy(F.desc("rows"), "financial_class").limit(MAX_CLASSES).collect()
+    classes = [row.financial_class for row in classes]
     stages = [
-        StringIndexer(inputCol="financial_class", outputCol="label"),
+        StringIndexerModel.from_labels(classes, inputCol="financial_class", outputCol="label"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(
             family="multinomial", weightCol="count", regParam=1e-4, standardization=False, maxIter=40
         ),
     ]
-    return Pipeline(stages=stages).fit(_with_terms(labeled))
+    return Pipeline(stages=stages).fit(_with_terms(labeled.where(F.col("financial_class").isin(classes))))
 
 
 def classify(model: PipelineModel, texts: DataFrame) -> DataFrame:

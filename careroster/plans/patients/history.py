@@ -65,7 +65,7 @@ def insurance_history(
         F.to_date("loaded_at").alias("loaded_on"),
         F.struct("primary_insurance", "secondary_insurance").alias("cover"),
     )
-    runs = number_runs(rows, PATIENT, ["row_id", "loaded_on"], "cover")
+    runs = number_runs(rows, PATIENT, "row_id", "cover")
 
     # Each row also visits the version before its own, to close it without a window per patient.
     visits = runs.withColumn("version", F.explode(F.array("run", F.col("run") - 1)))

@@ -11,10 +11,10 @@ from careroster.functions.logic import any_of, is_true
 from careroster.functions.text import is_blank
 from careroster.layouts import PATIENT
 from careroster.operators.codes import explode_codes, with_row_codes
-from careroster.operators.flags import all_missing, eligible, fails, flag_where, marker
+from careroster.operators.flags import all_missing, eligible, fails, marker
 from careroster.operators.frames import union_all
 from careroster.operators.programs import PROGRAMS, CodeLists, match_codes, match_row_codes, qualify
-from careroster.operators.schema import ensure_columns
+from careroster.operators.schema import FLAG, ensure_columns
 from careroster.operators.skew import enrich_by_key
 from careroster.profiles import PROFILES, Profile, roster_columns
 from careroster.sources.tables import (
@@ -75,7 +75,7 @@ def assess(
     }
     if lists and devices:
         derived |= {name: F.col("rule")[name] for name in ("rpm_device", "rpm_data_point")}
-    return flag_where(rows.withColumns(derived), any_of(map(F.col, REASONS))).drop("rule")
+    return rows.withColumns(derived).withColumn(FLAG, any_of(map(F.col, REASONS))).drop("rule")
 
 
 def verdicts(

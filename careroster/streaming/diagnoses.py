@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careroster.functions.codes import code_count, split_codes
@@ -90,51 +92,50 @@ def stream_care_episodes(
     """
     folder = f"{output_folder(spark, 'streams', output_dir)}/care_episodes"
     rows = identified(InputFeeds(spark, data_dir, pace)["patient_diagnoses"]).dropna(subset="noted_at")
+    # A row is mentioned once for each of its chronic codes. Cells of several codes are therefore
+    # summed apart, so that the number of rows follows from the number of mentions.
     codes = rows.select(
         *PATIENT,
         "noted_at",
+        F.col("noted_at").alias("last_noted_at"),
         F.floor(F.unix_date(F.to_date("noted_at")) / quiet_days).alias("period"),
-        F.col("code").alias("cell"),
+        F.when(F.col("code").contains(","), F.col("code")).alias("cell"),
         F.explode(F.array_distinct(split_codes("code"))).alias("code"),
     )
-    key = [*PATIENT, "period", "cell", "code"]
-    summaries = (
-        only_listed(codes, ccm_list(InputFolder(spark, data_dir)))
-        .groupBy(*key)
-        .agg(F.min("noted_at").alias("first"), F.max("noted_at").alias("last"), F.count("*").alias("rows"))
-    )
+    mentions_per_row = F.when(F.isnull("cell"), 1).otherwise(F.size(F.collect_set("code")))
+    key = [*PATIENT, "period", "cell"]
+    chronic = only_listed(codes, ccm_list(InputFolder(spark, data_dir)))
+    summaries = _summarize(chronic, key, (F.count("*") / mentions_per_row).cast("bigint"))
     return episodes(keep_current(summaries, folder, key, pace), quiet_days)
 
 
 def episodes(summaries: DataFrame, quiet_days: int) -> DataFrame:
-    """Chain a patient's periods into episodes. A patient has at most one row per period here."""
-    # A row with several chronic codes in its cell is in the summary of each; the first counts it.
-    of_cell = Window.partitionBy(*PATIENT, "period", "cell")
-    once_per_cell = F.when(F.col("code") == F.min("code").over(of_cell), F.col("rows"))
-    periods = (
-        summaries.withColumn("rows", once_per_cell)
-        .groupBy(*PATIENT, "period")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("rows").alias("rows"),
-            F.collect_set("code").alias("codes"),
-        )
-    )
+    """Chain a patient's periods into episodes. The windows see one row per patient and period."""
+    codes = summaries.select("*", F.posexplode("codes").alias("place", "code"))
+    periods = _summarize(codes, [*PATIENT, "period"], F.sum(F.when(F.col("place") == 0, F.col("rows"))))
 
     in_order = Window.partitionBy(*PATIENT).orderBy("period")
     numbered = (
-        periods.withColumn("previous", F.lag("last").over(in_order))
-        .withColumn("breaks", is_true(hours_between("previous", "first") > 24 * quiet_days))
+        periods.withColumn("previous", F.lag("last_noted_at").over(in_order))
+        .withColumn("breaks", is_true(hours_between("previous", "noted_at") > 24 * quiet_days))
         .withColumn("episode", F.count_if("breaks").over(in_order))
     )
     return (
         numbered.groupBy(*PATIENT, "episode")
         .agg(
-            F.to_date(F.min("first")).alias("started_on"),
-            F.to_date(F.max("last")).alias("ended_on"),
+            F.to_date(F.min("noted_at")).alias("started_on"),
+            F.to_date(F.max("last_noted_at")).alias("ended_on"),
             F.sum("rows").alias("row_count"),
             code_count(F.array_distinct(F.flatten(F.collect_list("codes")))).alias("ccm_count"),
         )
         .drop("episode")
     )
+
+
+def _summarize(codes: DataFrame, keys: Sequence[str], rows: Column) -> DataFrame:
+    return codes.groupBy(*keys).agg(
+        F.min("noted_at").alias("noted_at"),
+        F.max("last_noted_at").alias("last_noted_at"),
+        F.collect_set("code").alias("codes"),
+        rows.alias("rows"),
+    )

@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from careroster import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 5
 
@@ -41,9 +43,10 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    spark = frame.sparkSession
+    folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if current is None or not filesystem.is_inside(spark, current, folder):
+        spark.sparkContext.setCheckpointDir(folder)
     return frame.checkpoint()
 
 

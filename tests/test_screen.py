@@ -195,11 +195,14 @@ def test_old_verdicts_do_not_survive_a_second_run(spark, folder, office):
 
 
 @pytest.mark.parametrize("profile", [OFFICE_VISIT, WIDE_CODES], ids=lambda profile: profile.name)
-def test_lists_of_unknown_size_and_other_splits_give_the_same_rows(spark, awkward_dir, salted, profile):
+def test_long_lists_and_other_splits_give_the_same_rows(spark, awkward_dir, salted, monkeypatch, profile):
     tables = InputFolder(spark, awkward_dir)
+    expected = bag(screen(tables[profile.roster_table], tables, profile))
+
+    monkeypatch.setattr("careroster.operators.programs.INLINE_ENTRIES", 3)
     in_memory = {name: spark.createDataFrame(tables[name].toArrow(), tables[name].schema) for name in tables}
     shuffled = in_memory[profile.roster_table].repartition(7)
-    assert bag(screen(shuffled, in_memory, profile)) == bag(screen(tables[profile.roster_table], tables, profile))
+    assert bag(screen(shuffled, in_memory, profile)) == expected
 
 
 def test_flags_are_stored_and_cleared_after_delivery(spark, folder, office, tmp_path):

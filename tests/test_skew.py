@@ -57,7 +57,7 @@ def test_one_key_is_spread_over_all_tasks(spark, salted):
         first = {"first": F.min("row_id")}
         assert largest_share(enrich_by_key(rows, ["key"], ["row_id"], aggregates=first, lookups=[lookup])) < 0.3
         assert largest_share(number_rows(rows, ["key"], ["row_id"], "place")) < 0.3
-        assert largest_share(number_runs(rows, ["key"], ["row_id"], "value")) < 0.3
+        assert largest_share(number_runs(rows, ["key"], "row_id", "value")) < 0.3
 
 
 def test_rows_are_numbered_without_gaps(rows):
@@ -75,4 +75,4 @@ def test_runs_continue_across_blocks(rows):
         for run, (_, of_run) in enumerate(groupby(of_key, lambda row: row.value), start=1)
         for row in of_run
     ]
-    assert bag(number_runs(keyed, ["key"], ["row_id"], "value")) == bag(expected)
+    assert bag(number_runs(keyed, ["key"], "row_id", "value")) == bag(expected)
