@@ -15,7 +15,7 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function in `plans` and `streaming` that needs only `spark` and `data_dir`."""
+    """Every public function in `plans` and `streaming` that needs only `spark` and `source`."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -34,4 +34,4 @@ def _is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False
     parameters = inspect.signature(member).parameters.values()
-    return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
+    return [each.name for each in parameters if each.default is each.empty] == ["spark", "source"]

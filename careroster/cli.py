@@ -59,12 +59,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="the folder with the input tables")
     run.add_argument("--output", required=True, help="the folder for stored tables and results")
     run.add_argument("--format", choices=SNAPSHOT_FORMATS, default="parquet", help="of the result")
-    run.add_argument("--profiles", help="a JSON file of facility profiles to use instead of the built-in ones")
+    run.add_argument(
+        "--profiles", help="a JSON file of facility profiles to use instead of the built-in ones"
+    )
     run.add_argument("--facility", action="append", help="only this facility; may be repeated")
-    run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    run.add_argument("--email-prefix", default=RunSettings.email_prefix, help="of placeholder addresses")
-    run.add_argument("--email-domain", default=RunSettings.email_domain, help="of placeholder addresses")
-    run.add_argument("--republish", action="store_true", help="replace facilities published on the run date")
+    run.add_argument(
+        "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
+    )
+    run.add_argument(
+        "--email-prefix", default=RunSettings.email_prefix, help="of placeholder addresses"
+    )
+    run.add_argument(
+        "--email-domain", default=RunSettings.email_domain, help="of placeholder addresses"
+    )
+    run.add_argument(
+        "--republish", action="store_true", help="replace facilities published on the run date"
+    )
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
@@ -73,14 +83,19 @@ def _job_options(job: Job, arguments: argparse.Namespace) -> dict:
     """The command's options as keyword arguments. One that the job cannot honor is an error."""
     accepted = inspect.signature(job).parameters
     settings = RunSettings(arguments.run_date, arguments.email_prefix, arguments.email_domain)
-    offered = {"output_dir": arguments.output, "settings": settings, "republish": arguments.republish}
+    offered = {
+        "output_dir": arguments.output, "settings": settings, "republish": arguments.republish
+    }
     options = {name: value for name, value in offered.items() if name in accepted}
     if arguments.republish and "republish" not in accepted:
         raise ValueError(f"{arguments.job} publishes nothing")
     if not (arguments.profiles or arguments.facility):
         return options
 
-    known = {each.name: each for each in (load_profiles(arguments.profiles) if arguments.profiles else PROFILES)}
+    known = {
+        each.name: each
+        for each in (load_profiles(arguments.profiles) if arguments.profiles else PROFILES)
+    }
     if unknown := [name for name in arguments.facility or () if name not in known]:
         raise ValueError(f"there is no profile for {', '.join(unknown)}")
     chosen = [known[name] for name in dict.fromkeys(arguments.facility or known)]

@@ -29,7 +29,7 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The files of length zero that match a pattern, with their modification time in milliseconds."""
+    """The empty files that match a pattern, with their modification time in milliseconds."""
     system, location = _resolve(spark, pattern)
     return {
         status.getPath().toString(): status.getModificationTime()

@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _from_both_ends(links: DataFrame) -> DataFrame:
-    return links.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("center", "neighbor"))
+    return links.select(
+        F.stack(F.lit(2), "node", "root", "root", "node").alias("center", "neighbor")
+    )
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -49,6 +51,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbor has no other neighbor."""
     nodes = _from_both_ends(links).groupBy("center").agg(
-        F.count("*").alias("degree"), F.bool_or(F.col("neighbor") < F.col("center")).alias("has_lesser")
+        F.count("*").alias("degree"),
+        F.bool_or(F.col("neighbor") < F.col("center")).alias("has_lesser"),
     )
     return nodes.where(F.col("has_lesser") & (F.col("degree") > 1)).isEmpty()

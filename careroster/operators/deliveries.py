@@ -143,7 +143,9 @@ def _expected_headers(spark: SparkSession, profiles: Sequence[Profile]) -> DataF
     layouts += [(kind, "", layout) for kind, layout in _LOOKUP_LAYOUTS.items()]
     rows = []
     for kind, owner, layout in layouts:
-        places = {name or table_column(header): at for at, (header, name) in enumerate(layout.items())}
+        places = {
+            name or table_column(header): at for at, (header, name) in enumerate(layout.items())
+        }
         rows.append(
             {
                 "kind": kind,

@@ -25,7 +25,9 @@ def number_runs(rows: DataFrame, keys: Sequence[str], order: str, value: str) ->
     blocked = mark_hot_keys(with_range_block(rows, order, "_block"), hot, keys)
     offsets = _block_offsets(_runs_within(blocked.where(is_hot), block, order, value), keys, value)
 
-    blocked = blocked.select(*rows.columns, F.when(is_hot, F.col("_block")).otherwise(0).alias("_block"))
+    blocked = blocked.select(
+        *rows.columns, F.when(is_hot, F.col("_block")).otherwise(0).alias("_block")
+    )
     runs = _runs_within(blocked, block, order, value).join(offsets, block, "left")
     return runs.select(*rows.columns, (F.col("run") + F.coalesce("_offset", F.lit(0))).alias("run"))
 

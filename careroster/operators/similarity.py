@@ -58,14 +58,14 @@ def similar_texts(
 def _segments(texts: DataFrame, keys: Sequence[str], edits: int, slack: int) -> DataFrame:
     """The segments that a text up to `slack` edits away may have in common with each text."""
     own_length, length, segment = F.length("text"), F.col("length"), F.col("segment")
-    gap = own_length - length
+    shortest, gap = F.greatest(own_length - slack, F.lit(0)), own_length - length
     # Some intact segment has no more edits before it, nor after it, than it has segments there.
     before, after = F.least(segment, F.lit(slack)), F.least(edits - segment, F.lit(slack))
     start, end = (F.floor(at * length / (edits + 1)) for at in (segment, segment + 1))
     shifted = start + F.col("shift")
     piece = F.substr("text", shifted + 1, end - start)
     return (
-        texts.withColumn("length", _each(F.greatest(own_length - slack, F.lit(0)), own_length + slack))
+        texts.withColumn("length", _each(shortest, own_length + slack))
         .withColumn("segment", _each(F.lit(0), F.lit(edits)))
         .withColumn("shift", _each(F.greatest(-before, gap - after), F.least(before, gap + after)))
         .where((shifted >= 0) & (shifted + end - start <= own_length))

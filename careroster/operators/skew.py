@@ -95,7 +95,8 @@ def find_hot_keys(
 
 def mark_hot_keys(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_hot`: for a hot key, a struct of its number of salts and its aggregates; else null."""
-    return rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left").drop("_hot_key")
+    same_key = F.struct(*keys) == F.col("_hot_key")
+    return rows.join(F.broadcast(hot), same_key, "left").drop("_hot_key")
 
 
 def _join_all(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Batch jobs. A job takes a session and an input folder, and returns a DataFrame.
+"""Batch jobs. A job takes a session and a source, and returns a DataFrame.
+
+The source is the path of an input folder, or a mapping of table names to DataFrames.
 
 A job that stores tables takes `output_dir`. Run again with the same folder, it goes on from what
 is stored there; without one, it works in a new folder under `spark.checkpoint.dir`.

@@ -19,18 +19,19 @@ from careroster.operators.programs import (
 )
 from careroster.profiles import WIDE_CODES, Profile
 from careroster.sources.tables import (
-    InputFolder,
+    Source,
     code_lists,
     identified,
+    open_tables,
     patient_codes,
     roster,
     rpm_list,
 )
 
 
-def patient_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_code_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Gather each patient's diagnosis entries into one sorted list of distinct codes."""
-    entries = identified(InputFolder(spark, data_dir)["patient_diagnoses"])
+    entries = identified(open_tables(spark, source)["patient_diagnoses"])
     codes = entries.select(*PATIENT, F.posexplode_outer(split_codes("code")).alias("place", "code"))
     # An entry is counted at its first code. Grouping by code first spreads a busy account.
     is_first = F.coalesce("place", F.lit(0)) == 0
@@ -43,13 +44,13 @@ def patient_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpivot_wide_codes(
-    spark: SparkSession, data_dir: str, *, profile: Profile = WIDE_CODES
+    spark: SparkSession, source: Source, *, profile: Profile = WIDE_CODES
 ) -> DataFrame:
     """Turn a roster's code columns into one row per roster row and code.
 
     Slots number the code columns from 1; the last one holds the codes of the last visit.
     """
-    cells = roster(InputFolder(spark, data_dir), profile).select(
+    cells = roster(open_tables(spark, source), profile).select(
         "row_id", "mrn", F.posexplode(F.array(*profile.code_columns)).alias("place", "cell")
     )
     codes = cells.withColumn("code", F.explode(split_codes("cell")))
@@ -61,9 +62,9 @@ def unpivot_wide_codes(
     )
 
 
-def qualify_programs(spark: SparkSession, data_dir: str) -> DataFrame:
+def qualify_programs(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for every diagnosed patient which programs their codes meet."""
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     entries = identified(tables["patient_diagnoses"])
     codes = entries.select(*PATIENT, F.explode_outer(split_codes("code")).alias("code"))
     return qualify(collect_matches(mark_programs(codes, code_lists(tables)), PATIENT)).select(
@@ -76,12 +77,12 @@ def qualify_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assign_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_devices(spark: SparkSession, source: Source) -> DataFrame:
     """Give each patient with a monitoring code the device of the earliest matching rule.
 
     The devices that the other matching rules offer are listed beside it.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     monitored = only_listed(patient_codes(tables), rpm_list(tables))
     rules = broadcast_if_small(complete_rules(tables["device_rules"]))
     rule = F.struct("rule_row_id", F.col("code").alias("rule_code"), "rpm_device", "rpm_data_point")

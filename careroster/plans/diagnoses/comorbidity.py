@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from careroster.functions.codes import code_text, sorted_set
 from careroster.layouts import PATIENT
 from careroster.operators.programs import only_listed
-from careroster.sources.tables import InputFolder, Tables, ccm_list, patient_codes
+from careroster.sources.tables import Source, Tables, ccm_list, open_tables, patient_codes
 from careroster.workspace import checkpointed
 
 
@@ -19,13 +19,13 @@ def chronic_conditions(tables: Tables) -> DataFrame:
     return chronic.groupBy(*PATIENT).agg(sorted_set("code").alias("codes"))
 
 
-def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def comorbidity_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Count the patients with each pair of chronic codes. A lift above 1 is more than chance.
 
     Pairs are of list entries, not of rows, and are formed once per distinct combination of codes.
     Their number is bounded by the list however many entries or patients there are.
     """
-    conditions = chronic_conditions(InputFolder(spark, data_dir))
+    conditions = chronic_conditions(open_tables(spark, source))
     combinations = checkpointed(conditions.groupBy("codes").count())
     everyone = combinations.agg(F.sum("count")).scalar()
 
@@ -41,21 +41,25 @@ def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_chance = F.col("patients_a").cast("double") * F.col("patients_b")
     lift = F.col("patients").cast("double") * everyone / by_chance
-    return pairs.select("code_a", "code_b", "patients", "patients_a", "patients_b", lift.alias("lift"))
+    return pairs.select(
+        "code_a", "code_b", "patients", "patients_a", "patients_b", lift.alias("lift")
+    )
 
 
 def frequent_condition_sets(
-    spark: SparkSession, data_dir: str, *, min_patients: int = 5, one_in: int = 1000
+    spark: SparkSession, source: Source, *, min_patients: int = 5, one_in: int = 1000
 ) -> DataFrame:
     """Find every set of two or more chronic codes that enough patients hold, by FP-growth.
 
     Enough is at least `min_patients`, and at least one in `one_in` of the chronically ill.
     """
-    conditions = checkpointed(chronic_conditions(InputFolder(spark, data_dir)).select("codes"))
+    conditions = checkpointed(chronic_conditions(open_tables(spark, source)).select("codes"))
     everyone = conditions.count()
     needed = max(min_patients, -(-everyone // one_in))
     if everyone < needed:
-        return spark.createDataFrame([], "codes string, set_size int, patients bigint, support double")
+        return spark.createDataFrame(
+            [], "codes string, set_size int, patients bigint, support double"
+        )
 
     # FP-growth takes the ceiling of share times count. Half a patient less makes that exact.
     growth = FPGrowth(itemsCol="codes", minSupport=(needed - 0.5) / everyone)

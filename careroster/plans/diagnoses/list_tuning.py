@@ -9,15 +9,15 @@ from careroster.functions.codes import code_count
 from careroster.layouts import PATIENT
 from careroster.operators.frames import union_all
 from careroster.operators.programs import CCM, RPM, match_codes, per_program
-from careroster.sources.tables import InputFolder, code_lists, patient_codes
+from careroster.sources.tables import Source, code_lists, open_tables, patient_codes
 from careroster.workspace import checkpointed
 
 BROADCAST_PICKS = 100_000
 
 
-def code_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_list_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Count for each list entry who carries it, who qualifies, and who would not without it."""
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     lists = code_lists(tables)
     held = per_program(
         lambda program: {
@@ -47,13 +47,13 @@ def code_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.join(counts, ["facility", "program", "code"], "left").fillna(0)
 
 
-def grow_rpm_list(spark: SparkSession, data_dir: str, *, picks: int = 10) -> DataFrame:
+def grow_rpm_list(spark: SparkSession, source: Source, *, picks: int = 10) -> DataFrame:
     """Suggest, one by one, the chronic codes that would add most patients to a monitoring list.
 
     This is the greedy solution of maximum coverage, for all facilities at once. Patients with equal
     chronic codes are counted together first, so each pick scans only the distinct combinations.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     matches = match_codes(patient_codes(tables), code_lists(tables), PATIENT)
     uncovered_codes = F.when(~RPM.is_met(), F.col(CCM.codes)).alias("codes")
     groups = checkpointed(matches.groupBy("facility", uncovered_codes).count())
@@ -71,7 +71,9 @@ def greedy_cover(groups: DataFrame, picks: int) -> DataFrame:
     covered = (F.col("facility") == F.col("taken_at")) & F.array_contains("codes", F.col("taken"))
     for pick in range(2, picks + 1):
         taken = chosen.select(F.col("facility").alias("taken_at"), F.col("code").alias("taken"))
-        uncovered = groups.join(F.broadcast(taken) if few_facilities else taken, covered, "left_anti")
+        if few_facilities:
+            taken = F.broadcast(taken)
+        uncovered = groups.join(taken, covered, "left_anti")
         chosen = chosen.union(checkpointed(_best_codes(uncovered, pick)))
     return chosen
 

@@ -15,15 +15,15 @@ from careroster.functions.codes import (
 )
 from careroster.layouts import PATIENT
 from careroster.operators.programs import CCM, RPM, mark_listed, mark_programs, per_program
-from careroster.sources.tables import InputFolder, ccm_list, code_lists, patient_codes
+from careroster.sources.tables import Source, ccm_list, code_lists, open_tables, patient_codes
 
 
-def near_miss_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_miss_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Find patients who would meet a program if case, dots and stray characters were ignored.
 
     The suspect codes are those that match the list only in that loose form.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     lists = code_lists(tables)
     codes = mark_programs(patient_codes(tables), lists).withColumn("loose", loose_code("code"))
     for program, entries in ((CCM, lists.ccm), (RPM, lists.rpm)):
@@ -47,12 +47,12 @@ def near_miss_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.where("exact_matches < needed AND loose_matches >= needed").drop("needed")
 
 
-def one_code_short(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_code_short(spark: SparkSession, source: Source) -> DataFrame:
     """List the patients who have exactly one chronic code and are not excluded.
 
     Their related codes are unlisted ones from a category that the list does cover.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     ccm = ccm_list(tables)
     categories = ccm.select(category("code").alias("category")).distinct()
     categories = categories.where(F.length("category") == CATEGORY_LENGTH)

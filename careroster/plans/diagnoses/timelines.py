@@ -14,15 +14,15 @@ from careroster.operators.frames import union_all
 from careroster.operators.programs import PROGRAMS, Program, per_program, program_codes
 from careroster.operators.skew import enrich_by_key
 from careroster.profiles import PROFILES, Profile, with_columns
-from careroster.sources.tables import InputFolder, code_lists, patient_codes, patient_rows
+from careroster.sources.tables import Source, code_lists, open_tables, patient_codes, patient_rows
 
 
-def first_qualification_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_qualification_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Find the day and the code with which each patient first met each program.
 
     `qualified_on` goes by when codes were charted, `known_on` by when they were loaded.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     dated = program_codes(patient_codes(tables).dropna(subset="noted_at"), code_lists(tables))
     firsts = dated.groupBy(*PATIENT, "code", *(program.marker for program in PROGRAMS)).agg(
         F.min("noted_at").alias("noted_at"), F.min("loaded_at").alias("loaded_at")
@@ -44,13 +44,13 @@ def first_qualification_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualification_at_visit(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     profiles: Sequence[Profile] = PROFILES,
     lookback_days: int = 180,
 ) -> DataFrame:
     """Tell for each appointment whether the codes charted in the days up to it met a program."""
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     rows = patient_rows(tables, with_columns(profiles, "appointment_date"))
     visit_date = strict_date("appointment_date").alias("visit_date")
     visits = rows.select("facility", "row_id", "mrn", visit_date).dropna(subset="visit_date")

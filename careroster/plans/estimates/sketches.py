@@ -15,7 +15,7 @@ from careroster.functions.text import folded
 from careroster.layouts import NAME_AND_BIRTH
 from careroster.operators.frames import inline_table
 from careroster.profiles import PROFILES, Profile, with_columns
-from careroster.sources.tables import InputFolder, patient_codes, rosters
+from careroster.sources.tables import Source, open_tables, patient_codes, rosters
 
 HYPERLOGLOG_BITS = 14  # a standard error of 0.8 percent
 THETA_BITS = 18  # a standard error of 0.2 percent
@@ -26,11 +26,11 @@ MERGE_LANES = 256
 DELAY_QUANTILES = {"p50_hours": 0.5, "p95_hours": 0.95, "p99_hours": 0.99}
 
 
-def approx_code_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_code_prevalence(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct patients with each diagnosis category, per facility and under `all`."""
     sketch = F.hll_sketch_agg("mrn", HYPERLOGLOG_BITS)
     per_facility = (
-        patient_codes(InputFolder(spark, data_dir))
+        patient_codes(open_tables(spark, source))
         .groupBy("facility", category("code").alias("category"))
         .agg(F.count("*").alias("mentions"), F.hll_sketch_estimate(sketch).alias("patients"))
     )
@@ -42,12 +42,12 @@ def approx_code_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_load_delays(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many hours after charting the diagnoses of each facility and month arrive."""
     delay = hours_between("noted_at", "loaded_at")
     quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     months = (
-        InputFolder(spark, data_dir)["patient_diagnoses"]
+        open_tables(spark, source)["patient_diagnoses"]
         .dropna(subset="noted_at")
         .groupBy("facility", month_of("noted_at").alias("noted_month"))
         .agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
@@ -57,12 +57,12 @@ def approx_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_catch_all_accounts(
-    spark: SparkSession, data_dir: str, *, share: float = 0.0015
+    spark: SparkSession, source: Source, *, share: float = 0.0015
 ) -> DataFrame:
     """Spot the record numbers that hold about `share` or more of a facility's diagnosis rows."""
     tracked = F.lit(ACCOUNTS_TRACKED)
     lanes = (
-        InputFolder(spark, data_dir)["patient_diagnoses"]
+        open_tables(spark, source)["patient_diagnoses"]
         .withColumn("lane", _lane())
         .groupBy("facility", "lane")
         .agg(
@@ -77,19 +77,21 @@ def approx_catch_all_accounts(
     # No more than 1 / share accounts can reach the share; twice that allows for the error.
     heaviest = F.lit(min(math.ceil(2 / share), ACCOUNTS_TRACKED))
     accounts = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), heaviest))
-    return facilities.select("facility", accounts.alias("mrn", "estimated_rows"), "facility_rows").where(
-        F.isnotnull("mrn") & (F.col("estimated_rows") >= share * F.col("facility_rows"))
+    return (
+        facilities.select("facility", accounts.alias("mrn", "estimated_rows"), "facility_rows")
+        .dropna(subset="mrn")
+        .where(F.col("estimated_rows") >= share * F.col("facility_rows"))
     )
 
 
 def approx_facility_overlap(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Estimate how many people, by names and birth date, each two facilities have in common."""
     profiles = with_columns(profiles, *NAME_AND_BIRTH)
     details = (folded(column).alias(column) for column in NAME_AND_BIRTH)
     sketches = (
-        rosters(InputFolder(spark, data_dir), profiles)
+        rosters(open_tables(spark, source), profiles)
         .select("facility", *details)
         .dropna()
         .withColumn("lane", _lane())

@@ -12,13 +12,13 @@ from careroster.operators.frames import select_columns
 from careroster.operators.schema import FLAG, add_work_columns
 from careroster.profiles import PROFILES, SINGLE_PROVIDER, Profile, roster_columns
 from careroster.sources.storage import StoredTable
-from careroster.sources.tables import InputFolder, roster, rosters
+from careroster.sources.tables import Source, open_tables, roster, rosters
 from careroster.workspace import output_folder
 
 
 def conform_rosters(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profiles: Sequence[Profile] = PROFILES,
@@ -28,18 +28,20 @@ def conform_rosters(
     The stored table has every work column. The result leaves out those that are still null.
     """
     folder = output_folder(spark, "conform_rosters", output_dir)
-    conformed = add_work_columns(rosters(InputFolder(spark, data_dir), profiles))
+    conformed = add_work_columns(rosters(open_tables(spark, source), profiles))
     stored = StoredTable(spark, f"{folder}/conformed_rosters").write(
         conformed.withColumn("load_date", F.to_date("loaded_at")), "conformed", ["facility"]
     )
-    return select_columns(stored, ["facility", "row_id", "load_date", *roster_columns(profiles), FLAG])
+    return select_columns(
+        stored, ["facility", "row_id", "load_date", *roster_columns(profiles), FLAG]
+    )
 
 
 def split_names_and_addresses(
-    spark: SparkSession, data_dir: str, *, profile: Profile = SINGLE_PROVIDER
+    spark: SparkSession, source: Source, *, profile: Profile = SINGLE_PROVIDER
 ) -> DataFrame:
     """Split one-field names and addresses into the columns that other facilities deliver."""
     parts = {**name_parts("patient_name"), **address_parts("full_address")}
-    rows = roster(InputFolder(spark, data_dir), profile).withColumns(parts)
+    rows = roster(open_tables(spark, source), profile).withColumns(parts)
     parsed = F.isnotnull("zip").alias("address_parsed")
     return rows.select("row_id", "mrn", "first_name", "last_name", parsed, *ADDRESS_PARTS)

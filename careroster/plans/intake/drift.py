@@ -12,13 +12,13 @@ from careroster.functions.text import empty_to_null, or_empty
 from careroster.layouts import STANDARD_COLUMNS
 from careroster.operators import deliveries
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.deliveries import read_deliveries
 from careroster.sources.storage import StoredTable
+from careroster.sources.tables import Source, open_tables
 from careroster.workspace import cached, output_folder
 
 
 def conform_file_headers(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Show for each header field of each readable roster file the column name that it would get.
 
@@ -37,13 +37,13 @@ def conform_file_headers(
             renamed.alias("renamed"),
         )
 
-    files = _roster_files(spark, data_dir, profiles)
+    files = _roster_files(spark, source, profiles)
     return files.select("file_id", "facility", F.inline(F.transform("header", conformed)))
 
 
 def import_drifted_rosters(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profiles: Sequence[Profile] = PROFILES,
@@ -64,7 +64,7 @@ def import_drifted_rosters(
         return F.when(~is_true(F.array_contains("slots", place)), pair)
 
     folder = f"{output_folder(spark, 'import_drifted_rosters', output_dir)}/drifted_rosters"
-    files = _roster_files(spark, data_dir, profiles)
+    files = _roster_files(spark, source, profiles)
     files = files.withColumn("slots", F.transform(F.lit(list(STANDARD_COLUMNS)), slot))
     others = empty_to_null(F.array_join(F.transform("header", leftover), "|")).alias("other_fields")
     with cached(deliveries.split_lines(files, F.isnotnull("header"))) as lines:
@@ -73,8 +73,8 @@ def import_drifted_rosters(
         return StoredTable(spark, f"{folder}/roster").write(table, "import")
 
 
-def _roster_files(spark: SparkSession, data_dir: str, profiles: Sequence[Profile]) -> DataFrame:
-    files = read_deliveries(spark, data_dir).where(F.col("kind") == "roster")
+def _roster_files(spark: SparkSession, source: Source, profiles: Sequence[Profile]) -> DataFrame:
+    files = open_tables(spark, source)["csv_files"].where(F.col("kind") == "roster")
     return deliveries.inspect_files(files, profiles)
 
 

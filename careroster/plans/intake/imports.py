@@ -12,18 +12,19 @@ from careroster.operators.frames import union_all
 from careroster.operators.ordering import number_rows
 from careroster.plans.intake.store import IntakeStore
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.deliveries import read_deliveries
 from careroster.sources.storage import StoredTable
+from careroster.sources.tables import Source, open_tables
 from careroster.workspace import cached, output_folder
 
 
 def validate_deliveries(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Tell for every file whether it can be loaded, why not, and which earlier file it repeats."""
-    files = read_deliveries(spark, data_dir)
+    files = open_tables(spark, source)["csv_files"]
     counts = {
-        name: F.when(F.col("status") == "ok", F.col(name)) for name in ("good_records", "bad_records")
+        name: F.when(F.col("status") == "ok", F.col(name))
+        for name in ("good_records", "bad_records")
     }
     checked = deliveries.receipts(deliveries.good_file_lines(files, profiles)).withColumns(counts)
     return checked.join(deliveries.find_resends(files).drop("digest"), "file_id")
@@ -31,7 +32,7 @@ def validate_deliveries(
 
 def import_roster_files(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profiles: Sequence[Profile] = PROFILES,
@@ -42,7 +43,7 @@ def import_roster_files(
     records in order of delivery. Each run writes a new version of `<output>/imported_rosters`.
     """
     folder = f"{output_folder(spark, 'import_roster_files', output_dir)}/imported_rosters"
-    files = read_deliveries(spark, data_dir).where(F.col("kind") == "roster")
+    files = open_tables(spark, source)["csv_files"].where(F.col("kind") == "roster")
     columns = deliveries.table_columns("roster", profiles)
     with cached(deliveries.good_file_lines(files, profiles)) as lines:
         StoredTable(spark, f"{folder}/quarantine").write(deliveries.quarantined(lines), "import")
@@ -53,12 +54,12 @@ def import_roster_files(
 
 
 def import_lookup_files(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Load the diagnosis and exclusion files in a folder into their tables, and return both."""
     kinds = ("diagnoses", "exclusions")
     store = IntakeStore(spark, output_folder(spark, "import_lookup_files", output_dir))
-    files = read_deliveries(spark, data_dir).where(F.col("kind").isin(*kinds))
+    files = open_tables(spark, source)["csv_files"].where(F.col("kind").isin(*kinds))
     store.load(store.pending(files), kinds=kinds)
     records = union_all(store.records(kind).withColumn("kind", F.lit(kind)) for kind in kinds)
     return records.select(*deliveries.RECORD_KEY, "kind", "mrn", "code")
@@ -66,7 +67,7 @@ def import_lookup_files(
 
 def resume_file_import(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profiles: Sequence[Profile] = PROFILES,
@@ -80,7 +81,7 @@ def resume_file_import(
     folder = output_folder(spark, "resume_file_import", output_dir)
     for remaining in range(sittings, 0, -1):
         store = IntakeStore(spark, folder, profiles)
-        import_oldest(read_deliveries(spark, data_dir), store, share=1 / remaining)
+        import_oldest(open_tables(spark, source)["csv_files"], store, share=1 / remaining)
     return reconcile(IntakeStore(spark, folder, profiles))
 
 

@@ -18,12 +18,12 @@ from careroster.operators.deliveries import delivered_records
 from careroster.operators.frames import named
 from careroster.operators.programs import PROGRAMS, CodeLists, program_codes
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.deliveries import read_deliveries
 from careroster.sources.storage import KeyedTable
 from careroster.sources.tables import (
-    InputFolder,
+    Source,
     code_lists,
     identified,
+    open_tables,
     patient_codes,
     patient_rows,
 )
@@ -34,7 +34,7 @@ PATIENT_VALUES = ("primary_insurance", "secondary_insurance", "home_phone", "cel
 
 def merge_delivered_rosters(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profiles: Sequence[Profile] = PROFILES,
@@ -44,14 +44,15 @@ def merge_delivered_rosters(
     Returns the merged table. `action` tells what the last merge with a record of the patient did:
     `inserted`, `updated` or `unchanged`. It is `kept` for patients who were never delivered.
     """
+    tables = open_tables(spark, source)
     folder = output_folder(spark, "merge_delivered_rosters", output_dir)
     table = KeyedTable(spark, f"{folder}/patients", PATIENT)
     if not table.labels():
-        loaded = _latest_values(patient_rows(InputFolder(spark, data_dir), profiles), ["row_id"])
+        loaded = _latest_values(patient_rows(tables, profiles), ["row_id"])
         untouched = {"action": F.lit("kept"), "file_id": F.lit(None).cast("bigint")}
         table.upsert(loaded.select(*PATIENT, *PATIENT_VALUES, *named(untouched)), "loaded")
 
-    records = identified(delivered_records(read_deliveries(spark, data_dir), "roster", profiles))
+    records = identified(delivered_records(tables["csv_files"], "roster", profiles))
     table.upsert(patient_changes(table.read(), records), "delivered")
     return table.read()
 
@@ -72,20 +73,20 @@ def patient_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def merge_delivered_diagnoses(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Add delivered codes to the stored code lists.
 
     Returns the patients whose list grew, with the added codes and the programs they newly meet.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     folder = output_folder(spark, "merge_delivered_diagnoses", output_dir)
     table = KeyedTable(spark, f"{folder}/code_lists", PATIENT)
     if not table.labels():
         loaded = gather_codes(patient_codes(tables), PATIENT)
         table.upsert(loaded.withColumn("added", F.array().cast("array<string>")), "loaded")
 
-    records = identified(delivered_records(read_deliveries(spark, data_dir), "diagnoses"))
+    records = identified(delivered_records(tables["csv_files"], "diagnoses"))
     grown = table.upsert(grown_lists(table.read(), explode_codes(records)), "delivered")
     report = grown.select(
         *PATIENT, code_text("added").alias("added_codes"), code_count("codes").alias("code_count")

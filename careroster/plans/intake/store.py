@@ -73,7 +73,8 @@ class IntakeStore:
                 columns = deliveries.table_columns(kind, self.profiles)
                 outputs[kind] = deliveries.good_records(lines, kind, columns)
             side_by_side(self.spark, lambda to: self._table(to).write(outputs[to], label), outputs)
-            self._ledger.write(deliveries.receipts(lines, "received_at", "digest", "outcome"), label)
+            receipts = deliveries.receipts(lines, "received_at", "digest", "outcome")
+            self._ledger.write(receipts, label)
 
     def _with_outcome(self, files: DataFrame, skip_resends: bool) -> DataFrame:
         outcome = F.when(F.col("status") != "ok", "rejected")

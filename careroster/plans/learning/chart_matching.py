@@ -27,7 +27,7 @@ from careroster.layouts import PATIENT, WALK_IN_MRN
 from careroster.operators.skew import enrich_by_key
 from careroster.plans.patients.history import newest_values
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.tables import InputFolder, patient_rows
+from careroster.sources.tables import Source, open_tables, patient_rows
 from careroster.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -58,17 +58,17 @@ class MatchModel:
 
 def learn_chart_matching(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     profiles: Sequence[Profile] = PROFILES,
     min_probability: float = 0.05,
 ) -> DataFrame:
-    """Pair each chart with its likeliest other chart, with the probability that they are one person.
+    """Pair each chart with its likeliest partner, and tell how probably they are one person.
 
     Each pair appears once, with the fields in which it agrees. A chart whose best partner stays
     under `min_probability` is taken to have none.
     """
-    charts = checkpointed(comparable_charts(patient_rows(InputFolder(spark, data_dir), profiles)))
+    charts = checkpointed(comparable_charts(patient_rows(open_tables(spark, source), profiles)))
     groups = checkpointed(shared_groups(charts))
 
     model = fit(pattern_counts(groups))
@@ -114,7 +114,9 @@ def exactly(at_least: Mapping[int, int]) -> np.ndarray:
     """Turn the pairs that agree in at least each set of fields into those with just that set."""
     counts = [at_least.get(pattern, 0) for pattern in range(PATTERNS)]
     for bit in (1 << place for place in _PLACES):
-        counts = [n if pattern & bit else n - counts[pattern | bit] for pattern, n in enumerate(counts)]
+        counts = [
+            n if pattern & bit else n - counts[pattern | bit] for pattern, n in enumerate(counts)
+        ]
     return np.array(counts, dtype=float).clip(min=0)
 
 
@@ -174,7 +176,8 @@ def _memberships(charts: DataFrame, field_sets: Sequence[int]) -> DataFrame:
         charts.withColumn("known", _field_set(values[place].isNotNull() for place in _PLACES))
         .withColumn("fields", F.explode(F.lit(list(field_sets)).cast("array<int>")))
         .where(fields.bitwiseAND(F.col("known")) == fields)
-        .select(F.struct(*charts.columns).alias("chart"), fields, F.xxhash64(*chosen).alias("group"))
+        .withColumns({"chart": F.struct(*charts.columns), "group": F.xxhash64(*chosen)})
+        .select("chart", "fields", "group")
     )
 
 

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
+from careroster.operators.frames import inline_table
 from careroster.sources.storage import StoredTable
 from careroster.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
 
-def report_evaluation(metrics: DataFrame, model: str, output_dir: str | None) -> None:
-    """Log one row of metrics and append it to `<output>/evaluations/<model>`."""
-    spark = metrics.sparkSession
+def report_evaluation(
+    spark: SparkSession, model: str, metrics: Mapping[str, float | None], output_dir: str | None
+) -> None:
+    """Log a model's metrics and append them as one row to `<output>/evaluations/<model>`."""
+    logger.info("%s on held-out data: %s", model, metrics)
+    row = inline_table(spark, [dict(metrics)], ", ".join(f"{name} double" for name in metrics))
     folder = f"{output_folder(spark, model, output_dir)}/evaluations/{model}"
-    stored = StoredTable(spark, folder).write(metrics, "held-out")
-    logger.info("%s on held-out data: %s", model, stored.first().asDict())
+    StoredTable(spark, folder).write(row, "held-out")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from careroster.functions.text import ascii_lower
 from careroster.plans.learning.evaluation import report_evaluation
 from careroster.profiles import OFFICE_VISIT, PROFILES, Profile
-from careroster.sources.tables import InputFolder, roster, rosters
+from careroster.sources.tables import Source, open_tables, roster, rosters
 from careroster.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ FEATURES = 2**13
 
 def learn_payer_class(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     labeled_by: Profile = OFFICE_VISIT,
@@ -38,7 +38,7 @@ def learn_payer_class(
     Every fifth `row_id` of the labeled rows is held out. The accuracy on those is logged and
     stored in `<output>/evaluations/payer_class`.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     labeled = checkpointed(labeled_spellings(roster(tables, labeled_by)))
     spellings = (
         rosters(tables, profiles)
@@ -53,7 +53,7 @@ def learn_payer_class(
         return spellings.withColumns(unknown)
 
     model = train(training)
-    report_evaluation(accuracy(model, labeled.where("held_out")), "payer_class", output_dir)
+    report_evaluation(spark, "payer_class", accuracy(model, labeled.where("held_out")), output_dir)
     return classify(model, spellings.withColumn("text", _text())).drop("text")
 
 
@@ -79,10 +79,15 @@ def train(labeled: DataFrame) -> PipelineModel:
         StringIndexerModel.from_labels(classes, inputCol="financial_class", outputCol="label"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(
-            family="multinomial", weightCol="count", regParam=1e-4, standardization=False, maxIter=40
+            family="multinomial",
+            weightCol="count",
+            regParam=1e-4,
+            standardization=False,
+            maxIter=40,
         ),
     ]
-    return Pipeline(stages=stages).fit(_with_terms(labeled.where(F.col("financial_class").isin(classes))))
+    training = labeled.where(F.col("financial_class").isin(classes))
+    return Pipeline(stages=stages).fit(_with_terms(training))
 
 
 def classify(model: PipelineModel, texts: DataFrame) -> DataFrame:
@@ -96,13 +101,14 @@ def classify(model: PipelineModel, texts: DataFrame) -> DataFrame:
     )
 
 
-def accuracy(model: PipelineModel, labeled: DataFrame) -> DataFrame:
-    """One row with the number of labeled rows and the share of them that the model gets right."""
+def accuracy(model: PipelineModel, labeled: DataFrame) -> dict[str, float | None]:
+    """The number of labeled rows and the share of them that the model gets right."""
     is_right = (F.col("predicted_class") == F.col("financial_class")).cast("int")
-    return classify(model, labeled).agg(
+    totals = classify(model, labeled).agg(
         F.sum("count").alias("held_out_rows"),
         (F.sum(is_right * F.col("count")) / F.sum("count")).alias("accuracy"),
     )
+    return totals.first().asDict()
 
 
 def _text() -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,17 @@ from pyspark.sql import functions as F
 
 from careroster.functions.codes import category, sorted_set, split_codes
 from careroster.layouts import PATIENT
-from careroster.operators.ordering import total_before
 from careroster.operators.programs import RPM, mark_listed
 from careroster.plans.learning.evaluation import report_evaluation
-from careroster.sources.tables import InputFolder, Tables, identified, rpm_list
+from careroster.sources.tables import Source, Tables, identified, open_tables, rpm_list
 from careroster.workspace import checkpointed
 
 HELD_OUT_ENDINGS = ("0", "5")
 FEATURES = 2**16
-SCORE_STEPS = 10_000
 
 
 def learn_rpm_candidates(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Score how strongly each patient's other codes suggest a monitoring code.
 
@@ -31,8 +30,9 @@ def learn_rpm_candidates(
     record number ends in 0 or 5 are held out. How well they are ranked is logged and stored in
     `<output>/evaluations/rpm_candidates`.
     """
-    scored = score_patients(checkpointed(patient_terms(InputFolder(spark, data_dir))))
-    report_evaluation(ranking_quality(scored.where("held_out")), "rpm_candidates", output_dir)
+    scored = score_patients(checkpointed(patient_terms(open_tables(spark, source))))
+    quality = ranking_quality(scored.where("held_out"))
+    report_evaluation(spark, "rpm_candidates", quality, output_dir)
     return scored
 
 
@@ -41,13 +41,14 @@ def patient_terms(tables: Tables) -> DataFrame:
     entries = identified(tables["patient_diagnoses"])
     codes = entries.select(*PATIENT, F.explode_outer(split_codes("code")).alias("code")).distinct()
     other = F.when(~F.col(RPM.marker), F.col("code"))
+    other_category = F.concat(F.lit("category "), category(other))
     return (
         mark_listed(codes, rpm_list(tables), RPM.marker)
         .groupBy(*PATIENT)
         .agg(
             F.bool_or(RPM.marker).alias("has_rpm_code"),
             F.right("mrn", F.lit(1)).isin(*HELD_OUT_ENDINGS).alias("held_out"),
-            F.concat(sorted_set(other), sorted_set(F.concat(category(other), F.lit(" ")))).alias("terms"),
+            F.concat(sorted_set(other), sorted_set(other_category)).alias("terms"),
         )
     )
 
@@ -55,10 +56,10 @@ def patient_terms(tables: Tables) -> DataFrame:
 def score_patients(patients: DataFrame) -> DataFrame:
     """Fit a logistic regression on those who are not held out, and give everybody a `score`."""
     shown = [*PATIENT, "has_rpm_code", "held_out"]
-    training = patients.where(~F.col("held_out")).withColumn("label", F.col("has_rpm_code").cast("double"))
-    if training.select("label").distinct().count() < 2:
-        base_rate = training.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
-        return patients.select(*shown, F.lit(base_rate).alias("score"))
+    training = _labeled(patients.where(~F.col("held_out")))
+    labels = _label_counts(training)
+    if len(labels) < 2:
+        return patients.select(*shown, F.lit(float(True in labels)).alias("score"))
 
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
@@ -68,18 +69,17 @@ def score_patients(patients: DataFrame) -> DataFrame:
     return scored.select(*shown, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
-def ranking_quality(scored: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve, from a histogram of the scores.
+def ranking_quality(scored: DataFrame) -> dict[str, float | None]:
+    """How often a patient with a monitoring code outscores one without, ties counting half."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    labels = _label_counts(scored)
+    area = evaluator.evaluate(_labeled(scored)) if len(labels) == 2 else None
+    return {"held_out_patients": sum(labels.values()), "area_under_roc": area}
 
-    That is how often a patient with a monitoring code outscores one without, ties counting half.
-    """
-    steps = scored.groupBy(F.floor(F.col("score") * SCORE_STEPS).alias("step")).agg(
-        F.count_if("has_rpm_code").cast("double").alias("positives"),
-        F.count_if(~F.col("has_rpm_code")).cast("double").alias("negatives"),
-    )
-    outscored = total_before("negatives", [], ["step"]) + F.col("negatives") / 2
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    return steps.withColumn("wins", F.col("positives") * outscored).agg(
-        (positives + negatives).cast("bigint").alias("held_out_patients"),
-        F.try_divide(F.sum("wins"), positives * negatives).alias("area_under_roc"),
-    )
+
+def _label_counts(patients: DataFrame) -> dict[bool, int]:
+    return dict(patients.groupBy("has_rpm_code").count().collect())
+
+
+def _labeled(patients: DataFrame) -> DataFrame:
+    return patients.withColumn("label", F.col("has_rpm_code").cast("double"))

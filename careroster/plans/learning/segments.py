@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 from careroster.functions.codes import category, code_text, sorted_set
 from careroster.layouts import PATIENT
 from careroster.operators.programs import only_listed
-from careroster.sources.tables import InputFolder, ccm_list, patient_codes
+from careroster.sources.tables import Source, ccm_list, open_tables, patient_codes
 from careroster.workspace import checkpointed, side_by_side
 
 
 def learn_patient_segments(
-    spark: SparkSession, data_dir: str, *, segments: int = 8, starts: int = 4
+    spark: SparkSession, source: Source, *, segments: int = 8, starts: int = 4
 ) -> DataFrame:
     """Put each patient with a chronic code into a segment, by k-means on their code categories.
 
     Patients with equal categories train as one weighted point. Of several random `starts`, the one
     with the tightest segments is kept.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     chronic = only_listed(patient_codes(tables), ccm_list(tables))
-    patients = checkpointed(chronic.groupBy(*PATIENT).agg(sorted_set(category("code")).alias("held")))
+    patients = checkpointed(
+        chronic.groupBy(*PATIENT).agg(sorted_set(category("code")).alias("held"))
+    )
     combinations = checkpointed(patients.groupBy("held").count())
     shown = [*PATIENT, code_text("held").alias("categories")]
     if combinations.isEmpty():
@@ -36,5 +38,7 @@ def learn_patient_segments(
     def fit(seed: int):
         return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment").fit(points)
 
-    best = min(side_by_side(spark, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    best = min(
+        side_by_side(spark, fit, range(starts)), key=lambda model: model.summary.trainingCost
+    )
     return best.transform(vectors.transform(patients)).select(*shown, "segment")

@@ -12,7 +12,7 @@ from careroster.functions.text import is_filled
 from careroster.layouts import PATIENT
 from careroster.operators.runs import number_runs
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.tables import InputFolder, patient_rows
+from careroster.sources.tables import Source, open_tables, patient_rows
 
 _SINGLE_FIELDS = (
     "first_name",
@@ -29,10 +29,10 @@ _ADDRESS_FIELDS = ("address_line1", "address_line2", "city", "state", "zip", "fu
 
 
 def best_patient_record(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
-    """Merge each patient's roster rows into one record with the newest known value of each field."""
-    return newest_values(patient_rows(InputFolder(spark, data_dir), profiles))
+    """Merge each patient's rows into one record with the newest known value of each field."""
+    return newest_values(patient_rows(open_tables(spark, source), profiles))
 
 
 def newest_values(rows: DataFrame) -> DataFrame:
@@ -53,13 +53,13 @@ def newest_values(rows: DataFrame) -> DataFrame:
 
 
 def insurance_history(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """One row for each period in which a patient's exports show the same two insurances.
 
     A version is valid from the day on which its first row was loaded until the next one starts.
     """
-    rows = patient_rows(InputFolder(spark, data_dir), profiles).select(
+    rows = patient_rows(open_tables(spark, source), profiles).select(
         *PATIENT,
         "row_id",
         F.to_date("loaded_at").alias("loaded_on"),
@@ -91,10 +91,10 @@ def insurance_history(
 
 
 def monthly_roster_changes(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Count for each facility and month the patients who are new, continue, return or drop out."""
-    rows = patient_rows(InputFolder(spark, data_dir), profiles)
+    rows = patient_rows(open_tables(spark, source), profiles)
     present = rows.select(*PATIENT, month_of("loaded_at").alias("load_month")).distinct()
     last_seen = F.lag("load_month").over(Window.partitionBy(*PATIENT).orderBy("load_month"))
     month_before = F.add_months("load_month", -1)

@@ -11,16 +11,18 @@ from careroster.functions.contacts import NO_BIRTH_DATES, NO_EMAIL
 from careroster.functions.text import digits, folded, is_filled
 from careroster.layouts import NAME_AND_BIRTH, PATIENT, WALK_IN_MRN
 from careroster.operators.components import connected_components
+from careroster.operators.programs import CCM, RPM
 from careroster.operators.similarity import similar_texts
 from careroster.operators.skew import enrich_by_key
+from careroster.plans.screening.verdicts import enrolled
 from careroster.profiles import PROFILES, Profile, with_columns
-from careroster.sources.tables import InputFolder, first_rows, patient_rows
+from careroster.sources.tables import Source, first_rows, open_tables, patient_rows
 from careroster.workspace import checkpointed
 
 
 def likely_duplicate_charts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     profiles: Sequence[Profile] = PROFILES,
     max_distance: int = 2,
@@ -30,7 +32,9 @@ def likely_duplicate_charts(
     Each distinct name is looked up once, by signatures. Patients are paired only after their
     names have matched, so nothing larger than the result is ever built.
     """
-    firsts = first_rows(InputFolder(spark, data_dir), with_columns(profiles, *NAME_AND_BIRTH), NAME_AND_BIRTH)
+    firsts = first_rows(
+        open_tables(spark, source), with_columns(profiles, *NAME_AND_BIRTH), NAME_AND_BIRTH
+    )
     name = F.concat(folded("first_name"), F.lit(" "), folded("last_name"))
     charts = checkpointed(
         firsts.where(is_filled("birth_date") & ~F.col("birth_date").isin(*NO_BIRTH_DATES))
@@ -48,14 +52,14 @@ def likely_duplicate_charts(
 
 
 def patient_identity_clusters(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Group patients into persons, following chains of any length.
 
     Two patients are linked by equal names and birth date, equal first name and cell phone, or an
     equal e-mail address, on any of their rows. A person is named by their lowest patient.
     """
-    rows = patient_rows(InputFolder(spark, data_dir), with_columns(profiles, *NAME_AND_BIRTH))
+    rows = patient_rows(open_tables(spark, source), with_columns(profiles, *NAME_AND_BIRTH))
     rows = rows.withColumn("node", F.struct(*PATIENT))
     roots = connected_components(_links(rows.where(F.col("mrn") != WALK_IN_MRN)))
 
@@ -74,6 +78,25 @@ def patient_identity_clusters(
     )
 
 
+def double_enrollments(
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
+) -> DataFrame:
+    """List the enrollments of persons who are enrolled under more than one record number.
+
+    Screening sees one facility and one record number at a time, so it cannot notice these. Each
+    would mean a second outreach call and a second device for the same person.
+    """
+    tables = open_tables(spark, source)
+    profiles = with_columns(profiles, *NAME_AND_BIRTH)
+    persons = patient_identity_clusters(spark, tables, profiles=profiles).where(F.col("charts") > 1)
+    patients = enrolled(tables, profiles).select(*PATIENT, "row_id", CCM.label, RPM.label)
+    linked = checkpointed(patients.join(persons.drop("charts"), PATIENT))
+
+    person = [f"person_{key}" for key in PATIENT]
+    counted = enrich_by_key(linked, person, PATIENT, aggregates={"enrollments": F.count("*")})
+    return counted.where(F.col("enrollments") > 1)
+
+
 def _links(rows: DataFrame) -> DataFrame:
     """Link each patient to the lowest one with the same detail: a star, not all pairs."""
     first, last, born, email = map(folded, (*NAME_AND_BIRTH, "email"))
@@ -86,7 +109,8 @@ def _links(rows: DataFrame) -> DataFrame:
     )
     held = rows.select("node", F.explode(details).alias("detail"))
     held = checkpointed(held.where(F.forall("detail", lambda part: part.isNotNull())).distinct())
-    return enrich_by_key(held, ["detail"], ["node"], aggregates={"lowest": F.min("node")}).drop("detail")
+    linked = enrich_by_key(held, ["detail"], ["node"], aggregates={"lowest": F.min("node")})
+    return linked.select("node", "lowest")
 
 
 def _detail(kind: str, *parts: Column) -> Column:

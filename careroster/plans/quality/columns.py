@@ -11,18 +11,19 @@ from careroster.functions.codes import code_text
 from careroster.functions.text import is_filled, is_spaces
 from careroster.layouts import PATIENT
 from careroster.operators.codes import explode_codes, with_row_codes
-from careroster.operators.frames import named, inline_table, union_all
+from careroster.operators.frames import inline_table, named, union_all
 from careroster.operators.programs import match_codes, match_row_codes
 from careroster.operators.schema import audit_lengths
 from careroster.operators.skew import enrich_by_key
 from careroster.plans.screening.screen import CODE_LIST_COLUMNS, with_provider
 from careroster.profiles import PROFILES, Profile
 from careroster.sources.tables import (
-    InputFolder,
+    Source,
     Tables,
     by_facility,
     code_lists,
     of_facilities,
+    open_tables,
     roster,
     rosters,
 )
@@ -32,10 +33,10 @@ TEXT_WIDTH = 255
 
 
 def profile_roster_columns(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Count the missing, padded and distinct values of every exported text column."""
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     cells, expected = [], []
     for profile in profiles:
         export = tables[profile.roster_table]
@@ -64,13 +65,13 @@ def profile_roster_columns(
 
 
 def length_audit(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Report the derived values of all roster rows that are too long for their column.
 
     Screening never cuts a value. This shows which ones a fixed-width receiver would refuse.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     audits = [
         _audit_row_values(tables, profile)
         for profile in profiles
@@ -103,9 +104,13 @@ def _audit_patient_lists(tables: Tables, profiles: Sequence[Profile]) -> DataFra
     widths["combined_diagnoses"] = by_facility(profiles, lambda each: F.lit(each.code_list_width))
 
     rows = rosters(tables, profiles).select("facility", "row_id", "mrn")
-    found = enrich_by_key(rows, PATIENT, ["row_id"], lookups=[audit_lengths(lists, PATIENT, widths)])
+    found = enrich_by_key(
+        rows, PATIENT, ["row_id"], lookups=[audit_lengths(lists, PATIENT, widths)]
+    )
     return found.dropna(subset="column_name").drop("mrn")
 
 
 def _with_list_texts(matches: DataFrame) -> DataFrame:
-    return matches.withColumns({name: code_text(codes) for name, codes in CODE_LIST_COLUMNS.items()})
+    return matches.withColumns(
+        {name: code_text(codes) for name, codes in CODE_LIST_COLUMNS.items()}
+    )

@@ -12,7 +12,7 @@ from careroster.operators.contacts import name_provider
 from careroster.operators.frames import broadcast_if_small, earliest_per_key, union_all
 from careroster.operators.similarity import similar_texts
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.tables import InputFolder, rosters
+from careroster.sources.tables import Source, open_tables, rosters
 from careroster.workspace import checkpointed
 
 # Each list's entry column, and the columns in which the rows of one entry must agree.
@@ -24,13 +24,13 @@ _LISTS = {
 }
 
 
-def validate_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_lookups(spark: SparkSession, source: Source) -> DataFrame:
     """Find list entries that cannot match, that repeat, or that contradict each other.
 
     The problems are `blank`; `unmatchable`, a code with a space or comma; `repeated`;
     `conflicting`; `not_rpm`, a device rule for an unlisted code; and `no_rule`, the reverse.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     rows = union_all(
         tables[name].select(
             F.lit(name).alias("table_name"),
@@ -61,7 +61,7 @@ def validate_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_providers(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     profiles: Sequence[Profile] = PROFILES,
     max_distance: int = 3,
@@ -70,7 +70,7 @@ def unmatched_providers(
 
     Closeness is edit distance, ignoring case and outer spaces; of equals, the earliest entry wins.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     directory = tables["providers"].select("facility", "row_id", "provider_name").dropna()
     known = directory.select("facility", F.col("provider_name").alias("provider_full_name"))
     named = name_provider(rosters(tables, [each for each in profiles if each.directory_columns]))

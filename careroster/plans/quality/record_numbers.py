@@ -12,14 +12,14 @@ from careroster.functions.text import is_filled
 from careroster.layouts import PATIENT
 from careroster.operators.frames import named, union_all
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.tables import InputFolder, identified, patient_rows, rosters
+from careroster.sources.tables import Source, identified, open_tables, patient_rows, rosters
 
 
 def orphan_records(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Find diagnosed or excluded patients who are on no roster, and patients without diagnoses."""
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     sources = {
         "roster_rows": rosters(tables, profiles),
         "diagnosis_rows": tables["patient_diagnoses"],
@@ -39,10 +39,10 @@ def orphan_records(
 
 
 def exclusion_near_misses(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Catch roster numbers that miss the exclusion list only by spaces, leading zeros or case."""
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     loose = loose_mrn("mrn").alias("loose")
     excluded = tables["exclusions"].select(*PATIENT).distinct()
     spellings = (
@@ -60,7 +60,7 @@ def exclusion_near_misses(
 
 
 def duplicate_conflicts(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Judge each repeated record number: `harmless`, `insurance_conflict` or `identity_conflict`.
 
@@ -76,7 +76,7 @@ def duplicate_conflicts(
         name: F.count_distinct(F.when(is_filled(value), value)) for name, value in compared.items()
     }
     repeated = (
-        patient_rows(InputFolder(spark, data_dir), profiles)
+        patient_rows(open_tables(spark, source), profiles)
         .groupBy(*PATIENT)
         .agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("row_count"), *named(variety))
         .where(F.col("row_count") > 1)

@@ -13,19 +13,23 @@ from careroster.layouts import PATIENT
 from careroster.operators.contacts import phone_to_call
 from careroster.operators.frames import inline_table
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.tables import InputFolder, first_rows, patient_rows
+from careroster.sources.tables import Source, first_rows, open_tables, patient_rows
 
 
 def contact_reachability(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Count per facility the patients with a usable phone or e-mail address on their first row.
 
     `good_phone_lost` counts those whose good home phone gives way to an unusable cell phone.
     """
-    patients = first_rows(InputFolder(spark, data_dir), profiles, ["home_phone", "cell_phone", "email"])
+    patients = first_rows(
+        open_tables(spark, source), profiles, ["home_phone", "cell_phone", "email"]
+    )
     by_phone, by_email = F.col("by_phone"), F.col("by_email")
-    ways = {"by_phone": usable_phone(phone_to_call()).isNotNull(), "by_email": is_usable_email("email")}
+    ways = {
+        "by_phone": usable_phone(phone_to_call()).isNotNull(), "by_email": is_usable_email("email")
+    }
     counts = (
         patients.withColumns(ways)
         .groupBy("facility")
@@ -43,12 +47,12 @@ def contact_reachability(
 
 
 def shared_phone_numbers(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Find the phone numbers of several patients, such as couples and care homes."""
     phones = F.array(usable_phone("home_phone"), usable_phone("cell_phone"))
     return (
-        patient_rows(InputFolder(spark, data_dir), profiles)
+        patient_rows(open_tables(spark, source), profiles)
         .select(*PATIENT, "birth_date", F.explode(phones).alias("phone"))
         .dropna(subset="phone")
         .groupBy("phone")

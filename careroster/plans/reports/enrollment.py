@@ -12,7 +12,7 @@ from careroster.functions.logic import any_of, is_true
 from careroster.functions.text import ascii_lower, digits, is_blank, is_spaces, or_empty
 from careroster.layouts import PATIENT
 from careroster.operators.flags import eligible
-from careroster.operators.frames import named, inline_table
+from careroster.operators.frames import inline_table, named
 from careroster.operators.ordering import total_before
 from careroster.operators.programs import CCM, PROGRAMS, RPM
 from careroster.operators.schema import ensure_columns
@@ -20,20 +20,20 @@ from careroster.operators.skew import enrich_by_key
 from careroster.plans.screening.screen import clean_contacts, with_provider
 from careroster.plans.screening.verdicts import assess, enrolled
 from careroster.profiles import OFFICE_VISIT, PROFILES, Profile, RunSettings
-from careroster.sources.tables import InputFolder, by_facility, roster
+from careroster.sources.tables import Source, by_facility, open_tables, roster
 from careroster.workspace import checkpointed
 
 ALL = "all"
 
 
 def enrollment_pivot(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Count enrolled patients by program for each facility and state, with totals under `all`."""
     state = F.when(is_blank("state"), "unknown").otherwise(F.upper(F.trim("state")))
     ccm, rpm = F.isnotnull(CCM.label), F.isnotnull(RPM.label)
     cells = (
-        enrolled(InputFolder(spark, data_dir), profiles)
+        enrolled(open_tables(spark, source), profiles)
         .withColumn("state", state)
         .cube("facility", "state")
         .agg(
@@ -50,11 +50,11 @@ def enrollment_pivot(
 
 
 def device_demand(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Count the devices to ship per facility. Monitored patients without one are `unassigned`."""
     with_programs = [profile for profile in profiles if profile.has_programs]
-    patients = enrolled(InputFolder(spark, data_dir), with_programs, devices=True)
+    patients = enrolled(open_tables(spark, source), with_programs, devices=True)
     demand = (
         patients.dropna(subset=RPM.label)
         .groupBy("facility", F.coalesce("rpm_device", F.lit("unassigned")).alias("device"))
@@ -68,11 +68,29 @@ def device_demand(
     return demand.withColumn("share", F.col("patients") / monitored)
 
 
+def device_rule_gaps(
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
+) -> DataFrame:
+    """Show which monitoring codes the enrolled patients without a device have.
+
+    These are the codes whose device rules to write or repair first. `sole_code` counts the patients
+    who have no other monitoring code, and whom only this code's rule can give a device.
+    """
+    with_programs = [profile for profile in profiles if profile.has_programs]
+    return (
+        enrolled(open_tables(spark, source), with_programs, devices=True)
+        .where(F.isnull("rpm_device"))
+        .select("facility", code_count(RPM.codes).alias("held"), F.explode(RPM.codes).alias("code"))
+        .groupBy("facility", "code")
+        .agg(F.count("*").alias("patients"), F.count_if(F.col("held") == 1).alias("sole_code"))
+    )
+
+
 def provider_panels(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Size and rank each provider's panel, with the e-mail address needed for sign-off."""
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     rosters = {each: with_provider(roster(tables, each), tables, each) for each in profiles}
     patients = ensure_columns(
         eligible(assess(rosters, tables)), ["provider_full_name", "provider_name", "provider_email"]
@@ -93,10 +111,11 @@ def provider_panels(
 
 
 def outreach_worklist(
-    spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT, calls: int = 25
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT, calls: int = 25
 ) -> DataFrame:
     """List for each provider the enrolled patients to call first: those with most chronic codes."""
-    patients = clean_contacts(enrolled(InputFolder(spark, data_dir), [profile]), profile, RunSettings())
+    patients = enrolled(open_tables(spark, source), [profile])
+    patients = clean_contacts(patients, profile, RunSettings())
     reachable = patients.where(F.length(digits("home_phone")) >= 10).withColumns(
         {
             "provider_name": or_empty("provider_name"),
@@ -104,14 +123,16 @@ def outreach_worklist(
         }
     )
     # Spark applies the limit inside each task first, so a large panel is never shuffled whole.
-    by_need = Window.partitionBy("provider_name").orderBy(F.desc(CCM.count), F.desc(RPM.count), "row_id")
+    by_need = Window.partitionBy("provider_name").orderBy(
+        F.desc(CCM.count), F.desc(RPM.count), "row_id"
+    )
     ranked = reachable.withColumn("call_order", F.row_number().over(by_need))
     shown = ["mrn", "first_name", "last_name", "home_phone", CCM.count, RPM.count]
     return ranked.where(F.col("call_order") <= calls).select("provider_name", "call_order", *shown)
 
 
 def unverified_enrollments(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """List the patients who passed a gate only through a missing or unusually spelled value."""
     doubts = {
@@ -120,7 +141,7 @@ def unverified_enrollments(
         "space_secondary": by_facility(profiles, _has_space_secondary),
         "denied_lookalike": by_facility(profiles, _resembles_denied_plan),
     }
-    patients = enrolled(InputFolder(spark, data_dir), profiles)
+    patients = enrolled(open_tables(spark, source), profiles)
     return patients.select(*PATIENT, "row_id", *named(doubts)).where(any_of(map(F.col, doubts)))
 
 

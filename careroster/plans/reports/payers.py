@@ -11,11 +11,11 @@ from careroster.functions.text import ascii_lower, is_filled
 from careroster.operators.flags import fails
 from careroster.operators.frames import inline_table
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.tables import InputFolder, by_facility, first_rows, rosters
+from careroster.sources.tables import Source, by_facility, first_rows, open_tables, rosters
 
 
 def payer_rule_matrix(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Try every profile's insurance rules on every roster's patients, to see which profile fits."""
     gates = [gate for each in profiles for gate in (each.primary, each.secondary) if gate]
@@ -29,7 +29,7 @@ def payer_rule_matrix(
         for each in profiles
     ]
     counts = (
-        first_rows(InputFolder(spark, data_dir), profiles, columns)
+        first_rows(open_tables(spark, source), profiles, columns)
         .select("facility", F.inline(F.array(*trials)))
         .groupBy("facility", "profile")
         .agg(
@@ -39,20 +39,22 @@ def payer_rule_matrix(
             F.count_if(F.col("primary") & F.col("secondary")).alias("both_pass"),
         )
     )
-    cells = [{"facility": own.name, "profile": tried.name} for own in profiles for tried in profiles]
+    cells = [
+        {"facility": own.name, "profile": tried.name} for own in profiles for tried in profiles
+    ]
     matrix = inline_table(spark, cells, "facility string, profile string")
     return matrix.join(counts, matrix.columns, "left").fillna(0)
 
 
 def payer_spellings(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """List each facility's spellings of the primary insurance, and whether its rule accepts them.
 
     `needs_review` marks plain Medicare that is rejected, and Medicare Advantage that is accepted.
     """
     spellings = (
-        rosters(InputFolder(spark, data_dir), profiles)
+        rosters(open_tables(spark, source), profiles)
         .dropna(subset="primary_insurance")
         .groupBy("facility", "primary_insurance")
         .agg(

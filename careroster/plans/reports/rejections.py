@@ -9,31 +9,31 @@ from pyspark.sql import functions as F
 
 from careroster.functions.logic import any_of
 from careroster.layouts import PATIENT
-from careroster.operators.frames import named, inline_table
+from careroster.operators.frames import inline_table, named
 from careroster.operators.sampling import stratified_sample
 from careroster.operators.schema import FLAG
 from careroster.plans.screening.verdicts import REASONS, verdicts
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.tables import InputFolder
+from careroster.sources.tables import Source, open_tables
 
 
 def rejection_reasons(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Show for every roster row each rule that rejects it, not just the one flag."""
-    rows = verdicts(InputFolder(spark, data_dir), profiles)
+    rows = verdicts(open_tables(spark, source), profiles)
     return rows.select("facility", "row_id", "mrn", *REASONS, FLAG)
 
 
 def screening_funnel(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Count per facility the rows that reach each rule, and those that it removes.
 
     `rows_flagged` ignores the order of the rules, and `sole_reason` counts the rows that would be
     enrolled without this rule.
     """
-    rows = verdicts(InputFolder(spark, data_dir), profiles)
+    rows = verdicts(open_tables(spark, source), profiles)
     patterns = rows.groupBy("facility", F.array(*REASONS).alias("flags")).count()
     steps = patterns.select("*", F.posexplode("flags").alias("earlier", "flagged"))
 
@@ -59,14 +59,14 @@ def screening_funnel(
 
 
 def lost_to_first_row(
-    spark: SparkSession, data_dir: str, *, profiles: Sequence[Profile] = PROFILES
+    spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Find patients whose first row is rejected although a later row of theirs would pass."""
     own_reasons = [reason for reason in REASONS if reason != "duplicate"]
     first_reason = F.coalesce(*(F.when(F.col(reason), reason) for reason in own_reasons))
     would_pass = F.col("duplicate") & ~any_of(map(F.col, own_reasons))
     patients = (
-        verdicts(InputFolder(spark, data_dir), profiles)
+        verdicts(open_tables(spark, source), profiles)
         .groupBy(*PATIENT, "first_row_id")
         .agg(
             F.max(F.when(~F.col("duplicate"), first_reason)).alias("first_reason"),
@@ -79,12 +79,12 @@ def lost_to_first_row(
 
 def audit_sample(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     profiles: Sequence[Profile] = PROFILES,
     percent: int = 2,
     seed: int = 0,
 ) -> DataFrame:
     """Draw a repeatable random sample of each facility's accepted rows and of its rejected ones."""
-    rows = verdicts(InputFolder(spark, data_dir), profiles).select("facility", "row_id", "mrn", FLAG)
+    rows = verdicts(open_tables(spark, source), profiles).select("facility", "row_id", "mrn", FLAG)
     return stratified_sample(rows, ["facility", FLAG], ["facility", "row_id"], percent, seed)

@@ -13,10 +13,9 @@ from careroster.operators.schema import FLAG, WORK_COLUMNS
 from careroster.plans.intake.store import IntakeStore
 from careroster.plans.screening.inputs import check_inputs
 from careroster.plans.screening.screen import screen
-from careroster.profiles import OFFICE_VISIT, PROFILES, Profile, RunSettings
-from careroster.sources.deliveries import read_deliveries
+from careroster.profiles import OFFICE_VISIT, Profile, RunSettings
 from careroster.sources.storage import StoredTable
-from careroster.sources.tables import InputFolder, Tables, of_facilities
+from careroster.sources.tables import Source, Tables, of_facilities, open_tables
 from careroster.workspace import output_folder
 
 _KIND_OF_TABLE = {"patient_diagnoses": "diagnoses", "exclusions": "exclusions"}
@@ -24,32 +23,31 @@ _KIND_OF_TABLE = {"patient_diagnoses": "diagnoses", "exclusions": "exclusions"}
 
 def screen_delivered_files(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profile: Profile = OFFICE_VISIT,
-    profiles: tuple[Profile, ...] = PROFILES,
     settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Import a facility's CSV files, screen the delivered roster and write its enrollment list.
 
     Files with another header than the expected one, and uneven records, are quarantined. Delivered
     diagnoses and exclusions count together with the loaded ones. A patient's first record, by file
-    and place in the file, decides. `profiles` names all facilities that share the intake tables.
+    and place in the file, decides. Everything is stored in `<output>/delivered/<facility>`.
     """
-    folder = output_folder(spark, "screen_delivered_files", output_dir)
-    sharing = {each.name: each for each in (*profiles, profile)}
-    store = IntakeStore(spark, folder, list(sharing.values()))
-    store.load(store.pending(of_facilities(read_deliveries(spark, data_dir), [profile])))
+    folder = f"{output_folder(spark, 'delivered', output_dir)}/delivered/{profile.name}"
+    loaded = open_tables(spark, source)
+    store = IntakeStore(spark, folder, [profile])
+    store.load(store.pending(of_facilities(loaded["csv_files"], [profile])))
 
-    tables = _with_deliveries(InputFolder(spark, data_dir), store, profile)
+    tables = _with_deliveries(loaded, store, profile)
     check_inputs(tables, [profile])
     enrolled = eligible(screen(tables[profile.roster_table], tables, profile, settings))
 
     position = {name: F.col("row_id")[name] for name in ("file_id", "record_no")}
     shown = [*position, *profile.standard_names.values(), *_filled_work_columns(profile)]
     delivered = select_columns(enrolled.withColumns(position), shown)
-    lists = StoredTable(spark, f"{folder}/delivered_lists/{profile.name}")
+    lists = StoredTable(spark, f"{folder}/list")
     return lists.write(delivered, str(settings.run_date))
 
 

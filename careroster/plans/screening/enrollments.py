@@ -14,7 +14,7 @@ from careroster.operators.flags import fails_any_gate
 from careroster.operators.frames import earliest_per_key
 from careroster.profiles import PAYER_ONLY, Profile
 from careroster.sources.storage import KeyedTable, StoredTable
-from careroster.sources.tables import InputFolder, Tables, identified, of_facilities, roster
+from careroster.sources.tables import Source, Tables, identified, of_facilities, open_tables, roster
 from careroster.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ _EXPORTED = ("mrn", "row_id", "primary_insurance", "secondary_insurance")
 
 def upsert_enrollments(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profile: Profile = PAYER_ONLY,
@@ -41,7 +41,7 @@ def upsert_enrollments(
 
     merged = date.fromisoformat(max(table.labels(), default=str(date.min)))
     is_open = (F.col("month") > F.lit(str(merged))) & (F.col("month") <= F.lit(str(through)))
-    exports = monthly_exports(InputFolder(spark, data_dir), profile).where(is_open)
+    exports = monthly_exports(open_tables(spark, source), profile).where(is_open)
     staging = StoredTable(spark, output_folder(spark, "monthly_exports"))
     exports = staging.write(exports, "open", partition_by=["month"])
 

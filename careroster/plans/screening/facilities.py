@@ -20,13 +20,13 @@ from careroster.profiles import (
     RunSettings,
 )
 from careroster.sources.storage import StoredTable
-from careroster.sources.tables import InputFolder
+from careroster.sources.tables import Source, open_tables
 from careroster.workspace import output_folder
 
 
 def screen_facility(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     profile: Profile,
     output_dir: str | None = None,
     settings: RunSettings = RunSettings(),
@@ -36,7 +36,7 @@ def screen_facility(
     The list is written to `<output>/lists/<facility>`, unless it shows rejected rows too and so is
     the processed roster itself. Where the profile says so, the stored flags are cleared afterwards.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     check_inputs(tables, [profile])
     folder = output_folder(spark, f"screen_{profile.name}", output_dir)
 
@@ -54,29 +54,29 @@ def screen_facility(
 
 def screen_payer_only(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Enroll by insurance alone, with clean contacts and each provider's e-mail address."""
-    return screen_facility(spark, data_dir, PAYER_ONLY, output_dir, settings)
+    return screen_facility(spark, source, PAYER_ONLY, output_dir, settings)
 
 
 def screen_office_visit(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Enroll Medicare patients seen in the office whose diagnoses meet a program."""
-    return screen_facility(spark, data_dir, OFFICE_VISIT, output_dir, settings)
+    return screen_facility(spark, source, OFFICE_VISIT, output_dir, settings)
 
 
 def screen_single_provider(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     settings: RunSettings = RunSettings(),
@@ -84,12 +84,12 @@ def screen_single_provider(
 ) -> DataFrame:
     """Enroll the patients of a one-doctor practice, all under the same provider."""
     profile = replace(SINGLE_PROVIDER, fixed_provider=provider)
-    return screen_facility(spark, data_dir, profile, output_dir, settings)
+    return screen_facility(spark, source, profile, output_dir, settings)
 
 
 def screen_named_site(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     settings: RunSettings = RunSettings(),
@@ -97,15 +97,15 @@ def screen_named_site(
 ) -> DataFrame:
     """Enroll the patients seen at one site, whatever their secondary insurance."""
     profile = replace(NAMED_SITE, site=replace(NAMED_SITE.site, one_of=(site,)))
-    return screen_facility(spark, data_dir, profile, output_dir, settings)
+    return screen_facility(spark, source, profile, output_dir, settings)
 
 
 def screen_wide_codes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Screen a roster that holds its own diagnosis columns, and show rejected rows too."""
-    return screen_facility(spark, data_dir, WIDE_CODES, output_dir, settings)
+    return screen_facility(spark, source, WIDE_CODES, output_dir, settings)

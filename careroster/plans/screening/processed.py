@@ -29,7 +29,9 @@ class ProcessedRoster:
         self, roster: DataFrame, tables: Tables, settings: RunSettings, *, devices: bool = True
     ) -> DataFrame:
         """Screen a roster into a new version, and return its rows as stored."""
-        processed = screen(roster, tables, self.profile, settings, devices=devices, repeat_lists=False)
+        processed = screen(
+            roster, tables, self.profile, settings, devices=devices, repeat_lists=False
+        )
         return self.versions.write(processed, f"screened-{settings.run_date}")
 
     def clear_flags(self) -> DataFrame:
@@ -42,5 +44,7 @@ class ProcessedRoster:
         if not self.profile.diagnosis_table:
             return stored
         lists = stored.select("mrn", "combined_diagnoses").dropna()
-        rows = enrich_by_key(stored.drop("combined_diagnoses"), ["mrn"], ["row_id"], lookups=[lists])
+        rows = enrich_by_key(
+            stored.drop("combined_diagnoses"), ["mrn"], ["row_id"], lookups=[lists]
+        )
         return select_columns(rows, stored.columns)

@@ -17,7 +17,7 @@ from careroster.plans.screening.inputs import check_inputs
 from careroster.plans.screening.screen import screen
 from careroster.profiles import PROFILES, Profile, RunSettings
 from careroster.sources.storage import StoredTable
-from careroster.sources.tables import InputFolder
+from careroster.sources.tables import Source, open_tables
 from careroster.workspace import output_folder, side_by_side
 
 logger = logging.getLogger(__name__)
@@ -53,7 +53,9 @@ class EnrollmentTable:
     def read(self) -> DataFrame:
         """The current rows of every published facility."""
         facilities = filesystem.glob(self.spark, f"{self.path}/*")
-        current = [part for path in facilities for part in StoredTable(self.spark, path).parts()[-1:]]
+        current = [
+            part for path in facilities for part in StoredTable(self.spark, path).parts()[-1:]
+        ]
         return StoredTable(self.spark, self.path).read(current)
 
     def _versions(self, facility: str) -> StoredTable:
@@ -62,7 +64,7 @@ class EnrollmentTable:
 
 def screen_all_facilities(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profiles: Sequence[Profile] = PROFILES,
@@ -74,7 +76,7 @@ def screen_all_facilities(
     Nothing is written unless all inputs are there. Facilities that are already published for the
     run date are skipped, so a stopped run resumes; `republish` replaces them instead.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     check_inputs(tables, profiles)
     table = EnrollmentTable(spark, output_folder(spark, "screen_all_facilities", output_dir))
 

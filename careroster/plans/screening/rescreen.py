@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from careroster.operators.schema import add_work_columns, conform_headers
 from careroster.plans.screening.processed import ProcessedRoster
 from careroster.profiles import OFFICE_VISIT, Profile, RunSettings
-from careroster.sources.tables import InputFolder
+from careroster.sources.tables import Source, open_tables
 from careroster.workspace import output_folder
 
 
 def rescreen_after_reset(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profile: Profile = OFFICE_VISIT,
@@ -30,7 +30,7 @@ def rescreen_after_reset(
     stored flags are cleared, the later rows are appended, and the roster is screened again. Each
     row's `change` is `new`, `gained`, `lost` or `same`.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     store = ProcessedRoster(spark, output_folder(spark, "rescreen", output_dir), profile)
     devices = "device_rules" in tables
 

@@ -11,13 +11,13 @@ from careroster.plans.screening.screen import screen
 from careroster.profiles import WIDE_CODES, Profile, RunSettings
 from careroster.sources.extracts import SNAPSHOT_FORMATS, read_snapshot, write_snapshot
 from careroster.sources.storage import StoredTable
-from careroster.sources.tables import InputFolder
+from careroster.sources.tables import Source, open_tables
 from careroster.workspace import output_folder
 
 
 def snapshot_processed_roster(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profile: Profile = WIDE_CODES,
@@ -28,7 +28,7 @@ def snapshot_processed_roster(
     Each run writes to a new folder under `<output>/snapshots/<facility>`. The roster is screened
     once: the CSV copy is made from the Parquet one.
     """
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     check_inputs(tables, [profile])
     rows = screen(tables[profile.roster_table], tables, profile, settings).drop("loaded_at")
 

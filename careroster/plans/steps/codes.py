@@ -10,47 +10,61 @@ from careroster.operators import codes
 from careroster.operators.contacts import strip_chars
 from careroster.operators.skew import enrich_by_key
 from careroster.profiles import OFFICE_VISIT, SINGLE_PROVIDER, WIDE_CODES, Profile
-from careroster.sources.tables import InputFolder, of_facilities, roster
+from careroster.sources.tables import Source, of_facilities, open_tables, roster
 
 
-def combine_wide_codes(spark: SparkSession, data_dir: str, *, profile: Profile = WIDE_CODES) -> DataFrame:
+def combine_wide_codes(
+    spark: SparkSession, source: Source, *, profile: Profile = WIDE_CODES
+) -> DataFrame:
     """Join each roster row's code columns into one comma-separated cell."""
-    rows = roster(InputFolder(spark, data_dir), profile)
+    rows = roster(open_tables(spark, source), profile)
     return codes.combine_columns(rows, profile.code_columns, "cell").select("row_id", "mrn", "cell")
 
 
-def collapse_delimiters(spark: SparkSession, data_dir: str, *, profile: Profile = WIDE_CODES) -> DataFrame:
+def collapse_delimiters(
+    spark: SparkSession, source: Source, *, profile: Profile = WIDE_CODES
+) -> DataFrame:
     """Turn each run of commas in the combined cell into one."""
-    return codes.collapse_delimiters(combine_wide_codes(spark, data_dir, profile=profile), "cell")
+    return codes.collapse_delimiters(combine_wide_codes(spark, source, profile=profile), "cell")
 
 
-def strip_spaces(spark: SparkSession, data_dir: str, *, profile: Profile = WIDE_CODES) -> DataFrame:
+def strip_spaces(
+    spark: SparkSession, source: Source, *, profile: Profile = WIDE_CODES
+) -> DataFrame:
     """Remove every space from the collapsed cell, also those inside a code."""
-    return strip_chars(collapse_delimiters(spark, data_dir, profile=profile), ["cell"], " ")
+    return strip_chars(collapse_delimiters(spark, source, profile=profile), ["cell"], " ")
 
 
-def canonical_codes(spark: SparkSession, data_dir: str, *, profile: Profile = WIDE_CODES) -> DataFrame:
+def canonical_codes(
+    spark: SparkSession, source: Source, *, profile: Profile = WIDE_CODES
+) -> DataFrame:
     """Show the combined cell as the sorted list of its distinct codes."""
-    rows = codes.canonical_codes(combine_wide_codes(spark, data_dir, profile=profile), "cell")
+    rows = codes.canonical_codes(combine_wide_codes(spark, source, profile=profile), "cell")
     return rows.select("row_id", "mrn", code_text("cell").alias("combined_diagnoses"))
 
 
-def explode_codes(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def explode_codes(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Split a facility's diagnosis entries into one row per code."""
-    entries = of_facilities(InputFolder(spark, data_dir)["patient_diagnoses"], [profile])
+    entries = of_facilities(open_tables(spark, source)["patient_diagnoses"], [profile])
     return codes.explode_codes(entries.select("mrn", "code"))
 
 
-def collect_codes(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def collect_codes(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """List the codes entered under each record number with their repeats, as `E11.9 x1, I10 x3`."""
-    tallies = codes.tally_codes(explode_codes(spark, data_dir, profile=profile), ["mrn"])
+    tallies = codes.tally_codes(explode_codes(spark, source, profile=profile), ["mrn"])
     texts = F.transform("tally", lambda each: F.format_string("%s x%d", each.code, each.mentions))
     return tallies.select("mrn", code_text(texts).alias("codes"))
 
 
-def attach_diagnoses(spark: SparkSession, data_dir: str, *, profile: Profile = SINGLE_PROVIDER) -> DataFrame:
+def attach_diagnoses(
+    spark: SparkSession, source: Source, *, profile: Profile = SINGLE_PROVIDER
+) -> DataFrame:
     """Put on every roster row the code list of its record number."""
-    gathered = codes.gather_codes(explode_codes(spark, data_dir, profile=profile), ["mrn"])
+    gathered = codes.gather_codes(explode_codes(spark, source, profile=profile), ["mrn"])
     lists = gathered.select("mrn", code_text("codes").alias("combined_diagnoses"))
-    rows = roster(InputFolder(spark, data_dir), profile).select("row_id", "mrn")
+    rows = roster(open_tables(spark, source), profile).select("row_id", "mrn")
     return enrich_by_key(rows, ["mrn"], ["row_id"], lookups=[lists])

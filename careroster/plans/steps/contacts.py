@@ -16,86 +16,114 @@ from careroster.profiles import (
     Profile,
     RunSettings,
 )
-from careroster.sources.tables import InputFolder, roster
+from careroster.sources.tables import Source, open_tables, roster
 
 _PHONES = ("home_phone", "cell_phone")
 
 
-def proper_case(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def proper_case(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Put the first character of each name in upper case and the rest in lower case."""
-    rows = _columns(spark, data_dir, profile, *profile.capitalized)
+    rows = _columns(spark, source, profile, *profile.capitalized)
     return contacts.capitalize(rows, profile.capitalized)
 
 
-def phone_strip_punctuation(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
-    """Strip phones as a profile says; by default, parentheses, dashes and spaces off the home phone."""
-    rows = _columns(spark, data_dir, profile, *_PHONES)
+def phone_strip_punctuation(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
+    """Remove a profile's punctuation, by default parentheses, dashes and spaces, from phones."""
+    rows = _columns(spark, source, profile, *_PHONES)
     return contacts.strip_chars(rows, profile.phone_columns, profile.phone_punctuation)
 
 
-def phone_strip_dashes(spark: SparkSession, data_dir: str, *, profile: Profile = NAMED_SITE) -> DataFrame:
+def phone_strip_dashes(
+    spark: SparkSession, source: Source, *, profile: Profile = NAMED_SITE
+) -> DataFrame:
     """Remove only the dashes, but from both phones."""
-    return contacts.strip_chars(_columns(spark, data_dir, profile, *_PHONES), _PHONES, "-")
+    return contacts.strip_chars(_columns(spark, source, profile, *_PHONES), _PHONES, "-")
 
 
-def prefer_cell_phone(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def prefer_cell_phone(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Replace the home phone with the cell phone wherever there is one."""
-    return contacts.prefer_cell_phone(_columns(spark, data_dir, profile, *_PHONES))
+    return contacts.prefer_cell_phone(_columns(spark, source, profile, *_PHONES))
 
 
-def update_where(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def update_where(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Prefer the cell phone, and keep the number that it overwrites in `replaced_phone`.
 
     Both assignments of the one conditional update see the row as it was.
     """
     assignments = {"home_phone": F.col("cell_phone"), "replaced_phone": F.col("home_phone")}
-    rows = _columns(spark, data_dir, profile, *_PHONES)
+    rows = _columns(spark, source, profile, *_PHONES)
     return updates.update_where(rows, assignments, F.col("cell_phone") != "")
 
 
 def placeholder_email(
-    spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT, settings: RunSettings = RunSettings()
+    spark: SparkSession,
+    source: Source,
+    *,
+    profile: Profile = OFFICE_VISIT,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Fill each null or empty e-mail address with a placeholder that holds the record number."""
     prefix = profile.email_prefix or settings.email_prefix
-    rows = _columns(spark, data_dir, profile, "email")
+    rows = _columns(spark, source, profile, "email")
     return contacts.fill_email(rows, prefix, settings.email_domain)
 
 
 def enrollment_date(
-    spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT, settings: RunSettings = RunSettings()
+    spark: SparkSession,
+    source: Source,
+    *,
+    profile: Profile = OFFICE_VISIT,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Stamp every row with the run date."""
-    return contacts.stamp_date(_columns(spark, data_dir, profile), settings.run_date)
+    return contacts.stamp_date(_columns(spark, source, profile), settings.run_date)
 
 
-def provider_full_name(spark: SparkSession, data_dir: str, *, profile: Profile = PAYER_ONLY) -> DataFrame:
+def provider_full_name(
+    spark: SparkSession, source: Source, *, profile: Profile = PAYER_ONLY
+) -> DataFrame:
     """Join the provider's first and last name."""
-    names = _columns(spark, data_dir, profile, "provider_first_name", "provider_last_name")
+    names = _columns(spark, source, profile, "provider_first_name", "provider_last_name")
     return contacts.name_provider(names)
 
 
-def fixed_provider(spark: SparkSession, data_dir: str, *, profile: Profile = SINGLE_PROVIDER) -> DataFrame:
+def fixed_provider(
+    spark: SparkSession, source: Source, *, profile: Profile = SINGLE_PROVIDER
+) -> DataFrame:
     """Give every row the practice's one provider."""
-    return _providers(spark, data_dir, profile)
+    return _providers(spark, source, profile)
 
 
-def provider_email_lookup(spark: SparkSession, data_dir: str, *, profile: Profile = PAYER_ONLY) -> DataFrame:
+def provider_email_lookup(
+    spark: SparkSession, source: Source, *, profile: Profile = PAYER_ONLY
+) -> DataFrame:
     """Take each provider's e-mail address from the directory. Unknown providers get none."""
-    return _providers(spark, data_dir, profile)
+    return _providers(spark, source, profile)
 
 
-def provider_signature_lookup(spark: SparkSession, data_dir: str, *, profile: Profile = WIDE_CODES) -> DataFrame:
+def provider_signature_lookup(
+    spark: SparkSession, source: Source, *, profile: Profile = WIDE_CODES
+) -> DataFrame:
     """Take each provider's e-mail address and signature from one and the same directory entry."""
-    return _providers(spark, data_dir, profile)
+    return _providers(spark, source, profile)
 
 
-def _columns(spark: SparkSession, data_dir: str, profile: Profile, *columns: str) -> DataFrame:
-    return roster(InputFolder(spark, data_dir), profile).select("row_id", "mrn", *columns)
+def _columns(spark: SparkSession, source: Source, profile: Profile, *columns: str) -> DataFrame:
+    return roster(open_tables(spark, source), profile).select("row_id", "mrn", *columns)
 
 
-def _providers(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
-    tables = InputFolder(spark, data_dir)
+def _providers(spark: SparkSession, source: Source, profile: Profile) -> DataFrame:
+    tables = open_tables(spark, source)
     rows = roster(tables, profile)
     signed = with_provider(rows, tables, profile)
-    return signed.select("row_id", "mrn", *(name for name in signed.columns if name not in rows.columns))
+    return signed.select(
+        "row_id", "mrn", *(name for name in signed.columns if name not in rows.columns)
+    )

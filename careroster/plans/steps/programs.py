@@ -10,63 +10,87 @@ from careroster.operators.programs import CCM, RPM
 from careroster.operators.schema import FLAG
 from careroster.plans.screening.verdicts import verdicts
 from careroster.profiles import OFFICE_VISIT, WIDE_CODES, Profile
-from careroster.sources.tables import InputFolder
+from careroster.sources.tables import Source, open_tables
 
 
-def ccm_code_match(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def ccm_code_match(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Show each row's codes that are on the chronic care list."""
-    return _show(spark, data_dir, profile, code_text(CCM.codes).alias("ccm_filtered_diagnoses"))
+    return _show(spark, source, profile, code_text(CCM.codes).alias("ccm_filtered_diagnoses"))
 
 
-def rpm_code_match(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def rpm_code_match(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Show each row's codes that are on the facility's monitoring list."""
-    return _show(spark, data_dir, profile, code_text(RPM.codes).alias("rpm_filtered_diagnoses"))
+    return _show(spark, source, profile, code_text(RPM.codes).alias("rpm_filtered_diagnoses"))
 
 
-def ccm_qualify(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def ccm_qualify(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Label the rows with two or more chronic codes."""
-    return _show(spark, data_dir, profile, CCM.label)
+    return _show(spark, source, profile, CCM.label)
 
 
-def rpm_qualify(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def rpm_qualify(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Label the rows with a monitoring code."""
-    return _show(spark, data_dir, profile, RPM.label)
+    return _show(spark, source, profile, RPM.label)
 
 
-def monitoring_reason(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def monitoring_reason(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Give the reason for monitoring on the rows that qualify for it."""
-    return _show(spark, data_dir, profile, RPM.label, "rpm_monitoring_reason")
+    return _show(spark, source, profile, RPM.label, "rpm_monitoring_reason")
 
 
-def no_program(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def no_program(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Flag the rows that meet neither program."""
-    return _show(spark, data_dir, profile, CCM.label, RPM.label, F.col("no_program").alias(FLAG))
+    return _show(spark, source, profile, CCM.label, RPM.label, F.col("no_program").alias(FLAG))
 
 
-def device_lookup(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def device_lookup(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Show the device that the earliest rule for a row's monitoring codes names."""
-    return _show(spark, data_dir, profile, "rpm_device", devices=True)
+    return _show(spark, source, profile, "rpm_device", devices=True)
 
 
-def device_to_data_point(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def device_to_data_point(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Show each row's device with the measurement that follows from it."""
-    return _show(spark, data_dir, profile, "rpm_device", "rpm_data_point", devices=True)
+    return _show(spark, source, profile, "rpm_device", "rpm_data_point", devices=True)
 
 
-def data_point_lookup(spark: SparkSession, data_dir: str, *, profile: Profile = WIDE_CODES) -> DataFrame:
+def data_point_lookup(
+    spark: SparkSession, source: Source, *, profile: Profile = WIDE_CODES
+) -> DataFrame:
     """Show the measurement that the earliest rule for a row's monitoring codes names."""
-    return _show(spark, data_dir, profile, "rpm_data_point", devices=True)
+    return _show(spark, source, profile, "rpm_data_point", devices=True)
 
 
-def data_point_to_device(spark: SparkSession, data_dir: str, *, profile: Profile = WIDE_CODES) -> DataFrame:
+def data_point_to_device(
+    spark: SparkSession, source: Source, *, profile: Profile = WIDE_CODES
+) -> DataFrame:
     """Show each row's measurement with the device that takes it."""
-    return _show(spark, data_dir, profile, "rpm_data_point", "rpm_device", devices=True)
+    return _show(spark, source, profile, "rpm_data_point", "rpm_device", devices=True)
 
 
 def _show(
-    spark: SparkSession, data_dir: str, profile: Profile, *columns: Column | str, devices: bool = False
+    spark: SparkSession,
+    source: Source,
+    profile: Profile,
+    *columns: Column | str,
+    devices: bool = False,
 ) -> DataFrame:
     if not profile.has_programs:
         raise ValueError(f"{profile.name} enrolls by insurance alone and has no programs")
-    rows = verdicts(InputFolder(spark, data_dir), [profile], devices=devices)
+    rows = verdicts(open_tables(spark, source), [profile], devices=devices)
     return rows.select("row_id", "mrn", *columns)

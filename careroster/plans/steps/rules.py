@@ -9,69 +9,89 @@ from pyspark.sql import DataFrame, SparkSession
 from careroster.operators import flags
 from careroster.operators.schema import FLAG
 from careroster.profiles import NAMED_SITE, OFFICE_VISIT, Gate, Profile
-from careroster.sources.tables import InputFolder, of_facilities, roster
+from careroster.sources.tables import Source, of_facilities, open_tables, roster
 
 
-def exclusion_list(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def exclusion_list(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Flag the rows whose record number is on the facility's exclusion list."""
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     excluded = of_facilities(tables["exclusions"], [profile])
     return flags.flag_listed(roster(tables, profile).select("row_id", "mrn"), excluded, ["mrn"])
 
 
-def keep_first(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def keep_first(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Flag every row of a record number but the one that was loaded first."""
-    rows = roster(InputFolder(spark, data_dir), profile).select("row_id", "mrn")
+    rows = roster(open_tables(spark, source), profile).select("row_id", "mrn")
     return flags.flag_duplicates(rows, ["mrn"])
 
 
-def blank_key(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def blank_key(spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
     """Flag the rows whose record number is null, empty or all spaces."""
-    rows = roster(InputFolder(spark, data_dir), profile).select("row_id", "mrn")
+    rows = roster(open_tables(spark, source), profile).select("row_id", "mrn")
     return flags.flag_blank(rows, "mrn")
 
 
-def primary_payer_pattern(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def primary_payer_pattern(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Flag a primary insurance that does not match the facility's pattern. Null passes."""
-    return _try_gates(spark, data_dir, profile, profile.primary)
+    return _try_gates(spark, source, profile, profile.primary)
 
 
-def primary_payer_list(spark: SparkSession, data_dir: str, *, profile: Profile = NAMED_SITE) -> DataFrame:
+def primary_payer_list(
+    spark: SparkSession, source: Source, *, profile: Profile = NAMED_SITE
+) -> DataFrame:
     """Flag a primary insurance that is not on the facility's list of plans. Null passes."""
-    return _try_gates(spark, data_dir, profile, profile.primary)
+    return _try_gates(spark, source, profile, profile.primary)
 
 
-def secondary_payer_denylist(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def secondary_payer_denylist(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Flag a secondary insurance that matches one of the denied plans."""
     gate = profile.secondary and replace(profile.secondary, required=False)
-    return _try_gates(spark, data_dir, profile, gate)
+    return _try_gates(spark, source, profile, gate)
 
 
-def secondary_payer_required(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def secondary_payer_required(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Flag a null or empty secondary insurance. Spaces count as one."""
     gate = profile.secondary and Gate(profile.secondary.column, required=profile.secondary.required)
-    return _try_gates(spark, data_dir, profile, gate)
+    return _try_gates(spark, source, profile, gate)
 
 
-def place_of_service(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def place_of_service(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Flag visits whose place-of-service code is not that of an office. Null passes."""
-    return _try_gates(spark, data_dir, profile, profile.site)
+    return _try_gates(spark, source, profile, profile.site)
 
 
-def facility_name(spark: SparkSession, data_dir: str, *, profile: Profile = NAMED_SITE) -> DataFrame:
+def facility_name(
+    spark: SparkSession, source: Source, *, profile: Profile = NAMED_SITE
+) -> DataFrame:
     """Flag visits at a site of another name. Null passes."""
-    return _try_gates(spark, data_dir, profile, profile.site)
+    return _try_gates(spark, source, profile, profile.site)
 
 
-def soft_delete(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def soft_delete(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Apply all of a facility's gates in turn. A row stays, and so does its flag once it is set."""
-    return _try_gates(spark, data_dir, profile, *profile.gates)
+    return _try_gates(spark, source, profile, *profile.gates)
 
 
-def _try_gates(spark: SparkSession, data_dir: str, profile: Profile, *gates: Gate | None) -> DataFrame:
+def _try_gates(
+    spark: SparkSession, source: Source, profile: Profile, *gates: Gate | None
+) -> DataFrame:
     applied = [gate for gate in gates if gate]
     shown = dict.fromkeys(["row_id", "mrn", *(gate.column for gate in applied)])
-    rows = flags.reset_flags(roster(InputFolder(spark, data_dir), profile))
+    rows = flags.reset_flags(roster(open_tables(spark, source), profile))
     for gate in applied:
         rows = flags.flag_failing(rows, gate)
     return rows.select(*shown, FLAG)

@@ -9,53 +9,73 @@ from careroster.operators.ordering import number_rows
 from careroster.plans.screening.processed import ProcessedRoster
 from careroster.plans.screening.screen import screen
 from careroster.profiles import OFFICE_VISIT, PAYER_ONLY, WIDE_CODES, Profile, RunSettings
-from careroster.sources.tables import InputFolder, roster
+from careroster.sources.tables import Source, open_tables, roster
 from careroster.workspace import output_folder
 
 
-def ingest_order(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def ingest_order(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Give each row its place in load order, from 1 and without gaps."""
-    rows = roster(InputFolder(spark, data_dir), profile).select("row_id", "mrn")
+    rows = roster(open_tables(spark, source), profile).select("row_id", "mrn")
     return number_rows(rows, [], ["row_id"], "load_position")
 
 
-def conform_headers(spark: SparkSession, data_dir: str, *, profile: Profile = PAYER_ONLY) -> DataFrame:
+def conform_headers(
+    spark: SparkSession, source: Source, *, profile: Profile = PAYER_ONLY
+) -> DataFrame:
     """Show a roster under its standard column names."""
-    return roster(InputFolder(spark, data_dir), profile).drop("loaded_at")
+    return roster(open_tables(spark, source), profile).drop("loaded_at")
 
 
-def add_work_columns(spark: SparkSession, data_dir: str, *, profile: Profile = PAYER_ONLY) -> DataFrame:
+def add_work_columns(
+    spark: SparkSession, source: Source, *, profile: Profile = PAYER_ONLY
+) -> DataFrame:
     """Show a conformed roster with the empty columns that screening fills."""
-    return schema.add_work_columns(conform_headers(spark, data_dir, profile=profile))
+    return schema.add_work_columns(conform_headers(spark, source, profile=profile))
 
 
-def flagged_roster(spark: SparkSession, data_dir: str, *, profile: Profile = WIDE_CODES) -> DataFrame:
+def flagged_roster(
+    spark: SparkSession, source: Source, *, profile: Profile = WIDE_CODES
+) -> DataFrame:
     """Screen a roster without storing anything, and show every row with its flag."""
-    tables = InputFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return screen(tables[profile.roster_table], tables, profile).drop("loaded_at")
 
 
-def eligible_roster(spark: SparkSession, data_dir: str, *, profile: Profile = OFFICE_VISIT) -> DataFrame:
+def eligible_roster(
+    spark: SparkSession, source: Source, *, profile: Profile = OFFICE_VISIT
+) -> DataFrame:
     """Screen a roster without storing anything, and show the rows that would be enrolled."""
-    return flags.eligible(flagged_roster(spark, data_dir, profile=profile))
+    return flags.eligible(flagged_roster(spark, source, profile=profile))
 
 
 def roster_snapshot(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, profile: Profile = PAYER_ONLY
+    spark: SparkSession,
+    source: Source,
+    *,
+    output_dir: str | None = None,
+    profile: Profile = PAYER_ONLY,
 ) -> DataFrame:
     """Store a processed roster without delivering a list, and show it as a later reader sees it."""
-    return _stored(spark, data_dir, output_dir, profile).read().drop("loaded_at")
+    return _stored(spark, source, output_dir, profile).read().drop("loaded_at")
 
 
 def reset_flags(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, profile: Profile = PAYER_ONLY
+    spark: SparkSession,
+    source: Source,
+    *,
+    output_dir: str | None = None,
+    profile: Profile = PAYER_ONLY,
 ) -> DataFrame:
     """Store a processed roster and clear its flags. Everything else that screening did remains."""
-    return _stored(spark, data_dir, output_dir, profile).clear_flags().drop("loaded_at")
+    return _stored(spark, source, output_dir, profile).clear_flags().drop("loaded_at")
 
 
-def _stored(spark: SparkSession, data_dir: str, output_dir: str | None, profile: Profile) -> ProcessedRoster:
-    tables = InputFolder(spark, data_dir)
+def _stored(
+    spark: SparkSession, source: Source, output_dir: str | None, profile: Profile
+) -> ProcessedRoster:
+    tables = open_tables(spark, source)
     store = ProcessedRoster(spark, output_folder(spark, "processed", output_dir), profile)
     store.screen_and_store(tables[profile.roster_table], tables, RunSettings())
     return store

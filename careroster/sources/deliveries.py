@@ -11,29 +11,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from careroster import filesystem
 from careroster.operators.frames import inline_table, union_all
 
 DELIVERIES = "csv_files"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LOOSE_PATH = r"([^/]+)/([^/]+)/([0-9]*)_?([^/]*)\z"
 
 
-def loose_files_pattern(spark: SparkSession, data_dir: str) -> str | None:
-    """The pattern of the folders that hold loose files; None if the deliveries are packed."""
-    folder = f"{data_dir}/{DELIVERIES}"
-    return f"{folder}/*/*" if filesystem.exists(spark, folder) else None
+def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the loose files in a folder. Spark passes over empty ones, so they are added."""
+    files = spark.read.format("binaryFile").load(f"{folder}/*/*")
+    if empty := filesystem.empty_files(spark, f"{folder}/*/*/[0-9]*"):
+        rows = [{"path": path, "modified": modified} for path, modified in empty.items()]
+        listed = inline_table(spark, rows, "path string, modified bigint")
+        listed = listed.withColumn("modificationTime", F.timestamp_millis("modified"))
+        files = union_all([files, listed])
+    return _as_deliveries(files)
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the CSV files that were delivered into a folder, loose or packed."""
-    if pattern := loose_files_pattern(spark, data_dir):
-        return as_deliveries(_read_loose_files(spark, pattern))
-    return spark.read.parquet(f"{data_dir}/{DELIVERIES}.parquet")
+def watch_delivery_folder(reader: DataStreamReader, folder: str) -> DataFrame:
+    """Stream the loose files that appear in a folder, but for those of length zero."""
+    return _as_deliveries(reader.format("binaryFile").schema(_BINARY_FILE).load(f"{folder}/*/*"))
 
 
-def as_deliveries(files: DataFrame) -> DataFrame:
+def _as_deliveries(files: DataFrame) -> DataFrame:
     """Describe the rows of Spark's binary file source like those of the packed table."""
     facility, kind, number, name = (
         F.regexp_extract("path", _LOOSE_PATH, group) for group in (1, 2, 3, 4)
@@ -48,14 +53,3 @@ def as_deliveries(files: DataFrame) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").cast("string").alias("content"),
     )
-
-
-def _read_loose_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every file under the pattern. Spark passes over those of length zero, so they are added."""
-    files = spark.read.format("binaryFile").load(pattern)
-    empty = filesystem.empty_files(spark, f"{pattern}/[0-9]*")
-    if not empty:
-        return files
-    rows = [{"path": path, "modified": modified} for path, modified in empty.items()]
-    listed = inline_table(spark, rows, "path string, modified bigint")
-    return union_all([files, listed.withColumn("modificationTime", F.timestamp_millis("modified"))])

@@ -72,7 +72,9 @@ def write_snapshot(roster: DataFrame, path: str, file_format: str) -> None:
         roster.write.parquet(path)
 
 
-def read_snapshot(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
+def read_snapshot(
+    spark: SparkSession, path: str, file_format: str, schema: StructType
+) -> DataFrame:
     """Read back what `write_snapshot` wrote, with the declared schema."""
     if _is_csv(file_format):
         return _csv_reader(spark).schema(schema).csv(path, multiLine=True, lineSep="\n")

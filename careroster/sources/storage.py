@@ -35,7 +35,7 @@ class Part(NamedTuple):
 
 
 class StoredTable:
-    """Parts that are read together, as an appended table, or as versions of which the last holds."""
+    """Parts that are read together as an appended table, or as versions of which the last holds."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -62,7 +62,9 @@ class StoredTable:
         """Store rows as a new part and return them as read from it."""
         return self.write_part(rows, self.next_part(label), partition_by)
 
-    def write_part(self, rows: DataFrame, part: Part, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_part(
+        self, rows: DataFrame, part: Part, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Like `write`, for a part taken from `next_part`."""
         rows.write.options(**_MARK_SUCCESS).parquet(part.path, partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(part.path)
@@ -89,7 +91,9 @@ class KeyedTable:
 
     _COMPACTED = "compacted"
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32
+    ):
         self._log = StoredTable(spark, path)
         self.keys = list(keys)
         self.compact_after = compact_after

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +16,26 @@ from careroster.operators.frames import earliest_per_key, union_all
 from careroster.operators.programs import CodeLists, complete_rules, with_earliest_rule
 from careroster.operators.schema import conform_headers, ensure_columns
 from careroster.profiles import PROFILES, Profile, roster_columns
+from careroster.sources.deliveries import DELIVERIES, read_delivery_folder
 from careroster.sources.extracts import read_extract, with_load_order
 
 # Tables by name: an `InputFolder`, or a dict of DataFrames from any other source.
 Tables = Mapping[str, DataFrame]
 
+# What a job reads: the path of an input folder, or the tables themselves.
+Source = str | PathLike | Tables
+
+_COLUMN_TYPES = {"row_id": "bigint", "loaded_at": "timestamp_ntz", "noted_at": "timestamp_ntz"}
+
 
 class InputFolder(Tables):
     """The tables in a folder. Each is a file or folder named `<table>.parquet` or `<table>.csv`.
 
     A CSV table gets its column names from its header and its `row_id` from its record order.
+    The deliveries may also lie loose in a folder `csv_files`.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
@@ -46,16 +54,30 @@ class InputFolder(Tables):
 
     def _open(self, name: str) -> DataFrame:
         stem = f"{self.path}/{name}"
+        if name == DELIVERIES and filesystem.exists(self.spark, stem):
+            return read_delivery_folder(self.spark, stem)
         if filesystem.exists(self.spark, f"{stem}.parquet"):
             return self.spark.read.parquet(f"{stem}.parquet")
-        if not filesystem.exists(self.spark, f"{stem}.csv"):
-            raise KeyError(f"{self.path} has no table {name}")
-        extract = read_extract(self.spark, f"{stem}.csv")
-        if "row_id" in extract.columns:
-            extract = extract.withColumn("row_id", F.col("row_id").cast("bigint"))
-        elif name.startswith("roster_") or name in ("device_rules", "providers"):
-            extract = with_load_order(extract)
-        return extract.toDF(*map(table_column, extract.columns))
+        if filesystem.exists(self.spark, f"{stem}.csv"):
+            return _as_table(name, read_extract(self.spark, f"{stem}.csv"))
+        raise KeyError(f"{self.path} has no table {name}")
+
+
+def _as_table(name: str, extract: DataFrame) -> DataFrame:
+    """Give a CSV extract the column names and types that a loaded table has."""
+    is_ordered = name.startswith("roster_") or name in ("device_rules", "providers")
+    if is_ordered and "row_id" not in extract.columns:
+        extract = with_load_order(extract)
+    table = extract.toDF(*map(table_column, extract.columns))
+    typed = [column for column in table.columns if column in _COLUMN_TYPES]
+    return table.withColumns(
+        {column: F.col(column).cast(_COLUMN_TYPES[column]) for column in typed}
+    )
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    """The tables of a job's source."""
+    return source if isinstance(source, Mapping) else InputFolder(spark, source)
 
 
 def of_facilities(table: DataFrame, profiles: Iterable[Profile]) -> DataFrame:

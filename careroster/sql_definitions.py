@@ -37,4 +37,6 @@ def _text(name: str) -> str:
 def _with_prerequisites(name: str) -> list[str]:
     declared = re.search(r"^-- uses: (.+)$", _text(name), re.MULTILINE)
     used = declared.group(1).split(", ") if declared else []
-    return list(dict.fromkeys([*(each for view in used for each in _with_prerequisites(view)), name]))
+    return list(
+        dict.fromkeys([*(each for view in used for each in _with_prerequisites(view)), name])
+    )

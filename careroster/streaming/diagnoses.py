@@ -13,23 +13,24 @@ from careroster.functions.logic import any_of, is_true
 from careroster.layouts import PATIENT
 from careroster.operators.programs import PROGRAMS, match_codes, only_listed, qualify
 from careroster.sources.tables import (
-    InputFolder,
+    Source,
     ccm_list,
     code_lists_with_rules,
     identified,
+    open_tables,
     patient_codes,
 )
-from careroster.streaming.runner import InputFeeds, Pace, keep_current
+from careroster.streaming.runner import Pace, keep_current, open_feeds
 from careroster.workspace import output_folder
 
 
 def stream_program_qualification(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, *, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each qualified patient's programs and device current while diagnoses arrive."""
     folder = f"{output_folder(spark, 'streams', output_dir)}/program_qualification"
-    lists = code_lists_with_rules(InputFolder(spark, data_dir))
-    matches = match_codes(patient_codes(InputFeeds(spark, data_dir, pace)), lists, PATIENT)
+    lists = code_lists_with_rules(open_tables(spark, source))
+    matches = match_codes(patient_codes(open_feeds(spark, source, pace)), lists, PATIENT)
     qualified = qualify(matches.where(any_of(program.is_met() for program in PROGRAMS))).select(
         *PATIENT,
         *(code_count(program.codes).alias(program.count) for program in PROGRAMS),
@@ -41,7 +42,7 @@ def stream_program_qualification(
 
 def stream_diagnosis_volume(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     late_after_hours: int = 168,
@@ -53,7 +54,7 @@ def stream_diagnosis_volume(
     the distinct timely entries, which both only grow, gives the late ones as their difference.
     """
     folder = f"{output_folder(spark, 'streams', output_dir)}/diagnosis_volume"
-    rows = InputFeeds(spark, data_dir, pace)["patient_diagnoses"].dropna(subset="noted_at")
+    rows = open_feeds(spark, source, pace)["patient_diagnoses"].dropna(subset="noted_at")
     timely = hours_between("noted_at", "loaded_at") <= late_after_hours
     marks = F.when(timely, F.lit(["entry", "timely entry"])).otherwise(F.lit(["entry"]))
     news = rows.select(*PATIENT, "code", "noted_at", F.explode(marks).alias("mark")).distinct()
@@ -78,20 +79,22 @@ def stream_diagnosis_volume(
 
 def stream_care_episodes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     quiet_days: int = 30,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Group each patient's chronic diagnoses into episodes, which end after `quiet_days` without any.
+    """Group each patient's chronic diagnoses into episodes that end after a quiet spell.
 
-    The stream cuts time into periods of that length and keeps a summary of each: a period is too
+    The stream cuts time into periods of `quiet_days` and keeps a summary of each: a period is too
     short for a break, and a late row changes only its own. Episodes are read off the summaries, so
     a late row joins two episodes without anything having to be taken back.
     """
     folder = f"{output_folder(spark, 'streams', output_dir)}/care_episodes"
-    rows = identified(InputFeeds(spark, data_dir, pace)["patient_diagnoses"]).dropna(subset="noted_at")
+    rows = (
+        identified(open_feeds(spark, source, pace)["patient_diagnoses"]).dropna(subset="noted_at")
+    )
     # A row is mentioned once for each of its chronic codes. Cells of several codes are therefore
     # summed apart, so that the number of rows follows from the number of mentions.
     codes = rows.select(
@@ -104,7 +107,7 @@ def stream_care_episodes(
     )
     mentions_per_row = F.when(F.isnull("cell"), 1).otherwise(F.size(F.collect_set("code")))
     key = [*PATIENT, "period", "cell"]
-    chronic = only_listed(codes, ccm_list(InputFolder(spark, data_dir)))
+    chronic = only_listed(codes, ccm_list(open_tables(spark, source)))
     summaries = _summarize(chronic, key, (F.count("*") / mentions_per_row).cast("bigint"))
     return episodes(keep_current(summaries, folder, key, pace), quiet_days)
 
@@ -112,7 +115,9 @@ def stream_care_episodes(
 def episodes(summaries: DataFrame, quiet_days: int) -> DataFrame:
     """Chain a patient's periods into episodes. The windows see one row per patient and period."""
     codes = summaries.select("*", F.posexplode("codes").alias("place", "code"))
-    periods = _summarize(codes, [*PATIENT, "period"], F.sum(F.when(F.col("place") == 0, F.col("rows"))))
+    periods = _summarize(
+        codes, [*PATIENT, "period"], F.sum(F.when(F.col("place") == 0, F.col("rows")))
+    )
 
     in_order = Window.partitionBy(*PATIENT).orderBy("period")
     numbered = (

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from careroster.plans.intake.store import IntakeStore
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.deliveries import DELIVERIES
-from careroster.streaming.runner import InputFeeds, Pace, run_stream
+from careroster.sources.tables import Source
+from careroster.streaming.runner import Pace, open_feeds, run_stream
 from careroster.workspace import output_folder
 
 
 def stream_file_intake(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profiles: Sequence[Profile] = PROFILES,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Load each arriving file into its kind's table or the quarantine, and count the daily intake."""
+    """Load each arriving file into its table or the quarantine, and count the daily intake."""
     folder = f"{output_folder(spark, 'streams', output_dir)}/file_intake"
     store = IntakeStore(spark, folder, profiles)
 
@@ -30,7 +30,7 @@ def stream_file_intake(
         if not store.has_batch(name):
             store.load(files, name)
 
-    run_stream(InputFeeds(spark, data_dir, pace)[DELIVERIES], folder, load_once, pace)
+    run_stream(open_feeds(spark, source, pace)["csv_files"], folder, load_once, pace)
     return daily_intake(store.ledger())
 
 

@@ -19,8 +19,15 @@ from careroster.operators.frames import earliest_per_key, union_all
 from careroster.operators.schema import FLAG
 from careroster.plans.screening.screen import clean_contacts
 from careroster.profiles import OFFICE_VISIT, PAYER_ONLY, PROFILES, Profile, RunSettings
-from careroster.sources.tables import InputFolder, identified, of_facilities, roster, rosters
-from careroster.streaming.runner import InputFeeds, Pace, keep_current
+from careroster.sources.tables import (
+    Source,
+    identified,
+    of_facilities,
+    open_tables,
+    roster,
+    rosters,
+)
+from careroster.streaming.runner import Pace, keep_current, open_feeds
 from careroster.workspace import output_folder
 
 _LISTED = ("mrn", "row_id", "primary_insurance", "secondary_insurance", "home_phone", "email")
@@ -28,7 +35,7 @@ _LISTED = ("mrn", "row_id", "primary_insurance", "secondary_insurance", "home_ph
 
 def stream_payer_screening(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profile: Profile = PAYER_ONLY,
@@ -40,11 +47,11 @@ def stream_payer_screening(
     A patient's lowest `row_id` decides. If it comes late, it replaces their entry or removes it.
     """
     folder = f"{output_folder(spark, 'streams', output_dir)}/payer_screening/{profile.name}"
-    rows = identified(roster(InputFeeds(spark, data_dir, pace), profile))
+    rows = identified(roster(open_feeds(spark, source, pace), profile))
     judged = flag_where(clean_contacts(rows, profile, settings), fails_any_gate(profile))
     firsts = earliest_per_key(judged.select(*_LISTED, FLAG), ["mrn"])
 
-    exclusions = of_facilities(InputFolder(spark, data_dir)["exclusions"], [profile])
+    exclusions = of_facilities(open_tables(spark, source)["exclusions"], [profile])
 
     def flag_excluded(changed: DataFrame) -> DataFrame:
         marked = changed.join(marker(exclusions, ["mrn"], "excluded"), "mrn", "left")
@@ -55,7 +62,7 @@ def stream_payer_screening(
 
 def stream_exclusion_withdrawals(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profiles: Sequence[Profile] = PROFILES,
@@ -66,7 +73,7 @@ def stream_exclusion_withdrawals(
     A patient is `withdrawn` if they were loaded before their exclusion, and else `blocked`.
     """
     folder = f"{output_folder(spark, 'streams', output_dir)}/exclusion_withdrawals"
-    feeds = InputFeeds(spark, data_dir, pace)
+    feeds = open_feeds(spark, source, pace)
     loaded_at = F.col("loaded_at")
     sightings = union_all(
         [
@@ -90,7 +97,7 @@ def stream_exclusion_withdrawals(
 
 def stream_uncoded_visits(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     output_dir: str | None = None,
     profile: Profile = OFFICE_VISIT,
@@ -102,8 +109,10 @@ def stream_uncoded_visits(
     A visit is listed from the moment it arrives, and removed when such a diagnosis does.
     """
     folder = f"{output_folder(spark, 'streams', output_dir)}/uncoded_visits/{profile.name}"
-    feeds = InputFeeds(spark, data_dir, pace)
-    visits = roster(feeds, profile).select("mrn", "row_id", strict_date("appointment_date").alias("visit_date"))
+    feeds = open_feeds(spark, source, pace)
+    visits = roster(feeds, profile).select(
+        "mrn", "row_id", strict_date("appointment_date").alias("visit_date")
+    )
 
     noted_on = F.to_date("noted_at")
     in_time = F.to_date("loaded_at") <= F.date_add(noted_on, grace_days)

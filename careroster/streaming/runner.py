@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careroster.sources.deliveries import DELIVERIES, as_deliveries, loose_files_pattern
+from careroster import filesystem
+from careroster.sources.deliveries import DELIVERIES, watch_delivery_folder
 from careroster.sources.storage import KeyedTable
-from careroster.sources.tables import InputFolder
+from careroster.sources.tables import InputFolder, Source, Tables
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,7 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class Pace:
 
 
 class InputFeeds(InputFolder):
-    """The tables of an input folder as streams. New rows arrive as new files in a table's folder."""
+    """An input folder's tables as streams. New rows arrive as new files in a table's folder."""
 
     def __init__(self, spark: SparkSession, path: str, pace: Pace):
         super().__init__(spark, path)
@@ -47,13 +49,18 @@ class InputFeeds(InputFolder):
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # By default, Spark ignores a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
-        if name == DELIVERIES and (pattern := loose_files_pattern(self.spark, self.path)):
-            return as_deliveries(reader.format("binaryFile").schema(_BINARY_FILE).load(pattern))
+        if name == DELIVERIES and filesystem.exists(self.spark, f"{self.path}/{name}"):
+            return watch_delivery_folder(reader, f"{self.path}/{name}")
         schema = self.spark.read.parquet(f"{self.path}/{name}.parquet").schema
         # Written as a pattern, the path may name a single file as well as a folder.
         return reader.schema(schema).parquet(f"{self.path}/{{{name}.parquet}}")
 
 
+def open_feeds(spark: SparkSession, source: Source, pace: Pace) -> Tables:
+    """The tables of a folder as streams. Tables given by name must be streams where they grow."""
+    return source if isinstance(source, Mapping) else InputFeeds(spark, str(source), pace)
+
+
 def run_stream(
     stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, str], object], pace: Pace
 ) -> None:
@@ -71,7 +78,7 @@ def run_stream(
         writer = writer.trigger(processingTime=pace.poll_every)
     else:
         writer = writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -93,7 +100,9 @@ def keep_current(
     `finish` is applied to each batch of changed rows first; for `remove_if` see `KeyedTable`.
     """
     table = KeyedTable(changes.sparkSession, f"{folder}/table", keys)
-    run_stream(changes, folder, lambda batch, name: table.upsert(finish(batch), name, remove_if), pace)
+    run_stream(
+        changes, folder, lambda batch, name: table.upsert(finish(batch), name, remove_if), pace
+    )
     return table.read()
 
 

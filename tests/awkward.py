@@ -12,16 +12,53 @@ from tests.support import csv_text, export_row
 MISSING = [None, "", " "]
 MRNS = [*MISSING, "\t", "0", " 001", "1", "a07", "A07", "0A07", *(f"{n:03d}" for n in range(1, 50))]
 CODES = ["I10", "E11.9", "E11.8", "E78.5", "N18.3", "J44.9", "E66.9", "Z00", "Z0", "K21.9", "M54.5"]
-CELLS = [*MISSING, *CODES, *CODES, ",", "i10", "E119", " I 10", "I10\t", "N18.3;", ";", "I10,,E11.9,I10", ",J44.9, Z00,"]
-DAYS = [datetime(2023, 1, 1) + timedelta(days=n) for n in (0, 7, 8, 30, 60, 61, 179, 180, 181, 300, 364)]
-PHONES = [*MISSING, "000-000-0000", "1111111111", "+1 111 111 1111", "555-0100", "n/a", "(555) 010-0001 x2"]
+CELLS = [
+    *MISSING,
+    *CODES,
+    *CODES,
+    ",",
+    "i10",
+    "E119",
+    " I 10",
+    "I10\t",
+    "N18.3;",
+    ";",
+    "I10,,E11.9,I10",
+    ",J44.9, Z00,",
+]
+DAYS = [
+    datetime(2023, 1, 1) + timedelta(days=n) for n in (0, 7, 8, 30, 60, 61, 179, 180, 181, 300, 364)
+]
+PHONES = [
+    *MISSING,
+    "000-000-0000",
+    "1111111111",
+    "+1 111 111 1111",
+    "555-0100",
+    "n/a",
+    "(555) 010-0001 x2",
+]
 PHONES += [form.format(n) for n in range(10, 40) for form in ("(555) 010-00{}", "+1 555.010.00{}")]
-NAMES = [*MISSING, "ann", "ANN ", "Anne", "MARY ANN", "o'NEIL", "ÉLODIE", "élodie", "łukasz", '"Bo", Jr', "😀x"]
+NAMES = [
+    *MISSING,
+    "ann",
+    "ANN ",
+    "Anne",
+    "MARY ANN",
+    "o'NEIL",
+    "ÉLODIE",
+    "élodie",
+    "łukasz",
+    '"Bo", Jr',
+    "😀x",
+]
 
 VALUES = {
     "first_name": NAMES,
     "last_name": NAMES,
-    "patient_name": [*MISSING, "Lee, Ann", "Lee", ",", "Lee, Jr., Bo ", ", Ann", "Lee,", "a\nb,c\n"],
+    "patient_name": [
+        *MISSING, "Lee, Ann", "Lee", ",", "Lee, Jr., Bo ", ", Ann", "Lee,", "a\nb,c\n"
+    ],
     "birth_date": [*MISSING, "1900-01-01", "UNKNOWN", "unknown", *["1950-01-01", "1951-02-02"] * 4],
     "secondary_insurance": [
         *MISSING,
@@ -31,23 +68,46 @@ VALUES = {
     ],
     "home_phone": PHONES,
     "cell_phone": PHONES,
-    "email": [*MISSING * 9, "None@Example.com", "@", "a@b@c", "a b@c", "declined", " A@x.example", "a@x.example"],
+    "email": [
+        *MISSING * 9,
+        "None@Example.com",
+        "@",
+        "a@b@c",
+        "a b@c",
+        "declined",
+        " A@x.example",
+        "a@x.example",
+    ],
     "address_line1": [*MISSING, "1 Elm St", 'Gate "B"\r\nring twice\\', " 2 Oak Rd "],
     "state": [*MISSING, "GA", " ga", "SC", "all"],
     "full_address": [
         *MISSING,
         *["1 Elm St, Apt 2, Alto, GA 01234", "1 Elm\nAlto, GA 01234-5678", "Alto, GA 01234"],
-        *["1 Elm, Alto, ga 01234", "1 Elm, Alto, GA 01234\n", " ,  , GA 01234", "1 Elm,Alto, GA 01234"],
+        *[
+            "1 Elm, Alto, ga 01234",
+            "1 Elm, Alto, GA 01234\n",
+            " ,  , GA 01234",
+            "1 Elm,Alto, GA 01234",
+        ],
     ],
     "provider_name": [*MISSING, "Roe, Kim", "ROE, KIM", "Poe, Al"],
     "provider_first_name": [*MISSING, "Kim", "Kim", "KIM", "Al", "Kym", "Élo", "n" * 260],
     "provider_last_name": [*MISSING, "Roe", "Roe", "Poe", "Rowes", "Doe "],
-    "appointment_date": [*MISSING, "2023-02-30", "2023-1-8", "0000-01-01", "2023-01-08\n", *(str(day.date()) for day in DAYS)],
+    "appointment_date": [
+        *MISSING,
+        "2023-02-30",
+        "2023-1-8",
+        "0000-01-01",
+        "2023-01-08\n",
+        *(str(day.date()) for day in DAYS),
+    ],
     "appointment_facility_pos": [*MISSING, "22", *["11"] * 12],
     "appointment_facility_name": [*MISSING, "MAIN CLINIC", *["Main Clinic"] * 12],
     "financial_class": [*MISSING, "medicare", "medicare", "advantage"],
 }
-PRIMARIES = [*MISSING, "medicare", "Medicare Advantage", "MEDICARE ADV", "Medicare Railroad", "Self"]
+PRIMARIES = [
+    *MISSING, "medicare", "Medicare Advantage", "MEDICARE ADV", "Medicare Railroad", "Self"
+]
 ACCEPTED_PRIMARY = {
     "payer_only": "MEDICARE A AND B",
     "office_visit": "Medicare Part B",
@@ -63,12 +123,19 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     facilities = [*(profile.name for profile in PROFILES), "closed_clinic"]
     entries = [*MISSING, " I10", "i10", "I10, E11.9", ";", "Z0", "X99"]
     devices = [None, "Blood Pressure Monitor", "Glucose Meter", "Pulse Oximeter", "Weight Scale"]
-    measures = [None, "Blood Pressure", "Blood Glucose", "Oxygen Saturation", "Oxygen Satuation", "Weight"]
+    measures = [
+        None, "Blood Pressure", "Blood Glucose", "Oxygen Saturation", "Oxygen Satuation", "Weight"
+    ]
     directory = [*MISSING, "Kim Roe", "Kim Roe", " Al Poe", "KIM POE", "Al Roe, MD", "Élo Roe"]
 
     tables = {
         profile.roster_table: [
-            export_row(profile, row_id, rng.choice(DAYS), **{c: _value(rng, profile, c) for c in profile.columns})
+            export_row(
+                profile,
+                row_id,
+                rng.choice(DAYS),
+                **{c: _value(rng, profile, c) for c in profile.columns},
+            )
             for row_id in rng.sample(range(-50, 10**4), 150)
         ]
         for profile in PROFILES
@@ -84,10 +151,16 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         for _ in range(2400)
     ]
     tables["exclusions"] = [
-        {"mrn": rng.choice(MRNS[:20]), "facility": rng.choice(facilities), "loaded_at": rng.choice(DAYS)}
+        {
+            "mrn": rng.choice(MRNS[:20]),
+            "facility": rng.choice(facilities),
+            "loaded_at": rng.choice(DAYS),
+        }
         for _ in range(50)
     ]
-    tables["ccm_codes"] = [{"diagnoses": code} for code in [*entries, "I10", "I10", "E11.9", "E78.5", "N18.3"]]
+    tables["ccm_codes"] = [
+        {"diagnoses": code} for code in [*entries, "I10", "I10", "E11.9", "E78.5", "N18.3"]
+    ]
     tables["rpm_codes"] = [
         {"diagnoses": code, "facility": facility}
         for facility in facilities[1:]
@@ -137,7 +210,9 @@ def _value(rng: random.Random, profile: Profile, column: str) -> str | None:
 
 def _delivery(rng: random.Random) -> dict:
     profile = rng.choice([*PROFILES, PROFILES[1]])
-    layouts = {"roster": profile.layout, "diagnoses": DIAGNOSES_LAYOUT, "exclusions": EXCLUSIONS_LAYOUT}
+    layouts = {
+        "roster": profile.layout, "diagnoses": DIAGNOSES_LAYOUT, "exclusions": EXCLUSIONS_LAYOUT
+    }
     kind = rng.choice(["roster", "roster", "roster", "diagnoses", "diagnoses", "exclusions"])
     layout = layouts[kind]
 
@@ -151,11 +226,15 @@ def _delivery(rng: random.Random) -> dict:
     ]
     header = rng.choice([*[expected] * 10, *drifted])
     columns = [layout.get(name) or table_column(name or "") for name in header]
-    records = [[_value(rng, profile, column) for column in columns] for _ in range(rng.randrange(9))]
+    records = [
+        [_value(rng, profile, column) for column in columns] for _ in range(rng.randrange(9))
+    ]
     records = [rng.choice([*[record] * 9, record[:-1], [*record, None], []]) for record in records]
 
     text = csv_text([header, *records], rng.choice(["\n", "\r\n"]))
     damaged = [None, "", "\ufeff\r\n\n", text[: len(text) * 2 // 3], text + 'a"b\n', text + '"a"b']
-    content = rng.choice([*[text] * 14, f"\ufeff{text}", f"\n{text}\n", text.rstrip("\r\n"), *damaged])
+    content = rng.choice(
+        [*[text] * 14, f"\ufeff{text}", f"\n{text}\n", text.rstrip("\r\n"), *damaged]
+    )
     facility = rng.choice([*[profile.name] * 20, "closed_clinic"])
     return {"facility": facility, "kind": kind, "file_name": "export.csv", "content": content}

@@ -25,7 +25,10 @@ from careroster.sql_definitions import sql_for
 LOADED_AT = datetime(2023, 3, 1, 2)
 
 TABLE_COLUMNS = {
-    **{each.roster_table: ["row_id", "loaded_at", *map(table_column, each.layout)] for each in PROFILES},
+    **{
+        each.roster_table: ["row_id", "loaded_at", *map(table_column, each.layout)]
+        for each in PROFILES
+    },
     "patient_diagnoses": ["mrn", "facility", "code", "noted_at", "loaded_at"],
     "exclusions": ["mrn", "facility", "loaded_at"],
     "ccm_codes": ["diagnoses"],
@@ -72,7 +75,9 @@ def csv_text(records: Iterable[Iterable[str | None]], line_end: str = "\n") -> s
     return "".join(",".join(map(written, record)) + line_end for record in records)
 
 
-def deliver(folder: Path | str, facility: str, kind: str, file_id: int | str, content: bytes) -> None:
+def deliver(
+    folder: Path | str, facility: str, kind: str, file_id: int | str, content: bytes
+) -> None:
     """Put one loose CSV file into an input folder."""
     path = Path(folder) / "csv_files" / facility / kind / f"{file_id}_export.csv"
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -86,7 +91,7 @@ def finished_parts(folder: Path) -> set[Path]:
 
 @contextmanager
 def stopped_at(path_pattern: str, after_write: bool = False):
-    """Expect the block to die at a matching part: with its files written, or just after it counts."""
+    """Expect the block to die at a matching part, just before it counts or just after."""
     write_part = StoredTable.write_part
 
     def write_and_stop(table, rows, part, *options):
@@ -107,7 +112,9 @@ def duck(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for table in TABLE_COLUMNS:
         path = Path(folder) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
+            table
+        )
     return connection.sql(sql)
 
 
@@ -132,10 +139,19 @@ def _comparable(value):
 def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     """The result has the columns, types and rows of the job's SQL definition."""
     expected = duck(folder, sql_for(name))
-    spark_types = [{"VARCHAR": "string", "INTEGER": "int"}.get(str(t), str(t).lower()) for t in expected.types]
+    spark_types = [
+        {"VARCHAR": "string", "INTEGER": "int"}.get(str(t), str(t).lower()) for t in expected.types
+    ]
     assert result.dtypes == list(zip(expected.columns, spark_types))
     found, wanted = bag(result), bag(expected.fetchall())
-    assert found == wanted, f"missing {list(wanted - found)[:3]}, unexpected {list(found - wanted)[:3]}"
+    missing, unexpected = list(wanted - found), list(found - wanted)
+    assert (missing[:3], unexpected[:3]) == ([], [])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan, in the form that `explain("formatted")` prints."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

@@ -38,7 +38,9 @@ EXPORTS = {
     "exclusions": ["Facility,MRN", "lakeside,009"],
     "ccm_codes": ["Diagnoses", "I10"],
     "rpm_codes": ["Facility,Diagnoses", "lakeside,I10"],
-    "device_rules": ["Facility,Diagnoses,Devices", "lakeside,I10,Pulse Oximeter", "lakeside,I10,Glucose Meter"],
+    "device_rules": [
+        "Facility,Diagnoses,Devices", "lakeside,I10,Pulse Oximeter", "lakeside,I10,Glucose Meter"
+    ],
 }
 
 
@@ -52,7 +54,9 @@ def command(tmp_path):
 def test_a_new_facility_needs_only_a_profile_and_its_csv_exports(spark, tmp_path, command, capsys):
     for table, lines in EXPORTS.items():
         (tmp_path / f"{table}.csv").write_text("\n".join(lines))
-    assert main([*command, "--run-date", "2025-03-04", "--email-domain", "x.example", "--format", "csv"]) == 0
+    assert main(
+        [*command, "--run-date", "2025-03-04", "--email-domain", "x.example", "--format", "csv"]
+    ) == 0
 
     parts = Path(capsys.readouterr().out.strip()).glob("*.csv")
     (row,) = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
@@ -96,7 +100,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert "screen_office_visit" in listed and all(text.endswith(".") for text in listed.values())
 
 
-@pytest.mark.parametrize("change", [{"name": "../x"}, {"code_columns": ["visit_type"]}, {"directory_columns": ["email"]}])
+@pytest.mark.parametrize(
+    "change", [{"name": "../x"}, {"code_columns": ["visit_type"]}, {"directory_columns": ["email"]}]
+)
 def test_contradictory_profiles_are_refused(tmp_path, change):
     (tmp_path / "profiles.json").write_text(json.dumps([LAKESIDE | change]))
     with pytest.raises(ValueError):

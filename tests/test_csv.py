@@ -12,7 +12,9 @@ def parsed(spark, texts):
     text = F.col("text")
     records = F.when(csv.is_valid_csv(text), F.transform(csv.records(text), csv.fields))
     rows = spark.createDataFrame([(each,) for each in texts], "text string")
-    return rows.select(text, records.alias("records"), csv.has_no_records(text).alias("empty")).collect()
+    return rows.select(
+        text, records.alias("records"), csv.has_no_records(text).alias("empty")
+    ).collect()
 
 
 def test_every_short_text(spark):

@@ -22,23 +22,31 @@ def test_code_prevalence(spark, folder):
             holders[facility, row["code"][:3]].append((row["facility"], row["mrn"]))
 
     estimates = sketches.approx_code_prevalence(spark, folder).collect()
-    assert {row[:2]: row.mentions for row in estimates} == {key: len(rows) for key, rows in holders.items()}
+    assert {row[:2]: row.mentions for row in estimates} == {
+        key: len(rows) for key, rows in holders.items()
+    }
     for row in estimates:
         assert row.patients == pytest.approx(len(set(holders[row[:2]])), rel=0.05, abs=2)
 
 
 def test_load_delays(spark, folder):
     delays = defaultdict(list)
-    entries = "SELECT facility, noted_at, loaded_at FROM patient_diagnoses WHERE noted_at IS NOT NULL"
-    for facility, noted_at, loaded_at in duck(folder, entries).fetchall():
-        delays[facility, noted_at.date().replace(day=1)].append((loaded_at - noted_at).total_seconds() / 3600)
+    entries = duck(folder, "SELECT facility, noted_at, loaded_at FROM patient_diagnoses")
+    for facility, noted_at, loaded_at in entries.filter("noted_at IS NOT NULL").fetchall():
+        delays[facility, noted_at.date().replace(day=1)].append(
+            (loaded_at - noted_at).total_seconds() / 3600
+        )
 
     estimates = sketches.approx_load_delays(spark, folder).collect()
-    assert {row[:2]: row.row_count for row in estimates} == {key: len(rows) for key, rows in delays.items()}
+    assert {row[:2]: row.row_count for row in estimates} == {
+        key: len(rows) for key, rows in delays.items()
+    }
     for row in estimates:
         ordered = sorted(delays[row[:2]])
         for column, share in sketches.DELAY_QUANTILES.items():
-            low, high = (ordered[math.ceil((share + slack) * len(ordered)) - 1] for slack in (-0.005, 0.005))
+            low, high = (
+                ordered[math.ceil((share + slack) * len(ordered)) - 1] for slack in (-0.005, 0.005)
+            )
             assert low <= row[column] <= high
 
 
@@ -47,7 +55,9 @@ def assert_catch_all_accounts(spark, folder):
     totals = Counter(facility for facility, _ in rows.elements())
     reported = sketches.approx_catch_all_accounts(spark, folder).collect()
 
-    heavy = {key for key, count in rows.items() if key[1] is not None and count > 0.002 * totals[key[0]]}
+    heavy = {
+        key for key, count in rows.items() if key[1] is not None and count > 0.002 * totals[key[0]]
+    }
     assert heavy and heavy <= {row[:2] for row in reported}
     for facility, mrn, estimate, total in reported:
         assert mrn is not None and total == totals[facility]
@@ -64,7 +74,11 @@ def test_catch_all_accounts_among_more_accounts_than_the_sketch_tracks(spark, tm
     for part in range(6):
         mrns = [f"{part}-{n}" for n in range(40_000)] + [None] * 900
         mrns += [f"heavy{n}" for n in range(20) for _ in range(10 * n)]
-        add_rows(folder, "patient_diagnoses", ({"facility": "a", "mrn": mrn} for mrn in sorted(mrns, key=hash)))
+        add_rows(
+            folder,
+            "patient_diagnoses",
+            ({"facility": "a", "mrn": mrn} for mrn in sorted(mrns, key=hash)),
+        )
     add_rows(folder, "patient_diagnoses", [{"facility": "only_nulls"}])
     assert_catch_all_accounts(spark, folder)
 
@@ -72,7 +86,10 @@ def test_catch_all_accounts_among_more_accounts_than_the_sketch_tracks(spark, tm
 def test_facility_overlap(spark, folder):
     persons = defaultdict(set)
     for row in view_rows(folder, "rosters"):
-        person = tuple((row[name] or "").strip(" ").lower() for name in ("first_name", "last_name", "birth_date"))
+        person = tuple(
+            (row[name] or "").strip(" ").lower()
+            for name in ("first_name", "last_name", "birth_date")
+        )
         if all(person):
             persons[row["facility"]].add(person)
 

@@ -6,7 +6,13 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from careroster.plans.screening.snapshots import snapshot_processed_roster
-from careroster.sources.extracts import HeaderError, read_extract, read_snapshot, with_load_order, write_snapshot
+from careroster.sources.extracts import (
+    HeaderError,
+    read_extract,
+    read_snapshot,
+    with_load_order,
+    write_snapshot,
+)
 from tests.support import bag, session_settings
 
 VALUES = st.none() | st.text('a0 ,"\\\t\r\n#\0é😀\N{BYTE ORDER MARK}\N{LINE SEPARATOR}', max_size=6)
@@ -14,7 +20,12 @@ VALUES = st.none() | st.text('a0 ,"\\\t\r\n#\0é😀\N{BYTE ORDER MARK}\N{LINE S
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(rows=st.lists(st.tuples(VALUES, VALUES, st.booleans()), min_size=60, max_size=90))
-@example(rows=[(value, value, True) for value in (None, "", " ", '"', '""', "\r", "\r\n", "\\N", "null", "007", "x" * 10**5)])
+@example(
+    rows=[
+        (value, value, True)
+        for value in (None, "", " ", '"', '""', "\r", "\r\n", "\\N", "null", "007", "x" * 10**5)
+    ]
+)
 def test_a_csv_snapshot_loses_nothing(spark, tmp_path_factory, rows):
     roster = spark.createDataFrame(rows, "first string, second string, delete boolean")
     path = str(tmp_path_factory.mktemp("snapshot") / "csv")

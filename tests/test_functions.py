@@ -15,7 +15,9 @@ CASES = {
     text.folded: {None: None, "  ": None, " ÉLO ": "élo"},
     text.ascii_lower: {"ÉA": "Éa"},
     text.ascii_upper: {"éaß": "éAß"},
-    text.capitalized: {"MARY ANN": "Mary ann", "o'NEIL": "O'neil", "éLO": "Élo", " AL": " al", "": "", None: None},
+    text.capitalized: {
+        "MARY ANN": "Mary ann", "o'NEIL": "O'neil", "éLO": "Élo", " AL": " al", "": "", None: None
+    },
     text.digits: {"+1 (555) ٣": "1555", None: None},
     codes.split_codes: {",A,, B 1, ,A": ["A", "B1", "A"], "A;B\t": ["A;B\t"], "": [], None: None},
     codes.loose_code: {" e11.9\t": "E119", "é.;": ""},

@@ -9,7 +9,11 @@ import pytest
 from careroster.layouts import WALK_IN_MRN
 from careroster.operators.components import connected_components
 from careroster.operators.similarity import LONGEST_FOR_DELETIONS, similar_texts
-from careroster.plans.patients.identity import likely_duplicate_charts, patient_identity_clusters
+from careroster.plans.patients.identity import (
+    double_enrollments,
+    likely_duplicate_charts,
+    patient_identity_clusters,
+)
 from careroster.plans.quality.lookups import unmatched_providers
 from tests.brute_force import edit_distance, least_reachable
 from tests.support import bag, duck, view_rows
@@ -41,13 +45,20 @@ def test_no_similar_pair_is_missed(spark, limit, crowd):
     stems = ["".join(rng.choices("abc", k=length)) for length in lengths]
     short = ["".join(letters) for size in range(4) for letters in product("ab", repeat=size)]
     left, right = (
-        {(rng.randrange(2), text) for text in [*short, *(mistyped(rng, stem) for stem in stems * 12)]}
+        {
+            (rng.randrange(2), text)
+            for text in [*short, *(mistyped(rng, stem) for stem in stems * 12)]
+        }
         for _ in range(2)
     )
-    distances = [(key, a, b, edit_distance(a, b)) for key, a in left for other, b in right if key == other]
+    distances = [
+        (key, a, b, edit_distance(a, b)) for key, a in left for other, b in right if key == other
+    ]
 
     frames = (spark.createDataFrame(sorted(side), "key int, text string") for side in (left, right))
-    assert bag(similar_texts(*frames, ["key"], limit, crowd)) == bag(row for row in distances if row[3] <= limit)
+    assert bag(similar_texts(*frames, ["key"], limit, crowd)) == bag(
+        row for row in distances if row[3] <= limit
+    )
 
 
 def test_long_chains_and_large_stars_become_components(spark, salted):
@@ -60,7 +71,10 @@ def test_long_chains_and_large_stars_become_components(spark, salted):
         (900, 900),
     ]
     expected = {node: root for node, root in least_reachable(edges).items() if node != root}
-    assert bag(connected_components(spark.createDataFrame(edges * 2, "a int, b int"))) == bag(expected.items())
+    assert (
+        bag(connected_components(spark.createDataFrame(edges * 2, "a int, b int")))
+        == bag(expected.items())
+    )
 
 
 def test_likely_duplicate_charts(spark, folder):
@@ -78,7 +92,7 @@ def test_likely_duplicate_charts(spark, folder):
     assert expected and bag(likely_duplicate_charts(spark, folder)) == expected
 
 
-def test_patient_identity_clusters(spark, folder):
+def persons_by_brute_force(folder):
     holders = defaultdict(list)
     for row in view_rows(folder, "patient_rows"):
         patient = (row["facility"], row["mrn"])
@@ -87,7 +101,9 @@ def test_patient_identity_clusters(spark, folder):
         holders[patient] += [patient, patient]
         if row["mrn"] == WALK_IN_MRN:
             continue
-        first, last, day, email = (fold(row[name]) for name in ("first_name", "last_name", "birth_date", "email"))
+        first, last, day, email = (
+            fold(row[name]) for name in ("first_name", "last_name", "birth_date", "email")
+        )
         cell = "".join(filter("0123456789".__contains__, row["cell_phone"] or ""))
         if first and last and day not in ("", "1900-01-01", "unknown"):
             holders["name", first, last, day].append(patient)
@@ -96,13 +112,29 @@ def test_patient_identity_clusters(spark, folder):
         if "@" in email and email != "none@example.com":
             holders["email", email].append(patient)
 
-    persons = least_reachable(edge for patients in holders.values() for edge in pairwise(patients))
+    return least_reachable(edge for patients in holders.values() for edge in pairwise(patients))
+
+
+def test_patient_identity_clusters(spark, folder):
+    persons = persons_by_brute_force(folder)
     sizes = Counter(persons.values())
     expected = [(*patient, *person, sizes[person]) for patient, person in persons.items()]
     assert max(sizes.values()) > 2
     assert bag(patient_identity_clusters(spark, folder)) == bag(expected)
 
 
+def test_double_enrollments(spark, folder):
+    persons = persons_by_brute_force(folder)
+    enrolled = [
+        (*patient, row["row_id"], row["ccm_qualified"], row["rpm_qualified"], *persons[patient])
+        for row in view_rows(folder, "screen_all_facilities")
+        if (patient := (row["facility"], row["mrn"])) in persons
+    ]
+    times = Counter(row[-2:] for row in enrolled)
+    expected = bag((*row, times[row[-2:]]) for row in enrolled if times[row[-2:]] > 1)
+    assert expected and bag(double_enrollments(spark, folder)) == expected
+
+
 def test_unmatched_providers(spark, folder):
     directory = duck(folder, "SELECT facility, row_id, provider_name FROM providers").fetchall()
     names = Counter(
@@ -112,13 +144,19 @@ def test_unmatched_providers(spark, folder):
     )
     expected = []
     for (facility, name), rows in names.items():
-        entries = [(row_id, entry) for at, row_id, entry in directory if at == facility and entry is not None]
+        entries = [
+            (row_id, entry)
+            for at, row_id, entry in directory
+            if at == facility and entry is not None
+        ]
         if all(entry != name for _, entry in entries):
             near = [
                 (edit_distance(fold(name), fold(entry)), row_id, entry)
                 for row_id, entry in entries
                 if abs(len(fold(name)) - len(fold(entry))) <= 3
             ]
-            distance, _, entry = min((each for each in near if each[0] <= 3), default=(None, None, None))
+            distance, _, entry = min(
+                (each for each in near if each[0] <= 3), default=(None, None, None)
+            )
             expected.append((facility, name, rows, entry, distance))
     assert bag(unmatched_providers(spark, folder)) == bag(expected)

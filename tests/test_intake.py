@@ -8,8 +8,8 @@ from careroster.catalog import jobs
 from careroster.operators.schema import WORK_COLUMNS
 from careroster.plans.intake.conform import conform_rosters
 from careroster.plans.intake.store import IntakeStore
-from careroster.sources.deliveries import read_deliveries
 from careroster.sources.storage import StoredTable
+from careroster.sources.tables import InputFolder
 from tests.support import assert_matches_sql, bag, deliver, duck, view_rows
 
 
@@ -17,28 +17,46 @@ from tests.support import assert_matches_sql, bag, deliver, duck, view_rows
 def loose_dir(awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("loose") / "input"
     shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("csv_files.parquet"))
-    for *names, content in duck(awkward_dir, "SELECT facility, kind, file_id, content FROM csv_files").fetchall():
+    for *names, content in duck(
+        awkward_dir, "SELECT facility, kind, file_id, content FROM csv_files"
+    ).fetchall():
         deliver(folder, *names, (content or "").encode())
     return str(folder)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["import_roster_files", "import_lookup_files", "import_drifted_rosters", "resume_file_import", "screen_delivered_files"],
+    [
+        "import_roster_files",
+        "import_lookup_files",
+        "import_drifted_rosters",
+        "resume_file_import",
+        "screen_delivered_files",
+    ],
 )
-def test_a_folder_of_csv_files_gives_what_the_packed_table_gives(spark, awkward_dir, loose_dir, name):
+def test_a_folder_of_csv_files_gives_what_the_packed_table_gives(
+    spark, awkward_dir, loose_dir, name
+):
     assert_matches_sql(jobs()[name](spark, loose_dir), name, awkward_dir)
 
 
 def test_bad_files_and_records_are_quarantined_with_reason_and_text(spark, tmp_path):
     # The damaged files are made up.
-    contents = [b"MRN,Code\n1,A\n2\n\n3,B,C\n4,\n", b"\n", b'MRN,Code\n1,"A', b"Code,MRN\nA,1", b"MRN,Code\n\xe9,A"]
+    contents = [
+        b"MRN,Code\n1,A\n2\n\n3,B,C\n4,\n",
+        b"\n",
+        b'MRN,Code\n1,"A',
+        b"Code,MRN\nA,1",
+        b"MRN,Code\n\xe9,A",
+    ]
     for file_id, content in enumerate(contents, start=1):
         deliver(tmp_path, "office_visit", "diagnoses", file_id, content)
     store = IntakeStore(spark, str(tmp_path / "out"))
-    store.load(read_deliveries(spark, str(tmp_path)))
+    store.load(InputFolder(spark, tmp_path)["csv_files"])
 
-    assert bag(store.records("diagnoses").drop("facility")) == bag([(1, 1, "1", "A"), (1, 4, "4", None)])
+    assert bag(store.records("diagnoses").drop("facility")) == bag(
+        [(1, 1, "1", "A"), (1, 4, "4", None)]
+    )
     set_aside = store.quarantine().selectExpr("file_id", "record_no", "reason", "binary(content)")
     assert sorted(set_aside.collect()) == [
         (1, 2, "bad_field_count", b"2"),
@@ -55,7 +73,11 @@ def test_the_roster_import_accounts_for_every_file_and_record(spark, awkward_dir
     expected = []
     for file in view_rows(awkward_dir, "validate_deliveries"):
         if file["kind"] == "roster":
-            reasons = ["bad_field_count"] * file["bad_records"] if file["status"] == "ok" else [file["status"]]
+            reasons = (
+                ["bad_field_count"] * file["bad_records"]
+                if file["status"] == "ok"
+                else [file["status"]]
+            )
             expected += [(file["file_id"], reason) for reason in reasons]
     quarantine = StoredTable(spark, f"{tmp_path}/imported_rosters/quarantine").latest()
     assert bag(quarantine.select("file_id", "reason")) == bag(expected)
@@ -64,10 +86,12 @@ def test_the_roster_import_accounts_for_every_file_and_record(spark, awkward_dir
 def test_a_file_without_a_number_is_an_error(spark, tmp_path):
     deliver(tmp_path, "office_visit", "exclusions", "latest", b"MRN\n1")
     with pytest.raises(Exception, match="must start with its number"):
-        read_deliveries(spark, str(tmp_path)).collect()
+        InputFolder(spark, tmp_path)["csv_files"].collect()
 
 
-def test_conformed_rosters_are_stored_by_facility_with_all_work_columns(spark, awkward_dir, tmp_path):
+def test_conformed_rosters_are_stored_by_facility_with_all_work_columns(
+    spark, awkward_dir, tmp_path
+):
     conform_rosters(spark, awkward_dir, output_dir=str(tmp_path))
     (part,) = StoredTable(spark, f"{tmp_path}/conformed_rosters").parts()
     one_facility = spark.read.parquet(f"{part.path}/facility=named_site")

@@ -24,18 +24,28 @@ def test_payer_classes_are_as_good_as_remembering_each_spelling(spark, sample_di
     rows = [row for row in view_rows(sample_dir, "rosters") if row["primary_insurance"]]
     result = learn_payer_class(spark, sample_dir, output_dir=str(tmp_path)).collect()
     predicted = {row.primary_insurance: row.predicted_class for row in result}
-    assert {row.primary_insurance: row.row_count for row in result} == Counter(r["primary_insurance"] for r in rows)
+    assert {row.primary_insurance: row.row_count for row in result} == Counter(
+        r["primary_insurance"] for r in rows
+    )
     assert all(0 <= row.confidence <= 1 for row in result)
-    by_plain_spelling = {(text.strip(" ").encode().lower(), label) for text, label in predicted.items()}
+    by_plain_spelling = {
+        (text.strip(" ").encode().lower(), label) for text, label in predicted.items()
+    }
     assert len(by_plain_spelling) == len(dict(by_plain_spelling))
 
-    labeled = [(r["row_id"] % 5 == 0, r["primary_insurance"], r["financial_class"]) for r in rows if r["financial_class"]]
+    labeled = [
+        (r["row_id"] % 5 == 0, r["primary_insurance"], r["financial_class"])
+        for r in rows
+        if r["financial_class"]
+    ]
     seen = defaultdict(Counter)
     for _, text, label in (each for each in labeled if not each[0]):
         seen[text][label] += 1
     overall = sum(seen.values(), Counter())
     held_out = [(text, label) for is_held_out, text, label in labeled if is_held_out]
-    remembered = np.mean([seen.get(text, overall).most_common(1)[0][0] == label for text, label in held_out])
+    remembered = np.mean(
+        [seen.get(text, overall).most_common(1)[0][0] == label for text, label in held_out]
+    )
     accuracy = np.mean([predicted[text] == label for text, label in held_out])
     assert accuracy >= remembered
     assert reported(spark, tmp_path, "payer_class") == pytest.approx((len(held_out), accuracy))
@@ -54,16 +64,25 @@ def test_patients_with_a_monitoring_code_outscore_the_others(spark, sample_dir,
     assert {row[:2]: row.has_rpm_code for row in scored} == {
         (row["facility"], row["mrn"]): row["rpm_qualified"] is not None for row in programs
     }
-    assert all(row.held_out == row.mrn.endswith(("0", "5")) and 0 <= row.score <= 1 for row in scored)
+    assert all(
+        row.held_out == row.mrn.endswith(("0", "5")) and 0 <= row.score <= 1 for row in scored
+    )
 
     positives, negatives = (
-        np.array([row.score for row in scored if row.held_out and row.has_rpm_code == label]) for label in (True, False)
+        np.array([row.score for row in scored if row.held_out and row.has_rpm_code == label])
+        for label in (True, False)
     )
     area = (np.sign(positives[:, None] - negatives).mean() + 1) / 2
     assert area >= 0.75
-    assert reported(spark, tmp_path, "rpm_candidates").area_under_roc == pytest.approx(area, abs=0.002)
+    assert (
+        reported(spark, tmp_path, "rpm_candidates").area_under_roc == pytest.approx(area, abs=0.002)
+    )
 
-    listed = {(row["facility"], row["code"]) for row in view_rows(sample_dir, "program_lists") if row["program"] == "RPM"}
+    listed = {
+        (row["facility"], row["code"])
+        for row in view_rows(sample_dir, "program_lists")
+        if row["program"] == "RPM"
+    }
     others = defaultdict(set)
     for row in view_rows(sample_dir, "patient_codes"):
         if (row["facility"], row["code"]) not in listed:
@@ -78,11 +97,15 @@ def test_segments_are_much_tighter_than_all_patients_together(spark, sample_dir)
         if row["program"] == "CCM":
             expected[row["facility"], row["mrn"]].add(row["code"][:3])
     rows = learn_patient_segments(spark, sample_dir).collect()
-    assert {row[:2]: row.categories for row in rows} == {key: ", ".join(sorted(v)) for key, v in expected.items()}
+    assert {row[:2]: row.categories for row in rows} == {
+        key: ", ".join(sorted(v)) for key, v in expected.items()
+    }
     assert len({row[2:] for row in rows}) == len({row.categories for row in rows})
 
     categories = sorted(set().union(*expected.values()))
-    points = np.array([[category in expected[row[:2]] for category in categories] for row in rows], dtype=float)
+    points = np.array(
+        [[category in expected[row[:2]] for category in categories] for row in rows], dtype=float
+    )
     segments = np.array([row.segment for row in rows])
 
     def scatter(group):
@@ -94,31 +117,52 @@ def test_segments_are_much_tighter_than_all_patients_together(spark, sample_dir)
 
 def test_agreement_patterns_are_counted_over_all_pairs(spark):
     rng = random.Random(3)
-    charts = [("a", str(n), [rng.choice([None, "x", "y", "z"]) for _ in chart_matching.FIELDS]) for n in range(120)]
+    charts = [
+        ("a", str(n), [rng.choice([None, "x", "y", "z"]) for _ in chart_matching.FIELDS])
+        for n in range(120)
+    ]
     expected = np.zeros(chart_matching.PATTERNS)
     for (_, _, a), (_, _, b) in combinations(charts, 2):
-        expected[sum(1 << place for place, value in enumerate(a) if value and value == b[place])] += 1
+        expected[
+            sum(1 << place for place, value in enumerate(a) if value and value == b[place])
+        ] += 1
 
     frame = spark.createDataFrame(charts, "facility string, mrn string, values array<string>")
-    assert chart_matching.pattern_counts(chart_matching.shared_groups(frame)).tolist() == expected.tolist()
+    assert chart_matching.pattern_counts(
+        chart_matching.shared_groups(frame)
+    ).tolist() == expected.tolist()
 
 
 def test_matched_charts_share_the_email_that_the_model_never_saw(spark, sample_dir):
     records = view_rows(sample_dir, "best_patient_record")
-    emails = {(row["facility"], row["mrn"]): (row["email"] or "").strip().lower() for row in records}
-    emails = {chart: email for chart, email in emails.items() if "@" in email and not email.startswith("none@")}
+    emails = {
+        (row["facility"], row["mrn"]): (row["email"] or "").strip().lower() for row in records
+    }
+    emails = {
+        chart: email
+        for chart, email in emails.items()
+        if "@" in email and not email.startswith("none@")
+    }
     pairs = chart_matching.learn_chart_matching(spark, sample_dir).collect()
     assert all(row[0:2] < row[2:4] and 0 <= row.match_probability <= 1 for row in pairs)
 
     likely = [(row[0:2], row[2:4]) for row in pairs if row.match_probability >= 0.5]
     holders = Counter(emails.values())
     with_twin = {chart for chart, email in emails.items() if holders[email] > 1}
-    assert np.mean([emails[a] == emails[b] for a, b in likely if a in emails and b in emails]) >= 0.9
+    assert np.mean(
+        [emails[a] == emails[b] for a, b in likely if a in emails and b in emails]
+    ) >= 0.9
     assert len(with_twin & {chart for pair in likely for chart in pair}) >= 0.9 * len(with_twin)
 
 
 @pytest.mark.parametrize(
-    "job", [learn_payer_class, learn_rpm_candidates, learn_patient_segments, chart_matching.learn_chart_matching]
+    "job",
+    [
+        learn_payer_class,
+        learn_rpm_candidates,
+        learn_patient_segments,
+        chart_matching.learn_chart_matching,
+    ],
 )
 def test_models_cope_with_odd_rows_and_with_none(spark, awkward_dir, empty_dir, job):
     odd, empty = job(spark, awkward_dir), job(spark, empty_dir)

@@ -2,7 +2,12 @@ from pyspark.sql import functions as F
 
 from careroster.operators import frames
 from careroster.operators.flags import fails, flag_where
-from careroster.operators.schema import WORK_COLUMNS, add_work_columns, audit_lengths, conform_headers
+from careroster.operators.schema import (
+    WORK_COLUMNS,
+    add_work_columns,
+    audit_lengths,
+    conform_headers,
+)
 from careroster.operators.updates import map_values, update_from, update_where
 from careroster.profiles import OFFICE_VISIT, Gate
 from careroster.sources.tables import InputFolder
@@ -12,7 +17,9 @@ from tests.support import bag
 def test_renames_are_exact_guarded_and_repeatable(spark):
     names = ["Patient Acct No", "mrn", "patient city", "Patient State", "Financial Class", "Notes"]
     conformed = conform_headers(spark.createDataFrame([names], names), OFFICE_VISIT.renames)
-    assert conformed.columns == ["Patient Acct No", "mrn", "patient city", "state", "financial_class", "Notes"]
+    assert conformed.columns == [
+        "Patient Acct No", "mrn", "patient city", "state", "financial_class", "Notes"
+    ]
     assert conform_headers(conformed, OFFICE_VISIT.renames).columns == conformed.columns
 
 
@@ -24,28 +31,40 @@ def test_work_columns_are_added_once_and_keep_their_values(spark):
 
 
 def test_assignments_see_the_old_row_and_skip_unknown_conditions(spark):
-    rows = spark.createDataFrame([(1, 2, True), (1, 2, False), (1, 2, None)], "a int, b int, swap boolean")
+    rows = spark.createDataFrame(
+        [(1, 2, True), (1, 2, False), (1, 2, None)], "a int, b int, swap boolean"
+    )
     swapped = update_where(rows, {"a": F.col("b"), "b": F.col("a")}, F.col("swap"))
     assert swapped.collect() == [(2, 1, True), (1, 2, False), (1, 2, None)]
 
 
 def test_unmapped_values_leave_the_target(spark):
-    rows = spark.createDataFrame([("a", "old"), ("A", "old"), (None, "old")], "source string, target string")
-    assert [row.target for row in map_values(rows, "source", "target", {"a": "new"}).collect()] == ["new", "old", "old"]
+    rows = spark.createDataFrame(
+        [("a", "old"), ("A", "old"), (None, "old")], "source string, target string"
+    )
+    assert (
+        [row.target for row in map_values(rows, "source", "target", {"a": "new"}).collect()]
+        == ["new", "old", "old"]
+    )
 
 
 def test_a_matched_null_overwrites_and_no_match_keeps(spark):
     roster = spark.createDataFrame(
-        [(1, "a", "old"), (2, "b", "old"), (3, "c", "old"), (4, None, "old")], "row_id int, name string, email string"
+        [(1, "a", "old"), (2, "b", "old"), (3, "c", "old"), (4, None, "old")],
+        "row_id int, name string, email string",
+    )
+    lookup = spark.createDataFrame(
+        [("a", "new"), ("b", None), (None, "new")], "name string, email string"
     )
-    lookup = spark.createDataFrame([("a", "new"), ("b", None), (None, "new")], "name string, email string")
     assert bag(update_from(roster, lookup, ["name"])) == bag(
         [(1, "a", "new"), (2, "b", None), (3, "c", "old"), (4, None, "old")]
     )
 
 
 def test_flags_add_up_and_are_never_null(spark):
-    rows = spark.createDataFrame([(True, False), (False, None), (False, True)], "delete boolean, bad boolean")
+    rows = spark.createDataFrame(
+        [(True, False), (False, None), (False, True)], "delete boolean, bad boolean"
+    )
     assert [row.delete for row in flag_where(rows, F.col("bad")).collect()] == [True, False, True]
 
 

@@ -12,9 +12,9 @@ from careroster.plans.intake.store import IntakeStore
 from careroster.plans.screening.enrollments import upsert_enrollments
 from careroster.plans.screening.publish import EnrollmentTable, screen_all_facilities
 from careroster.profiles import PAYER_ONLY, PROFILES
-from careroster.sources.deliveries import read_deliveries
 from careroster.sources.storage import KeyedTable
-from tests.support import assert_matches_sql, bag, finished_parts, stopped_at
+from careroster.sources.tables import InputFolder
+from tests.support import assert_matches_sql, bag, deliver, finished_parts, stopped_at
 
 
 def test_publishing_resumes_with_the_unfinished_facility(spark, awkward_dir, tmp_path):
@@ -50,7 +50,10 @@ def test_monthly_merges_resume_and_never_repeat(spark, awkward_dir, tmp_path):
     def run(**options):
         return upsert_enrollments(spark, awkward_dir, output_dir=str(tmp_path), **options)
 
-    assert {row.enrollment_date for row in run(through=date(2023, 1, 15)).collect()} == {date(2023, 1, 31)}
+    assert (
+        {row.enrollment_date for row in run(through=date(2023, 1, 15)).collect()}
+        == {date(2023, 1, 31)}
+    )
     with stopped_at("2023-07-01"):
         run()
     assert_matches_sql(run(), "upsert_enrollments", awkward_dir)
@@ -61,34 +64,44 @@ def test_monthly_merges_resume_and_never_repeat(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize("unfinished", ["/ledger/", "/diagnoses/"])
 def test_a_stopped_import_doubles_nothing(spark, awkward_dir, tmp_path, unfinished):
-    files, store = read_deliveries(spark, awkward_dir), IntakeStore(spark, str(tmp_path))
+    files, store = InputFolder(spark, awkward_dir)["csv_files"], IntakeStore(spark, str(tmp_path))
     imports.import_oldest(files, store, share=0.2)
     with stopped_at(unfinished):
         imports.import_oldest(files, store, share=0.6)
     assert 0 < store.ledger().count() < 40
 
     for _ in range(2):
-        ledger = imports.resume_file_import(spark, awkward_dir, output_dir=str(tmp_path), sittings=1)
+        ledger = imports.resume_file_import(
+            spark, awkward_dir, output_dir=str(tmp_path), sittings=1
+        )
         assert_matches_sql(ledger, "resume_file_import", awkward_dir)
 
 
 def test_a_copy_that_arrives_after_its_original_is_skipped_whatever_its_number(spark, tmp_path):
-    schema = "file_id bigint, facility string, kind string, file_name string, received_at timestamp_ntz, content string"
-    store = IntakeStore(spark, str(tmp_path))
+    store = IntakeStore(spark, str(tmp_path / "output"))
     for file_id in (7, 3):
-        store.load(spark.createDataFrame([(file_id, "a", "exclusions", "x", None, "MRN\n1")], schema), skip_resends=True)
-    assert dict(store.ledger().select("file_id", "outcome").collect()) == {7: "loaded", 3: "skipped"}
+        deliver(tmp_path, "payer_only", "exclusions", file_id, b"MRN\n1")
+        imports.import_oldest(InputFolder(spark, tmp_path)["csv_files"], store)
+    outcomes = store.ledger().select("file_id", "outcome")
+    assert dict(outcomes.collect()) == {7: "loaded", 3: "skipped"}
 
 
 def test_merging_the_same_rosters_again_changes_no_value(spark, awkward_dir, tmp_path):
-    first, second = (merges.merge_delivered_rosters(spark, awkward_dir, output_dir=str(tmp_path)) for _ in range(2))
+    first, second = (
+        merges.merge_delivered_rosters(spark, awkward_dir, output_dir=str(tmp_path))
+        for _ in range(2)
+    )
     assert bag(second.drop("action")) == bag(first.drop("action"))
     assert Counter(row.action for row in second.collect()).keys() == {"kept", "unchanged"}
 
 
 def test_merging_the_same_diagnoses_again_changes_no_list(spark, awkward_dir, tmp_path):
     lists = KeyedTable(spark, f"{tmp_path}/code_lists", ["facility", "mrn"])
-    assert merges.merge_delivered_diagnoses(spark, awkward_dir, output_dir=str(tmp_path)).count() > 0
+    assert merges.merge_delivered_diagnoses(
+        spark, awkward_dir, output_dir=str(tmp_path)
+    ).count() > 0
     merged = bag(lists.read())
-    assert merges.merge_delivered_diagnoses(spark, awkward_dir, output_dir=str(tmp_path)).count() == 0
+    assert merges.merge_delivered_diagnoses(
+        spark, awkward_dir, output_dir=str(tmp_path)
+    ).count() == 0
     assert bag(lists.read()) == merged

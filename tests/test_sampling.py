@@ -9,11 +9,15 @@ from tests.support import bag, view_rows
 
 
 def test_each_stratum_gives_its_quota_of_its_own_rows(spark, sample_dir):
-    verdicts = {(row["facility"], row["row_id"]): row for row in view_rows(sample_dir, "rejection_reasons")}
+    verdicts = {
+        (row["facility"], row["row_id"]): row for row in view_rows(sample_dir, "rejection_reasons")
+    }
     sizes = Counter((row["facility"], row["delete"]) for row in verdicts.values())
     sample = audit_sample(spark, sample_dir).collect()
 
-    assert Counter((row.facility, row.delete) for row in sample) == {s: math.ceil(n / 50) for s, n in sizes.items()}
+    assert Counter((row.facility, row.delete) for row in sample) == {
+        s: math.ceil(n / 50) for s, n in sizes.items()
+    }
     assert len(set(sample)) == len(sample)
     for row in sample:
         verdict = verdicts[row.facility, row.row_id]
@@ -22,7 +26,11 @@ def test_each_stratum_gives_its_quota_of_its_own_rows(spark, sample_dir):
 
 
 def test_the_sample_is_even_and_depends_on_the_seed_alone(spark):
-    stratum = F.when(F.col("id") < 50_000, "large").when(F.col("id") < 50_051, "small").otherwise("single")
+    stratum = (
+        F.when(F.col("id") < 50_000, "large")
+        .when(F.col("id") < 50_051, "small")
+        .otherwise("single")
+    )
     rows = spark.range(50_052).withColumn("stratum", stratum)
 
     def draw(frame, seed):

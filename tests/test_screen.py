@@ -66,14 +66,37 @@ def folder(tmp_path_factory):
             for row_id, (mrn, differs, _, _) in reversed(OFFICE_CASES.items())
         ],
         roster_named_site=[
-            export_row(NAMED_SITE, 1, mrn="001", home_phone="(555) 010-0001", appointment_facility_name="Main Clinic"),
-            export_row(NAMED_SITE, 2, mrn="003", cell_phone="555-019-0002", appointment_facility_name="Annex"),
+            export_row(
+                NAMED_SITE,
+                1,
+                mrn="001",
+                home_phone="(555) 010-0001",
+                appointment_facility_name="Main Clinic",
+            ),
+            export_row(
+                NAMED_SITE,
+                2,
+                mrn="003",
+                cell_phone="555-019-0002",
+                appointment_facility_name="Annex",
+            ),
             export_row(NAMED_SITE, 3, mrn="004", home_phone="555-0100", cell_phone="--"),
         ],
-        roster_single_provider=[export_row(SINGLE_PROVIDER, 1, mrn="001", secondary_insurance="MEDICAID")],
+        roster_single_provider=[
+            export_row(SINGLE_PROVIDER, 1, mrn="001", secondary_insurance="MEDICAID")
+        ],
         roster_wide_codes=[
-            export_row(WIDE_CODES, 1, mrn="1", pat_def_diag_2_code="I10", pat_last_vst_diagnosis_codes="E11.9, I10", **roe),
-            export_row(WIDE_CODES, 2, mrn="1", pat_def_diag_1_code="E11.9", provider_last_name="Roe"),
+            export_row(
+                WIDE_CODES,
+                1,
+                mrn="1",
+                pat_def_diag_2_code="I10",
+                pat_last_vst_diagnosis_codes="E11.9, I10",
+                **roe,
+            ),
+            export_row(
+                WIDE_CODES, 2, mrn="1", pat_def_diag_1_code="E11.9", provider_last_name="Roe"
+            ),
             export_row(WIDE_CODES, 3, mrn="3", pat_def_diag_4_code=" J44 .9"),
             export_row(WIDE_CODES, 4),
         ],
@@ -96,15 +119,28 @@ def folder(tmp_path_factory):
             for row_id, rule in enumerate(rules)
         ],
         providers=[
-            {"row_id": 9, "facility": "wide_codes", "provider_name": "Kim Roe", "email": "late@x.example"},
-            {"row_id": 2, "facility": "wide_codes", "provider_name": "Kim Roe", "signature": "K. Roe"},
+            {
+                "row_id": 9,
+                "facility": "wide_codes",
+                "provider_name": "Kim Roe",
+                "email": "late@x.example",
+            },
+            {
+                "row_id": 2,
+                "facility": "wide_codes",
+                "provider_name": "Kim Roe",
+                "signature": "K. Roe",
+            },
         ],
     )
 
 
 def processed(spark, folder, profile, **options):
     tables = InputFolder(spark, folder)
-    return {row.row_id: row for row in screen(tables[profile.roster_table], tables, profile, **options).collect()}
+    return {
+        row.row_id: row
+        for row in screen(tables[profile.roster_table], tables, profile, **options).collect()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -118,7 +154,9 @@ def wide(spark, folder):
 
 
 def test_each_rule_rejects_its_cases_only(office):
-    assert {n: row.delete for n, row in office.items()} == {n: case[3] for n, case in OFFICE_CASES.items()}
+    assert {n: row.delete for n, row in office.items()} == {
+        n: case[3] for n, case in OFFICE_CASES.items()
+    }
 
 
 def test_programs_and_devices(office):
@@ -146,12 +184,20 @@ def test_the_cell_phone_wins_and_keeps_its_punctuation(office):
 
 
 def test_a_profile_can_strip_both_phones(spark, folder):
-    phones = {n: (row.home_phone, row.cell_phone) for n, row in processed(spark, folder, NAMED_SITE).items()}
-    assert phones == {1: ("(555) 0100001", None), 2: ("5550190002", "5550190002"), 3: ("5550100", "")}
+    phones = {
+        n: (row.home_phone, row.cell_phone)
+        for n, row in processed(spark, folder, NAMED_SITE).items()
+    }
+    assert phones == {
+        1: ("(555) 0100001", None), 2: ("5550190002", "5550190002"), 3: ("5550100", "")
+    }
 
 
 def test_codes_in_columns_belong_to_the_row(wide):
-    assert {n: (row.combined_diagnoses, row.rpm_data_point, row.rpm_device) for n, row in wide.items()} == {
+    found = {
+        n: (row.combined_diagnoses, row.rpm_data_point, row.rpm_device) for n, row in wide.items()
+    }
+    assert found == {
         1: ("E11.9, I10", "Weight", None),
         2: ("E11.9", "Oxygen Satuation", "Pulse Oximeter"),
         3: ("J44.9", "Oxygen Saturation", "Pulse Oximeter"),
@@ -170,7 +216,9 @@ def test_run_settings_site_and_provider_are_parameters(spark, folder):
     assert bag(annex.select("email", "enrollment_date")) == bag(
         [("north+003@x.example", "2025-06-01"), ("north+004@x.example", "2025-06-01")]
     )
-    row = facilities.screen_single_provider(spark, folder, provider=Provider("Al Poe", "al@x.example")).first()
+    row = facilities.screen_single_provider(
+        spark, folder, provider=Provider("Al Poe", "al@x.example")
+    ).first()
     assert (row.provider_full_name, row.provider_email) == ("Al Poe", "al@x.example")
 
 
@@ -195,12 +243,16 @@ def test_old_verdicts_do_not_survive_a_second_run(spark, folder, office):
 
 
 @pytest.mark.parametrize("profile", [OFFICE_VISIT, WIDE_CODES], ids=lambda profile: profile.name)
-def test_long_lists_and_other_splits_give_the_same_rows(spark, awkward_dir, salted, monkeypatch, profile):
+def test_long_lists_and_other_splits_give_the_same_rows(
+    spark, awkward_dir, salted, monkeypatch, profile
+):
     tables = InputFolder(spark, awkward_dir)
     expected = bag(screen(tables[profile.roster_table], tables, profile))
 
     monkeypatch.setattr("careroster.operators.programs.INLINE_ENTRIES", 3)
-    in_memory = {name: spark.createDataFrame(tables[name].toArrow(), tables[name].schema) for name in tables}
+    in_memory = {
+        name: spark.createDataFrame(tables[name].toArrow(), tables[name].schema) for name in tables
+    }
     shuffled = in_memory[profile.roster_table].repartition(7)
     assert bag(screen(shuffled, in_memory, profile)) == expected
 
@@ -211,12 +263,20 @@ def test_flags_are_stored_and_cleared_after_delivery(spark, folder, office, tmp_
 
     assert sorted(row.row_id for row in delivered.collect()) == [1, 6, 11, 13, 15, 17, 18, 19]
     flagged = store.versions.read(store.versions.parts()[:1])
-    assert dict(flagged.select("row_id", "delete").collect()) == {n: row.delete for n, row in office.items()}
+    assert dict(flagged.select("row_id", "delete").collect()) == {
+        n: row.delete for n, row in office.items()
+    }
     assert {row.row_id: row.asDict() for row in store.read().collect()} == {
         n: row.asDict() | {"delete": False} for n, row in office.items()
     }
 
 
+def test_a_job_takes_dataframes_as_well_as_a_folder(spark, folder):
+    tables = dict(InputFolder(spark, folder))
+    tables["exclusions"] = tables["exclusions"].where("mrn IS NULL")
+    assert "002" in {row.mrn for row in facilities.screen_office_visit(spark, tables).collect()}
+
+
 def test_everything_missing_is_named_at_once(spark, folder):
     tables = dict(InputFolder(spark, folder))
     del tables["ccm_codes"]

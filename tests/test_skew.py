@@ -25,7 +25,9 @@ def rows(spark):
     rng = random.Random(1)
     keys = ["hot"] * 30 + [None] * 10 + ["warm"] * 5 + [f"k{n}" for n in range(15)]
     row_ids = [*rng.sample(range(-100, 10_000), 598), -(2**62), 2**62]
-    values = [(row_id, rng.choice(keys), rng.choice(["a", "a", "a", "b", None])) for row_id in row_ids]
+    values = [
+        (row_id, rng.choice(keys), rng.choice(["a", "a", "a", "b", None])) for row_id in row_ids
+    ]
     return spark.createDataFrame(values, "row_id bigint, key string, value string")
 
 
@@ -40,29 +42,39 @@ def test_salting_changes_no_result(spark, rows, salted, monkeypatch, listed_keys
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", listed_keys)
     facts = [("hot", 1), ("hot", 2), ("k3", 3), (None, 4), ("absent", 5)]
     lookup = spark.createDataFrame(facts, "key string, fact int")
-    enriched = enrich_by_key(rows, ["key"], ["row_id"], aggregates={"first": F.min("row_id")}, lookups=[lookup])
+    enriched = enrich_by_key(
+        rows, ["key"], ["row_id"], aggregates={"first": F.min("row_id")}, lookups=[lookup]
+    )
 
-    plain = rows.withColumn("first", F.min("row_id").over(Window.partitionBy("key"))).join(lookup, "key", "left")
+    plain = rows.withColumn("first", F.min("row_id").over(Window.partitionBy("key"))).join(
+        lookup, "key", "left"
+    )
     assert enriched.columns == [*rows.columns, "first", "fact"]
     assert bag(enriched) == bag(plain.select(enriched.columns))
 
 
 def test_one_key_is_spread_over_all_tasks(spark, salted):
     rows = spark.range(4000).select(
-        F.col("id").alias("row_id"), (F.col("id") / 3990).cast("int").alias("key"), (F.col("id") % 3).alias("value")
+        F.col("id").alias("row_id"),
+        (F.col("id") / 3990).cast("int").alias("key"),
+        (F.col("id") % 3).alias("value"),
     )
     lookup = rows.groupBy("key").count()
     with session_settings(spark, AS_ON_LARGE_DATA):
         assert largest_share(rows.join(lookup, "key", "left")) > 0.99
         first = {"first": F.min("row_id")}
-        assert largest_share(enrich_by_key(rows, ["key"], ["row_id"], aggregates=first, lookups=[lookup])) < 0.3
+        assert largest_share(
+            enrich_by_key(rows, ["key"], ["row_id"], aggregates=first, lookups=[lookup])
+        ) < 0.3
         assert largest_share(number_rows(rows, ["key"], ["row_id"], "place")) < 0.3
         assert largest_share(number_runs(rows, ["key"], "row_id", "value")) < 0.3
 
 
 def test_rows_are_numbered_without_gaps(rows):
     keyed = rows.dropna(subset="key")
-    plain = keyed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("row_id")))
+    plain = keyed.withColumn(
+        "place", F.row_number().over(Window.partitionBy("key").orderBy("row_id"))
+    )
     assert bag(number_rows(keyed.repartition(5), ["key"], ["row_id"], "place")) == bag(plain)
 
 

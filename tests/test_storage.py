@@ -12,7 +12,9 @@ def test_a_failed_write_is_never_read_and_never_in_the_way(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "a folder"))
     table.write(spark.range(3), "first")
     with pytest.raises(Exception, match="stopped"):
-        table.write(spark.range(3).withColumn("id", F.raise_error("stopped").cast("bigint")), "second")
+        table.write(
+            spark.range(3).withColumn("id", F.raise_error("stopped").cast("bigint")), "second"
+        )
     assert table.labels() == ["first"]
     assert table.latest().count() == 3
 
@@ -39,9 +41,13 @@ def test_upserts_insert_replace_and_remove_across_compactions(spark, tmp_path):
     ]
     expected = {}
     for number, batch in enumerate(batches):
-        table.upsert(spark.createDataFrame(batch, "key string, value int, gone boolean"), str(number), "gone")
+        table.upsert(
+            spark.createDataFrame(batch, "key string, value int, gone boolean"), str(number), "gone"
+        )
         expected |= {key: value for key, value, _ in batch}
-        expected = {key: value for key, value in expected.items() if (key, value, True) not in batch}
+        expected = {
+            key: value for key, value in expected.items() if (key, value, True) not in batch
+        }
         assert bag(table.read()) == bag(expected.items())
     assert table.labels() == ["0", "1", "2", "3", "4"]
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2

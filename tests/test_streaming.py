@@ -12,7 +12,14 @@ from careroster.streaming.intake import stream_file_intake
 from careroster.streaming.rosters import stream_payer_screening
 from careroster.streaming.runner import Pace
 from tests.awkward import awkward_tables
-from tests.support import add_rows, assert_matches_sql, deliver, export_row, stopped_at, write_tables
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    deliver,
+    export_row,
+    stopped_at,
+    write_tables,
+)
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 STANDING = {"ccm_codes", "rpm_codes", "device_rules", "providers"}
@@ -33,7 +40,9 @@ def test_shuffled_arrival_with_stops_before_and_after_a_write(spark, tmp_path, n
             add_rows(folder, table, rows[third::3])
 
     def run():
-        return STREAMS[name](spark, folder, output_dir=str(tmp_path / "output"), pace=Pace(files_per_batch=1))
+        return STREAMS[name](
+            spark, folder, output_dir=str(tmp_path / "output"), pace=Pace(files_per_batch=1)
+        )
 
     arrive(0)
     arrive(1)
@@ -53,11 +62,21 @@ def test_an_earlier_row_that_arrives_late_corrects_the_list(spark, tmp_path):
         result = stream_payer_screening(spark, folder, output_dir=str(tmp_path / "output"))
         return dict(result.select("mrn", "row_id").collect())
 
-    first = [row(10, "replaced", "A"), row(11, "removed", "A"), row(12, "added", None), row(13, "kept", "A")]
+    first = [
+        row(10, "replaced", "A"),
+        row(11, "removed", "A"),
+        row(12, "added", None),
+        row(13, "kept", "A"),
+    ]
     folder = write_tables(tmp_path / "input", roster_payer_only=first)
     assert listed() == {"replaced": 10, "removed": 11, "kept": 13}
 
-    late = [row(1, "replaced", "B"), row(2, "removed", "MEDICAID"), row(3, "added", "A"), row(20, "kept", None)]
+    late = [
+        row(1, "replaced", "B"),
+        row(2, "removed", "MEDICAID"),
+        row(3, "added", "A"),
+        row(20, "kept", None),
+    ]
     add_rows(folder, "roster_payer_only", late)
     assert listed() == {"replaced": 1, "added": 3, "kept": 13}
 
@@ -74,7 +93,9 @@ def test_a_watched_folder_loads_each_csv_file_once(spark, tmp_path):
     assert totals() == (3, 1, 3, 1)
 
     store = IntakeStore(spark, f"{tmp_path}/output/file_intake")
-    assert {kind: store.records(kind).count() for kind in KINDS} == {"roster": 0, "diagnoses": 2, "exclusions": 1}
+    assert {kind: store.records(kind).count() for kind in KINDS} == {
+        "roster": 0, "diagnoses": 2, "exclusions": 1
+    }
 
 
 def test_the_session_keeps_its_own_state_settings(spark, empty_dir):
