@@ -6,25 +6,29 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from careroster.catalog import Job, jobs, summary
+from careroster.plans.screening.facilities import screen_facility
 from careroster.plans.screening.inputs import MissingInputError
 from careroster.profiles import PROFILES, RunSettings, load_profiles
 from careroster.session import build_session
 from careroster.sources.extracts import SNAPSHOT_FORMATS, write_snapshot
 from careroster.sources.storage import StoredTable
+from careroster.streaming.runner import Pace
+
+Parameters = Mapping[str, inspect.Parameter]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    catalog = jobs()
+    catalog = {"screen_facility": screen_facility, **jobs()}
     if arguments.command == "list":
-        for name, job in catalog.items():
-            print(f"{name:30}{summary(job)}")
+        for name in sorted(catalog):
+            print(f"{name:30}{summary(catalog[name])}")
         return 0
 
     if arguments.job not in catalog:
@@ -33,8 +37,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         options = _job_options(job, arguments)
     except (OSError, TypeError, ValueError) as error:
-        parser.error(str(error))
+        parser.error(f"{arguments.job}: {error}")
+    return _run(job, options, arguments)
+
 
+def _run(job: Job, options: dict, arguments: argparse.Namespace) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("careroster").setLevel(logging.INFO)
     spark = build_session(arguments.master)
@@ -55,27 +62,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show all jobs")
     run = commands.add_parser("run", help="run a job, write its result and print where it is")
-    run.add_argument("job", help="the job's name, such as screen_all_facilities")
-    run.add_argument("--input", required=True, help="the folder with the input tables")
-    run.add_argument("--output", required=True, help="the folder for stored tables and results")
-    run.add_argument("--format", choices=SNAPSHOT_FORMATS, default="parquet", help="of the result")
-    run.add_argument(
-        "--profiles", help="a JSON file of facility profiles to use instead of the built-in ones"
-    )
-    run.add_argument("--facility", action="append", help="only this facility; may be repeated")
-    run.add_argument(
-        "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
-    )
-    run.add_argument(
-        "--email-prefix", default=RunSettings.email_prefix, help="of placeholder addresses"
-    )
-    run.add_argument(
-        "--email-domain", default=RunSettings.email_domain, help="of placeholder addresses"
-    )
-    run.add_argument(
-        "--republish", action="store_true", help="replace facilities published on the run date"
-    )
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    add = run.add_argument
+    add("job", help="the job's name, such as screen_all_facilities")
+    add("--input", required=True, help="the folder with the input tables")
+    add("--output", required=True, help="the folder for stored tables and results")
+    add("--format", choices=SNAPSHOT_FORMATS, default="parquet", help="of the result")
+    add("--profiles", help="a JSON file of facility profiles to use instead of the built-in ones")
+    add("--facility", action="append", help="only this facility; may be repeated")
+    add("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    add("--email-prefix", default=RunSettings.email_prefix, help="of placeholder addresses")
+    add("--email-domain", default=RunSettings.email_domain, help="of placeholder addresses")
+    add("--poll-every", metavar="INTERVAL", help="keep a stream running, as with '1 minute'")
+    add("--set", action="append", metavar="NAME=VALUE", help="one of the job's own parameters")
+    add("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
 
@@ -83,26 +82,44 @@ def _job_options(job: Job, arguments: argparse.Namespace) -> dict:
     """The command's options as keyword arguments. One that the job cannot honor is an error."""
     accepted = inspect.signature(job).parameters
     settings = RunSettings(arguments.run_date, arguments.email_prefix, arguments.email_domain)
-    offered = {
-        "output_dir": arguments.output, "settings": settings, "republish": arguments.republish
-    }
+    offered = {"output_dir": arguments.output, "settings": settings}
     options = {name: value for name, value in offered.items() if name in accepted}
-    if arguments.republish and "republish" not in accepted:
-        raise ValueError(f"{arguments.job} publishes nothing")
-    if not (arguments.profiles or arguments.facility):
-        return options
-
-    known = {
-        each.name: each
-        for each in (load_profiles(arguments.profiles) if arguments.profiles else PROFILES)
-    }
-    if unknown := [name for name in arguments.facility or () if name not in known]:
+    if arguments.poll_every:
+        if "pace" not in accepted:
+            raise ValueError("it is not a stream")
+        options["pace"] = Pace(poll_every=arguments.poll_every)
+    if arguments.profiles or arguments.facility or job is screen_facility:
+        options |= _facility_options(accepted, arguments)
+    return options | dict(_own_option(accepted, each) for each in arguments.set or ())
+
+
+def _facility_options(accepted: Parameters, arguments: argparse.Namespace) -> dict:
+    profiles = load_profiles(arguments.profiles) if arguments.profiles else PROFILES
+    known = {profile.name: profile for profile in profiles}
+    names = list(dict.fromkeys(arguments.facility or known))
+    if unknown := [name for name in names if name not in known]:
         raise ValueError(f"there is no profile for {', '.join(unknown)}")
-    chosen = [known[name] for name in dict.fromkeys(arguments.facility or known)]
-    if "profile" in accepted:
-        if len(chosen) != 1:
-            raise ValueError(f"{arguments.job} works on one facility; name it with --facility")
-        return {**options, "profile": chosen[0]}
     if "profiles" in accepted:
-        return {**options, "profiles": chosen}
-    raise ValueError(f"{arguments.job} does not take facilities")
+        return {"profiles": [known[name] for name in names]}
+    if "profile" not in accepted:
+        raise ValueError("it does not take facilities")
+    if len(names) != 1:
+        raise ValueError("it works on one facility; name it with --facility")
+    return {"profile": known[names[0]]}
+
+
+def _own_option(accepted: Parameters, assignment: str) -> tuple[str, object]:
+    """Read `name=value` by the type of the parameter's default."""
+    name, _, text = assignment.partition("=")
+    by_type = {bool: _boolean, int: int, float: float, str: str, date: date.fromisoformat}
+    readers = {key: by_type.get(type(each.default)) for key, each in accepted.items()}
+    if not readers.get(name):
+        settable = ", ".join(key for key, reader in readers.items() if reader) or "nothing"
+        raise ValueError(f"{name} cannot be set; {settable} can")
+    return name, readers[name](text)
+
+
+def _boolean(text: str) -> bool:
+    if text not in ("true", "false"):
+        raise ValueError(f"{text!r} is neither true nor false")
+    return text == "true"

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from careroster.functions.text import empty_to_null
+
 CATEGORY_LENGTH = 3
 
 
-def split_codes(cell: Column | str) -> Column:
-    """The codes in a cell: its non-empty comma-separated pieces, without any spaces."""
-    return F.array_remove(F.split(F.replace(cell, F.lit(" ")), ","), "")
+def split_codes(cell: Column | str, keep_empty: bool = False) -> Column:
+    """The codes in a cell: its comma-separated pieces, without any spaces.
+
+    Stray commas leave empty pieces. They are not codes, but `keep_empty` shows them.
+    """
+    compact = F.replace(cell, F.lit(" "))
+    if keep_empty:
+        return F.split(empty_to_null(compact), ",")
+    return F.array_remove(F.split(compact, ","), "")
 
 
 def sorted_distinct(codes: Column | str) -> Column:

@@ -21,9 +21,9 @@ def collapse_delimiters(frame: DataFrame, column: str) -> DataFrame:
     return frame.withColumn(column, F.regexp_replace(column, ",{2,}", ","))
 
 
-def canonical_codes(frame: DataFrame, column: str) -> DataFrame:
+def canonical_codes(frame: DataFrame, column: str, keep_empty: bool = False) -> DataFrame:
     """Replace a cell with the array of its distinct codes in byte order."""
-    return frame.withColumn(column, sorted_distinct(split_codes(column)))
+    return frame.withColumn(column, sorted_distinct(split_codes(column, keep_empty)))
 
 
 def with_row_codes(roster: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,9 +31,9 @@ def with_row_codes(roster: DataFrame, columns: Sequence[str]) -> DataFrame:
     return canonical_codes(combine_columns(roster, columns, "codes"), "codes")
 
 
-def explode_codes(entries: DataFrame, column: str = "code") -> DataFrame:
+def explode_codes(entries: DataFrame, column: str = "code", keep_empty: bool = False) -> DataFrame:
     """One row for each code in a cell, repeats included. A cell without codes gives none."""
-    return entries.withColumn(column, F.explode(split_codes(column)))
+    return entries.withColumn(column, F.explode(split_codes(column, keep_empty)))
 
 
 def gather_codes(codes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from careroster.operators.frames import select_columns
 from careroster.operators.skew import spread_width
 
+# Finer blocks would need a quantile summary too large to merge.
+MAX_BLOCKS = 16_384
+
 
 def with_range_block(rows: DataFrame, order: str, block: str = "block") -> DataFrame:
     """Add a block number that rises with the numeric column `order`; blocks are of like size."""
-    blocks = spread_width(rows.sparkSession)
+    blocks = min(spread_width(rows.sparkSession), MAX_BLOCKS)
     ranks = [index / blocks for index in range(1, blocks)]
-    bounds = sorted(set(rows.approxQuantile(order, ranks, 0.25 / blocks))) or [0.0]
+    bounds = sorted(set(rows.approxQuantile(order, ranks, 0.5 / blocks))) or [0.0]
     splits = [-math.inf, *bounds, math.inf]
     return Bucketizer(splits=splits, inputCol=order, outputCol=block).transform(rows)
 

@@ -21,7 +21,7 @@ def stratified_sample(
     So the sample does not depend on how the input is ordered or split. Tickets are counted in
     blocks first, and only the blocks within the quota are ranked, each by itself.
     """
-    block_bits = spread_width(rows.sparkSession).bit_length() + 4
+    block_bits = spread_width(rows.sparkSession).bit_length()
     ticket = F.xxhash64(F.lit(seed), *identity)
     tickets = checkpointed(
         rows.withColumns({"_ticket": ticket, "_block": F.shiftright(ticket, 64 - block_bits)})

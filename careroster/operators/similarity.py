@@ -88,7 +88,9 @@ def _deletions(texts: DataFrame, keys: Sequence[str], edits: int) -> DataFrame:
 
 
 def _verified(left: DataFrame, right: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    candidates = left.join(right.withColumnRenamed("text", "other_text"), ["signature", *keys])
+    # Spark's size estimates ignore how signatures multiply the rows, and would allow a broadcast.
+    others = right.withColumnRenamed("text", "other_text").hint("merge")
+    candidates = left.join(others, ["signature", *keys])
     distance = F.levenshtein("text", "other_text", limit).alias("distance")
     return candidates.select(*keys, "text", "other_text", distance).where("distance >= 0")
 

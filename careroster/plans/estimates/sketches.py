@@ -17,9 +17,9 @@ from careroster.operators.frames import inline_table
 from careroster.profiles import PROFILES, Profile, with_columns
 from careroster.sources.tables import Source, open_tables, patient_codes, rosters
 
-HYPERLOGLOG_BITS = 14  # a standard error of 0.8 percent
+HYPERLOGLOG_BITS = 13  # a standard error of 1.2 percent
 THETA_BITS = 18  # a standard error of 0.2 percent
-QUANTILE_ACCURACY = 2_000  # ranks within 0.05 percent
+QUANTILE_SKETCH_SIZE = 3_000  # ranks within 0.1 percent
 ACCOUNTS_TRACKED = 10_000  # counts within 0.03 percent of a facility's rows
 
 MERGE_LANES = 256
@@ -44,16 +44,25 @@ def approx_code_prevalence(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_load_delays(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many hours after charting the diagnoses of each facility and month arrive."""
-    delay = hours_between("noted_at", "loaded_at")
-    quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
+    month = ["facility", "noted_month"]
+    sketch = F.kll_sketch_agg_double(hours_between("noted_at", "loaded_at"), QUANTILE_SKETCH_SIZE)
     months = (
         open_tables(spark, source)["patient_diagnoses"]
         .dropna(subset="noted_at")
-        .groupBy("facility", month_of("noted_at").alias("noted_month"))
-        .agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
+        .withColumns({"noted_month": month_of("noted_at"), "lane": _lane()})
+        .groupBy(*month, "lane")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy(*month)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
-    columns = {name: F.col("quantiles")[place] for place, name in enumerate(DELAY_QUANTILES)}
-    return months.withColumns(columns).drop("quantiles")
+    quantiles = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(share))
+        for name, share in DELAY_QUANTILES.items()
+    }
+    return months.withColumns(quantiles).drop("sketch")
 
 
 def approx_catch_all_accounts(

@@ -73,6 +73,14 @@ def test_a_new_facility_needs_only_a_profile_and_its_csv_exports(spark, tmp_path
     assert expected.items() <= row.items()
 
 
+def test_a_jobs_own_parameters_can_be_set(spark, awkward_dir, tmp_path, capsys):
+    options = ["--facility", "named_site", "--set", "percent=100"]
+    assert main(
+        ["run", "audit_sample", "--input", awkward_dir, "--output", str(tmp_path), *options]
+    ) == 0
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 150
+
+
 def test_missing_inputs_end_the_run_with_their_names(spark, command, capsys):
     assert main(command) == 1
     assert "table roster_lakeside is missing" in capsys.readouterr().err
@@ -85,7 +93,10 @@ def test_missing_inputs_end_the_run_with_their_names(spark, command, capsys):
         (["screen_all_facilities", "--facility", "nowhere"], "no profile for nowhere"),
         (["validate_lookups", "--facility", "payer_only"], "does not take facilities"),
         (["keep_first", "--facility", "payer_only", "--facility", "named_site"], "one facility"),
-        (["keep_first", "--republish"], "publishes nothing"),
+        (["screen_facility"], "one facility"),
+        (["keep_first", "--poll-every", "1 minute"], "not a stream"),
+        (["audit_sample", "--set", "size=5"], "percent, seed can"),
+        (["screen_all_facilities", "--set", "republish=maybe"], "maybe"),
     ],
 )
 def test_options_that_cannot_be_honored_are_refused(arguments, complaint, capsys):

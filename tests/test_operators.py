@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from careroster.operators import frames
+from careroster.operators.codes import canonical_codes, explode_codes
 from careroster.operators.flags import fails, flag_where
 from careroster.operators.schema import (
     WORK_COLUMNS,
@@ -84,6 +85,14 @@ def test_null_passes_every_gate_that_does_not_require_a_value(spark):
     ]
 
 
+def test_empty_pieces_of_a_cell_show_only_on_request(spark):
+    cells = spark.createDataFrame([(",I10,,E11.9, I10",), ("",), (None,)], "code string")
+    assert canonical_codes(cells, "code").first().code == ["E11.9", "I10"]
+    assert canonical_codes(cells, "code", keep_empty=True).first().code == ["", "E11.9", "I10"]
+    assert [row.code for row in explode_codes(cells).collect()] == ["I10", "E11.9", "I10"]
+    assert explode_codes(cells, keep_empty=True).count() == 5
+
+
 def test_lengths_are_in_code_points_and_null_is_never_too_long(spark):
     rows = spark.createDataFrame([(1, "😀😀"), (2, "abc"), (3, None)], "row_id int, note string")
     assert audit_lengths(rows, ["row_id"], {"note": 2}).collect() == [(2, "note", 3, 2)]
