@@ -16,10 +16,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
     system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

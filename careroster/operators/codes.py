@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careroster.functions.codes import sorted_distinct, sorted_set, split_codes
@@ -36,6 +36,42 @@ def explode_codes(entries: DataFrame, column: str = "code", keep_empty: bool = F
     return entries.withColumn(column, F.explode(split_codes(column, keep_empty)))
 
 
+def unpivot_codes(roster: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per roster row and distinct `code`, with `first_slot`, `mentions` and `last_slot`.
+
+    Slots number the code columns from 1. Sorting a row's mentions puts those of one code side by
+    side, so they are counted inside the row and nothing is shuffled.
+    """
+
+    def mentions_in(cell: Column, place: Column) -> Column:
+        slot = (place + 1).alias("slot")
+        return F.transform(
+            split_codes(or_empty(cell)), lambda code: F.struct(code.alias("code"), slot)
+        )
+
+    def mention(place: Column) -> Column:
+        return F.get("mentions", place)
+
+    def is_border(place: Column) -> Column:
+        return ~mention(place)["code"].eqNullSafe(mention(place - 1)["code"])
+
+    def summary(end: Column, number: Column) -> Column:
+        start = F.get("borders", number)
+        return F.struct(
+            mention(start)["code"].alias("code"),
+            mention(start)["slot"].alias("first_slot"),
+            (end - start).cast("bigint").alias("mentions"),
+            mention(end - 1)["slot"].alias("last_slot"),
+        )
+
+    mentions = F.sort_array(F.flatten(F.transform(F.array(*columns), mentions_in)))
+    return (
+        roster.select(*keys, mentions.alias("mentions"))
+        .withColumn("borders", F.filter(F.sequence(F.lit(0), F.size("mentions")), is_border))
+        .select(*keys, F.inline(F.transform(F.slice("borders", 2, F.size("borders")), summary)))
+    )
+
+
 def gather_codes(codes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's distinct codes as the sorted array `codes`, from one row per `code`.
 

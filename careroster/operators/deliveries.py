@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from careroster.functions import csv
 from careroster.layouts import DIAGNOSES_LAYOUT, EXCLUSIONS_LAYOUT, table_column
-from careroster.operators.frames import inline_table
+from careroster.operators.frames import inline_table, union_all
 from careroster.operators.skew import enrich_by_key
 from careroster.profiles import PROFILES, Profile, roster_columns
 from careroster.workspace import checkpointed
@@ -114,27 +114,26 @@ def receipts(lines: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def content_digest() -> Column:
-    """What stands for a file's content when files are compared; null for null content."""
-    return F.sha2("content", 256)
+def with_digest(files: DataFrame) -> DataFrame:
+    """Add the `digest` that stands for a file's content in comparisons; null for null content."""
+    return files.withColumn("digest", F.sha2("content", 256))
 
 
-def find_resends(files: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Each file's `digest`, and in `resend_of` the first file with its facility, kind and content.
+def mark_resends(digests: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Add `resend_of`: the first file with the same facility, kind and digest, if that is another.
 
-    Files in `earlier`, a table of digests from past runs, come before all others.
+    The files in `earlier`, which past runs have seen, come before all others.
     """
     keys = ["facility", "kind", "digest"]
-    digests = files.select("file_id", "facility", "kind", content_digest().alias("digest"))
-    digests = checkpointed(digests.withColumn("is_new", F.lit(True)))
+    files = checkpointed(digests).withColumn("is_new", F.lit(True))
     if earlier is not None:
-        digests = digests.union(earlier.select("file_id", *keys, F.lit(False)))
+        files = union_all([files, earlier.select("file_id", *keys, F.lit(False).alias("is_new"))])
 
     first = {"first": F.min(F.struct("is_new", "file_id"))}
     original = F.col("first.file_id")
     resend_of = F.when(F.isnotnull("digest") & (original != F.col("file_id")), original)
-    copies = enrich_by_key(digests, keys, ["file_id"], aggregates=first)
-    return copies.where("is_new").select("file_id", "digest", resend_of.alias("resend_of"))
+    copies = enrich_by_key(files, keys, ["file_id"], aggregates=first)
+    return copies.where("is_new").select(*digests.columns, resend_of.alias("resend_of"))
 
 
 def _expected_headers(spark: SparkSession, profiles: Sequence[Profile]) -> DataFrame:

@@ -53,7 +53,7 @@ def is_small(lookup: DataFrame) -> bool:
     if not 0 < len(files) <= BROADCAST_FILES:
         return False
     spark = lookup.sparkSession
-    return sum(filesystem.file_size(spark, unquote(file)) for file in files) <= BROADCAST_BYTES
+    return sum(filesystem.size(spark, unquote(file)) for file in files) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careroster.functions.codes import code_count, code_text, sorted_set, split_codes
 from careroster.layouts import PATIENT
+from careroster.operators.codes import unpivot_codes
 from careroster.operators.frames import broadcast_if_small
 from careroster.operators.programs import (
     CCM,
@@ -50,16 +51,10 @@ def unpivot_wide_codes(
 
     Slots number the code columns from 1; the last one holds the codes of the last visit.
     """
-    cells = roster(open_tables(spark, source), profile).select(
-        "row_id", "mrn", F.posexplode(F.array(*profile.code_columns)).alias("place", "cell")
-    )
-    codes = cells.withColumn("code", F.explode(split_codes("cell")))
-    slot = F.col("place") + 1
-    return codes.groupBy("row_id", "mrn", "code").agg(
-        F.min(slot).alias("first_slot"),
-        F.count("*").alias("mentions"),
-        (F.max(slot) == len(profile.code_columns)).alias("in_last_visit"),
-    )
+    rows = roster(open_tables(spark, source), profile)
+    codes = unpivot_codes(rows, ["row_id", "mrn"], profile.code_columns)
+    in_last_visit = F.col("last_slot") == len(profile.code_columns)
+    return codes.withColumn("in_last_visit", in_last_visit).drop("last_slot")
 
 
 def qualify_programs(spark: SparkSession, source: Source) -> DataFrame:

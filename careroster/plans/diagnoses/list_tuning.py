@@ -39,7 +39,7 @@ def code_list_impact(spark: SparkSession, source: Source) -> DataFrame:
     facilities = tables["patient_diagnoses"].select("facility").distinct()
     names = facilities.agg(F.collect_list("facility")).scalar()
     ccm = lists.ccm.withColumn("names", names).select(F.explode("names").alias("facility"), "code")
-    rpm = lists.rpm.join(facilities, "facility", "left_semi")
+    rpm = lists.rpm.where(F.array_contains(names, F.col("facility")))
     entries = union_all(
         listed.withColumn("program", F.lit(program.name))
         for program, listed in ((CCM, ccm), (RPM, rpm))

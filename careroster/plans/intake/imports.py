@@ -21,13 +21,11 @@ def validate_deliveries(
     spark: SparkSession, source: Source, *, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Tell for every file whether it can be loaded, why not, and which earlier file it repeats."""
-    files = open_tables(spark, source)["csv_files"]
-    counts = {
-        name: F.when(F.col("status") == "ok", F.col(name))
-        for name in ("good_records", "bad_records")
-    }
-    checked = deliveries.receipts(deliveries.good_file_lines(files, profiles)).withColumns(counts)
-    return checked.join(deliveries.find_resends(files).drop("digest"), "file_id")
+    files = deliveries.with_digest(open_tables(spark, source)["csv_files"])
+    receipts = deliveries.receipts(deliveries.good_file_lines(files, profiles), "digest")
+    is_ok = F.col("status") == "ok"
+    counts = {name: F.when(is_ok, F.col(name)) for name in ("good_records", "bad_records")}
+    return deliveries.mark_resends(receipts.withColumns(counts)).drop("digest")
 
 
 def import_roster_files(
@@ -56,9 +54,13 @@ def import_roster_files(
 def import_lookup_files(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the diagnosis and exclusion files in a folder into their tables, and return both."""
+    """Load the diagnosis and exclusion files in a folder into their tables, and return both.
+
+    Files sent again are kept. A further run adds only new files to `<output>/imported_lookups`.
+    """
     kinds = ("diagnoses", "exclusions")
-    store = IntakeStore(spark, output_folder(spark, "import_lookup_files", output_dir))
+    folder = output_folder(spark, "import_lookup_files", output_dir)
+    store = IntakeStore(spark, f"{folder}/imported_lookups")
     files = open_tables(spark, source)["csv_files"].where(F.col("kind").isin(*kinds))
     store.load(store.pending(files), kinds=kinds)
     records = union_all(store.records(kind).withColumn("kind", F.lit(kind)) for kind in kinds)

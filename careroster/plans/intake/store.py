@@ -64,6 +64,8 @@ class IntakeStore:
             kinds: The tables to write. Files of the other kinds must not be in the batch.
             skip_resends: Whether to leave out a file whose content has been seen before.
         """
+        if self._ledger.parts() and files.isEmpty():
+            return
         inspected = self._with_outcome(files, skip_resends)
         lines = deliveries.split_lines(inspected, F.col("outcome") == "loaded").drop("header")
         label = f"{name}.{uuid.uuid4().hex}"
@@ -80,10 +82,12 @@ class IntakeStore:
         outcome = F.when(F.col("status") != "ok", "rejected")
         if skip_resends:
             earlier = self.ledger() if self._ledger.parts() else None
-            files = files.join(deliveries.find_resends(files, earlier), "file_id", "left")
+            digests = deliveries.with_digest(files).select("file_id", "facility", "kind", "digest")
+            resends = deliveries.mark_resends(digests, earlier).drop("facility", "kind")
+            files = files.join(resends, "file_id", "left")
             outcome = outcome.when(F.isnotnull("resend_of"), "skipped")
         else:
-            files = files.withColumn("digest", deliveries.content_digest())
+            files = deliveries.with_digest(files)
         inspected = deliveries.inspect_files(files, self.profiles)
         return inspected.withColumn("outcome", outcome.otherwise("loaded"))
 

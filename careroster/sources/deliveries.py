@@ -17,20 +17,23 @@ from careroster import filesystem
 from careroster.operators.frames import inline_table, union_all
 
 DELIVERIES = "csv_files"
+TASK_BYTES = 16 * 1024 * 1024
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_LOOSE_PATH = r"([^/]+)/([^/]+)/([0-9]*)_?([^/]*)\z"
+_LOOSE_PATH = r"([^/]+)/([^/]+)/(-?[0-9]+|)_?([^/]*)\z"
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the loose files in a folder. Spark passes over empty ones, so they are added."""
     files = spark.read.format("binaryFile").load(f"{folder}/*/*")
-    if empty := filesystem.empty_files(spark, f"{folder}/*/*/[0-9]*"):
+    if empty := filesystem.empty_files(spark, f"{folder}/*/*/[-0-9]*"):
         rows = [{"path": path, "modified": modified} for path, modified in empty.items()]
         listed = inline_table(spark, rows, "path string, modified bigint")
         listed = listed.withColumn("modificationTime", F.timestamp_millis("modified"))
         files = union_all([files, listed])
-    return _as_deliveries(files)
+    # Spark reckons each file as megabytes, which would give tiny tasks that write tiny files.
+    tasks = max(spark.sparkContext.defaultParallelism, filesystem.size(spark, folder) // TASK_BYTES)
+    return _as_deliveries(files).coalesce(tasks)
 
 
 def watch_delivery_folder(reader: DataStreamReader, folder: str) -> DataFrame:

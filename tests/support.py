@@ -50,7 +50,8 @@ def add_rows(folder: Path | str, table: str, rows: Iterable[dict]) -> None:
     schema = pa.schema([(name, _column_type(name)) for name in TABLE_COLUMNS[table]])
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / "_arriving")
+    (path / "_arriving").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:

@@ -60,6 +60,7 @@ def test_the_worklist_is_cut_before_its_shuffle(plan):
     [
         ("split_names_and_addresses", 0),
         ("conform_file_headers", 0),
+        ("unpivot_wide_codes", 0),
         ("insurance_history", 1),
         ("orphan_records", 1),
         ("best_patient_record", 1),

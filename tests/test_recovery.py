@@ -70,11 +70,12 @@ def test_a_stopped_import_doubles_nothing(spark, awkward_dir, tmp_path, unfinish
         imports.import_oldest(files, store, share=0.6)
     assert 0 < store.ledger().count() < 40
 
-    for _ in range(2):
-        ledger = imports.resume_file_import(
-            spark, awkward_dir, output_dir=str(tmp_path), sittings=1
-        )
+    def resume():
+        ledger = imports.resume_file_import(spark, awkward_dir, output_dir=str(tmp_path))
         assert_matches_sql(ledger, "resume_file_import", awkward_dir)
+        return finished_parts(tmp_path)
+
+    assert resume() == resume()
 
 
 def test_a_copy_that_arrives_after_its_original_is_skipped_whatever_its_number(spark, tmp_path):

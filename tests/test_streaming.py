@@ -1,6 +1,8 @@
 """Streams end with the same result however their rows arrive and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,9 +10,10 @@ from careroster.catalog import jobs
 from careroster.operators.deliveries import KINDS
 from careroster.plans.intake.store import IntakeStore
 from careroster.profiles import PAYER_ONLY
+from careroster.sources.tables import InputFolder
 from careroster.streaming.intake import stream_file_intake
 from careroster.streaming.rosters import stream_payer_screening
-from careroster.streaming.runner import Pace
+from careroster.streaming.runner import InputFeeds, Pace
 from tests.awkward import awkward_tables
 from tests.support import (
     add_rows,
@@ -98,6 +101,30 @@ def test_a_watched_folder_loads_each_csv_file_once(spark, tmp_path):
     }
 
 
+def test_a_polling_stream_runs_until_it_is_stopped(spark, tmp_path):
+    def arrive(row_id):
+        row = export_row(PAYER_ONLY, row_id, mrn=str(row_id), secondary_insurance="A")
+        add_rows(folder, "roster_payer_only", [row])
+
+    folder, pace = write_tables(tmp_path), Pace(poll_every="200 milliseconds")
+    tables = {
+        "roster_payer_only": InputFeeds(spark, folder, pace)["roster_payer_only"],
+        "exclusions": InputFolder(spark, folder)["exclusions"],
+    }
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_payer_screening, spark, tables, pace=pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                for row_id in (1, 2):
+                    arrive(row_id)
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+    assert sorted(row.row_id for row in running.result().collect()) == [1, 2]
+
+
 def test_the_session_keeps_its_own_state_settings(spark, empty_dir):
     stream_payer_screening(spark, empty_dir)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
