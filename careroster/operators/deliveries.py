@@ -46,6 +46,7 @@ def inspect_files(files: DataFrame, profiles: Sequence[Profile] = PROFILES) -> D
     header = F.when(F.isnull("status"), csv.fields(csv.first_record(text)))
     by_header = F.when(F.col("header") == F.col("expected_header"), "ok").otherwise("bad_header")
     owner = F.when(F.col("kind") == "roster", F.col("facility")).otherwise("")
+    # This table has one row per layout in the settings, and does not grow with the data.
     expected = _expected_headers(files.sparkSession, profiles)
     return (
         files.withColumns({"_owner": owner, "text": csv.without_bom(F.col("content"))})

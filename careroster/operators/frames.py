@@ -14,6 +14,7 @@ from careroster import filesystem
 
 BROADCAST_FILES = 32
 BROADCAST_BYTES = 4 * 1024 * 1024
+BROADCAST_ROWS = 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -61,6 +62,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its counted rows allow; otherwise Spark shuffles it."""
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+
+
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "row_id") -> DataFrame:
     """The row with the lowest `order` for each key. Each task reduces its own rows first."""
     values = [column for column in rows.columns if column not in keys]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careroster.operators.frames import broadcast_if_few
 from careroster.operators.ordering import total_before
 from careroster.operators.skew import spread_width
 from careroster.workspace import checkpointed
@@ -34,8 +35,9 @@ def stratified_sample(
         total_before("count", strata, ["_block"]).alias("_before"),
     )
 
-    quota = F.col("stratum_rows") * percent
-    candidates = tickets.join(blocks.where(F.col("_before") * 100 < quota), block)
+    within_quota = F.col("_before") * 100 < F.col("stratum_rows") * percent
+    blocks = checkpointed(blocks.where(within_quota))
+    candidates = tickets.join(broadcast_if_few(blocks, blocks.count()), block)
     place = F.row_number().over(Window.partitionBy(*block).orderBy("_ticket", *identity))
     drawn = candidates.withColumn("_before", F.col("_before") + place - 1)
-    return drawn.where(F.col("_before") * 100 < quota).select(*rows.columns, "stratum_rows")
+    return drawn.where(within_quota).select(*rows.columns, "stratum_rows")

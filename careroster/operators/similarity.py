@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careroster.operators.frames import broadcast_if_few
 from careroster.workspace import checkpointed
 
 CROWDED_SEGMENT = 500
@@ -43,9 +44,11 @@ def similar_texts(
     index = _segments(others, keys, max_distance, slack=0)
     sizes = index.where(F.length("text") <= LONGEST_FOR_DELETIONS).groupBy("signature").count()
     crowded = checkpointed(sizes.where(F.col("count") > crowd).select("signature"))
-    if crowded.isEmpty():
+    crowded_segments = crowded.count()
+    if not crowded_segments:
         return _verified(probes, index, keys, max_distance).distinct()
 
+    crowded = broadcast_if_few(crowded, crowded_segments)
     sparse = (side.join(crowded, "signature", "left_anti") for side in (probes, index))
     dense = (
         _deletions(side.join(crowded, "signature", "left_semi"), keys, max_distance)

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from careroster.functions.codes import code_count
 from careroster.layouts import PATIENT
-from careroster.operators.frames import union_all
+from careroster.operators.frames import broadcast_if_few, union_all
 from careroster.operators.programs import CCM, RPM, match_codes, per_program
 from careroster.sources.tables import Source, code_lists, open_tables, patient_codes
 from careroster.workspace import checkpointed
 
-BROADCAST_PICKS = 100_000
-
 
 def code_list_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Count for each list entry who carries it, who qualifies, and who would not without it."""
@@ -67,13 +65,11 @@ def grow_rpm_list(spark: SparkSession, source: Source, *, picks: int = 10) -> Da
 def greedy_cover(groups: DataFrame, picks: int) -> DataFrame:
     """Pick codes until none gains anybody. `groups` counts each facility's patients by `codes`."""
     chosen = checkpointed(_best_codes(groups, 1))
-    few_facilities = chosen.count() * picks <= BROADCAST_PICKS
+    most_rows = chosen.count() * picks
     covered = (F.col("facility") == F.col("taken_at")) & F.array_contains("codes", F.col("taken"))
     for pick in range(2, picks + 1):
         taken = chosen.select(F.col("facility").alias("taken_at"), F.col("code").alias("taken"))
-        if few_facilities:
-            taken = F.broadcast(taken)
-        uncovered = groups.join(taken, covered, "left_anti")
+        uncovered = groups.join(broadcast_if_few(taken, most_rows), covered, "left_anti")
         chosen = chosen.union(checkpointed(_best_codes(uncovered, pick)))
     return chosen
 

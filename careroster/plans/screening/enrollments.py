@@ -34,22 +34,27 @@ def upsert_enrollments(
 
     Months are merged oldest first, up to the one that holds `through`. A month that is merged is
     never merged again, so a stopped run goes on with the first open month and a repeated run
-    changes nothing. Use `through` to hold back a month that is still being loaded.
+    changes nothing. Use `through` to hold back a month that is still being loaded. A month that
+    turns up after a later one was merged is an error, as it would bring back older values.
     """
     folder = output_folder(spark, "upsert_enrollments", output_dir)
     table = KeyedTable(spark, f"{folder}/enrollment_history/{profile.name}", ["mrn"])
 
-    merged = date.fromisoformat(max(table.labels(), default=str(date.min)))
-    is_open = (F.col("month") > F.lit(str(merged))) & (F.col("month") <= F.lit(str(through)))
-    exports = monthly_exports(open_tables(spark, source), profile).where(is_open)
+    merged = table.labels()
+    label = F.col("month").cast("string")
+    exports = monthly_exports(open_tables(spark, source), profile)
+    exports = exports.where(~label.isin(merged) & (label <= str(through)))
     staging = StoredTable(spark, output_folder(spark, "monthly_exports"))
     exports = staging.write(exports, "open", partition_by=["month"])
 
-    for (month,) in sorted(exports.select("month").distinct().collect()):
-        stored = table.read() if table.labels() else None
-        table.upsert(enrollment_changes(exports.where(F.col("month") == month), stored), str(month))
+    for (month,) in sorted(exports.select(label).distinct().collect()):
+        if merged and month < merged[-1]:
+            raise ValueError(f"The export of {month} comes after that of {merged[-1]} was merged")
+        stored = table.read() if merged else None
+        table.upsert(enrollment_changes(exports.where(label == month), stored), month)
+        merged.append(month)
         logger.info("Merged the export of %s", month)
-    return table.read() if table.labels() else enrollment_changes(exports, None)
+    return table.read() if merged else enrollment_changes(exports, None)
 
 
 def monthly_exports(tables: Tables, profile: Profile) -> DataFrame:

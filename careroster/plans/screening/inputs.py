@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from careroster.profiles import Profile
-from careroster.sources.tables import Tables, roster
+from careroster.sources.tables import Tables, open_together, roster
 
 
 class MissingInputError(ValueError):
@@ -35,8 +35,9 @@ def required_inputs(profile: Profile) -> dict[str, list[str]]:
     return required
 
 
-def check_inputs(tables: Tables, profiles: Iterable[Profile]) -> None:
+def check_inputs(tables: Tables, profiles: Sequence[Profile]) -> None:
     """Raise one `MissingInputError` that names everything that any of the facilities lacks."""
+    open_together(tables, (name for profile in profiles for name in required_inputs(profile)))
     problems = []
     for profile in profiles:
         for name, columns in required_inputs(profile).items():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from careroster.sources.tables import (
     code_lists,
     code_lists_with_rules,
     of_facilities,
+    open_together,
     roster,
 )
 
@@ -79,15 +80,16 @@ def assess(
 
 
 def verdicts(
-    tables: Tables, profiles: Iterable[Profile] = PROFILES, *, devices: bool = False
+    tables: Tables, profiles: Sequence[Profile] = PROFILES, *, devices: bool = False
 ) -> DataFrame:
     """`assess` for the facilities' loaded rosters. Columns that all of them lack are null."""
+    open_together(tables, (profile.roster_table for profile in profiles))
     rosters = {profile: roster(tables, profile) for profile in profiles}
     return ensure_columns(assess(rosters, tables, devices=devices), roster_columns(rosters))
 
 
 def enrolled(
-    tables: Tables, profiles: Iterable[Profile] = PROFILES, *, devices: bool = False
+    tables: Tables, profiles: Sequence[Profile] = PROFILES, *, devices: bool = False
 ) -> DataFrame:
     """The verdicts of the enrolled patients: one row for each, with its values as exported."""
     return eligible(verdicts(tables, profiles, devices=devices))

@@ -18,6 +18,7 @@ from careroster.operators.schema import conform_headers, ensure_columns
 from careroster.profiles import PROFILES, Profile, roster_columns
 from careroster.sources.deliveries import DELIVERIES, read_delivery_folder
 from careroster.sources.extracts import read_extract, with_load_order
+from careroster.workspace import side_by_side
 
 # Tables by name: an `InputFolder`, or a dict of DataFrames from any other source.
 Tables = Mapping[str, DataFrame]
@@ -80,6 +81,12 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Mapping) else InputFolder(spark, source)
 
 
+def open_together(tables: Tables, names: Iterable[str]) -> None:
+    """Open several tables of a folder at once, as listing the files of each takes a while."""
+    if isinstance(tables, InputFolder):
+        side_by_side(tables.spark, tables.get, set(names))
+
+
 def of_facilities(table: DataFrame, profiles: Iterable[Profile]) -> DataFrame:
     """The rows of a shared table that belong to these facilities."""
     return table.where(F.col("facility").isin([profile.name for profile in profiles]))
@@ -104,6 +111,7 @@ def roster(tables: Tables, profile: Profile) -> DataFrame:
 def rosters(tables: Tables, profiles: Iterable[Profile] = PROFILES) -> DataFrame:
     """Several rosters in one frame, told apart by `facility`. Absent columns are null."""
     profiles = list(profiles)
+    open_together(tables, (profile.roster_table for profile in profiles))
     stacked = union_all(
         roster(tables, profile).withColumn("facility", F.lit(profile.name)) for profile in profiles
     )

@@ -92,12 +92,10 @@ def stream_care_episodes(
     a late row joins two episodes without anything having to be taken back.
     """
     folder = f"{output_folder(spark, 'streams', output_dir)}/care_episodes"
-    rows = (
-        identified(open_feeds(spark, source, pace)["patient_diagnoses"]).dropna(subset="noted_at")
-    )
+    rows = open_feeds(spark, source, pace)["patient_diagnoses"].dropna(subset="noted_at")
     # A row is mentioned once for each of its chronic codes. Cells of several codes are therefore
     # summed apart, so that the number of rows follows from the number of mentions.
-    codes = rows.select(
+    codes = identified(rows).select(
         *PATIENT,
         "noted_at",
         F.col("noted_at").alias("last_noted_at"),

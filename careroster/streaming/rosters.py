@@ -45,6 +45,7 @@ def stream_payer_screening(
     """Keep an enrollment list by insurance current while roster rows arrive.
 
     A patient's lowest `row_id` decides. If it comes late, it replaces their entry or removes it.
+    The exclusions stand still here; `stream_exclusion_withdrawals` follows those that arrive.
     """
     folder = f"{output_folder(spark, 'streams', output_dir)}/payer_screening/{profile.name}"
     rows = identified(roster(open_feeds(spark, source, pace), profile))

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from careroster import Gate, MissingInputError, RunSettings
+from careroster.catalog import jobs
 from careroster.plans.intake import imports, merges
 from careroster.plans.intake.store import IntakeStore
 from careroster.plans.screening.enrollments import upsert_enrollments
@@ -62,6 +63,14 @@ def test_monthly_merges_resume_and_never_repeat(spark, awkward_dir, tmp_path):
     assert finished_parts(tmp_path) == written
 
 
+def test_a_month_that_turns_up_late_is_refused(spark, awkward_dir, tmp_path):
+    tables = dict(InputFolder(spark, awkward_dir))
+    december = {"roster_payer_only": tables["roster_payer_only"].where("month(loaded_at) = 12")}
+    upsert_enrollments(spark, tables | december, output_dir=str(tmp_path))
+    with pytest.raises(ValueError, match="2023-01-01 comes after"):
+        upsert_enrollments(spark, tables, output_dir=str(tmp_path))
+
+
 @pytest.mark.parametrize("unfinished", ["/ledger/", "/diagnoses/"])
 def test_a_stopped_import_doubles_nothing(spark, awkward_dir, tmp_path, unfinished):
     files, store = InputFolder(spark, awkward_dir)["csv_files"], IntakeStore(spark, str(tmp_path))
@@ -87,6 +96,15 @@ def test_a_copy_that_arrives_after_its_original_is_skipped_whatever_its_number(s
     assert dict(outcomes.collect()) == {7: "loaded", 3: "skipped"}
 
 
+@pytest.mark.parametrize("name", ["rejection_reasons", "ingest_order", "comorbidity_pairs"])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, awkward_dir, salted, name):
+    result = jobs()[name](spark, awkward_dir)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(result, name, awkward_dir)
+
+
 def test_merging_the_same_rosters_again_changes_no_value(spark, awkward_dir, tmp_path):
     first, second = (
         merges.merge_delivered_rosters(spark, awkward_dir, output_dir=str(tmp_path))
