@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careroster.operators.frames import broadcast_if_few, union_all
 from careroster.operators.skew import enrich_by_key
 from careroster.workspace import checkpointed
 
+# With more links than this for each unsettled node, the finished stars are set aside.
+LINKS_PER_OPEN_NODE = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a table of two node columns, each `node` with the least node it reaches, as `root`.
@@ -22,9 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = checkpointed(links.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(links):
+    set_aside = []
+    while True:
+        unsettled = checkpointed(_unsettled_nodes(links))
+        open_nodes = unsettled.count()
+        if not open_nodes:
+            return union_all([links, *set_aside])
+        # Most components settle at once. They need not follow a long chain through all its steps.
+        if open_nodes * LINKS_PER_OPEN_NODE < links.count():
+            stars, links = _split_off_stars(links, broadcast_if_few(unsettled, open_nodes))
+            set_aside.append(stars)
         links = checkpointed(_small_star(checkpointed(_large_star(links))))
-    return links
 
 
 def _from_both_ends(links: DataFrame) -> DataFrame:
@@ -48,10 +60,19 @@ def _small_star(links: DataFrame) -> DataFrame:
     return below.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbor has no other neighbor."""
-    nodes = _from_both_ends(links).groupBy("center").agg(
+def _unsettled_nodes(links: DataFrame) -> DataFrame:
+    """The nodes with a lesser neighbor and any other. Without them, every component is a star."""
+    nodes = _from_both_ends(links).groupBy(F.col("center").alias("node")).agg(
         F.count("*").alias("degree"),
         F.bool_or(F.col("neighbor") < F.col("center")).alias("has_lesser"),
     )
-    return nodes.where(F.col("has_lesser") & (F.col("degree") > 1)).isEmpty()
+    return nodes.where(F.col("has_lesser") & (F.col("degree") > 1)).select("node")
+
+
+def _split_off_stars(links: DataFrame, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links of finished stars, and those whose root is unsettled or next to such a node."""
+    upward = links.join(unsettled, "node", "left_semi")
+    busy = checkpointed(_from_both_ends(upward).select(F.col("center").alias("root")).distinct())
+    busy = broadcast_if_few(busy, busy.count())
+    stars, rest = (links.join(busy, "root", how) for how in ("left_anti", "left_semi"))
+    return stars, checkpointed(rest)

@@ -51,8 +51,8 @@ def inspect_files(files: DataFrame, profiles: Sequence[Profile] = PROFILES) -> D
     return (
         files.withColumns({"_owner": owner, "text": csv.without_bom(F.col("content"))})
         .join(F.broadcast(expected), ["kind", "_owner"], "left")
-        .withColumn("status", unreadable)
-        .withColumn("header", header)
+        .withColumn("status", _once(unreadable))
+        .withColumn("header", _once(header))
         .withColumn("status", F.coalesce("status", by_header))
         .drop("_owner")
     )
@@ -73,7 +73,7 @@ def split_lines(inspected: DataFrame, to_load: Column) -> DataFrame:
     return (
         inspected.select("*", pieces.alias("record_no", "_line"))
         .withColumn("record_no", F.col("record_no").cast("bigint"))
-        .withColumn("fields", F.when(is_record, csv.fields(F.col("_line"))))
+        .withColumn("fields", _once(F.when(is_record, csv.fields(F.col("_line")))))
         .withColumn("reason", reason)
         .withColumn("content", F.when(F.isnotnull("reason"), F.col("_line")))
         .drop("_line", "text", "expected_header", "standard_names")
@@ -137,6 +137,11 @@ def mark_resends(digests: DataFrame, earlier: DataFrame | None = None) -> DataFr
     return copies.where("is_new").select(*digests.columns, resend_of.alias("resend_of"))
 
 
+def _once(costly: Column) -> Column:
+    """The same value from a generator, which Spark does not copy into every later filter."""
+    return F.explode(F.array(costly))
+
+
 def _expected_headers(spark: SparkSession, profiles: Sequence[Profile]) -> DataFrame:
     """One row for each profile's roster layout, and one for each kind of lookup file."""
     layouts = [("roster", profile.name, profile.layout) for profile in profiles]

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from careroster.operators.frames import broadcast_if_few
 from careroster.workspace import checkpointed
 
-CROWDED_SEGMENT = 500
+# About where measuring against all who share a segment costs more than listing deletions.
+CROWDED_SEGMENT = 128
 
 # Deletions multiply with a text's length, while its segments get ever more telling. Longer texts
 # therefore always meet on segments.
@@ -94,8 +95,9 @@ def _verified(left: DataFrame, right: DataFrame, keys: Sequence[str], limit: int
     # Spark's size estimates ignore how signatures multiply the rows, and would allow a broadcast.
     others = right.withColumnRenamed("text", "other_text").hint("merge")
     candidates = left.join(others, ["signature", *keys])
-    distance = F.levenshtein("text", "other_text", limit).alias("distance")
-    return candidates.select(*keys, "text", "other_text", distance).where("distance >= 0")
+    is_equal = F.col("text") == F.col("other_text")
+    distance = F.when(is_equal, 0).otherwise(F.levenshtein("text", "other_text", limit))
+    return candidates.withColumn("distance", distance).where("distance >= 0").drop("signature")
 
 
 def _each(first: Column, last: Column) -> Column:

@@ -46,11 +46,23 @@ def import_roster_files(
     with cached(deliveries.good_file_lines(files, profiles)) as lines:
         StoredTable(spark, f"{folder}/quarantine").write(deliveries.quarantined(lines), "import")
         records = deliveries.good_records(lines, "roster", columns)
-        numbered = number_rows(records, ["facility"], ["file_id", "record_no"], "load_position")
-        table = numbered.select(*deliveries.RECORD_KEY, "load_position", *columns)
+        table = with_load_position(records).select(
+            *deliveries.RECORD_KEY, "load_position", *columns
+        )
         return StoredTable(spark, f"{folder}/roster").write(table, "import")
 
 
+def with_load_position(records: DataFrame) -> DataFrame:
+    """Number each facility's records from 1, by file and then by place in the file."""
+    # One number that rises within a file too, so that a large file is cut into several blocks.
+    place = F.col("file_id") + F.col("record_no") / (F.col("record_no") + 100_000)
+    order = ["_place", "file_id", "record_no"]
+    numbered = number_rows(
+        records.withColumn("_place", place), ["facility"], order, "load_position"
+    )
+    return numbered.drop("_place")
+
+
 def import_lookup_files(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:

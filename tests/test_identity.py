@@ -67,6 +67,7 @@ def test_long_chains_and_large_stars_become_components(spark, salted):
         *pairwise(range(70)),
         *pairwise(rng.sample(range(100, 200), 100)),
         *((500, leaf) for leaf in range(300, 400)),
+        *((couple, couple + 1) for couple in range(1000, 6000, 2)),
         *((rng.randrange(600, 700), rng.randrange(600, 700)) for _ in range(70)),
         (900, 900),
     ]
