@@ -38,8 +38,12 @@ def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
     }
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a path is the folder or lies below it, however the two are spelled."""
-    resolved = (_resolve(spark, each) for each in (path, folder))
-    path, folder = (f"{system.makeQualified(at).toString()}/" for system, at in resolved)
-    return path.startswith(folder)
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")

@@ -50,12 +50,12 @@ def _large_star(links: DataFrame) -> DataFrame:
     least = {"least": F.min(F.least("center", "neighbor"))}
     around = enrich_by_key(_from_both_ends(links), ["center"], ["neighbor"], aggregates=least)
     greater = around.where(F.col("neighbor") > F.col("center"))
-    return greater.select(F.col("neighbor").alias("node"), F.col("least").alias("root"))
+    return greater.select(F.col("neighbor").alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbors to the least of them."""
-    below = enrich_by_key(links.distinct(), ["node"], ["root"], aggregates={"least": F.min("root")})
+    below = enrich_by_key(links, ["node"], ["root"], aggregates={"least": F.min("root")})
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return below.select(node.alias("node"), F.col("least").alias("root")).distinct()
 

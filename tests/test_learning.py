@@ -149,9 +149,8 @@ def test_matched_charts_share_the_email_that_the_model_never_saw(spark, sample_d
     likely = [(row[0:2], row[2:4]) for row in pairs if row.match_probability >= 0.5]
     holders = Counter(emails.values())
     with_twin = {chart for chart, email in emails.items() if holders[email] > 1}
-    assert np.mean(
-        [emails[a] == emails[b] for a, b in likely if a in emails and b in emails]
-    ) >= 0.9
+    confirmed = [emails[a] == emails[b] for a, b in likely if a in emails and b in emails]
+    assert np.mean(confirmed) >= 0.9
     assert len(with_twin & {chart for pair in likely for chart in pair}) >= 0.9 * len(with_twin)
 
 
