@@ -50,31 +50,27 @@ def stream_diagnosis_volume(
 ) -> DataFrame:
     """Count the rows, distinct entries, repeats and late entries of each facility and charting day.
 
-    An entry is late unless some row of it was loaded in time. Counting the distinct entries and
-    the distinct timely entries, which both only grow, gives the late ones as their difference.
+    The stream keeps each entry's number of rows and earliest load time, so a timely row that comes
+    after a late copy puts the entry right. The days are counted from that table.
     """
     folder = f"{output_folder(spark, 'streams', output_dir)}/diagnosis_volume"
     rows = open_feeds(spark, source, pace)["patient_diagnoses"].dropna(subset="noted_at")
-    timely = hours_between("noted_at", "loaded_at") <= late_after_hours
-    marks = F.when(timely, F.lit(["entry", "timely entry"])).otherwise(F.lit(["entry"]))
-    news = rows.select(*PATIENT, "code", "noted_at", F.explode(marks).alias("mark")).distinct()
-
-    counted = ["facility", "noted_at", "mark"]
-    row_count, entries, timely_entries = (
-        F.count_if(F.col("mark") == mark) for mark in ("row", "entry", "timely entry")
+    key = [*PATIENT, "code", "noted_at"]
+    entries = rows.groupBy(*key).agg(
+        F.count("*").alias("rows"), F.min("loaded_at").alias("loaded_at")
     )
-    days = (
-        news.select(*counted)
-        .union(rows.withColumn("mark", F.lit("row")).select(*counted))
-        .groupBy("facility", F.to_date("noted_at").alias("noted_on"))
-        .agg(
-            row_count.alias("row_count"),
-            entries.alias("entries"),
-            (row_count - entries).alias("repeats"),
-            (entries - timely_entries).alias("late_entries"),
-        )
+    return daily_volume(keep_current(entries, folder, key, pace), late_after_hours)
+
+
+def daily_volume(entries: DataFrame, late_after_hours: int) -> DataFrame:
+    """Sum the distinct entries by facility and charting day."""
+    is_late = hours_between("noted_at", "loaded_at") > late_after_hours
+    return entries.groupBy("facility", F.to_date("noted_at").alias("noted_on")).agg(
+        F.sum("rows").alias("row_count"),
+        F.count("*").alias("entries"),
+        F.sum(F.col("rows") - 1).alias("repeats"),
+        F.count_if(is_late).alias("late_entries"),
     )
-    return keep_current(days, folder, ["facility", "noted_on"], pace)
 
 
 def stream_care_episodes(
