@@ -1,19 +1,24 @@
-"""Screening a stored roster again after more rows have been loaded."""
+"""Screening again after more rows have been loaded, and what that changes."""
 
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careroster.operators.schema import add_work_columns, conform_headers
+from careroster.layouts import PATIENT
+from careroster.operators.schema import add_work_columns, conform_headers, ensure_columns
 from careroster.plans.screening.processed import ProcessedRoster
-from careroster.profiles import OFFICE_VISIT, Profile, RunSettings
-from careroster.sources.tables import Source, open_tables
+from careroster.plans.screening.verdicts import enrolled
+from careroster.profiles import OFFICE_VISIT, PROFILES, Profile, RunSettings
+from careroster.sources.tables import Source, Tables, open_tables
 from careroster.workspace import output_folder
 
+_CARE_PLAN = ("ccm_qualified", "rpm_qualified", "rpm_device")
+
 
 def rescreen_after_reset(
     spark: SparkSession,
@@ -34,16 +39,55 @@ def rescreen_after_reset(
     store = ProcessedRoster(spark, output_folder(spark, "rescreen", output_dir), profile)
     devices = "device_rules" in tables
 
-    early = F.col("loaded_at") < F.lit(cutoff)
-    growing = (profile.roster_table, "exclusions", "patient_diagnoses")
-    then = ChainMap({name: tables[name].where(early) for name in growing if name in tables}, tables)
+    then = loaded_before(tables, [profile], cutoff)
     first = store.screen_and_store(then[profile.roster_table], then, settings, devices=devices)
 
-    grown = append_rows(store.clear_flags(), tables[profile.roster_table].where(~early), profile)
+    later = tables[profile.roster_table].where(F.col("loaded_at") >= F.lit(cutoff))
+    grown = append_rows(store.clear_flags(), later, profile)
     second = store.screen_and_store(grown, tables, settings, devices=devices)
     return eligibility_changes(first, second)
 
 
+def enrollment_delta(
+    spark: SparkSession,
+    source: Source,
+    *,
+    profiles: Sequence[Profile] = PROFILES,
+    cutoff: date = date(2023, 12, 1),
+) -> DataFrame:
+    """List what the care team must do about the rows loaded since a cutoff date.
+
+    The `action` is to `enroll` a patient, to `withdraw` one, or to `change` their programs or
+    device. Both are shown as they were before the cutoff and as they are now.
+    """
+    tables = open_tables(spark, source)
+
+    def care_plans(inputs: Tables, name: str) -> DataFrame:
+        patients = ensure_columns(enrolled(inputs, profiles, devices=True), _CARE_PLAN)
+        return patients.select(*PATIENT, F.struct(*_CARE_PLAN).alias(name))
+
+    before, now = F.col("before"), F.col("now")
+    action = F.when(before.isNull(), "enroll").when(now.isNull(), "withdraw").otherwise("change")
+    return (
+        care_plans(loaded_before(tables, profiles, cutoff), "before")
+        .join(care_plans(tables, "now"), PATIENT, "full")
+        .where(~before.eqNullSafe(now))
+        .select(
+            *PATIENT,
+            action.alias("action"),
+            *(before[column].alias(f"earlier_{column}") for column in _CARE_PLAN),
+            "now.*",
+        )
+    )
+
+
+def loaded_before(tables: Tables, profiles: Sequence[Profile], cutoff: date) -> Tables:
+    """The input as it stood at the start of a day. The hand-kept lists have no history."""
+    growing = [*(profile.roster_table for profile in profiles), "exclusions", "patient_diagnoses"]
+    early = F.col("loaded_at") < F.lit(cutoff)
+    return ChainMap({name: tables[name].where(early) for name in growing if name in tables}, tables)
+
+
 def append_rows(processed: DataFrame, loaded: DataFrame, profile: Profile) -> DataFrame:
     """A processed roster with newly loaded export rows, both in the standard schema."""
     stored, new = (
