@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as Hadoop spells it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The empty files that match a pattern, with their modification time in milliseconds."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return {
         status.getPath().toString(): status.getModificationTime()
         for status in system.globStatus(location) or ()
@@ -40,7 +41,7 @@ def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
