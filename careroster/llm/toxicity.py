@@ -33,7 +33,7 @@ from careroster.llm.workers import (
 from careroster.operators.frames import broadcast_if_few
 
 THRESHOLD = 0.7
-STEM_BYTES = 4
+STEM_BYTES = (4, 6)
 # Added to a neighbor's distance before it is inverted, so that no single neighbor decides.
 VOTE_SMOOTHING = 0.1
 
@@ -204,9 +204,6 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     if not total:
         return np.zeros(0, np.int64)
 
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        return _terms(texts).distinct().to_arrow()
-
     def log_likelihood(toxic: Column, count: Column) -> Column:
         parts = [F.when(n > 0, n * F.log(n / count)).otherwise(0) for n in (toxic, count - toxic)]
         return parts[0] + parts[1]
@@ -217,7 +214,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         + log_likelihood(all_toxic - toxic, total - count)
         - log_likelihood(F.lit(all_toxic), F.lit(total))
     )
-    terms = over_texts(examples.sparkSession, distinct_terms, "array<long>")
+    terms = over_texts(examples.sparkSession, _all_terms, "array<long>")
     chosen = (
         examples.select("toxic", terms.alias("terms"))
         .select("toxic", F.explode("terms").alias("term"))
@@ -230,19 +227,25 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     return chosen.toArrow()["term"].to_numpy()
 
 
-def _terms(texts: pa.Array) -> Lists:
-    """The hashes of each text's lower-case words, each followed by that of its stem."""
+def _word_forms(texts: pa.Array) -> list[Lists]:
+    """The hashes of each text's lower-case words: cut to each length of stem, and then whole."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
     words = Words(plain, _SEPARATORS)
-    pairs = np.column_stack([words.hashes().values, ~words.hashes(STEM_BYTES).values])
-    return Lists(pairs.ravel(), 2 * words.offsets)
+    return [words.hashes(length) for length in (*STEM_BYTES, None)]
+
+
+def _all_terms(texts: pa.Array) -> pa.Array:
+    forms = _word_forms(texts)
+    interleaved = np.column_stack([form.values for form in forms]).ravel()
+    return Lists(interleaved, len(forms) * forms[0].offsets).distinct().to_arrow()
 
 
 def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Lists, np.ndarray]:
-    """Each text's distinct term numbers, and their counts."""
-    terms = _terms(texts)
-    numbers = pc.index_in(terms.values, pa.array(vocabulary)).fill_null(len(vocabulary))
-    distinct, counts = Lists(numbers.to_numpy(), terms.offsets).counted()
+    """Each text's distinct term numbers and their counts. A word is its shortest telling form."""
+    forms = _word_forms(texts)
+    found = pc.coalesce(*(pc.index_in(form.values, pa.array(vocabulary)) for form in forms))
+    numbers = found.fill_null(len(vocabulary)).to_numpy()
+    distinct, counts = Lists(numbers, forms[0].offsets).counted()
     return Lists(distinct.values.astype(np.int64), distinct.offsets), counts
 
 
