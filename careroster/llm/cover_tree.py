@@ -17,9 +17,10 @@ import numpy as np
 from careroster.llm.lists import ranges
 
 SCALE_BASE = 1.3
-LEAF_POINTS = 32
+LEAF_POINTS = 8
 # Children with no more points than this share leaves, as a bound costs as much as a score.
 STRAY_POINTS = 3
+SHARED_LEAF_POINTS = 32
 LEAVES_PER_STEP = 32
 
 _NO_SCORE = np.iinfo(np.int64).min
@@ -39,19 +40,19 @@ class CoverTree:
     def __init__(self, points: np.ndarray, ids: np.ndarray):
         coordinates = points.astype(np.float64)
         order = np.arange(len(points))
-        nodes, shapes = [(0, len(points))], []
-        for start, size in nodes:
+        nodes, shapes = [(0, len(points), False)], []
+        for start, size, is_shared in nodes:
             members = order[start : start + size]
             radius = _distances(coordinates[members]).max()
-            is_leaf = size <= LEAF_POINTS or radius == 0
-            parts = [] if is_leaf else _cover(coordinates, members, radius)
-            shapes.append((radius, len(nodes), len(parts)))
-            for part in parts:
+            is_leaf = is_shared or size <= LEAF_POINTS or radius == 0
+            balls, shared = ([], []) if is_leaf else _cover(coordinates, members, radius)
+            shapes.append((radius, len(nodes), len(balls) + len(shared)))
+            for number, part in enumerate(balls + shared):
                 order[start : start + len(part)] = part
-                nodes.append((start, len(part)))
+                nodes.append((start, len(part), number >= len(balls)))
                 start += len(part)
         self.points, self.ids = coordinates[order], ids[order]
-        self.starts, self.sizes = np.array(nodes).T
+        self.starts, self.sizes, _ = np.array(nodes).T
         self.radii, self.first_child, self.children = map(np.array, zip(*shapes))
         self.norms = np.linalg.norm(self.points[self.starts], axis=1)
 
@@ -68,8 +69,8 @@ def _distances(points: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
 
 
-def _cover(coordinates: np.ndarray, members: np.ndarray, radius: float) -> list[np.ndarray]:
-    """Cover a node's points by balls of the next scale, whose centers are further apart than it."""
+def _cover(coordinates: np.ndarray, members: np.ndarray, radius: float) -> tuple[list, list]:
+    """A node's points in balls of the next scale, whose centers are further apart, and strays."""
     scale = SCALE_BASE ** math.floor(math.log(radius, SCALE_BASE) - _ROUNDING)
     balls, strays, points = [], [], coordinates[members]
     while len(members):
@@ -80,8 +81,8 @@ def _cover(coordinates: np.ndarray, members: np.ndarray, radius: float) -> list[
         else:
             strays.extend(ball)
         members, points = members[~covered], points[~covered]
-    shared = range(0, len(strays), LEAF_POINTS)
-    return balls + [np.array(strays[start : start + LEAF_POINTS]) for start in shared]
+    starts = range(0, len(strays), SHARED_LEAF_POINTS)
+    return balls, [np.array(strays[start : start + SHARED_LEAF_POINTS]) for start in starts]
 
 
 class DualTreeSearch:
