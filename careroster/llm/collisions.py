@@ -6,7 +6,8 @@ with each other. Instead:
 1. Each set picks as its pivot the most central set that it shares a key with. The sets of one
    pivot are a shelf, and a large shelf is cut into chunks. Chunks are dealt into blocks of bounded
    size, and a task holds one block at a time.
-2. Each set visits the blocks of the shelves that hold one of its keys, and is verified there.
+2. Each set visits the blocks of the shelves that hold one of its keys, and is verified there. A
+   shelf with many visitors is copied, and receives a bounded share of them in each turn.
 
 If only the connected groups are wanted, every block is first searched on its own, with its pivots
 as guests. The sets found connected to their pivot form a core shelf that its own members need not
@@ -16,16 +17,16 @@ visit. So a family of near copies costs time in proportion to its size, not to i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import partial
-from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careroster.llm.lists import Lists, starts_run
+from careroster.llm.lists import Lists
 from careroster.llm.set_index import SetBlock
 from careroster.llm.staging import Scratch
 from careroster.llm.workers import ship_library
@@ -61,14 +62,13 @@ class Collisions:
         self._scratch, self._sets, self._keys = scratch, sets, keys
         self._index = partial(index, percent=percent)
         self._block_tokens = block_tokens
-        self._blocks = math.ceil((sets.agg(F.sum("held")).first()[0] or 1) / block_tokens)
 
     def pairs(self) -> DataFrame:
         """Every link once, as `set_id`, `other` and `overlap`."""
         placed = self._pivots().select("set_id", "held", F.col("pivot").alias("shelf"))
         placed = self._scratch.table("placed", placed.withColumn("core", F.lit(False)))
         schema = "set_id long, other long, overlap long"
-        return self._search(self._visits(placed), _all_links, schema)
+        return self._search(self._visits(placed), _all_links, schema).distinct()
 
     def groups(self) -> DataFrame:
         """The `root` of each linked set that is not its own group's root, by `set_id`."""
@@ -96,7 +96,7 @@ class Collisions:
     def _homes(self) -> DataFrame:
         """Every set in its own block, and every pivot in all the blocks of its shelf."""
         placed = self._scratch.table("placed", self._pivots().withColumn("shelf", F.col("pivot")))
-        members = self._shelved(placed, self._chunks(placed))
+        members = self._seating(placed).hosts(placed)
         guests = members.select("block", F.col("pivot").alias("set_id"))
         seated = union_all([members.select("block", "set_id", "pivot"), guests])
         return seated.withColumns({"shelved": F.lit(True), "probing": F.lit(True)})
@@ -108,92 +108,79 @@ class Collisions:
         offers = offers.agg(F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
         settled = F.when(F.col("core"), F.col("shelf")).alias("settled")
         visits = (
-            self._keys.join(placed.select("set_id", settled), "set_id")
+            self._keys.join(placed.select("set_id", "held", settled), "set_id")
             .join(table("offers", offers), "key")
             .where((F.col("smallest") <= F.least(size, "reach")) & (F.col("farthest") >= size))
             .where(~F.col("settled").eqNullSafe(F.col("shelf")))
         )
-        visits = table("visits", visits.select("set_id", "shelf").distinct())
-        chunks = self._chunks(placed, visited=visits.select("shelf").distinct())
-        visitors = (
-            visits.join(chunks, "shelf")
-            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-            .select(self._block(F.col("chunk")), "set_id", F.lit(True).alias("probing"))
-        )
-        hosts = self._shelved(placed, chunks).select("block", "set_id")
-        seated = union_all([visitors, hosts.withColumn("shelved", F.lit(True))])
-        return seated.withColumn("pivot", F.lit(None).cast("long"))
-
-    def _chunks(self, placed: DataFrame, visited: DataFrame | None = None) -> DataFrame:
-        """Into how many chunks each shelf is cut."""
-        count = F.least(F.ceil(F.sum("held") / self._block_tokens), F.count("*"))
-        chunks = placed.groupBy("shelf").agg(count.alias("chunks"))
-        wanted = chunks if visited is None else chunks.join(visited, "shelf")
-        return self._scratch.table("chunks", wanted)
-
-    def _shelved(self, placed: DataFrame, chunks: DataFrame) -> DataFrame:
-        block = self._block(F.pmod(F.xxhash64("set_id"), F.col("chunks")))
-        return placed.join(chunks, "shelf").select("*", block)
-
-    def _block(self, chunk: Column) -> Column:
-        first = F.pmod(F.xxhash64("shelf"), F.lit(self._blocks))
-        return ((first + chunk) % self._blocks).alias("block")
+        visits = table("visits", visits.select("set_id", "held", "shelf").distinct())
+        seating, yes = self._seating(placed, visits), F.lit(True)
+        hosts = seating.hosts(placed).select("block", "set_id", yes.alias("shelved"))
+        visitors = seating.visitors(visits).select("block", "set_id", yes.alias("probing"))
+        return union_all([hosts, visitors]).withColumn("pivot", F.lit(None).cast("long"))
+
+    def _seating(self, placed: DataFrame, visits: DataFrame | None = None) -> _Seating:
+        """Seats for all shelves, or for those with visitors."""
+        pieces = F.least(F.ceil(F.sum("held") / self._block_tokens), F.count("*"))
+        shelves = placed.groupBy("shelf").agg(pieces.alias("chunks"), F.sum("held").alias("own"))
+        if visits is None:
+            shelves = shelves.withColumns({"turns": F.lit(1), "visiting": F.lit(0)})
+        else:
+            load = pieces.alias("turns"), F.sum("held").alias("visiting")
+            shelves = shelves.join(visits.groupBy("shelf").agg(*load), "shelf")
+        shelves = self._scratch.table("shelves", shelves)
+        tokens = F.col("own") * F.col("turns") + F.col("visiting") * F.col("chunks")
+        total = shelves.agg(F.sum(tokens)).first()[0] or 1
+        return _Seating(shelves, math.ceil(total / self._block_tokens))
 
     def _search(self, seats: DataFrame, report, schema: str) -> DataFrame:
         seats = seats.groupBy("set_id", "block").agg(
             F.coalesce(F.max("pivot"), F.lit(-1)).alias("pivot"),
             *(F.coalesce(F.max(role), F.lit(False)).alias(role) for role in ("shelved", "probing")),
         )
-        index, budget = self._index, self._block_tokens
-
-        def search_partition(batches):
-            for rows in _sittings(batches, budget):
-                tokens, probes = Lists.from_arrow(rows["tokens"]), rows["probing"].to_numpy()
-                block = index(rows["size"].to_numpy(), tokens, rows["shelved"].to_numpy())
-                yield report(rows, block.matches(np.flatnonzero(probes)))
-
-        return (
-            seats.join(self._sets.select("set_id", "size", "held", "tokens"), "set_id")
-            .repartition("block")
-            .sortWithinPartitions("block", F.desc("shelved"), "pivot", "set_id")
-            .mapInArrow(search_partition, schema)
-        )
+        index = self._index
+
+        def search_block(rows: pa.Table) -> pa.Table:
+            # Sets of one pivot follow each other, so that one's answers serve the next.
+            rows = rows.sort_by([("pivot", "ascending"), ("set_id", "ascending")])
+            tokens, probes = Lists.from_arrow(rows["tokens"]), rows["probing"].to_numpy()
+            block = index(rows["size"].to_numpy(), tokens, rows["shelved"].to_numpy())
+            return report(rows, block.matches(np.flatnonzero(probes)))
+
+        seated = seats.join(self._sets.select("set_id", "size", "held", "tokens"), "set_id")
+        return seated.groupBy("block").applyInArrow(search_block, schema)
+
+
+class _Seating(NamedTuple):
+    """Each `shelf` with its numbers of `chunks` and `turns`, and the blocks that these share."""
+
+    shelves: DataFrame
+    blocks: int
+
+    def hosts(self, placed: DataFrame) -> DataFrame:
+        """A shelf's own sets, each in the `block` of its chunk for every turn."""
+        return self._seated(placed, _one_of("chunks"), _each_of("turns"))
+
+    def visitors(self, visits: DataFrame) -> DataFrame:
+        """A shelf's visitors, each in the `block` of every chunk for its turn."""
+        return self._seated(visits, _each_of("chunks"), _one_of("turns"))
+
+    def _seated(self, sets: DataFrame, chunk: Column, turn: Column) -> DataFrame:
+        tiled = sets.join(self.shelves, "shelf").select("*", chunk.alias("chunk"), turn.alias("turn"))
+        first = F.pmod(F.xxhash64("shelf"), F.lit(self.blocks))
+        tile = F.col("chunk") * F.col("turns") + F.col("turn")
+        return tiled.withColumn("block", (first + tile) % self.blocks)
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col(count))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _sittings(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.Table]:
-    """Each block's shelved sets with a bounded share of its visitors, until all have had a turn."""
-    for _, parts in groupby(_parts(batches, budget), lambda part: part["block"][0].as_py()):
-        hosts, visitors, tokens, is_served = [], [], 0, False
-        for part in parts:
-            is_served = False
-            if part["shelved"][0].as_py():
-                hosts.append(part)
-                continue
-            visitors.append(part)
-            tokens += part["held"].to_numpy().sum()
-            if tokens >= 2 * budget:
-                yield pa.Table.from_batches(hosts + visitors)
-                hosts, visitors, tokens, is_served = list(map(_not_probing, hosts)), [], 0, True
-        if not is_served:
-            yield pa.Table.from_batches(hosts + visitors)
-
-
-def _parts(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted rows wherever the block or the role changes, and after every `budget` tokens."""
-    for batch in batches:
-        is_first = starts_run(np.cumsum(batch["held"].to_numpy()) // budget)
-        for name in ("block", "shelved"):
-            is_first |= starts_run(batch[name].to_numpy(zero_copy_only=False))
-        for start, stop in pairwise([*np.flatnonzero(is_first), len(batch)]):
-            yield batch[start:stop]
-
-
-def _not_probing(part: pa.RecordBatch) -> pa.RecordBatch:
-    field = part.schema.get_field_index("probing")
-    return part.set_column(field, part.field(field), pa.repeat(False, len(part)))
-
-
-def _all_links(rows: pa.Table, matches: _Matches) -> pa.RecordBatch:
+def _all_links(rows: pa.Table, matches: _Matches) -> pa.Table:
     """The links from each probe to the sets that are smaller, or as large with a lesser id."""
     ids, sizes = rows["set_id"].to_numpy(), rows["size"].to_numpy()
     rank = np.argsort(np.lexsort((ids, sizes)))
@@ -201,10 +188,10 @@ def _all_links(rows: pa.Table, matches: _Matches) -> pa.RecordBatch:
     for probe, others, overlaps in matches:
         found = np.stack([np.full(len(others), ids[probe]), ids[others], overlaps])
         links.append(found[:, rank[others] < rank[probe]])
-    return pa.record_batch(list(np.hstack(links)), names=["set_id", "other", "overlap"])
+    return pa.table(list(np.hstack(links)), names=["set_id", "other", "overlap"])
 
 
-def _spanning_links(rows: pa.Table, matches: _Matches) -> pa.RecordBatch:
+def _spanning_links(rows: pa.Table, matches: _Matches) -> pa.Table:
     """For each set, the least id that it is connected to here, and whether that holds its pivot."""
     ids, pivots = rows["set_id"].to_numpy(), rows["pivot"].to_numpy()
     labels = ids.copy()
@@ -216,6 +203,4 @@ def _spanning_links(rows: pa.Table, matches: _Matches) -> pa.RecordBatch:
     pivot_rows = by_id[np.searchsorted(ids, pivots, sorter=by_id)]
     core = (pivots >= 0) & (labels[pivot_rows] == labels)
     held = rows["held"].to_numpy().astype(np.int64)
-    return pa.record_batch(
-        {"set_id": ids, "other": labels, "held": held, "pivot": pivots, "core": core}
-    )
+    return pa.table({"set_id": ids, "other": labels, "held": held, "pivot": pivots, "core": core})
