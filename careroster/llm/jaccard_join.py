@@ -126,7 +126,7 @@ def _prepare(
     classes = scratch.table("classes", classes.withColumn("set_id", F.monotonically_increasing_id()))
 
     shingles = over_texts(spark, partial(text_shingles, width=words), "array<long>")
-    hopeful = _may_have_partner(scratch, members, classes, percent)
+    hopeful = scratch.table("hopeful", _may_have_partner(scratch, members, classes, percent))
     texts = docs.select(row_key().alias("row"), "text").join(hopeful, "row").dropDuplicates(["row"])
     sets = scratch.table("shingles", texts.select("set_id", shingles.alias("shingles")))
     sets = scratch.table("ordered", _rarest_first(scratch, sets, classes, percent))
