@@ -127,7 +127,7 @@ def _suspects(
     clues = clues.groupBy("row").agg(
         F.collect_set("key").alias("anchors"), F.collect_list("paragraph").alias("paragraphs")
     )
-    texts = docs.select(row_key().alias("row"), "text").join(clues, "row")
+    texts = docs.select(row_key().alias("row"), "text").join(scratch.table("clues", clues), "row")
     return scratch.table("suspects", texts.dropDuplicates(["row"]))
 
 
