@@ -26,7 +26,11 @@ _VERDICTS = (
 )
 # The runs of ASCII white space other than a lone space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
-_BOUNDED_STATE_MEMORY = {"spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true"}
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition of the state reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 class DuplicateIndex:
@@ -71,7 +75,7 @@ class DuplicateIndex:
         timed = arrived.withColumn("batch_time", F.current_timestamp())
         state = timed.groupBy(self._key).agg(*_group_summary(), first_seen)
         changes = state.unionByName(arrived.select(self._key, "*"), allowMissingColumns=True)
-        with settings(self._spark, _BOUNDED_STATE_MEMORY):
+        with settings(self._spark, _STATE_SETTINGS):
             run_stream(changes, self._folder, self._store_batch, pace)
         return self
 
