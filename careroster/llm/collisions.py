@@ -166,7 +166,7 @@ class _Seating(NamedTuple):
         return self._seated(visits, _each_of("chunks"), _one_of("turns"))
 
     def _seated(self, sets: DataFrame, chunk: Column, turn: Column) -> DataFrame:
-        tiled = sets.join(self.shelves, "shelf").select("*", chunk.alias("chunk"), turn.alias("turn"))
+        tiled = sets.join(self.shelves, "shelf").withColumn("chunk", chunk).withColumn("turn", turn)
         first = F.pmod(F.xxhash64("shelf"), F.lit(self.blocks))
         tile = F.col("chunk") * F.col("turns") + F.col("turn")
         return tiled.withColumn("block", (first + tile) % self.blocks)

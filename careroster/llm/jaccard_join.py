@@ -45,7 +45,7 @@ class SimilarPairs(NamedTuple):
 def near_duplicate_groups(
     docs: DataFrame, words: int = 5, percent: int = 80, block_tokens: int = BLOCK_TOKENS
 ) -> DataFrame:
-    """One row per document: `doc_id`, `n_shingles`, `component_id`, `component_size`, `kept`, `row`.
+    """Each row's `doc_id`, `n_shingles`, `component_id`, `component_size`, `kept` and `row` key.
 
     A document's set is its distinct runs of `words` words, with A-Z in lower case. A shorter text
     is one shingle, and a null or blank one has none and links with nothing. Two documents link if
@@ -121,9 +121,14 @@ def _prepare(
     classes = (
         members.where(F.col("size") > 0)
         .groupBy("digest", "size", F.size("sample").alias("sampled"))
-        .agg(F.min("doc_id").alias("class_id"), F.min("row").alias("row"), F.count("*").alias("copies"))
+        .agg(
+            F.min("doc_id").alias("class_id"),
+            F.min("row").alias("row"),
+            F.count("*").alias("copies"),
+        )
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
-    classes = scratch.table("classes", classes.withColumn("set_id", F.monotonically_increasing_id()))
+    classes = scratch.table("classes", classes)
 
     shingles = over_texts(spark, partial(text_shingles, width=words), "array<long>")
     hopeful = scratch.table("hopeful", _may_have_partner(scratch, members, classes, percent))

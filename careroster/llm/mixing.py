@@ -63,7 +63,7 @@ def mix_sources(
     No source gives more than `max_epochs` times its size; what it cannot give is shared among the
     others by weight. The null source is a source of its own and sorts last. A source that a mapping
     of weights lacks gives nothing. A null or blank text has size 0 and is never taken. Repeated
-    rows count as separate documents. The result depends on the rows and `seed`, not on their layout.
+    rows count as separate documents. The result depends on the rows and `seed` alone.
     """
     spark = docs.sparkSession
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
@@ -151,9 +151,9 @@ def _line_up(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     lot_sizes = rows.groupBy(*lot).agg(F.sum("size").alias("size"))
     lot_starts = lot_sizes.select(*lot, total_before("size", lot[:1], ["lot"]).alias("lot_start"))
     position = F.col("lot_start") + total_before("size", lot, ["draw", "row"])
-    placed = rows.join(lot_starts, lot).select(
-        *sized.columns, "source_number", "source_size", "target", "quota", position.alias("position")
-    )
+    of_source = ["source_number", "source_size", "target", "quota"]
+    placed = rows.join(lot_starts, lot).withColumn("position", position)
+    placed = placed.select(*sized.columns, *of_source, "position")
     return placed.withColumn("number", F.monotonically_increasing_id())
 
 

@@ -34,7 +34,10 @@ KINDS: dict[str, tuple[parsers.Parser, Iterable[str]]] = {
     ),
     "iban": (parsers.iban, ["iban"]),
     "ssn": (parsers.ssn, ["ssn", "social security"]),
-    "account": (parsers.account, ["account", "acct", "mrn", "medical record", "policy", "passport"]),
+    "account": (
+        parsers.account,
+        ["account", "acct", "mrn", "medical record", "policy", "passport"],
+    ),
     "login": (parsers.login, ["://"]),
     "password": (parsers.password, ["password", "passwd", "secret", "api_key", "apikey", "token"]),
     "access_key": (parsers.access_key, ["akia", "ghp_"]),
@@ -82,7 +85,8 @@ def find_spans(lowered: str) -> list[Span]:
     for last, (length, kinds) in _anchors().iter(lowered):
         start = last + 1 - length
         for kind, parser in kinds:
-            if start >= used_up[kind] and (match := parser(lowered, start, last + 1, used_up[kind])):
+            floor = used_up[kind]
+            if start >= floor and (match := parser(lowered, start, last + 1, floor)):
                 used_up[kind] = match.end
                 if match.is_valid:
                     found.append((kind, match.start, match.end))

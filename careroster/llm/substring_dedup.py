@@ -230,7 +230,9 @@ def _colliding_windows(
     return chosen.to_arrow(struct_of(key=keys, first=chosen.values - words.offsets[chosen.owners]))
 
 
-def _cut_out(texts: pa.Array, firsts: pa.Array, counts: pa.Array, row_type: pa.DataType) -> pa.Array:
+def _cut_out(
+    texts: pa.Array, firsts: pa.Array, counts: pa.Array, row_type: pa.DataType
+) -> pa.Array:
     words = Words(texts)
     covered = Lists(_covered(words, firsts, counts), words.offsets)
     results = []

@@ -75,4 +75,5 @@ def test_no_documents_leave_none(spark):
 
 
 def test_the_sample_corpus_agrees_with_sql(spark, sample_dir):
-    assert bag(exact_duplicates(spark, sample_dir)) == bag(run_sql(sample_dir, EXACT_DUPLICATES_SQL))
+    found = exact_duplicates(spark, sample_dir)
+    assert bag(found) == bag(run_sql(sample_dir, EXACT_DUPLICATES_SQL))

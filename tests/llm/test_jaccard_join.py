@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from tests.support import bag
 
 
 def tangled_texts():
-    """Families of near copies, a drifting chain, nested texts and texts that are mostly boilerplate."""
+    """Families of near copies, a drifting chain, nested texts and much boilerplate."""
     base, boilerplate, long = prose(1, 120), prose(2, 90), prose(3, 30_000)
     texts = [edited(base, n, n % 6) for n in range(90)]
     texts += [prose(4, 300)[n : n + 100] for n in range(0, 200, 8)]
@@ -67,8 +68,9 @@ def test_groups_agree_with_brute_force_across_many_blocks(spark):
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     least = least_reachable(sets, links(sets))
     found = near_duplicate_groups(documents(spark, texts.items()), block_tokens=500)
+    sizes = Counter(least.values())
     assert bag(found.drop("row")) == bag(
-        (n, len(sets[n]), least[n], list(least.values()).count(least[n]), least[n] == n) for n in sets
+        (n, len(sets[n]), least[n], sizes[least[n]], least[n] == n) for n in sets
     )
 
 

@@ -60,7 +60,8 @@ def test_held_out_documents_are_predicted_without_their_labels(spark, sample_dir
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     hidden = docs.withColumn("lang", F.when(is_held_out, "secret").otherwise(F.col("lang")))
     hidden.write.parquet(str(tmp_path / "documents.parquet"))
-    found = document_languages(spark, str(tmp_path)).where("held_out").join(docs, "doc_id").collect()
+    found = document_languages(spark, str(tmp_path)).where("held_out")
+    found = found.join(docs, "doc_id").collect()
     assert len(found) == docs.where(is_held_out).count()
     assert np.mean([row.lang_pred == row.lang for row in found]) > 0.98
     assert np.mean([row.rejected for row in found]) < 0.05

@@ -64,7 +64,8 @@ def test_targets_are_capped_reshared_and_met_to_the_word(mix):
 def test_blocks_are_full_and_every_beginning_of_the_schedule_is_balanced(mix):
     filled, owners = Counter(), {}
     for row in sorted(mix.schedule.collect(), key=lambda row: (row.slot, row.offset)):
-        assert row.offset == filled[row.slot] and owners.setdefault(row.slot, row.source) == row.source
+        assert row.offset == filled[row.slot]
+        assert owners.setdefault(row.slot, row.source) == row.source
         filled[row.slot] += row.length
     totals, so_far = Counter(owners.values()), Counter()
     assert sum(words != 16 for words in filled.values()) <= len(totals)
@@ -74,7 +75,8 @@ def test_blocks_are_full_and_every_beginning_of_the_schedule_is_balanced(mix):
 
 
 def test_another_layout_gives_the_same_schedule(spark, mix):
-    again = mix_sources(documents(spark, ROWS[::-1], "source", partitions=1), (1, 2, 3), block_words=16)
+    reversed_docs = documents(spark, ROWS[::-1], "source", partitions=1)
+    again = mix_sources(reversed_docs, (1, 2, 3), block_words=16)
     assert bag(again.schedule) == bag(mix.schedule)
 
 

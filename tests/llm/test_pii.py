@@ -28,7 +28,8 @@ PATTERNS = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
 }
-PIECES = [*"aZ@@..+- ()_%019é٣İ\n", "256", "4111 1111 1111 1111", "1.2.3", "b.org", "+1 555", "0100"]
+PIECES = [*"aZ@@..+- ()_%019é٣İ\n", "256", "1.2.3", "b.org"]
+PIECES += ["4111 1111 1111 1111", "+1 555", "0100"]
 
 
 def scanned(text):

@@ -19,7 +19,8 @@ ODD = [(301, None, None), (None, "no id", "s0"), (500, "z" * 50_000, "tiny")]
 def write_input(spark, folder, rows, labels):
     docs = with_clashing_columns(documents(spark, rows, "source"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return docs.columns
 
 

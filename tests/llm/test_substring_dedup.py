@@ -57,7 +57,8 @@ def test_tuned_bands_reach_their_recall_at_the_threshold():
     members = draw.integers(-(2**63), 2**63, (5000, 100))
 
     def keys(columns):
-        sets = Lists.of_lengths(members[:, columns].ravel(), np.full(5000, len(members[0, columns])))
+        chosen = members[:, columns]
+        sets = Lists.of_lengths(chosen.ravel(), np.full(*chosen.shape))
         return banding.keys(sets).values.reshape(5000, -1)
 
     assert (keys(slice(0, 90)) == keys(slice(10, 100))).any(axis=1).mean() > 0.997
@@ -106,6 +107,6 @@ def test_no_passage_of_the_sample_corpus_stays_in_two_documents(spark, sample_di
     texts = dict(run_sql(sample_dir, "SELECT doc_id, text FROM documents"))
     found, holders = dedup_passages(spark, sample_dir).collect(), {}
     for row in found:
-        for window in set(map(hash, windows_of(row.text))) & set(map(hash, windows_of(texts[row.doc_id]))):
-            assert holders.setdefault(window, row.doc_id) == row.doc_id
+        for window in set(windows_of(row.text)) & set(windows_of(texts[row.doc_id])):
+            assert holders.setdefault(hash(window), row.doc_id) == row.doc_id
     assert 0.6 < np.mean([row.text == texts[row.doc_id] for row in found]) < 0.95

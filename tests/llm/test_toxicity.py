@@ -41,9 +41,12 @@ def test_the_index_is_exact_and_skips_blocks(monkeypatch):
     rows, terms = np.nonzero(dense)
     index = BlockMaxIndex(Lists.grouped(terms, rows, 3000), dense[rows, terms], 40)
     read, score_blocks, reachable = [], index._score_blocks, 0
-    monkeypatch.setattr(
-        index, "_score_blocks", lambda blocks, *rest: read.extend(blocks) or score_blocks(blocks, *rest)
-    )
+
+    def recording(blocks, *rest):
+        read.extend(blocks)
+        return score_blocks(blocks, *rest)
+
+    monkeypatch.setattr(index, "_score_blocks", recording)
     for query in dense[::37]:
         scores = dense @ query
         best = [entry for entry in np.argsort(-scores, kind="stable")[:5] if scores[entry]]
@@ -58,7 +61,7 @@ def test_new_texts_are_judged_with_evidence(model):
         pa.array([message(1000, True), "you GROBNAKS… zorkishly", message(1001, False), "hot tea"])
     )
     assert min(toxic[0], inflected[0]) > 0.9 and max(clean[0], copied[0]) < 0.1
-    assert all(doc_id % 5 == 0 and cosine > 0.9 and share == 1 for doc_id, cosine, share in toxic[1])
+    assert all(n % 5 == 0 and cosine > 0.9 and share == 1 for n, cosine, share in toxic[1])
 
 
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
@@ -66,7 +69,8 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     rows = [(1, None), (2, ""), (3, "..."), (None, "hello"), (4, late), (4, late)]
     docs = with_clashing_columns(documents(spark, rows))
     scores = [(row.doc_id, row.score) for row in with_toxicity(docs, model).collect()]
-    assert len(scores) == 6 and all((score > 0.7) == (n == 4) and 0 < score < 1 for n, score in scores)
+    assert len(scores) == 6
+    assert all((score > 0.7) == (n == 4) and 0 < score < 1 for n, score in scores)
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == {1, 2, 3, None}

@@ -25,7 +25,7 @@ def search_block(points, every, k=5):
     ids = np.random.default_rng(0).permutation(len(points))
     search = DualTreeSearch(CoverTree(points[::every], ids[::every]), CoverTree(points, ids), k)
     rows = list(zip(ids.tolist(), points.tolist()))
-    wanted = [(query, found, score) for query, _, found, score in brute_force(rows[::every], rows, k)]
+    wanted = [(query, *found) for query, _, *found in brute_force(rows[::every], rows, k)]
     assert sorted(zip(*(column.tolist() for column in search.run()))) == sorted(wanted)
     return search
 

@@ -8,7 +8,8 @@ from careroster.llm.words import Words, shingle_sets
 from tests.llm.corpus import shingles, words_of
 
 PIECES = ["a", "A", "é", "É", "\x00", "x" * 7, "y" * 31, " ", "\t", "\n", "\x0b", "\xa0", "😀"]
-texts = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=6)
+one_text = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+texts = st.lists(one_text, min_size=1, max_size=6)
 
 
 @given(texts)
