@@ -20,7 +20,8 @@ from careroster.sources.tables import Source, open_tables, patient_codes, roster
 HYPERLOGLOG_BITS = 13  # a standard error of 1.2 percent
 THETA_BITS = 18  # a standard error of 0.2 percent
 QUANTILE_SKETCH_SIZE = 3_000  # ranks within 0.1 percent
-ACCOUNTS_TRACKED = 10_000  # counts within 0.03 percent of a facility's rows
+TRACKED_PER_SHARE = 15  # counts within a quarter of the share that is looked for
+MOST_TRACKED = 1_000_000  # the largest sketch that Spark builds
 
 MERGE_LANES = 256
 DELAY_QUANTILES = {"p50_hours": 0.5, "p95_hours": 0.95, "p99_hours": 0.99}
@@ -68,8 +69,13 @@ def approx_load_delays(spark: SparkSession, source: Source) -> DataFrame:
 def approx_catch_all_accounts(
     spark: SparkSession, source: Source, *, share: float = 0.0015
 ) -> DataFrame:
-    """Spot the record numbers that hold about `share` or more of a facility's diagnosis rows."""
-    tracked = F.lit(ACCOUNTS_TRACKED)
+    """Spot the record numbers that hold about `share` or more of a facility's diagnosis rows.
+
+    The sketch grows as `share` shrinks. A share too small for any sketch is refused.
+    """
+    if not TRACKED_PER_SHARE / MOST_TRACKED <= share <= 1:
+        raise ValueError(f"share must be from {TRACKED_PER_SHARE / MOST_TRACKED} to 1, not {share}")
+    tracked = F.lit(min(math.ceil(TRACKED_PER_SHARE / share), MOST_TRACKED))
     lanes = (
         open_tables(spark, source)["patient_diagnoses"]
         .withColumn("lane", _lane())
@@ -84,7 +90,7 @@ def approx_catch_all_accounts(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     # No more than 1 / share accounts can reach the share; twice that allows for the error.
-    heaviest = F.lit(min(math.ceil(2 / share), ACCOUNTS_TRACKED))
+    heaviest = F.lit(math.ceil(2 / share))
     accounts = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), heaviest))
     return (
         facilities.select("facility", accounts.alias("mrn", "estimated_rows"), "facility_rows")

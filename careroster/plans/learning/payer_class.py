@@ -21,7 +21,6 @@ from careroster.workspace import checkpointed
 logger = logging.getLogger(__name__)
 
 HELD_OUT_EVERY = 5
-MAX_CLASSES = 50
 FEATURES = 2**13
 
 
@@ -68,13 +67,8 @@ def labeled_spellings(rows: DataFrame) -> DataFrame:
 
 
 def train(labeled: DataFrame) -> PipelineModel:
-    """Fit a softmax regression on each text's whole spelling, its words and its trigrams.
-
-    Labels are typed by hand, so only the `MAX_CLASSES` commonest are taken to be classes.
-    """
-    labels = labeled.groupBy("financial_class").agg(F.sum("count").alias("rows"))
-    classes = labels.orderBy(F.desc("rows"), "financial_class").limit(MAX_CLASSES).collect()
-    classes = [row.financial_class for row in classes]
+    """Fit a softmax regression on each text's whole spelling, its words and its trigrams."""
+    classes = sorted(label for (label,) in labeled.select("financial_class").distinct().collect())
     stages = [
         StringIndexerModel.from_labels(classes, inputCol="financial_class", outputCol="label"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
@@ -86,8 +80,7 @@ def train(labeled: DataFrame) -> PipelineModel:
             maxIter=40,
         ),
     ]
-    training = labeled.where(F.col("financial_class").isin(classes))
-    return Pipeline(stages=stages).fit(_with_terms(training))
+    return Pipeline(stages=stages).fit(_with_terms(labeled))
 
 
 def classify(model: PipelineModel, texts: DataFrame) -> DataFrame:

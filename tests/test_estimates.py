@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from careroster.plans.estimates import sketches
+from careroster.profiles import NAMED_SITE, PAYER_ONLY
 from tests.support import add_rows, duck, view_rows, write_tables
 
 
@@ -83,6 +84,27 @@ def test_catch_all_accounts_among_more_accounts_than_the_sketch_tracks(spark, tm
     assert_catch_all_accounts(spark, folder)
 
 
+def test_a_small_share_gets_a_larger_sketch_or_is_refused(spark):
+    rows = spark.range(240_000).selectExpr("'a' AS facility", "string(id % 12000) AS mrn")
+    tables = {"patient_diagnoses": rows}
+    assert sketches.approx_catch_all_accounts(spark, tables, share=0.00005).count() == 12_000
+    with pytest.raises(ValueError, match="share must be"):
+        sketches.approx_catch_all_accounts(spark, tables, share=0.000001)
+
+
+def test_overlap_of_more_persons_than_a_sketch_keeps(spark):
+    def roster(profile, first, stop):
+        names = ("'Ann' AS first_name", "string(id) AS last_name", "'1950-01-01' AS birth_date")
+        return {profile.roster_table: spark.range(first, stop).selectExpr(*names)}
+
+    tables = roster(NAMED_SITE, 0, 900_000) | roster(PAYER_ONLY, 600_000, 1_400_000)
+    (row,) = sketches.approx_facility_overlap(
+        spark, tables, profiles=[NAMED_SITE, PAYER_ONLY]
+    ).collect()
+    assert row[2:] == pytest.approx((900_000, 800_000, 300_000), rel=0.02)
+    assert row.persons_a != 900_000
+
+
 def test_facility_overlap(spark, folder):
     persons = defaultdict(set)
     for row in view_rows(folder, "rosters"):
