@@ -17,6 +17,9 @@ from careroster.operators.frames import left_join, named
 HOT_KEY_ROWS_SETTING = "spark.careroster.hotKeyRows"
 HOT_KEY_ROWS = 5_000
 
+# Keys are counted in a sample so thin that a key just short of hot has this many rows in it.
+SAMPLED_ROWS_PER_KEY = 25
+
 # Bounds the broadcast list of salted keys. A key beyond it holds under 1/10,000 of the rows and
 # is processed whole, with the same result.
 MAX_HOT_KEYS = 10_000
@@ -37,7 +40,7 @@ def enrich_by_key(
 ) -> DataFrame:
     """Give each row the aggregates of its key and left join the lookups, in one shuffle of `rows`.
 
-    The key columns are counted at once, so `rows` should be a scan or a checkpoint.
+    The key columns are sampled at once, so `rows` should be a scan or a checkpoint.
 
     Args:
         rows: The rows to enrich, with keys of any frequency.
@@ -48,7 +51,7 @@ def enrich_by_key(
         lookups: Tables with the key columns and one row, or a few, per key.
     """
     aggregates = aggregates or {}
-    hot = find_hot_keys(rows, keys, aggregates)
+    hot = find_hot_keys(rows, keys)
     if hot is None:
         group = Window.partitionBy(*keys)
         values = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
@@ -62,7 +65,8 @@ def enrich_by_key(
         name: F.when(F.isnull("_hot"), aggregate.over(group)).otherwise(F.col("_hot")[name])
         for name, aggregate in aggregates.items()
     }
-    salted = mark_hot_keys(rows, hot, keys).withColumn("_salt", own_salt).withColumns(values)
+    summed = _with_aggregates(hot, rows, keys, aggregates) if aggregates else hot
+    salted = mark_hot_keys(rows, summed, keys).withColumn("_salt", own_salt).withColumns(values)
     copies = [
         mark_hot_keys(lookup, hot, keys).withColumn("_salt", every_salt).drop("_hot")
         for lookup in lookups
@@ -70,22 +74,26 @@ def enrich_by_key(
     return _join_all(salted.drop("_hot"), copies, [*keys, "_salt"]).drop("_salt")
 
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column] | None = None
-) -> DataFrame | None:
-    """Count the rows of each key now, and list the hot keys; None if there are none."""
-    spark, aggregates = rows.sparkSession, aggregates or {}
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """List the keys that a sample shows to be hot; None if there are none.
+
+    The list decides only which keys are salted, and never a result.
+    """
+    spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    salts = F.least(F.ceil(F.col("_rows") / threshold), F.lit(spread_width(spark)))
+    fraction = min(1.0, SAMPLED_ROWS_PER_KEY / threshold)
+    pieces = F.ceil(F.col("_rows") / (fraction * threshold))
     hot = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), *named(aggregates))
-        .where(F.col("_rows") > threshold)
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(pieces > 1)
         .orderBy(F.desc("_rows"))
         .limit(MAX_HOT_KEYS)
         .select(
             F.struct(*keys).alias("_hot_key"),
-            F.struct(salts.alias("_salts"), *aggregates).alias("_hot"),
+            F.struct(F.least(pieces, F.lit(spread_width(spark))).alias("_salts")).alias("_hot"),
         )
     )
     # Fixing the list here makes sure that all sides of a join salt the same keys.
@@ -94,11 +102,20 @@ def find_hot_keys(
 
 
 def mark_hot_keys(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `_hot`: for a hot key, a struct of its number of salts and its aggregates; else null."""
+    """Add `_hot`: for a hot key, a struct with its number of salts; else null."""
     same_key = F.struct(*keys) == F.col("_hot_key")
     return rows.join(F.broadcast(hot), same_key, "left").drop("_hot_key")
 
 
+def _with_aggregates(
+    hot: DataFrame, rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """The hot keys with their exact aggregates in `_hot`. Each task sends one row per hot key."""
+    own = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"))
+    summed = own.groupBy("_hot_key", "_hot").agg(*named(aggregates))
+    return summed.select("_hot_key", F.struct("_hot._salts", *aggregates).alias("_hot"))
+
+
 def _join_all(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     for lookup in lookups:
         rows = left_join(rows, lookup, keys)
