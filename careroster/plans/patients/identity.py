@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careroster.functions.contacts import NO_BIRTH_DATES, NO_EMAIL
+from careroster.functions.contacts import NO_BIRTH_DATES, NO_EMAIL, name_parts
 from careroster.functions.text import digits, folded, is_filled
 from careroster.layouts import NAME_AND_BIRTH, PATIENT, WALK_IN_MRN
 from careroster.operators.components import connected_components
+from careroster.operators.pairs import pair_members
 from careroster.operators.programs import CCM, RPM
 from careroster.operators.similarity import similar_texts
 from careroster.operators.skew import enrich_by_key
@@ -30,7 +31,7 @@ def likely_duplicate_charts(
     """Find every pair of patients with one birth date whose names are a typo or two apart.
 
     Each distinct name is looked up once, by signatures. Patients are paired only after their
-    names have matched, so nothing larger than the result is ever built.
+    names have matched, each pair once, and a common name's pairs are spread over all tasks.
     """
     firsts = first_rows(
         open_tables(spark, source), with_columns(profiles, *NAME_AND_BIRTH), NAME_AND_BIRTH
@@ -38,17 +39,22 @@ def likely_duplicate_charts(
     name = F.concat(folded("first_name"), F.lit(" "), folded("last_name"))
     charts = checkpointed(
         firsts.where(is_filled("birth_date") & ~F.col("birth_date").isin(*NO_BIRTH_DATES))
-        .select(F.struct(*PATIENT).alias("a"), "birth_date", name.alias("text"))
+        .select(F.struct(*PATIENT).alias("member"), "birth_date", name.alias("text"))
         .dropna(subset="text")
     )
 
-    names = charts.drop("a").distinct()
-    partners = similar_texts(names, names, ["birth_date"], max_distance).join(
-        charts.toDF("b", "birth_date", "other_text"), ["birth_date", "other_text"]
+    def named_by(text: str) -> Column:
+        return F.struct("birth_date", F.col(text).alias("text"))
+
+    names = charts.drop("member").distinct()
+    links = (
+        similar_texts(names, names, ["birth_date"], max_distance)
+        .where(F.col("text") <= F.col("other_text"))
+        .select(named_by("text").alias("group"), named_by("other_text").alias("other"), "distance")
     )
-    pairs = enrich_by_key(charts, names.columns, ["a"], lookups=[partners])
+    pairs = pair_members(links, charts.select(named_by("text").alias("group"), "member"))
     sides = (F.col(side)[key].alias(f"{key}_{side}") for side in "ab" for key in PATIENT)
-    return pairs.where(F.col("a") < F.col("b")).select(*sides, "birth_date", "distance")
+    return pairs.select(*sides, "group.birth_date", "distance")
 
 
 def patient_identity_clusters(
@@ -59,7 +65,12 @@ def patient_identity_clusters(
     Two patients are linked by equal names and birth date, equal first name and cell phone, or an
     equal e-mail address, on any of their rows. A person is named by their lowest patient.
     """
-    rows = patient_rows(open_tables(spark, source), with_columns(profiles, *NAME_AND_BIRTH))
+    profiles = with_columns(profiles, *NAME_AND_BIRTH)
+    return group_into_persons(patient_rows(open_tables(spark, source), profiles))
+
+
+def group_into_persons(rows: DataFrame) -> DataFrame:
+    """Each patient of these roster rows with their person, and that person's number of `charts`."""
     rows = rows.withColumn("node", F.struct(*PATIENT))
     roots = connected_components(_links(rows.where(F.col("mrn") != WALK_IN_MRN)))
 
@@ -84,11 +95,13 @@ def double_enrollments(
     """List the enrollments of persons who are enrolled under more than one record number.
 
     Screening sees one facility and one record number at a time, so it cannot notice these. Each
-    would mean a second outreach call and a second device for the same person.
+    would mean a second outreach call and a second device for the same person. Patients are linked
+    as by `patient_identity_clusters`, but at every facility: a name in one field is split first.
     """
     tables = open_tables(spark, source)
-    profiles = with_columns(profiles, *NAME_AND_BIRTH)
-    persons = patient_identity_clusters(spark, tables, profiles=profiles).where(F.col("charts") > 1)
+    names = {part: F.coalesce(part, split) for part, split in name_parts("patient_name").items()}
+    rows = patient_rows(tables, profiles).withColumns(names)
+    persons = group_into_persons(rows).where(F.col("charts") > 1)
     patients = enrolled(tables, profiles).select(*PATIENT, "row_id", CCM.label, RPM.label)
     linked = checkpointed(patients.join(persons.drop("charts"), PATIENT))
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from careroster.layouts import WALK_IN_MRN
 from careroster.operators.components import connected_components
@@ -15,8 +16,9 @@ from careroster.plans.patients.identity import (
     patient_identity_clusters,
 )
 from careroster.plans.quality.lookups import unmatched_providers
+from careroster.profiles import PAYER_ONLY, SINGLE_PROVIDER
 from tests.brute_force import edit_distance, least_reachable
-from tests.support import bag, duck, view_rows
+from tests.support import bag, duck, export_row, view_rows, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -93,12 +95,15 @@ def test_likely_duplicate_charts(spark, folder):
     assert expected and bag(likely_duplicate_charts(spark, folder)) == expected
 
 
-def persons_by_brute_force(folder):
+def persons_by_brute_force(folder, split_names=False):
     holders = defaultdict(list)
     for row in view_rows(folder, "patient_rows"):
         patient = (row["facility"], row["mrn"])
         if row["facility"] == "single_provider":
-            continue
+            if not split_names:
+                continue
+            last, comma, first = (row["patient_name"] or "").rpartition(",")
+            row |= {"first_name": comma and first, "last_name": last}
         holders[patient] += [patient, patient]
         if row["mrn"] == WALK_IN_MRN:
             continue
@@ -125,7 +130,7 @@ def test_patient_identity_clusters(spark, folder):
 
 
 def test_double_enrollments(spark, folder):
-    persons = persons_by_brute_force(folder)
+    persons = persons_by_brute_force(folder, split_names=True)
     enrolled = [
         (*patient, row["row_id"], row["ccm_qualified"], row["rpm_qualified"], *persons[patient])
         for row in view_rows(folder, "screen_all_facilities")
@@ -136,6 +141,37 @@ def test_double_enrollments(spark, folder):
     assert expected and bag(double_enrollments(spark, folder)) == expected
 
 
+def test_a_name_in_one_field_is_matched_across_facilities(spark, tmp_path):
+    same = {"birth_date": "1950-02-03", "secondary_insurance": "A"}
+    at_practice = {"facility": "single_provider"}
+    folder = write_tables(
+        tmp_path,
+        roster_payer_only=[
+            export_row(PAYER_ONLY, 1, mrn="P", first_name="Ann", last_name="Lee", **same)
+        ],
+        roster_single_provider=[
+            export_row(SINGLE_PROVIDER, 1, mrn="S", patient_name="Lee, Ann", **same),
+            export_row(SINGLE_PROVIDER, 2, mrn="T", patient_name="Lee, Bob", **same),
+        ],
+        patient_diagnoses=[at_practice | {"mrn": mrn, "code": "I10"} for mrn in "ST"],
+        rpm_codes=[at_practice | {"diagnoses": "I10"}],
+    )
+    found = double_enrollments(spark, folder).select("mrn", "person_mrn", "enrollments")
+    assert sorted(found.collect()) == [("P", "P", 2), ("S", "P", 2)]
+
+
+def test_the_pairs_of_one_common_name_are_spread_over_all_tasks(spark, tmp_path):
+    same = {"last_name": "Lee", "birth_date": "1950-02-03"}
+    charts = [
+        export_row(PAYER_ONLY, n, mrn=str(n), first_name="Ann" if n % 6 else "Anne", **same)
+        for n in range(2400)
+    ]
+    pairs = likely_duplicate_charts(spark, write_tables(tmp_path, roster_payer_only=charts))
+    tasks = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == pairs.where("mrn_a < mrn_b").distinct().count() == 2400 * 2399 / 2
+    assert len(tasks) == 8 and max(tasks) < 0.25 * sum(tasks)
+
+
 def test_unmatched_providers(spark, folder):
     directory = duck(folder, "SELECT facility, row_id, provider_name FROM providers").fetchall()
     names = Counter(
