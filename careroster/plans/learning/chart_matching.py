@@ -6,9 +6,12 @@ so that couples and care homes are not taken for one person.
 
 Pairs are counted and never listed. A set of fields is a bit mask. Grouping the charts by the values
 of each set tells how many pairs agree in at least those fields, and inclusion and exclusion gives
-the exact number with each pattern of agreement, over all pairs of charts. The same groups hold each
-chart's best partner. The work is thus linear in the number of charts, with no blocking rule and no
-limit on candidates.
+the exact number with each pattern of agreement, over all pairs of charts. Fitting is thus linear in
+the number of charts.
+
+The fitted model then tells which sets of fields a pair must agree in to be likely at all, and every
+pair that does, typos in the names allowed, is scored. Charts with the same details are scored once,
+as a group, so that many copies of one chart cost only one row each.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from pyspark.sql import functions as F
 from careroster.functions.contacts import NO_BIRTH_DATES, address_parts, name_parts, usable_phone
 from careroster.functions.text import empty_to_null
 from careroster.layouts import PATIENT, WALK_IN_MRN
+from careroster.operators.frames import union_all
+from careroster.operators.pairs import pair_members
+from careroster.operators.similarity import similar_texts
 from careroster.operators.skew import enrich_by_key
 from careroster.plans.patients.history import newest_values
 from careroster.profiles import PROFILES, Profile
@@ -35,10 +41,16 @@ logger = logging.getLogger(__name__)
 FIELDS = ("first_name", "last_name", "birth_date", "home_phone", "cell_phone", "address")
 PATTERNS = 2 ** len(FIELDS)
 
+# A name agrees in part if it has this many letters for each edit, and both names together need no
+# more than `MAX_EDITS`. It then counts by the share of its letters that are right.
+LETTERS_PER_EDIT = 3
+MAX_EDITS = 2
+
 # Where fitting starts: how often each field agrees for one person, and for two housemates.
 _FIRST_GUESS = ((0.9, 0.9, 0.9, 0.6, 0.4, 0.7), (0.01, 0.5, 0.001, 0.6, 0.01, 0.9))
 _FITTING_STEPS = 200
 _PLACES = range(len(FIELDS))
+_NAMES, _OTHERS = _PLACES[:2], _PLACES[2:]
 _AGREES = (np.arange(PATTERNS)[:, None] >> np.arange(len(FIELDS))) & 1
 
 
@@ -63,17 +75,20 @@ def learn_chart_matching(
     profiles: Sequence[Profile] = PROFILES,
     min_probability: float = 0.05,
 ) -> DataFrame:
-    """Pair each chart with its likeliest partner, and tell how probably they are one person.
+    """Tell how probably two charts are one person, wherever that reaches `min_probability`.
 
-    Each pair appears once, with the fields in which it agrees. A chart whose best partner stays
-    under `min_probability` is taken to have none.
+    Charts with the same details are a group, named by its lowest chart. A row with the `relation`
+    `copy` puts chart b into the group of chart a, and its probability holds for any two charts of
+    that group. A `match` is between two groups, and holds for every chart of the one with every
+    chart of the other. `chart_pairs` spells these pairs out. Each row shows how far each field
+    agrees, from 0 to 1, or null where a value is unknown.
     """
     charts = checkpointed(comparable_charts(patient_rows(open_tables(spark, source), profiles)))
     groups = checkpointed(shared_groups(charts))
 
     model = fit(pattern_counts(groups))
     logger.info("Agreement within one person: %s", dict(zip(FIELDS, model.agreement[0].tolist())))
-    return best_pairs(charts, groups, model.posteriors()[:, 0].tolist(), min_probability)
+    return likely_matches(charts, model.posteriors()[:, 0], min_probability)
 
 
 def comparable_charts(rows: DataFrame) -> DataFrame:
@@ -99,7 +114,8 @@ def comparable_charts(rows: DataFrame) -> DataFrame:
 
 def shared_groups(charts: DataFrame) -> DataFrame:
     """The `count` of every `group` of several charts that agree in a set of `fields`."""
-    sizes = _memberships(charts, range(PATTERNS)).groupBy("fields", "group").count()
+    group = F.xxhash64(*_chosen_values(_PLACES)).alias("group")
+    sizes = _with_field_sets(charts, range(PATTERNS)).groupBy("fields", group).count()
     return sizes.where(F.col("count") > 1)
 
 
@@ -134,53 +150,102 @@ def fit(counts: np.ndarray) -> MatchModel:
     return model
 
 
-def best_pairs(
-    charts: DataFrame, groups: DataFrame, probabilities: Sequence[float], min_probability: float
+def likely_matches(
+    charts: DataFrame, probabilities: np.ndarray, min_probability: float
 ) -> DataFrame:
-    """Pair each chart with another member of the most telling group that it shares."""
-    telling = [fields for fields in range(1, PATTERNS) if probabilities[fields] >= min_probability]
-    # Whoever shares a set of fields shares its subsets, so the smallest sets rule most charts out.
-    smallest = [a for a in telling if not any(b != a and a & b == b for b in telling)]
-    candidates = _shared_memberships(charts, groups, smallest).select("chart.facility", "chart.mrn")
-    members = checkpointed(
-        _shared_memberships(charts.join(candidates, PATIENT, "left_semi"), groups, telling)
+    """The copies and matches among charts, given the probability of each pattern of agreement."""
+    charts = charts.select(F.struct(*PATIENT, "values").alias("b"), "values")
+    grouped = enrich_by_key(charts, ["values"], ["b"], aggregates={"a": F.min("b")})
+    grouped = checkpointed(grouped.drop("values"))
+    copies = grouped.where(F.col("a") != F.col("b")).withColumn("relation", F.lit("copy"))
+    firsts = grouped.where(F.col("a") == F.col("b")).select("a.*")
+
+    telling = np.flatnonzero(probabilities >= min_probability).tolist()
+    smallest = [a for a in telling if a and not any(0 < b < a and a & b == b for b in telling)]
+    matches = _agreeing_pairs(firsts, smallest).withColumn("relation", F.lit("match"))
+
+    shown = [f"{field}_agreement" for field in FIELDS]
+    scored = (
+        union_all([copies, matches])
+        .withColumns(dict(zip(shown, _agreements(F.col("a.values"), F.col("b.values")))))
+        .withColumn("match_probability", _probability(list(map(F.col, shown)), probabilities))
+        .where((F.col("relation") == "copy") | (F.col("match_probability") >= min_probability))
     )
+    return scored.select(*_sides(), "relation", *shown, "match_probability")
+
+
+def chart_pairs(matches: DataFrame) -> DataFrame:
+    """Every pair of charts that a result of `learn_chart_matching` gives a probability."""
+    a, b = (F.struct(*(F.col(f"{key}_{side}").alias(key) for key in PATIENT)) for side in "ab")
+    group_of_b = F.when(F.col("relation") == "copy", a).otherwise(b)
+    matches = checkpointed(matches)
+    members = matches.select(F.stack(F.lit(2), a, a, group_of_b, b).alias("group", "member"))
+    links = matches.select(a.alias("group"), group_of_b.alias("other"), "match_probability")
+    pairs = pair_members(links.distinct(), checkpointed(members.distinct()))
+    return pairs.select(*_sides(), "match_probability")
+
+
+def _sides() -> list[Column]:
+    return [F.col(side)[key].alias(f"{key}_{side}") for side in "ab" for key in PATIENT]
+
 
-    probability = F.lit(list(probabilities))[F.col("fields")]
-    ends = {"lowest": F.min("chart"), "highest": F.max("chart")}
-    partner = F.when(F.col("chart") == F.col("lowest"), F.col("highest")).otherwise(F.col("lowest"))
-    pairs = (
-        enrich_by_key(members, ["fields", "group"], ["chart"], aggregates=ends)
-        .groupBy("chart")
-        .agg(F.max_by(partner, F.struct(probability, "fields")).alias("partner"))
-        .select(F.least("chart", "partner").alias("a"), F.greatest("chart", "partner").alias("b"))
-        .distinct()
+def _agreeing_pairs(charts: DataFrame, field_sets: Sequence[int]) -> DataFrame:
+    """The pairs `a`, `b` that agree in one of the sets of fields, but for typos in the names."""
+    keyed = _with_field_sets(charts, field_sets).select(
+        F.struct(*charts.columns).alias("member"),
+        F.xxhash64("fields", *_chosen_values(_OTHERS)).alias("rest"),
+        F.concat_ws(" ", *_chosen_values(_NAMES)).alias("text"),
     )
-    agrees = [F.col("a.values")[place] == F.col("b.values")[place] for place in _PLACES]
-    return pairs.withColumn("fields", _field_set(agrees)).select(
-        *(F.col(side)[key].alias(f"{key}_{side}") for side in "ab" for key in PATIENT),
-        *(same.alias(f"same_{field}") for field, same in zip(FIELDS, agrees)),
-        probability.alias("match_probability"),
+    keyed = checkpointed(keyed)
+    names = checkpointed(keyed.drop("member").distinct())
+    group, other = (F.struct("rest", F.col(text).alias("text")) for text in ("text", "other_text"))
+    links = (
+        similar_texts(names, names, ["rest"], MAX_EDITS)
+        .where(F.col("text") <= F.col("other_text"))
+        .select(group.alias("group"), other.alias("other"))
     )
+    pairs = pair_members(links, keyed.select(group.alias("group"), "member"))
+    return pairs.select("a", "b").distinct()
+
+
+def _agreements(a: Column, b: Column) -> list[Column]:
+    """How far two charts' values agree in each field."""
+    edits = [F.levenshtein(a[place], b[place]) for place in _NAMES]
+    letters = [F.greatest(F.length(a[place]), F.length(b[place])) for place in _NAMES]
+    allowed = [F.least(count / LETTERS_PER_EDIT, F.lit(MAX_EDITS)) for count in letters]
+    is_close = [edits[n] <= allowed[n] for n in _NAMES]
+    are_few = sum(F.when(is_close[n], edits[n]).otherwise(0) for n in _NAMES) <= MAX_EDITS
+    names = [F.when(is_close[n] & are_few, 1 - edits[n] / letters[n]) for n in _NAMES]
+    exact = [(a[place] == b[place]).cast("double") for place in _PLACES]
+    return [*map(F.coalesce, names, exact), *exact[len(names) :]]
+
+
+def _probability(agreements: Sequence[Column], probabilities: np.ndarray) -> Column:
+    """Interpolate the log odds between the patterns in which each name agrees and does not."""
+    bounded = probabilities.clip(1e-300, 1 - 1e-15)
+    log_odds = F.lit(np.log(bounded / (1 - bounded)).tolist())
+    first, last, *others = (F.coalesce(agreement, F.lit(0.0)) for agreement in agreements)
+    rest = _field_set([F.lit(False), F.lit(False), *(other == 1 for other in others)])
+    shares = [(1 - first) * (1 - last), first * (1 - last), (1 - first) * last, first * last]
+    mixed = sum(share * log_odds[rest + names] for names, share in enumerate(shares))
+    return 1 / (1 + F.exp(-mixed))
 
 
 def _field_set(included: Iterable[Column]) -> Column:
     return sum(F.when(holds, 1 << place).otherwise(0) for place, holds in enumerate(included))
 
 
-def _memberships(charts: DataFrame, field_sets: Sequence[int]) -> DataFrame:
-    """Each chart's `group` under each set of `fields` that it has all the values of."""
-    values, fields = F.col("values"), F.col("fields")
-    chosen = (F.when(fields.bitwiseAND(1 << place) > 0, values[place]) for place in _PLACES)
+def _with_field_sets(charts: DataFrame, field_sets: Sequence[int]) -> DataFrame:
+    """Each chart once for every set of `fields` that it has all the values of."""
+    known = _field_set(F.col("values")[place].isNotNull() for place in _PLACES)
     return (
-        charts.withColumn("known", _field_set(values[place].isNotNull() for place in _PLACES))
+        charts.withColumn("known", known)
         .withColumn("fields", F.explode(F.lit(list(field_sets)).cast("array<int>")))
-        .where(fields.bitwiseAND(F.col("known")) == fields)
-        .withColumns({"chart": F.struct(*charts.columns), "group": F.xxhash64(*chosen)})
-        .select("chart", "fields", "group")
+        .where(F.col("fields").bitwiseAND(F.col("known")) == F.col("fields"))
     )
 
 
-def _shared_memberships(charts: DataFrame, groups: DataFrame, field_sets: list[int]) -> DataFrame:
-    shared = groups.where(F.col("fields").isin(field_sets))
-    return _memberships(charts, field_sets).join(shared, ["fields", "group"], "left_semi")
+def _chosen_values(places: Iterable[int]) -> list[Column]:
+    """The values at these places, each null unless the row's `fields` include it."""
+    values, fields = F.col("values"), F.col("fields")
+    return [F.when(fields.bitwiseAND(1 << place) > 0, values[place]) for place in places]

@@ -1,19 +1,23 @@
 """The models on data that they were not trained on."""
 
 import random
-from collections import Counter, defaultdict
+from collections import ChainMap, Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from careroster.layouts import STANDARD_COLUMNS
 from careroster.plans.learning import chart_matching
+from careroster.plans.learning.header_map import learn_header_map
 from careroster.plans.learning.payer_class import learn_payer_class
 from careroster.plans.learning.rpm_candidates import learn_rpm_candidates
 from careroster.plans.learning.segments import learn_patient_segments
-from careroster.profiles import OFFICE_VISIT
+from careroster.profiles import OFFICE_VISIT, PROFILES
 from careroster.sources.storage import StoredTable
-from tests.support import export_row, view_rows, write_tables
+from careroster.sources.tables import InputFolder
+from tests.brute_force import edit_distance
+from tests.support import add_rows, csv_text, export_row, view_rows, write_tables
 
 
 def reported(spark, output_dir, model):
@@ -58,6 +62,16 @@ def test_one_label_is_enough_to_classify(spark, tmp_path):
     assert [(row.predicted_class, row.confidence) for row in result] == [("medicare", 1.0)] * 2
 
 
+def test_every_one_of_many_labels_can_be_predicted(spark, tmp_path):
+    plans = {f"plan {a * 3} {b * 4}": f"{a}{b}" for a in "abcdef" for b in "mnopqrstuv"}
+    rows = [
+        export_row(OFFICE_VISIT, 5 * n + 1, primary_insurance=plan, financial_class=label)
+        for n, (plan, label) in enumerate(plans.items())
+    ]
+    result = learn_payer_class(spark, write_tables(tmp_path, roster_office_visit=rows))
+    assert dict(result.select("primary_insurance", "predicted_class").collect()) == plans
+
+
 def test_patients_with_a_monitoring_code_outscore_the_others(spark, sample_dir, tmp_path):
     scored = learn_rpm_candidates(spark, sample_dir, output_dir=str(tmp_path)).collect()
     programs = view_rows(sample_dir, "qualify_programs")
@@ -133,6 +147,41 @@ def test_agreement_patterns_are_counted_over_all_pairs(spark):
     ).tolist() == expected.tolist()
 
 
+def test_every_likely_pair_is_scored_and_a_typo_agrees_in_part(spark):
+    rng = random.Random(4)
+    names = [None, "marianne", "mariane", "maryanna", "ann", "anne", "bo", "jo"]
+    values = [[*rng.choices(names, k=2), *rng.choices([None, "x", "y"], k=4)] for _ in range(70)]
+    values += [["marianne", "lee", *"xxxx"]] * 5 + [["mariane", "lee", *"xxxx"]] * 2
+    charts = [("a", f"{n:02d}", own) for n, own in enumerate(values)]
+    weights = np.array([4, 3, 5, 1, 2, 1])
+
+    def probability(agreements):
+        return 1 / (1 + np.exp(8.1 - np.dot(agreements, weights)))
+
+    def agreements(a, b):
+        shares, typos = [float(x is not None and x == y) for x, y in zip(a, b)], {}
+        for place, (x, y) in enumerate(zip(a[:2], b[:2])):
+            if x and y and edit_distance(x, y) <= min(2, max(len(x), len(y)) / 3):
+                typos[place] = edit_distance(x, y), max(len(x), len(y))
+        if sum(edits for edits, _ in typos.values()) <= 2:
+            for place, (edits, letters) in typos.items():
+                shares[place] = 1 - edits / letters
+        return shares
+
+    scores = {(a[1], b[1]): probability(agreements(a[2], b[2])) for a, b in combinations(charts, 2)}
+    frame = spark.createDataFrame(charts, "facility string, mrn string, values array<string>")
+    by_pattern = probability((np.arange(64)[:, None] >> np.arange(6)) & 1)
+    matches = chart_matching.likely_matches(frame, by_pattern, 0.3)
+    pairs = chart_matching.chart_pairs(matches).collect()
+    found = {(row.mrn_a, row.mrn_b): row.match_probability for row in pairs}
+    assert len(found) == len(pairs) and set(combinations(map(str, range(70, 77)), 2)) <= set(found)
+    assert {pair: score for pair, score in found.items() if score >= 0.3} == pytest.approx(
+        {pair: score for pair, score in scores.items() if score >= 0.3}
+    )
+    among_copies = matches.where("mrn_a >= '70'").select("relation", "first_name_agreement")
+    assert Counter(among_copies.collect()) == {("copy", 1): 5, ("match", 7 / 8): 1}
+
+
 def test_matched_charts_share_the_email_that_the_model_never_saw(spark, sample_dir):
     records = view_rows(sample_dir, "best_patient_record")
     emails = {
@@ -154,6 +203,48 @@ def test_matched_charts_share_the_email_that_the_model_never_saw(spark, sample_d
     assert len(with_twin & {chart for pair in likely for chart in pair}) >= 0.9 * len(with_twin)
 
 
+def test_header_maps_are_mostly_right_and_use_no_name_twice(spark, sample_dir, tmp_path):
+    found = learn_header_map(spark, sample_dir, output_dir=str(tmp_path)).collect()
+    headers = view_rows(sample_dir, "conform_file_headers")
+    assert sorted(row[:4] for row in found) == sorted(
+        (row["file_id"], row["position"], row["facility"], row["header"]) for row in headers
+    )
+    named = [row for row in found if row.suggested_name or row.confidence is not None]
+    assert len({(row.file_id, row.suggested_name) for row in named}) == len(named)
+    assert all(row.suggested_name in STANDARD_COLUMNS and 0 <= row.confidence <= 1 for row in named)
+
+    files = view_rows(sample_dir, "validate_deliveries")
+    ample = {file["file_id"] for file in files if (file["good_records"] or 0) >= 5}
+    truth = {(p.name, header): name for p in PROFILES for header, name in p.standard_names.items()}
+    right = [
+        str(row.suggested_name).replace("cell", "home") == name.replace("cell", "home")
+        for row in found
+        if row.file_id in ample
+        and (name := truth.get(row[2:4])) not in (None, "patient_name", "full_address")
+    ]
+    assert np.mean(right) >= 0.85
+    assert reported(spark, tmp_path, "header_map") == pytest.approx((len(right), np.mean(right)))
+
+
+def test_a_header_map_follows_the_values_alone(spark, sample_dir, tmp_path, empty_dir):
+    records = [[f"19{n}-01-02", f"p{n}@example.com", "SC", "§§§"] for n in range(40, 46)]
+    contents = [
+        csv_text([["email", "state", None, "mrn"], *records, ["uneven"]]),
+        csv_text([list("abcd"), *(record[::-1] for record in records)]),
+        "only,header",
+    ]
+    files = [
+        {"file_id": n, "facility": "new", "kind": "roster", "content": content}
+        for n, content in enumerate(contents)
+    ]
+    add_rows(tmp_path, "csv_files", files)
+    tables = ChainMap(InputFolder(spark, tmp_path), InputFolder(spark, sample_dir))
+    names = ["birth_date", "email", "state", None]
+    found = [row.suggested_name for row in sorted(learn_header_map(spark, tables).collect())]
+    assert found == [*names, *names[::-1], None, None]
+    assert learn_header_map(spark, empty_dir).collect() == []
+
+
 @pytest.mark.parametrize(
     "job",
     [
