@@ -16,7 +16,7 @@ class MissingInputError(ValueError):
         super().__init__("Cannot screen: " + "; ".join(self.problems))
 
 
-def required_inputs(profile: Profile) -> dict[str, list[str]]:
+def required_inputs(profile: Profile, devices: bool = True) -> dict[str, list[str]]:
     """The tables that a facility's rules read, each with the columns read from it."""
     gates = [gate.column for gate in profile.gates]
     roster_columns = ["row_id", "mrn", "home_phone", "cell_phone", "email", *gates]
@@ -25,9 +25,10 @@ def required_inputs(profile: Profile) -> dict[str, list[str]]:
     if profile.diagnosis_table:
         required["patient_diagnoses"] = ["facility", "mrn", "code"]
     if profile.has_programs:
-        named_by_rules = "data_point" if profile.rules_name_data_point else "devices"
         required["ccm_codes"] = ["diagnoses"]
         required["rpm_codes"] = ["facility", "diagnoses"]
+    if profile.has_programs and devices:
+        named_by_rules = "data_point" if profile.rules_name_data_point else "devices"
         required["device_rules"] = ["row_id", "facility", "diagnoses", named_by_rules]
     if profile.directory_columns:
         roster_columns += ["provider_first_name", "provider_last_name"]
@@ -35,12 +36,12 @@ def required_inputs(profile: Profile) -> dict[str, list[str]]:
     return required
 
 
-def check_inputs(tables: Tables, profiles: Sequence[Profile]) -> None:
+def check_inputs(tables: Tables, profiles: Sequence[Profile], *, devices: bool = True) -> None:
     """Raise one `MissingInputError` that names everything that any of the facilities lacks."""
-    open_together(tables, (name for profile in profiles for name in required_inputs(profile)))
+    open_together(tables, (name for each in profiles for name in required_inputs(each, devices)))
     problems = []
     for profile in profiles:
-        for name, columns in required_inputs(profile).items():
+        for name, columns in required_inputs(profile, devices).items():
             if name not in tables:
                 problems.append(f"table {name} is missing")
                 continue

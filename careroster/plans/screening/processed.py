@@ -12,13 +12,16 @@ from careroster.profiles import Profile, RunSettings
 from careroster.sources.storage import StoredTable
 from careroster.sources.tables import Tables
 
+_CLEARED = "cleared"
+
 
 class ProcessedRoster:
     """The versions of one facility's processed roster, in `<folder>/processed/<facility>`.
 
     A patient's full code list is stored on their first row only, and `read` puts it back on the
     others. A shared account has both the most rows and the longest list, and their product would
-    dwarf the rest of the table.
+    dwarf the rest of the table. Clearing the flags rewrites no row: it adds an empty part that
+    tells readers to take every flag of the version before it as false.
     """
 
     def __init__(self, spark: SparkSession, folder: str, profile: Profile):
@@ -34,13 +37,19 @@ class ProcessedRoster:
         )
         return self.versions.write(processed, f"screened-{settings.run_date}")
 
-    def clear_flags(self) -> DataFrame:
-        """Store a new version in which no row is flagged, and return its rows as stored."""
-        return self.versions.write(reset_flags(self.versions.latest()), "cleared")
+    def clear_flags(self) -> None:
+        """Unflag every row of the latest version."""
+        self.versions.write(self.versions.spark.range(0, numPartitions=1), _CLEARED)
+
+    def as_stored(self) -> DataFrame:
+        """The latest version, with each code list on its patient's first row only."""
+        parts = self.versions.parts()
+        rows = self.versions.read([part for part in parts if part.label != _CLEARED][-1:])
+        return reset_flags(rows) if parts[-1].label == _CLEARED else rows
 
     def read(self) -> DataFrame:
         """The latest version, with every row's full code list."""
-        stored = self.versions.latest()
+        stored = self.as_stored()
         if not self.profile.diagnosis_table:
             return stored
         lists = stored.select("mrn", "combined_diagnoses").dropna()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from careroster.layouts import PATIENT
 from careroster.operators.schema import add_work_columns, conform_headers, ensure_columns
+from careroster.plans.screening.inputs import check_inputs
 from careroster.plans.screening.processed import ProcessedRoster
 from careroster.plans.screening.verdicts import enrolled
 from careroster.profiles import OFFICE_VISIT, PROFILES, Profile, RunSettings
@@ -38,12 +39,14 @@ def rescreen_after_reset(
     tables = open_tables(spark, source)
     store = ProcessedRoster(spark, output_folder(spark, "rescreen", output_dir), profile)
     devices = "device_rules" in tables
+    check_inputs(tables, [profile], devices=devices)
 
     then = loaded_before(tables, [profile], cutoff)
     first = store.screen_and_store(then[profile.roster_table], then, settings, devices=devices)
 
     later = tables[profile.roster_table].where(F.col("loaded_at") >= F.lit(cutoff))
-    grown = append_rows(store.clear_flags(), later, profile)
+    store.clear_flags()
+    grown = append_rows(store.as_stored(), later, profile)
     second = store.screen_and_store(grown, tables, settings, devices=devices)
     return eligibility_changes(first, second)
 

@@ -8,7 +8,14 @@ from careroster.operators import flags, schema
 from careroster.operators.ordering import number_rows
 from careroster.plans.screening.processed import ProcessedRoster
 from careroster.plans.screening.screen import screen
-from careroster.profiles import OFFICE_VISIT, PAYER_ONLY, WIDE_CODES, Profile, RunSettings
+from careroster.profiles import (
+    NAMED_SITE,
+    OFFICE_VISIT,
+    PAYER_ONLY,
+    WIDE_CODES,
+    Profile,
+    RunSettings,
+)
 from careroster.sources.tables import Source, open_tables, roster
 from careroster.workspace import output_folder
 
@@ -66,10 +73,12 @@ def reset_flags(
     source: Source,
     *,
     output_dir: str | None = None,
-    profile: Profile = PAYER_ONLY,
+    profile: Profile = NAMED_SITE,
 ) -> DataFrame:
     """Store a processed roster and clear its flags. Everything else that screening did remains."""
-    return _stored(spark, source, output_dir, profile).clear_flags().drop("loaded_at")
+    store = _stored(spark, source, output_dir, profile)
+    store.clear_flags()
+    return store.read().drop("loaded_at")
 
 
 def _stored(

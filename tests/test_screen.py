@@ -11,6 +11,7 @@ from careroster.operators.schema import WORK_COLUMNS
 from careroster.plans.screening import facilities
 from careroster.plans.screening.inputs import check_inputs
 from careroster.plans.screening.processed import ProcessedRoster
+from careroster.plans.steps.tables import flagged_roster, reset_flags
 from careroster.profiles import NAMED_SITE, OFFICE_VISIT, PAYER_ONLY, SINGLE_PROVIDER, WIDE_CODES
 from tests.support import bag, export_row, write_tables
 
@@ -271,6 +272,14 @@ def test_flags_are_stored_and_cleared_after_delivery(spark, folder, office, tmp_
     }
 
 
+@pytest.mark.parametrize("profile", [OFFICE_VISIT, NAMED_SITE], ids=lambda profile: profile.name)
+def test_clearing_changes_only_the_flag_and_rewrites_no_row(spark, sample_dir, tmp_path, profile):
+    cleared = reset_flags(spark, sample_dir, output_dir=str(tmp_path), profile=profile)
+    flagged = flagged_roster(spark, sample_dir, profile=profile)
+    assert bag(cleared) == bag(flagged.withColumn("delete", F.lit(False)))
+    assert ProcessedRoster(spark, str(tmp_path), profile).versions.latest().isEmpty()
+
+
 def test_a_job_takes_dataframes_as_well_as_a_folder(spark, folder):
     tables = dict(InputFolder(spark, folder))
     tables["exclusions"] = tables["exclusions"].where("mrn IS NULL")
