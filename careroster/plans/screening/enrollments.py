@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,24 @@ logger = logging.getLogger(__name__)
 _EXPORTED = ("mrn", "row_id", "primary_insurance", "secondary_insurance")
 
 
+class MonthlyLoad(NamedTuple):
+    """How much had been loaded for a month when it was merged. The merge is labelled with it."""
+
+    month: str
+    rows: int
+    last_row_id: int
+    exclusions: int
+
+    @classmethod
+    def from_label(cls, label: str) -> MonthlyLoad:
+        month, *counts = label.split(".")
+        return cls(month, *map(int, counts))
+
+    @property
+    def label(self) -> str:
+        return ".".join(map(str, self))
+
+
 def upsert_enrollments(
     spark: SparkSession,
     source: Source,
@@ -32,29 +51,58 @@ def upsert_enrollments(
 ) -> DataFrame:
     """Merge each month's export, screened by insurance, into a lasting enrollment table.
 
-    Months are merged oldest first, up to the one that holds `through`. A month that is merged is
-    never merged again, so a stopped run goes on with the first open month and a repeated run
-    changes nothing. Use `through` to hold back a month that is still being loaded. A month that
-    turns up after a later one was merged is an error, as it would bring back older values.
+    Months are merged oldest first, up to the one that holds `through`. A stopped run goes on with
+    the first open month, and a repeated run changes nothing. The newest merged month may still be
+    loading: if it has gained rows or exclusions, it is merged anew. Any other change to what was
+    merged is an error, as it would bring back older values.
     """
     folder = output_folder(spark, "upsert_enrollments", output_dir)
     table = KeyedTable(spark, f"{folder}/enrollment_history/{profile.name}", ["mrn"])
+    tables = open_tables(spark, source)
+
+    merged = {load.month: load for load in map(MonthlyLoad.from_label, table.labels())}
+    loads = [load for load in monthly_loads(tables, profile) if load.month <= str(through)]
+    loads = [load for load in loads if _needs_merging(load, merged)]
 
-    merged = table.labels()
-    label = F.col("month").cast("string")
-    exports = monthly_exports(open_tables(spark, source), profile)
-    exports = exports.where(~label.isin(merged) & (label <= str(through)))
+    month = F.col("month").cast("string")
+    exports = monthly_exports(tables, profile).where(month.isin([load.month for load in loads]))
     staging = StoredTable(spark, output_folder(spark, "monthly_exports"))
     exports = staging.write(exports, "open", partition_by=["month"])
 
-    for (month,) in sorted(exports.select(label).distinct().collect()):
-        if merged and month < merged[-1]:
-            raise ValueError(f"The export of {month} comes after that of {merged[-1]} was merged")
-        stored = table.read() if merged else None
-        table.upsert(enrollment_changes(exports.where(label == month), stored), month)
-        merged.append(month)
-        logger.info("Merged the export of %s", month)
-    return table.read() if merged else enrollment_changes(exports, None)
+    for load in loads:
+        before = max((each for each in merged.values() if each.month < load.month), default=None)
+        stored = table.read(through=before.label) if before else None
+        changes = enrollment_changes(exports.where(month == load.month), stored)
+        if load.month not in merged:
+            changes = changes.where(~F.col("unlisted"))
+        table.upsert(changes, load.label, remove_if="unlisted")
+        merged[load.month] = load
+        logger.info("Merged the export of %s", load.month)
+    return table.read() if merged else enrollment_changes(exports, None).drop("unlisted")
+
+
+def monthly_loads(tables: Tables, profile: Profile) -> list[MonthlyLoad]:
+    """What is loaded now for each month that has roster rows, oldest first."""
+    month = month_of("loaded_at").cast("string")
+    rows = roster(tables, profile).groupBy(month).agg(F.count("*"), F.max("row_id")).dropna()
+    excluded = of_facilities(tables["exclusions"], [profile]).groupBy(month).count().dropna()
+    excluded = excluded.collect()
+    return [
+        MonthlyLoad(*row, exclusions=sum(count for since, count in excluded if since <= row[0]))
+        for row in sorted(rows.collect())
+    ]
+
+
+def _needs_merging(load: MonthlyLoad, merged: dict[str, MonthlyLoad]) -> bool:
+    earlier, newest = merged.get(load.month), max(merged, default=load.month)
+    if load.month < newest:
+        if earlier and (earlier.rows, earlier.last_row_id) == (load.rows, load.last_row_id):
+            return False
+        what = "A change to the export" if earlier else "The export"
+        raise ValueError(f"{what} of {load.month} comes after that of {newest} was merged")
+    if earlier and load.rows < earlier.rows:
+        raise ValueError(f"The export of {load.month} has lost rows since it was merged")
+    return load != earlier
 
 
 def monthly_exports(tables: Tables, profile: Profile) -> DataFrame:
@@ -76,19 +124,20 @@ def monthly_exports(tables: Tables, profile: Profile) -> DataFrame:
 
 
 def enrollment_changes(export: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The rows that one month's export inserts into the table or replaces in it.
+    """What one month's export makes of each of its patients.
 
-    A new patient enters only by passing, dated to the end of the month. A known one keeps that
-    date, counts one more update, and becomes `active` or `lapsed`.
+    A new patient enters by passing, dated to the end of the month, and is `unlisted` otherwise. A
+    known one keeps that date, counts one more update, and becomes `active` or `lapsed`.
     """
     if stored is None:
         unknown = {"enrollment_date": F.lit(None), "updates": F.lit(None).cast("bigint")}
         known = export.withColumns(unknown)
     else:
         known = export.join(stored.select("mrn", "enrollment_date", "updates"), "mrn", "left")
-    return known.where(F.col("passes") | F.isnotnull("updates")).select(
+    return known.select(
         *_EXPORTED,
         F.coalesce("enrollment_date", F.last_day("month")).alias("enrollment_date"),
         F.when(F.col("passes"), "active").otherwise("lapsed").alias("status"),
         F.coalesce(F.col("updates") + 1, F.lit(0)).alias("updates"),
+        (~F.col("passes") & F.isnull("updates")).alias("unlisted"),
     )

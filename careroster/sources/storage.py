@@ -111,9 +111,12 @@ class KeyedTable:
             self._append(self.read(), self._COMPACTED)
         return self._append(changes, label, remove_if)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later upserts do not show in a frame that was already returned."""
-        parts = self._live_parts()
+    def read(self, through: str | None = None) -> DataFrame:
+        """The rows now, or just after the upsert labelled `through`.
+
+        Later upserts do not show in a frame that was already returned.
+        """
+        parts = self._live_parts(through)
         rows = self._log.read(parts)
         if len(parts) > 1:
             values = [column for column in rows.columns if column not in self.keys]
@@ -130,7 +133,9 @@ class KeyedTable:
         stamped = rows.withColumn("_part", F.lit(part.number))
         return self._log.write_part(stamped, part).drop("_part", "_removed")
 
-    def _live_parts(self) -> list[Part]:
+    def _live_parts(self, through: str | None = None) -> list[Part]:
         parts = self._log.parts()
+        if through is not None:
+            parts = parts[: max(at for at, part in enumerate(parts) if part.label == through) + 1]
         start = max((part.number for part in parts if part.label == self._COMPACTED), default=0)
         return [part for part in parts if part.number >= start]

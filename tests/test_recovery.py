@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -15,7 +15,16 @@ from careroster.plans.screening.publish import EnrollmentTable, screen_all_facil
 from careroster.profiles import PAYER_ONLY, PROFILES
 from careroster.sources.storage import KeyedTable
 from careroster.sources.tables import InputFolder
-from tests.support import assert_matches_sql, bag, deliver, finished_parts, stopped_at
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    bag,
+    deliver,
+    export_row,
+    finished_parts,
+    stopped_at,
+    write_tables,
+)
 
 
 def test_publishing_resumes_with_the_unfinished_facility(spark, awkward_dir, tmp_path):
@@ -71,6 +80,32 @@ def test_a_month_that_turns_up_late_is_refused(spark, awkward_dir, tmp_path):
         upsert_enrollments(spark, tables, output_dir=str(tmp_path))
 
 
+def test_a_month_that_is_still_loading_is_merged_anew_and_an_older_one_refused(spark, tmp_path):
+    def load(row_id, month, day, mrn):
+        when = datetime(2023, month, day)
+        row = export_row(PAYER_ONLY, row_id, when, mrn=mrn, secondary_insurance="A")
+        add_rows(folder, "roster_payer_only", [row])
+
+    def run():
+        table = upsert_enrollments(spark, folder, output_dir=str(tmp_path / "output"))
+        return {row.mrn: (row.enrollment_date.month, row.updates) for row in table.collect()}
+
+    folder = write_tables(tmp_path / "input")
+    load(1, 2, 1, "known")
+    load(2, 3, 2, "known")
+    load(3, 3, 2, "excluded later")
+    assert run() == {"known": (2, 1), "excluded later": (3, 0)}
+
+    load(4, 3, 20, "late")
+    exclusion = dict(facility="payer_only", mrn="excluded later", loaded_at=datetime(2023, 3, 21))
+    add_rows(folder, "exclusions", [exclusion])
+    assert run() == {"known": (2, 1), "late": (3, 0)}
+
+    load(5, 2, 27, "too late")
+    with pytest.raises(ValueError, match="change to the export of 2023-02-01"):
+        run()
+
+
 @pytest.mark.parametrize("unfinished", ["/ledger/", "/diagnoses/"])
 def test_a_stopped_import_doubles_nothing(spark, awkward_dir, tmp_path, unfinished):
     files, store = InputFolder(spark, awkward_dir)["csv_files"], IntakeStore(spark, str(tmp_path))
