@@ -23,20 +23,14 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def glob(spark: SparkSession, pattern: str, *, only_folders: bool = False) -> list[str]:
     """The paths that match a pattern, sorted."""
     system, location = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
-
-
-def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The empty files that match a pattern, with their modification time in milliseconds."""
-    system, location = resolve(spark, pattern)
-    return {
-        status.getPath().toString(): status.getModificationTime()
+    return sorted(
+        status.getPath().toString()
         for status in system.globStatus(location) or ()
-        if status.getLen() == 0 and status.isFile()
-    }
+        if not only_folders or status.isDirectory()
+    )
 
 
 def qualified(spark: SparkSession, path: str) -> str:

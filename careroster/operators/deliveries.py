@@ -8,17 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careroster.functions import csv
 from careroster.layouts import DIAGNOSES_LAYOUT, EXCLUSIONS_LAYOUT, table_column
+from careroster.operators.flags import marker
 from careroster.operators.frames import inline_table, union_all
+from careroster.operators.schema import ensure_columns
 from careroster.operators.skew import enrich_by_key
 from careroster.profiles import PROFILES, Profile, roster_columns
 from careroster.workspace import checkpointed
 
 KINDS = ("roster", "diagnoses", "exclusions")
+FILE_KEY = ("file_id", "facility", "kind", "file_name")
 RECORD_KEY = ("file_id", "record_no", "facility")
 
 _LOOKUP_LAYOUTS = {"diagnoses": DIAGNOSES_LAYOUT, "exclusions": EXCLUSIONS_LAYOUT}
@@ -32,14 +35,15 @@ def table_columns(kind: str, profiles: Sequence[Profile] = PROFILES) -> list[str
 def inspect_files(files: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
     """Add each file's `status`, its `header` and what is expected of that header.
 
-    The status is the first that applies of `empty`, `bad_encoding` (not UTF-8), `bad_quoting`,
-    `bad_header` (names, case or order differ, or no header is expected) and `ok`. The header is
-    null for the first three. `standard_names` runs parallel to `expected_header`, and `slots` holds
-    the expected place of each of the kind's `table_columns`.
+    The status is the first that applies of the file's `fault`, `empty`, `bad_encoding` (not UTF-8),
+    `bad_quoting`, `bad_header` (names, case or order differ, or no header is expected) and `ok`.
+    Only the last two have a header. `standard_names` runs parallel to `expected_header`, and
+    `slots` holds the expected place of each of the kind's `table_columns`.
     """
     text = F.col("text")
     unreadable = (
-        F.when(csv.has_no_records(text), "empty")
+        F.when(F.isnotnull("fault"), F.col("fault"))
+        .when(csv.has_no_records(text), "empty")
         .when(~F.is_valid_utf8(text), "bad_encoding")
         .when(~csv.is_valid_csv(text), "bad_quoting")
     )
@@ -49,12 +53,13 @@ def inspect_files(files: DataFrame, profiles: Sequence[Profile] = PROFILES) -> D
     # This table has one row per layout in the settings, and does not grow with the data.
     expected = _expected_headers(files.sparkSession, profiles)
     return (
-        files.withColumns({"_owner": owner, "text": csv.without_bom(F.col("content"))})
+        ensure_columns(files, ["fault"])
+        .withColumns({"_owner": owner, "text": csv.without_bom(F.col("content"))})
         .join(F.broadcast(expected), ["kind", "_owner"], "left")
         .withColumn("status", _once(unreadable))
         .withColumn("header", _once(header))
         .withColumn("status", F.coalesce("status", by_header))
-        .drop("_owner")
+        .drop("_owner", "fault")
     )
 
 
@@ -109,15 +114,36 @@ def quarantined(lines: DataFrame) -> DataFrame:
 def receipts(lines: DataFrame, *carried: str) -> DataFrame:
     """One row per file with its status, its `carried` columns and its counts of records."""
     is_record = F.col("record_no") > 0
-    return lines.groupBy("file_id", "facility", "kind", "status", *carried).agg(
+    return lines.groupBy(*FILE_KEY, "status", *carried).agg(
         F.count_if(is_record & F.isnull("reason")).alias("good_records"),
         F.count_if(is_record & F.isnotnull("reason")).alias("bad_records"),
     )
 
 
+def with_number_fault(files: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Add `fault` to files without their contents: `no_number`, `repeated_number` or null.
+
+    A number belongs to the first file received with it, and those in `earlier` come before all.
+    """
+    is_missing = F.isnull("file_id")
+    # Files without a number are not rivals, and must not all meet in one task.
+    rivals = Window.partitionBy("file_id", F.when(is_missing, F.col("file_name")))
+    arrival = rivals.orderBy("received_at", *FILE_KEY)
+    is_repeated = F.row_number().over(arrival) > 1
+    if earlier is not None:
+        files = files.join(marker(earlier, ["file_id"], "_taken"), "file_id", "left")
+        is_repeated |= F.col("_taken")
+    fault = F.when(is_missing, "no_number").when(is_repeated, "repeated_number")
+    return files.withColumn("fault", fault).drop("_taken")
+
+
 def with_digest(files: DataFrame) -> DataFrame:
-    """Add the `digest` that stands for a file's content in comparisons; null for null content."""
-    return files.withColumn("digest", F.sha2("content", 256))
+    """Add the `digest` that stands for a file's content in comparisons.
+
+    It is null for null content, and for a file with a `fault`, which may be sent again mended.
+    """
+    digest = F.when(F.isnull("fault"), F.sha2("content", 256))
+    return ensure_columns(files, ["fault"]).withColumn("digest", digest)
 
 
 def mark_resends(digests: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def validate_deliveries(
     receipts = deliveries.receipts(deliveries.good_file_lines(files, profiles), "digest")
     is_ok = F.col("status") == "ok"
     counts = {name: F.when(is_ok, F.col(name)) for name in ("good_records", "bad_records")}
-    return deliveries.mark_resends(receipts.withColumns(counts)).drop("digest")
+    return deliveries.mark_resends(receipts.withColumns(counts)).drop("digest", "file_name")
 
 
 def import_roster_files(
@@ -74,7 +74,7 @@ def import_lookup_files(
     folder = output_folder(spark, "import_lookup_files", output_dir)
     store = IntakeStore(spark, f"{folder}/imported_lookups")
     files = open_tables(spark, source)["csv_files"].where(F.col("kind").isin(*kinds))
-    store.load(store.pending(files), kinds=kinds)
+    store.load(files, kinds=kinds)
     records = union_all(store.records(kind).withColumn("kind", F.lit(kind)) for kind in kinds)
     return records.select(*deliveries.RECORD_KEY, "kind", "mrn", "code")
 
@@ -101,16 +101,16 @@ def resume_file_import(
 
 def import_oldest(files: DataFrame, store: IntakeStore, share: float = 1.0) -> None:
     """Load about the given share of the pending files, oldest first, leaving the rest pending."""
-    pending = store.pending(files)
     if share < 1:
-        (last_id,) = pending.agg(F.percentile_approx("file_id", share)).first()
-        pending = pending.where(F.col("file_id") <= F.lit(last_id))
-    store.load(pending, skip_resends=True)
+        (last_id,) = store.pending(files).agg(F.percentile_approx("file_id", share)).first()
+        files = files.where(F.col("file_id") <= F.lit(last_id))
+    store.load(files, skip_resends=True)
 
 
 def reconcile(store: IntakeStore) -> DataFrame:
     """Each ledger entry with the number of the file's records that the tables really hold."""
     stored = union_all(store.records(kind).select("file_id") for kind in deliveries.KINDS)
     counted = store.ledger().join(stored.groupBy("file_id").count(), "file_id", "left")
-    stored_records = F.coalesce("count", F.lit(0)).alias("stored_records")
+    own_records = F.when(F.col("status") != "repeated_number", F.col("count"))
+    stored_records = F.coalesce(own_records, F.lit(0)).alias("stored_records")
     return counted.select("file_id", "facility", "kind", "outcome", stored_records)

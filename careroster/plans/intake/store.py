@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careroster import filesystem
 from careroster.operators import deliveries
+from careroster.operators.deliveries import FILE_KEY
+from careroster.operators.frames import broadcast_if_few
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.storage import StoredTable
-from careroster.workspace import cached, side_by_side
+from careroster.sources.storage import Part, StoredTable
+from careroster.workspace import cached, checkpointed, side_by_side
+
+# So few that what is decided about a batch's files can be broadcast to the tasks that read them.
+BATCH_FILES = 200_000
+LEDGER_PARTS = 32
 
 
 class IntakeStore:
     """A table per kind of file, a quarantine and a ledger, in `<folder>/intake`.
 
-    A batch of files writes one part to each under a label of its own, to the ledger last. Readers
-    take only parts whose label is in the ledger. A stop before that last write therefore leaves the
+    A batch of files is written to each under a name of its own, to the ledger last. Readers take
+    only the batches that the ledger names. A stop before that last write therefore leaves the
     files pending and their stored records unseen, however the next run cuts its batches.
+
+    Once the ledger has `LEDGER_PARTS` parts, they are folded into the first of a new generation.
     """
 
     def __init__(self, spark: SparkSession, folder: str, profiles: Sequence[Profile] = PROFILES):
         self.spark = spark
         self.path = f"{folder}/intake"
         self.profiles = profiles
-        self._ledger = self._table("ledger")
 
     def ledger(self) -> DataFrame:
         """One row per finished file, with its `outcome`: `loaded`, `skipped` or `rejected`."""
-        return self._ledger.read()
+        return self._ledger().read()
 
     def records(self, kind: str) -> DataFrame:
         """The loaded records of one kind."""
@@ -40,15 +49,9 @@ class IntakeStore:
         """The files and records that were set aside, each with its reason."""
         return self._committed("quarantine")
 
-    def has_batch(self, name: str) -> bool:
-        """Whether a batch of this name is finished."""
-        return any(label.rsplit(".", 1)[0] == name for label in self._ledger.labels())
-
     def pending(self, files: DataFrame) -> DataFrame:
-        """The files that are not in the ledger yet."""
-        if not self._ledger.parts():
-            return files
-        return files.join(self.ledger().select("file_id"), "file_id", "left_anti")
+        """The files that are not in the ledger yet, without their contents."""
+        return _not_among(files, self._finished())
 
     def load(
         self,
@@ -58,42 +61,110 @@ class IntakeStore:
         kinds: Sequence[str] = deliveries.KINDS,
         skip_resends: bool = False,
     ) -> None:
-        """Load a batch of pending files, parsing each once.
+        """Load those of the files that are pending, oldest first and parsing each once.
+
+        Everything is decided on names and digests, so the contents are never shuffled.
 
         Args:
-            kinds: The tables to write. Files of the other kinds must not be in the batch.
+            kinds: The tables to write. Files of the other kinds must not be among `files`.
             skip_resends: Whether to leave out a file whose content has been seen before.
         """
-        if self._ledger.parts() and files.isEmpty():
-            return
-        inspected = self._with_outcome(files, skip_resends)
-        lines = deliveries.split_lines(inspected, F.col("outcome") == "loaded").drop("header")
-        label = f"{name}.{uuid.uuid4().hex}"
-        with cached(lines):
-            outputs = {"quarantine": deliveries.quarantined(lines)}
-            for kind in kinds:
-                columns = deliveries.table_columns(kind, self.profiles)
-                outputs[kind] = deliveries.good_records(lines, kind, columns)
-            side_by_side(self.spark, lambda to: self._table(to).write(outputs[to], label), outputs)
-            receipts = deliveries.receipts(lines, "received_at", "digest", "outcome")
-            self._ledger.write(receipts, label)
-
-    def _with_outcome(self, files: DataFrame, skip_resends: bool) -> DataFrame:
+        finished = self._finished()
+        pending = checkpointed(deliveries.with_number_fault(_not_among(files, finished), finished))
+        for in_batch, count in _batches(pending):
+            if count or finished is None:
+                chosen = files.where(in_batch).drop("fault")
+                chosen = _with_notes(chosen, pending.where(in_batch).drop("received_at"), count)
+                self._store(self._with_outcome(chosen, count, skip_resends), name, kinds)
+
+    def _with_outcome(self, files: DataFrame, count: int, skip_resends: bool) -> DataFrame:
         outcome = F.when(F.col("status") != "ok", "rejected")
         if skip_resends:
-            earlier = self.ledger() if self._ledger.parts() else None
-            digests = deliveries.with_digest(files).select("file_id", "facility", "kind", "digest")
-            resends = deliveries.mark_resends(digests, earlier).drop("facility", "kind")
-            files = files.join(resends, "file_id", "left")
+            digests = deliveries.with_digest(files).select(*FILE_KEY, "digest")
+            files = _with_notes(files, deliveries.mark_resends(digests, self._finished()), count)
             outcome = outcome.when(F.isnotnull("resend_of"), "skipped")
         else:
             files = deliveries.with_digest(files)
         inspected = deliveries.inspect_files(files, self.profiles)
         return inspected.withColumn("outcome", outcome.otherwise("loaded"))
 
-    def _table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}")
+    def _store(self, inspected: DataFrame, name: str, kinds: Sequence[str]) -> None:
+        batch = f"{name}.{uuid.uuid4().hex}"
+        lines = deliveries.split_lines(inspected, F.col("outcome") == "loaded").drop("header")
+        outputs = {"quarantine": deliveries.quarantined(lines)}
+        for kind in kinds:
+            columns = deliveries.table_columns(kind, self.profiles)
+            outputs[kind] = deliveries.good_records(lines, kind, columns)
+
+        def write(target: str) -> None:
+            table = StoredTable(self.spark, f"{self.path}/{target}")
+            table.write_part(outputs[target], Part(0, batch, f"{table.path}/batch={batch}"))
+
+        with cached(lines):
+            side_by_side(self.spark, write, outputs)
+            receipts = deliveries.receipts(lines, "received_at", "digest", "outcome")
+            self._ledger_with_room().write(receipts.withColumn("batch", F.lit(batch)), batch)
+
+    def _ledger(self) -> StoredTable:
+        """The newest generation that has a finished part, or else the first."""
+        begun = filesystem.glob(self.spark, f"{self.path}/ledger/*")
+        newest_first = (StoredTable(self.spark, path) for path in reversed(begun[1:]))
+        return next((table for table in newest_first if table.parts()), self._generation(1))
+
+    def _ledger_with_room(self) -> StoredTable:
+        current = self._ledger()
+        if len(current.parts()) < LEDGER_PARTS:
+            return current
+        following = self._generation(int(current.path.rsplit("/", 1)[1]) + 1)
+        following.write(current.read(), "folded")
+        return following
+
+    def _generation(self, number: int) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/ledger/{number:06d}")
+
+    def _finished(self) -> DataFrame | None:
+        ledger = self._ledger()
+        return ledger.read(parts) if (parts := ledger.parts()) else None
 
     def _committed(self, name: str) -> DataFrame:
-        table, finished = self._table(name), set(self._ledger.labels())
-        return table.read([part for part in table.parts() if part.label in finished])
+        batches = [batch for (batch,) in self.ledger().select("batch").distinct().collect()]
+        rows = self.spark.read.parquet(f"{self.path}/{name}")
+        return rows.where(F.col("batch").isin(batches)).drop("batch")
+
+
+def _file() -> Column:
+    """What tells files apart, as one value in which a missing number equals another."""
+    return F.struct(*FILE_KEY).alias("_file")
+
+
+def _not_among(files: DataFrame, finished: DataFrame | None) -> DataFrame:
+    entries = files.select(_file(), *FILE_KEY, "received_at").dropDuplicates(["_file"])
+    if finished is not None:
+        entries = entries.join(finished.select(_file()), "_file", "left_anti")
+    return entries.drop("_file")
+
+
+def _batches(pending: DataFrame) -> Iterator[tuple[Column, int]]:
+    """Conditions that cut the files into rising ranges of numbers, each with its count of files.
+
+    They reach the scan, which so passes over the files that earlier runs have loaded.
+    """
+    number = F.col("file_id")
+    total, lowest, highest = pending.agg(F.count("*"), F.min(number), F.max(number)).first()
+    batches, is_left = math.ceil(total / BATCH_FILES), number >= F.lit(lowest)
+    if batches > 1:
+        ranks = [index / batches for index in range(1, batches)]
+        (bounds,) = pending.agg(F.percentile_approx(number, ranks, 100 * batches)).first()
+        for bound in bounds or ():
+            in_batch, is_left = is_left & (number <= bound), number > bound
+            count = pending.where(in_batch).count()
+            total -= count
+            yield in_batch, count
+    yield (is_left & (number <= F.lit(highest))) | number.isNull(), total
+
+
+def _with_notes(files: DataFrame, notes: DataFrame, count: int) -> DataFrame:
+    """The `count` files that have a row of notes, with its other columns."""
+    notes = notes.select(_file(), *(name for name in notes.columns if name not in FILE_KEY))
+    noted = files.withColumn("_file", _file()).join(broadcast_if_few(notes, count), "_file")
+    return noted.drop("_file")

@@ -13,6 +13,7 @@ from careroster.operators.schema import FLAG, WORK_COLUMNS
 from careroster.plans.intake.store import IntakeStore
 from careroster.plans.screening.inputs import check_inputs
 from careroster.plans.screening.screen import screen
+from careroster.plans.screening.verdicts import enrollable_matches
 from careroster.profiles import OFFICE_VISIT, Profile, RunSettings
 from careroster.sources.storage import StoredTable
 from careroster.sources.tables import Source, Tables, of_facilities, open_tables
@@ -38,11 +39,13 @@ def screen_delivered_files(
     folder = f"{output_folder(spark, 'delivered', output_dir)}/delivered/{profile.name}"
     loaded = open_tables(spark, source)
     store = IntakeStore(spark, folder, [profile])
-    store.load(store.pending(of_facilities(loaded["csv_files"], [profile])))
+    store.load(of_facilities(loaded["csv_files"], [profile]))
 
     tables = _with_deliveries(loaded, store, profile)
     check_inputs(tables, [profile])
-    enrolled = eligible(screen(tables[profile.roster_table], tables, profile, settings))
+    matches = enrollable_matches(tables, [profile]) if profile.diagnosis_table else None
+    roster = tables[profile.roster_table]
+    enrolled = eligible(screen(roster, tables, profile, settings, matches=matches))
 
     position = {name: F.col("row_id")[name] for name in ("file_id", "record_no")}
     shown = [*position, *profile.standard_names.values(), *_filled_work_columns(profile)]

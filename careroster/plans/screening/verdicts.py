@@ -7,13 +7,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careroster.functions.codes import sorted_set
 from careroster.functions.logic import any_of, is_true
 from careroster.functions.text import is_blank
 from careroster.layouts import PATIENT
 from careroster.operators.codes import explode_codes, with_row_codes
-from careroster.operators.flags import all_missing, eligible, fails, marker
+from careroster.operators.flags import all_missing, eligible, fails, fails_any_gate, marker
 from careroster.operators.frames import union_all
-from careroster.operators.programs import PROGRAMS, CodeLists, match_codes, match_row_codes, qualify
+from careroster.operators.programs import (
+    PROGRAMS,
+    CodeLists,
+    collect_matches,
+    mark_programs,
+    match_codes,
+    match_row_codes,
+    qualify,
+)
 from careroster.operators.schema import FLAG, ensure_columns
 from careroster.operators.skew import enrich_by_key
 from careroster.profiles import PROFILES, Profile, roster_columns
@@ -21,6 +30,7 @@ from careroster.sources.tables import (
     Tables,
     code_lists,
     code_lists_with_rules,
+    identified,
     of_facilities,
     open_together,
     roster,
@@ -44,6 +54,7 @@ def assess(
     *,
     devices: bool = False,
     all_codes: bool = False,
+    matches: DataFrame | None = None,
 ) -> DataFrame:
     """Judge every row of one or more conformed rosters by its facility's rules.
 
@@ -57,6 +68,8 @@ def assess(
     Args:
         devices: Also give `rpm_device` and `rpm_data_point`.
         all_codes: Also give the array `codes`, which holds unlisted codes too.
+        matches: The result of `enrollable_matches`, to use in place of the diagnoses. The verdicts
+            stay the same, but rejected rows may then lack their codes and programs.
     """
     with_programs = [profile for profile in rosters if profile.has_programs]
     lists = None
@@ -64,7 +77,7 @@ def assess(
         lists = code_lists_with_rules(tables, with_programs) if devices else code_lists(tables)
 
     rows = union_all(_judge_rows(frame, profile, lists) for profile, frame in rosters.items())
-    rows = _with_patient_facts(rows, list(rosters), tables, lists, all_codes)
+    rows = _with_patient_facts(rows, list(rosters), tables, lists, all_codes, matches)
 
     labels = [program.label for program in PROGRAMS]
     rows = qualify(rows) if lists else ensure_columns(rows, labels)
@@ -95,6 +108,23 @@ def enrolled(
     return eligible(verdicts(tables, profiles, devices=devices))
 
 
+def enrollable_matches(tables: Tables, profiles: Sequence[Profile]) -> DataFrame:
+    """The full code lists and device rule of each charted patient who has a row past the gates.
+
+    The diagnoses are read once for all the facilities, and no list is built for anyone else.
+    """
+    hopeful = union_all(
+        identified(roster(tables, profile))
+        .where(~fails_any_gate(profile))
+        .select(F.lit(profile.name).alias("facility"), "mrn")
+        for profile in profiles
+    )
+    codes = explode_codes(of_facilities(tables["patient_diagnoses"], profiles))
+    codes = codes.select(*PATIENT, "code").distinct().join(hopeful, PATIENT, "left_semi")
+    marked = mark_programs(codes, code_lists_with_rules(tables, profiles))
+    return collect_matches(marked, PATIENT, sorted_set("code").alias("codes"))
+
+
 def _judge_rows(rows: DataFrame, profile: Profile, lists: CodeLists | None) -> DataFrame:
     """Apply the rules that need nothing but the row itself."""
     rows = rows.withColumns(
@@ -117,6 +147,7 @@ def _with_patient_facts(
     tables: Tables,
     lists: CodeLists | None,
     all_codes: bool,
+    matches: DataFrame | None,
 ) -> DataFrame:
     """Add what holds for a patient as a whole: first row, exclusion and matched diagnoses."""
     # Spark drops a constant facility from join keys but not from windows, which costs a shuffle.
@@ -125,8 +156,11 @@ def _with_patient_facts(
 
     from_table = {}
     if charted := [profile for profile in profiles if profile.diagnosis_table]:
-        codes = explode_codes(of_facilities(tables["patient_diagnoses"], charted))
-        matches = match_codes(codes, lists, keys, all_codes=all_codes)
+        if matches is None:
+            codes = explode_codes(of_facilities(tables["patient_diagnoses"], charted))
+            matches = match_codes(codes, lists, keys, all_codes=all_codes)
+        else:
+            matches = of_facilities(matches, charted).drop(*set(PATIENT) - set(keys))
         from_table = {name: f"_{name}" for name in matches.columns if name not in keys}
         lookups.append(matches.withColumnsRenamed(from_table))
 

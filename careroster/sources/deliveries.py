@@ -5,16 +5,26 @@ An input folder holds them in one of two forms:
 * loose, as `csv_files/<facility>/<kind>/<file_id>_<name>`, where a lower number is an earlier
   delivery and the file's modification time is when it was received;
 * packed into the table `csv_files.parquet`, which spares the file system millions of small files.
+
+The executors list and read a folder of loose files themselves, through Arrow's file systems.
+Spark's own file source would keep the whole listing in one process, and pass over empty files.
 """
 
 from __future__ import annotations
 
+import math
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from careroster import filesystem
-from careroster.operators.frames import inline_table, union_all
+from careroster.operators.deliveries import with_number_fault
+from careroster.operators.frames import inline_table
+from careroster.workspace import checkpointed
 
 DELIVERIES = "csv_files"
 TASK_BYTES = 16 * 1024 * 1024
@@ -24,35 +34,66 @@ _LOOSE_PATH = r"([^/]+)/([^/]+)/(-?[0-9]+|)_?([^/]*)\z"
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the loose files in a folder. Spark passes over empty ones, so they are added."""
-    files = spark.read.format("binaryFile").load(f"{folder}/*/*")
-    if empty := filesystem.empty_files(spark, f"{folder}/*/*/[-0-9]*"):
-        rows = [{"path": path, "modified": modified} for path, modified in empty.items()]
-        listed = inline_table(spark, rows, "path string, modified bigint")
-        listed = listed.withColumn("modificationTime", F.timestamp_millis("modified"))
-        files = union_all([files, listed])
-    # Spark reckons each file as megabytes, which would give tiny tasks that write tiny files.
-    tasks = max(spark.sparkContext.defaultParallelism, filesystem.size(spark, folder) // TASK_BYTES)
-    return _as_deliveries(files).coalesce(tasks)
+    """The loose files in a folder, listed now. Only those that a job's filters keep are opened.
+
+    Beside the columns of the packed table, each has its `length` and any `fault` of its number.
+    """
+    uri = quote(filesystem.qualified(spark, folder), safe=":/@").replace("s3a://", "s3://")
+
+    def list_files(batches):
+        system, root = FileSystem.from_uri(uri)
+        for subfolder in (name for batch in batches for name in batch["folder"].to_pylist()):
+            files = [
+                {
+                    "path": f"{subfolder}/{entry.base_name}",
+                    "modified": entry.mtime_ns // 1_000_000,
+                    "length": entry.size,
+                }
+                for entry in system.get_file_info(FileSelector(f"{root}/{subfolder}"))
+                if entry.is_file and not entry.base_name.startswith((".", "_"))
+            ]
+            if files:
+                yield pa.RecordBatch.from_pylist(files)
+
+    def read_files(paths: pa.Array) -> pa.Array:
+        system, root = FileSystem.from_uri(uri)
+        contents = []
+        for path in paths.to_pylist():
+            with system.open_input_stream(f"{root}/{path}", compression=None) as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
+    subfolders = [
+        {"folder": "/".join(path.split("/")[-2:])}
+        for path in filesystem.glob(spark, f"{folder}/*/*", only_folders=True)
+    ]
+    listing = inline_table(spark, subfolders, "folder string").mapInArrow(
+        list_files, "path string, modified bigint, length bigint"
+    )
+    listing = checkpointed(listing.withColumn("modificationTime", F.timestamp_millis("modified")))
+    total = listing.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
+    files = checkpointed(with_number_fault(_described(listing)).repartition(tasks, "path"))
+    content = F.arrow_udf(read_files, "binary")("path").cast("string")
+    return files.withColumn("content", content).drop("path", "modified")
 
 
 def watch_delivery_folder(reader: DataStreamReader, folder: str) -> DataFrame:
-    """Stream the loose files that appear in a folder, but for those of length zero."""
-    return _as_deliveries(reader.format("binaryFile").schema(_BINARY_FILE).load(f"{folder}/*/*"))
+    """Stream the loose files that appear in a folder. Spark leaves out those of length zero."""
+    files = reader.format("binaryFile").schema(_BINARY_FILE).load(f"{folder}/*/*")
+    return _described(files).withColumn("content", F.col("content").cast("string")).drop("path")
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    """Describe the rows of Spark's binary file source like those of the packed table."""
+def _described(files: DataFrame) -> DataFrame:
+    """Add the columns of the packed table that a file's path and time give."""
     facility, kind, number, name = (
         F.regexp_extract("path", _LOOSE_PATH, group) for group in (1, 2, 3, 4)
     )
-    unnumbered = F.concat(F.lit("A delivered file's name must start with its number: "), "path")
-    file_id = F.when(number != "", number.cast("bigint")).otherwise(F.raise_error(unnumbered))
     return files.select(
-        file_id.alias("file_id"),
+        number.try_cast("bigint").alias("file_id"),
         facility.alias("facility"),
         kind.alias("kind"),
         name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string").alias("content"),
-    )
+        "*",
+    ).drop("modificationTime")

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careroster.operators.frames import select_columns
-from careroster.operators.ordering import number_in_blocks
+from careroster.functions import csv
+from careroster.operators.frames import broadcast_if_few
+from careroster.operators.ordering import number_rows, total_before
+from careroster.sources.storage import StoredTable
+from careroster.workspace import checkpointed, output_folder
 
 SNAPSHOT_FORMATS = ("parquet", "csv")
 
@@ -36,32 +40,91 @@ def _csv_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def read_extract(
-    spark: SparkSession, path: str, headers: Sequence[str] | None = None, *, multi_line: bool = True
+    spark: SparkSession, path: str, headers: Sequence[str] | None = None, position: str = "row_id"
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, as text columns.
+    """Load a CSV file, or a folder of files with one header, as text columns.
+
+    Even a single file with line breaks inside quotes is split among many tasks. It is read and
+    parsed once, now, into Parquet in the shared folder. Bad quoting, or a record with another
+    number of fields than the header, is an error.
 
     Args:
         headers: The expected header. A difference in names, case or order is an error.
-        multi_line: Whether quoted values may hold line breaks. Without them, Spark can split
-            one large file among many tasks.
+        position: A first column that numbers the records from 1, by file name and then place.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+    records = _join_quoted_lines(_number_by_offsets(checkpointed(lines)))
+    records = records.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != ''")
+
+    firsts = records.groupBy("file").agg(F.min(F.struct("line", "text")).alias("first"))
+    firsts = firsts.select("first.line", csv.fields(F.col("first.text")).alias("names"))
+    firsts = checkpointed(firsts)
+    found = [names for (names,) in firsts.select("names").distinct().limit(2).collect()]
+    if len(found) != 1 or (headers is not None and found[0] != list(headers)):
+        raise HeaderError(f"{path} has the headers {found}, not {headers or 'just one'}")
+
+    records = records.join(broadcast_if_few(firsts, firsts.count()), "line", "left_anti")
+    parsed = StoredTable(spark, output_folder(spark, "extract")).write(
+        _parsed(records, len(found[0])), "parsed"
+    )
+    numbered = number_rows(parsed, [], ["line"], "position")
+    return numbered.select("position", *parsed.columns[1:]).toDF(position, *_column_names(found[0]))
+
+
+def _number_by_offsets(lines: DataFrame) -> DataFrame:
+    """Turn numbers that are consecutive within each split into such that are so throughout."""
+    split = ["file", "split"]
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("line").alias("first"))
+    shift = (total_before("lines", [], split) - F.col("first")).alias("shift")
+    shifts = checkpointed(sizes.select(*split, shift))
+    shifted = lines.join(broadcast_if_few(shifts, shifts.count()), split)
+    return shifted.select("file", (F.col("line") + F.col("shift")).alias("line"), "text")
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Put each record that spans lines together again. Only the lines of such records are moved.
+
+    Its first and its last line have an odd number of quotes, and no other line has.
     """
-    extract = _csv_reader(spark).csv(path, multiLine=multi_line)
-    if headers is not None and extract.columns != list(headers):
-        raise HeaderError(f"{path} has the header {extract.columns}, not {list(headers)}")
-    return extract
-
-
-def with_load_order(extract: DataFrame, out: str = "row_id") -> DataFrame:
-    """Number the records of a file scan from 1, by file name and then by position in the file."""
-    located = extract.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_split": F.col("_metadata.file_block_start"),
-            "_record": F.monotonically_increasing_id(),
-        }
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    ends = checkpointed(lines.where(quotes % 2 == 1).select("file", "line"))
+    if ends.isEmpty():
+        return lines
+    spans = (
+        number_rows(ends, ["file"], ["line"], "end")
+        .groupBy("file", F.ceil(F.col("end") / 2))
+        .agg(F.min("line").alias("first"), F.max("line").alias("last"))
     )
-    numbered = number_in_blocks(located, [], ["_file", "_split"], ["_record"], out)
-    return select_columns(numbered, [out, *extract.columns])
+    line = F.explode(F.sequence("first", "last")).alias("line")
+    parts = checkpointed(spans.select("first", line))
+    parts = broadcast_if_few(parts, parts.count())
+    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))
+    joined = lines.join(parts, "line").groupBy("file", "first")
+    joined = joined.agg(F.array_join(in_order["text"], "\n")).toDF("file", "line", "text")
+    return lines.join(parts, "line", "left_anti").unionByName(joined)
+
+
+def _parsed(records: DataFrame, width: int) -> DataFrame:
+    """Each record's `line` and one column for each of its fields."""
+    split = records.withColumn("fields", F.explode(F.array(csv.fields(F.col("text")))))
+    is_sound = csv.is_valid_csv(F.col("text")) & (F.size("fields") == width)
+    complaint = F.concat("file", F.lit(f" has a record with bad quoting or without {width} fields"))
+    line = F.when(is_sound, F.col("line")).otherwise(F.raise_error(complaint)).alias("line")
+    return split.select(line, *(F.get("fields", at).alias(f"field{at}") for at in range(width)))
+
+
+def _column_names(header: Sequence[str | None]) -> list[str]:
+    """The header's names, with their place added to those that are missing or doubled."""
+    uses = Counter((name or "").lower() for name in header)
+    return [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}"
+        for place, name in enumerate(header)
+    ]
 
 
 def write_snapshot(roster: DataFrame, path: str, file_format: str) -> None:

@@ -17,7 +17,7 @@ from careroster.operators.programs import CodeLists, complete_rules, with_earlie
 from careroster.operators.schema import conform_headers, ensure_columns
 from careroster.profiles import PROFILES, Profile, roster_columns
 from careroster.sources.deliveries import DELIVERIES, read_delivery_folder
-from careroster.sources.extracts import read_extract, with_load_order
+from careroster.sources.extracts import read_extract
 from careroster.workspace import side_by_side
 
 # Tables by name: an `InputFolder`, or a dict of DataFrames from any other source.
@@ -26,6 +26,7 @@ Tables = Mapping[str, DataFrame]
 # What a job reads: the path of an input folder, or the tables themselves.
 Source = str | PathLike | Tables
 
+_POSITION = "_load_position"
 _COLUMN_TYPES = {"row_id": "bigint", "loaded_at": "timestamp_ntz", "noted_at": "timestamp_ntz"}
 
 
@@ -53,14 +54,18 @@ class InputFolder(Tables):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def has_loose_files(self) -> bool:
+        """Whether the deliveries lie in a folder, and not packed into a table."""
+        return filesystem.exists(self.spark, f"{self.path}/{DELIVERIES}")
+
     def _open(self, name: str) -> DataFrame:
         stem = f"{self.path}/{name}"
-        if name == DELIVERIES and filesystem.exists(self.spark, stem):
+        if name == DELIVERIES and self.has_loose_files():
             return read_delivery_folder(self.spark, stem)
         if filesystem.exists(self.spark, f"{stem}.parquet"):
             return self.spark.read.parquet(f"{stem}.parquet")
         if filesystem.exists(self.spark, f"{stem}.csv"):
-            return _as_table(name, read_extract(self.spark, f"{stem}.csv"))
+            return _as_table(name, read_extract(self.spark, f"{stem}.csv", position=_POSITION))
         raise KeyError(f"{self.path} has no table {name}")
 
 
@@ -68,7 +73,8 @@ def _as_table(name: str, extract: DataFrame) -> DataFrame:
     """Give a CSV extract the column names and types that a loaded table has."""
     is_ordered = name.startswith("roster_") or name in ("device_rules", "providers")
     if is_ordered and "row_id" not in extract.columns:
-        extract = with_load_order(extract)
+        extract = extract.withColumnRenamed(_POSITION, "row_id")
+    extract = extract.drop(_POSITION)
     table = extract.toDF(*map(table_column, extract.columns))
     typed = [column for column in table.columns if column in _COLUMN_TYPES]
     return table.withColumns(

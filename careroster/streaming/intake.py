@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from careroster.plans.intake.store import IntakeStore
 from careroster.profiles import PROFILES, Profile
-from careroster.sources.tables import Source
+from careroster.sources.deliveries import DELIVERIES
+from careroster.sources.tables import InputFolder, Source
 from careroster.streaming.runner import Pace, open_feeds, run_stream
 from careroster.workspace import output_folder
 
@@ -22,15 +24,24 @@ def stream_file_intake(
     profiles: Sequence[Profile] = PROFILES,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Load each arriving file into its table or the quarantine, and count the daily intake."""
+    """Load each arriving file into its table or the quarantine, and count the daily intake.
+
+    A stream does not see the empty files of a watched folder. They are entered from a listing
+    once a minute while the stream runs, and when it ends.
+    """
     folder = f"{output_folder(spark, 'streams', output_dir)}/file_intake"
-    store = IntakeStore(spark, folder, profiles)
+    store, feeds = IntakeStore(spark, folder, profiles), open_feeds(spark, source, pace)
+    writing = threading.Lock()
 
-    def load_once(files: DataFrame, name: str) -> None:
-        if not store.has_batch(name):
+    def load(files: DataFrame, name: str) -> None:
+        with writing:
             store.load(files, name)
 
-    run_stream(open_feeds(spark, source, pace)["csv_files"], folder, load_once, pace)
+    def load_empty_files() -> None:
+        if isinstance(feeds, InputFolder) and feeds.has_loose_files():
+            load(InputFolder(spark, feeds.path)[DELIVERIES].where(F.col("length") == 0), "empty")
+
+    run_stream(feeds[DELIVERIES], folder, load, pace, now_and_then=load_empty_files)
     return daily_intake(store.ledger())
 
 

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careroster import filesystem
 from careroster.sources.deliveries import DELIVERIES, watch_delivery_folder
 from careroster.sources.storage import KeyedTable
 from careroster.sources.tables import InputFolder, Source, Tables
 
+CHORE_SECONDS = 60
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,7 +50,7 @@ class InputFeeds(InputFolder):
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # By default, Spark ignores a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
-        if name == DELIVERIES and filesystem.exists(self.spark, f"{self.path}/{name}"):
+        if name == DELIVERIES and self.has_loose_files():
             return watch_delivery_folder(reader, f"{self.path}/{name}")
         schema = self.spark.read.parquet(f"{self.path}/{name}.parquet").schema
         # Written as a pattern, the path may name a single file as well as a folder.
@@ -62,12 +63,17 @@ def open_feeds(spark: SparkSession, source: Source, pace: Pace) -> Tables:
 
 
 def run_stream(
-    stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, str], object], pace: Pace
+    stream: DataFrame,
+    folder: str,
+    store_batch: Callable[[DataFrame, str], object],
+    pace: Pace,
+    now_and_then: Callable[[], object] = lambda: None,
 ) -> None:
     """Pass each batch of new or changed rows to `store_batch`, with a name that is its own.
 
     Progress is kept in `<folder>/checkpoint`. After a stop, the unfinished batch comes again with
-    the same name and rows, so storing it twice must do no harm.
+    the same name and rows, so storing it twice must do no harm. `now_and_then` is called every
+    `CHORE_SECONDS` while the stream runs, and once it has ended.
     """
     writer = (
         stream.writeStream.outputMode("update")
@@ -81,9 +87,11 @@ def run_stream(
     with _STARTING, _state_on_disk(stream.sparkSession):
         query = writer.start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(CHORE_SECONDS):
+            now_and_then()
     finally:
         query.stop()
+    now_and_then()
 
 
 def keep_current(

@@ -155,6 +155,33 @@ def plan_of(frame: DataFrame) -> str:
     return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def nodes(plan: str, kind: str, mentioning: str = "") -> list[str]:
+    """The descriptions of a plan's operators of one kind."""
+    described = plan.split("\n\n")
+    return [
+        node for node in described if re.match(rf"\s*\(\d+\) {kind}\b", node) and mentioning in node
+    ]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession):
+    """Gather the plan of everything that the block stores or checkpoints."""
+    plans, frame_type = [], type(spark.range(0))
+    write_part, checkpoint = StoredTable.write_part, frame_type.checkpoint
+
+    def record_write(table, rows, *options):
+        plans.append(plan_of(rows))
+        return write_part(table, rows, *options)
+
+    def record_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with patch.object(StoredTable, "write_part", record_write):
+        with patch.object(frame_type, "checkpoint", record_checkpoint):
+            yield plans
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     """Change settings of the session for a block."""

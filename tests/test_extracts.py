@@ -5,15 +5,18 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
+from careroster.layouts import table_column
+from careroster.plans.screening.facilities import screen_payer_only
 from careroster.plans.screening.snapshots import snapshot_processed_roster
+from careroster.profiles import PAYER_ONLY
 from careroster.sources.extracts import (
     HeaderError,
     read_extract,
     read_snapshot,
-    with_load_order,
     write_snapshot,
 )
-from tests.support import bag, session_settings
+from careroster.sources.tables import InputFolder
+from tests.support import add_rows, bag, csv_text, export_row, session_settings
 
 VALUES = st.none() | st.text('a0 ,"\\\t\r\n#\0é😀\N{BYTE ORDER MARK}\N{LINE SEPARATOR}', max_size=6)
 
@@ -53,7 +56,7 @@ def test_an_extract_is_all_text_and_keeps_null_apart_from_empty(spark, tmp_path)
     path = tmp_path / "export.csv"
     path.write_bytes('MRN,Code\r\n007,\r\n 8 ,""\r\n\r\n"9","a,""b""\nc\\"\r\n'.encode("utf-8-sig"))
     extract = read_extract(spark, str(path), ["MRN", "Code"])
-    assert extract.collect() == [("007", None), (" 8 ", ""), ("9", 'a,"b"\nc\\')]
+    assert extract.collect() == [(1, "007", None), (2, " 8 ", ""), (3, "9", 'a,"b"\nc\\')]
     with pytest.raises(HeaderError):
         read_extract(spark, str(path), ["mrn", "Code"])
 
@@ -62,6 +65,34 @@ def test_load_order_runs_through_files_and_their_splits(spark, tmp_path):
     for name, numbers in {"b.csv": range(3001, 3500), "a.csv": range(1, 3001)}.items():
         (tmp_path / name).write_text("\n".join(["MRN", *map(str, numbers)]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        extract = read_extract(spark, str(tmp_path), multi_line=False)
-        assert extract.rdd.getNumPartitions() > 5
-        assert sorted(with_load_order(extract).collect()) == [(n, str(n)) for n in range(1, 3500)]
+        extract = read_extract(spark, str(tmp_path))
+    assert len(extract.inputFiles()) > 5
+    assert sorted(extract.collect()) == [(n, str(n)) for n in range(1, 3500)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_export_with_quoted_line_breaks_is_screened_from_many_splits(spark, tmp_path, line_end):
+    notes = [None, "", "plain", "two\nlines", '\r\n\n"a,b"\n""\n', "long\n" * 1500, "end\r"]
+    rows = [
+        export_row(PAYER_ONLY, n, mrn=str(n % 150), secondary_insurance="A", city=notes[n % 7])
+        for n in range(1, 200)
+    ]
+    records = [[row.get(table_column(name)) for name in PAYER_ONLY.layout] for row in rows]
+    export = tmp_path / "roster_payer_only.csv"
+    export.write_bytes(csv_text([PAYER_ONLY.layout, *records], line_end).encode())
+    for table in ("exclusions", "providers"):
+        add_rows(tmp_path, table, [])
+
+    tables = InputFolder(spark, tmp_path)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert len(tables["roster_payer_only"].inputFiles()) > 5
+    export.write_text("not read again")
+    enrolled = screen_payer_only(spark, tables).select("row_id", "city")
+    assert sorted(enrolled.collect()) == [(n, notes[n % 7]) for n in range(1, 151)]
+
+
+@pytest.mark.parametrize("records", ['1,"open\n2,b', '1,5" tall\n2,6" tall', "1", "1,2,3"])
+def test_a_damaged_extract_is_an_error(spark, tmp_path, records):
+    (tmp_path / "export.csv").write_text(f"MRN,Note\n{records}\n")
+    with pytest.raises(Exception, match="export.csv has a record with bad quoting or without 2"):
+        read_extract(spark, str(tmp_path))

@@ -1,16 +1,29 @@
 """Deliveries as loose CSV files in a folder, and what is set aside."""
 
+import re
 import shutil
 
 import pytest
 
 from careroster.catalog import jobs
 from careroster.operators.schema import WORK_COLUMNS
+from careroster.plans.intake import store as intake_store
 from careroster.plans.intake.conform import conform_rosters
+from careroster.plans.intake.imports import resume_file_import
 from careroster.plans.intake.store import IntakeStore
 from careroster.sources.storage import StoredTable
 from careroster.sources.tables import InputFolder
-from tests.support import assert_matches_sql, bag, deliver, duck, view_rows
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    deliver,
+    duck,
+    finished_parts,
+    nodes,
+    recorded_plans,
+    session_settings,
+    view_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -83,10 +96,53 @@ def test_the_roster_import_accounts_for_every_file_and_record(spark, awkward_dir
     assert bag(quarantine.select("file_id", "reason")) == bag(expected)
 
 
-def test_a_file_without_a_number_is_an_error(spark, tmp_path):
-    deliver(tmp_path, "office_visit", "exclusions", "latest", b"MRN\n1")
-    with pytest.raises(Exception, match="must start with its number"):
-        InputFolder(spark, tmp_path)["csv_files"].collect()
+def test_a_missing_or_repeated_number_is_quarantined_once(spark, tmp_path):
+    def run():
+        ledger = resume_file_import(spark, str(tmp_path), output_dir=output, sittings=1)
+        return bag(ledger.select("file_id", "facility", "outcome", "stored_records"))
+
+    output = str(tmp_path / "out")
+    deliver(tmp_path, "payer_only", "exclusions", 1, b"MRN\n1")
+    deliver(tmp_path, "office_visit", "exclusions", "latest", b"MRN\n2")
+    first = [(1, "payer_only", "loaded", 1), (None, "office_visit", "rejected", 0)]
+    assert run() == bag(first)
+
+    deliver(tmp_path, "named_site", "exclusions", 1, b"MRN\n3")
+    deliver(tmp_path, "named_site", "exclusions", 2, b"MRN\n3")
+    deliver(tmp_path, "wide_codes", "exclusions", 2, b"MRN\n4")
+    clashes = [(1, "named_site", "rejected", 0), (2, "wide_codes", "rejected", 0)]
+    assert run() == bag([*first, *clashes, (2, "named_site", "loaded", 1)])
+    assert bag(IntakeStore(spark, output).quarantine().select("reason", "content")) == bag(
+        [("no_number", "MRN\n2"), ("repeated_number", "MRN\n3"), ("repeated_number", "MRN\n4")]
+    )
+
+
+def test_small_batches_shuffle_no_contents_and_fold_the_ledger(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(intake_store, "BATCH_FILES", 15)
+    monkeypatch.setattr(intake_store, "LEDGER_PARTS", 2)
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcasts), recorded_plans(spark) as plans:
+        ledger = resume_file_import(spark, awkward_dir, output_dir=str(tmp_path))
+    assert_matches_sql(ledger, "resume_file_import", awkward_dir)
+    shuffles = [node for plan in plans for node in nodes(plan, "Exchange")]
+    assert shuffles and not any(re.search(r"\b(content|text|fields)#", node) for node in shuffles)
+
+    read = IntakeStore(spark, str(tmp_path)).ledger().inputFiles()
+    live = {file.rsplit("/", 1)[0] for file in read}
+    assert len(live) <= 2 < len(finished_parts(tmp_path / "intake/ledger"))
+
+
+def test_a_loose_file_that_is_in_the_ledger_is_not_opened_again(spark, tmp_path):
+    store = IntakeStore(spark, str(tmp_path / "out"))
+    deliver(tmp_path, "payer_only", "exclusions", 1, b"MRN\n1")
+    store.load(InputFolder(spark, tmp_path)["csv_files"])
+    deliver(tmp_path, "payer_only", "exclusions", 2, b"MRN\n2")
+    listed = InputFolder(spark, tmp_path)["csv_files"]
+    (tmp_path / "csv_files/payer_only/exclusions/1_export.csv").unlink()
+    store.load(listed, skip_resends=True)
+    assert sorted(row.mrn for row in store.records("exclusions").collect()) == ["1", "2"]
 
 
 def test_conformed_rosters_are_stored_by_facility_with_all_work_columns(
