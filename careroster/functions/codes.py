@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from careroster.functions.text import empty_to_null
 
 CATEGORY_LENGTH = 3
+LIST_SEPARATOR = ", "
 
 
 def split_codes(cell: Column | str, keep_empty: bool = False) -> Column:
@@ -38,7 +39,12 @@ def code_count(codes: Column | str) -> Column:
 
 def code_text(codes: Column | str) -> Column:
     """An array of codes as people read it, such as `E11.9, I10`; null if it is empty."""
-    return F.when(F.array_size(codes) > 0, F.array_join(codes, ", "))
+    return F.when(F.array_size(codes) > 0, F.array_join(codes, LIST_SEPARATOR))
+
+
+def code_text_length(code: Column) -> Column:
+    """Aggregate the length that `code_text` would have for a group's non-null codes."""
+    return F.sum(F.length(code) + len(LIST_SEPARATOR)) - len(LIST_SEPARATOR)
 
 
 def category(code: Column | str) -> Column:

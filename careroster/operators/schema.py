@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,13 +53,16 @@ def add_work_columns(roster: DataFrame) -> DataFrame:
 
 
 def audit_lengths(
-    frame: DataFrame, keys: Sequence[str], widths: Mapping[str, Column | int]
+    frame: DataFrame,
+    keys: Sequence[str],
+    widths: Mapping[str, Column | int],
+    length_of: Callable[[str], Column] = F.length,
 ) -> DataFrame:
     """One row for each value that has more code points than its column's width."""
     measured = [
         F.struct(
             F.lit(column).alias("column_name"),
-            F.length(column).cast("bigint").alias("value_length"),
+            length_of(column).cast("bigint").alias("value_length"),
             F.lit(width).alias("width"),
         )
         for column, width in widths.items()

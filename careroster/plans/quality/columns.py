@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careroster.functions.codes import code_text
+from careroster.functions.codes import code_text, code_text_length
 from careroster.functions.text import is_filled, is_spaces
 from careroster.layouts import PATIENT
 from careroster.operators.codes import explode_codes, with_row_codes
 from careroster.operators.frames import inline_table, named, union_all
-from careroster.operators.programs import match_codes, match_row_codes
+from careroster.operators.programs import PROGRAMS, mark_programs, match_row_codes
 from careroster.operators.schema import audit_lengths
 from careroster.operators.skew import enrich_by_key
 from careroster.plans.screening.screen import CODE_LIST_COLUMNS, with_provider
@@ -97,16 +97,20 @@ def _audit_row_values(tables: Tables, profile: Profile) -> DataFrame:
 
 
 def _audit_patient_lists(tables: Tables, profiles: Sequence[Profile]) -> DataFrame:
-    """Measure each patient's lists once, and repeat only the findings on their rows."""
+    """Add up the lengths of each patient's lists, and repeat only the findings on their rows."""
     codes = explode_codes(of_facilities(tables["patient_diagnoses"], profiles))
-    lists = _with_list_texts(match_codes(codes, code_lists(tables), PATIENT, all_codes=True))
+    marked = mark_programs(codes.select(*PATIENT, "code").distinct(), code_lists(tables))
+    code = F.col("code")
+    listed = {"codes": code} | {each.codes: F.when(F.col(each.marker), code) for each in PROGRAMS}
+    lengths = marked.groupBy(*PATIENT).agg(
+        *(code_text_length(listed[codes]).alias(name) for name, codes in CODE_LIST_COLUMNS.items())
+    )
     widths = dict.fromkeys(CODE_LIST_COLUMNS, TEXT_WIDTH)
     widths["combined_diagnoses"] = by_facility(profiles, lambda each: F.lit(each.code_list_width))
 
     rows = rosters(tables, profiles).select("facility", "row_id", "mrn")
-    found = enrich_by_key(
-        rows, PATIENT, ["row_id"], lookups=[audit_lengths(lists, PATIENT, widths)]
-    )
+    too_long = audit_lengths(lengths, PATIENT, widths, length_of=F.col)
+    found = enrich_by_key(rows, PATIENT, ["row_id"], lookups=[too_long])
     return found.dropna(subset="column_name").drop("mrn")
 
 

@@ -15,10 +15,11 @@ from careroster.operators.frames import select_columns
 from careroster.operators.schema import FLAG, WORK_COLUMNS, ensure_columns
 from careroster.plans.screening.inputs import check_inputs
 from careroster.plans.screening.screen import screen
+from careroster.plans.screening.verdicts import enrollable_matches
 from careroster.profiles import PROFILES, Profile, RunSettings
 from careroster.sources.storage import StoredTable
 from careroster.sources.tables import Source, open_tables
-from careroster.workspace import output_folder, side_by_side
+from careroster.workspace import checkpointed, output_folder, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -74,19 +75,25 @@ def screen_all_facilities(
     """Screen every facility by its profile and publish one enrollment table.
 
     Nothing is written unless all inputs are there. Facilities that are already published for the
-    run date are skipped, so a stopped run resumes; `republish` replaces them instead.
+    run date are skipped, so a stopped run resumes; `republish` replaces them instead. The diagnoses
+    are read once for all the facilities that are due.
     """
     tables = open_tables(spark, source)
     check_inputs(tables, profiles)
     table = EnrollmentTable(spark, output_folder(spark, "screen_all_facilities", output_dir))
 
-    def publish(profile: Profile) -> None:
-        if table.is_published(profile.name, settings) and not republish:
-            logger.info("%s is already published for %s", profile.name, settings.run_date)
-            return
-        processed = screen(tables[profile.roster_table], tables, profile, settings)
+    due = [each for each in profiles if republish or not table.is_published(each.name, settings)]
+    logger.info("%d of %d facilities are due for %s", len(due), len(profiles), settings.run_date)
+
+    def publish(profile: Profile, matches: DataFrame | None) -> None:
+        processed = screen(tables[profile.roster_table], tables, profile, settings, matches=matches)
         table.publish(profile.name, eligible(processed), settings)
         logger.info("Published %s for %s", profile.name, settings.run_date)
 
-    side_by_side(spark, publish, profiles)
+    def publish_all(charted: bool) -> None:
+        group = [profile for profile in due if profile.diagnosis_table == charted]
+        matches = checkpointed(enrollable_matches(tables, group)) if charted and group else None
+        side_by_side(spark, lambda profile: publish(profile, matches), group)
+
+    side_by_side(spark, publish_all, [True, False])
     return table.read()

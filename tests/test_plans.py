@@ -1,11 +1,9 @@
 """The plans are those that large inputs need."""
 
-import re
-
 import pytest
 
 from careroster.catalog import jobs
-from tests.support import plan_of, session_settings
+from tests.support import nodes, plan_of, recorded_plans, session_settings
 
 JOBS = jobs()
 
@@ -17,13 +15,6 @@ def plan(spark, sample_dir):
         yield lambda name: plan_of(JOBS[name](spark, sample_dir))
 
 
-def nodes(plan: str, kind: str, mentioning: str = "") -> list[str]:
-    described = plan.split("\n\n")
-    return [
-        node for node in described if re.match(rf"\s*\(\d+\) {kind}\b", node) and mentioning in node
-    ]
-
-
 def test_the_screen_reads_only_its_facilitys_diagnoses_and_three_columns(plan):
     (scan,) = nodes(plan("eligible_roster"), "Scan", "patient_diagnoses")
     assert "EqualTo(facility,office_visit)" in scan
@@ -46,6 +37,16 @@ def test_a_report_on_all_facilities_reads_each_large_table_once_and_no_contacts(
     assert "phone" not in text
 
 
+def test_publishing_all_facilities_reads_the_diagnoses_once(spark, plan):
+    with recorded_plans(spark) as plans:
+        plan("screen_all_facilities")
+    assert sum(len(nodes(each, "Scan", "patient_diagnoses")) for each in plans) == 1
+
+
+def test_list_lengths_are_added_up_without_building_the_lists(plan):
+    assert "collect_" not in plan("length_audit")
+
+
 def test_only_the_code_lists_are_broadcast(plan):
     assert nodes(plan("eligible_roster"), "BroadcastExchange", "code#")
     assert nodes(plan("eligible_roster"), "BroadcastExchange", "mrn#") == []
