@@ -11,6 +11,7 @@ from careroster.functions.codes import code_count, split_codes
 from careroster.functions.dates import hours_between
 from careroster.functions.logic import any_of, is_true
 from careroster.layouts import PATIENT
+from careroster.operators.frames import union_all
 from careroster.operators.programs import PROGRAMS, match_codes, only_listed, qualify
 from careroster.sources.tables import (
     Source,
@@ -50,27 +51,25 @@ def stream_diagnosis_volume(
 ) -> DataFrame:
     """Count the rows, distinct entries, repeats and late entries of each facility and charting day.
 
-    The stream keeps each entry's number of rows and earliest load time, so a timely row that comes
-    after a late copy puts the entry right. The days are counted from that table.
+    The stream remembers which entries it has seen at all, and which it has seen in time. Only a
+    first sighting adds to a day's counts, so a timely row that comes after a late copy puts the
+    entry right. Each batch stores just the days that it changed.
     """
-    folder = f"{output_folder(spark, 'streams', output_dir)}/diagnosis_volume"
+    folder = f"{output_folder(spark, 'streams', output_dir)}/daily_diagnosis_volume"
     rows = open_feeds(spark, source, pace)["patient_diagnoses"].dropna(subset="noted_at")
-    key = [*PATIENT, "code", "noted_at"]
-    entries = rows.groupBy(*key).agg(
-        F.count("*").alias("rows"), F.min("loaded_at").alias("loaded_at")
-    )
-    return daily_volume(keep_current(entries, folder, key, pace), late_after_hours)
-
-
-def daily_volume(entries: DataFrame, late_after_hours: int) -> DataFrame:
-    """Sum the distinct entries by facility and charting day."""
     is_late = hours_between("noted_at", "loaded_at") > late_after_hours
-    return entries.groupBy("facility", F.to_date("noted_at").alias("noted_on")).agg(
-        F.sum("rows").alias("row_count"),
-        F.count("*").alias("entries"),
-        F.sum(F.col("rows") - 1).alias("repeats"),
-        F.count_if(is_late).alias("late_entries"),
+    seen = F.when(is_late, F.lit(["at_all"])).otherwise(F.lit(["at_all", "in_time"]))
+    sightings = rows.select(*PATIENT, "code", "noted_at", F.explode(seen).alias("seen"))
+    events = union_all([sightings.dropDuplicates(), rows.select("facility", "noted_at")])
+
+    row_count, entries = F.count_if(F.isnull("seen")), F.count_if(F.col("seen") == "at_all")
+    days = events.groupBy("facility", F.to_date("noted_at").alias("noted_on")).agg(
+        row_count.alias("row_count"),
+        entries.alias("entries"),
+        (row_count - entries).alias("repeats"),
+        (entries - F.count_if(F.col("seen") == "in_time")).alias("late_entries"),
     )
+    return keep_current(days, folder, ["facility", "noted_on"], pace)
 
 
 def stream_care_episodes(

@@ -15,7 +15,7 @@ from careroster.functions.dates import strict_date
 from careroster.functions.logic import is_true
 from careroster.layouts import PATIENT
 from careroster.operators.flags import fails_any_gate, flag_where, marker
-from careroster.operators.frames import earliest_per_key, union_all
+from careroster.operators.frames import broadcast_if_few, earliest_per_key, union_all
 from careroster.operators.schema import FLAG
 from careroster.plans.screening.screen import clean_contacts
 from careroster.profiles import OFFICE_VISIT, PAYER_ONLY, PROFILES, Profile, RunSettings
@@ -28,7 +28,7 @@ from careroster.sources.tables import (
     rosters,
 )
 from careroster.streaming.runner import Pace, keep_current, open_feeds
-from careroster.workspace import output_folder
+from careroster.workspace import checkpointed, output_folder
 
 _LISTED = ("mrn", "row_id", "primary_insurance", "secondary_insurance", "home_phone", "email")
 
@@ -53,9 +53,11 @@ def stream_payer_screening(
     firsts = earliest_per_key(judged.select(*_LISTED, FLAG), ["mrn"])
 
     exclusions = of_facilities(open_tables(spark, source)["exclusions"], [profile])
+    excluded = checkpointed(marker(exclusions, ["mrn"], "excluded"))
+    excluded = broadcast_if_few(excluded, excluded.count())
 
     def flag_excluded(changed: DataFrame) -> DataFrame:
-        marked = changed.join(marker(exclusions, ["mrn"], "excluded"), "mrn", "left")
+        marked = changed.join(excluded, "mrn", "left")
         return flag_where(marked, F.col("excluded")).drop("excluded")
 
     return keep_current(firsts, folder, ["mrn"], pace, finish=flag_excluded, remove_if=FLAG)

@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -10,7 +11,9 @@ from careroster.catalog import jobs
 from careroster.operators.deliveries import KINDS
 from careroster.plans.intake.store import IntakeStore
 from careroster.profiles import PAYER_ONLY
+from careroster.sources.storage import KeyedTable
 from careroster.sources.tables import InputFolder
+from careroster.streaming.diagnoses import stream_care_episodes, stream_diagnosis_volume
 from careroster.streaming.intake import stream_file_intake
 from careroster.streaming.rosters import stream_payer_screening
 from careroster.streaming.runner import InputFeeds, Pace
@@ -101,6 +104,59 @@ def test_a_watched_folder_loads_each_csv_file_once(spark, tmp_path):
     }
 
 
+def test_a_watched_folder_may_be_empty_and_may_get_empty_files(spark, tmp_path):
+    def days():
+        intake = stream_file_intake(spark, str(tmp_path), output_dir=str(tmp_path / "output"))
+        return intake.select("files", "rejected_files", "good_records").collect()
+
+    (tmp_path / "csv_files").mkdir()
+    assert days() == []
+    deliver(tmp_path, "payer_only", "exclusions", 1, b"MRN\n001\n")
+    deliver(tmp_path, "payer_only", "exclusions", 2, b"")
+    assert days() == days() == [(2, 1, 1)]
+    quarantine = IntakeStore(spark, f"{tmp_path}/output/file_intake").quarantine()
+    assert quarantine.select("file_id", "reason").collect() == [(2, "empty")]
+
+
+def entry(noted_at, hours_to_load=1, mrn="1", code="I10"):
+    loaded_at = noted_at + timedelta(hours=hours_to_load)
+    return dict(facility="a", mrn=mrn, code=code, noted_at=noted_at, loaded_at=loaded_at)
+
+
+def test_the_stored_days_are_current_after_every_batch(spark, tmp_path):
+    def run():
+        stream_diagnosis_volume(spark, str(tmp_path), output_dir=str(tmp_path / "output"))
+
+    def stored():
+        path = f"{tmp_path}/output/daily_diagnosis_volume/table"
+        days = KeyedTable(spark, path, ["facility", "noted_on"]).read().collect()
+        return {row.noted_on.day: row[2:] for row in days}
+
+    first, second = datetime(2023, 5, 1, 23), datetime(2023, 5, 2)
+    arrivals = [entry(first, 168), entry(first, 168.001, mrn=None), entry(second, 200)]
+    add_rows(tmp_path, "patient_diagnoses", arrivals)
+    with stopped_at("batch-0", after_write=True):
+        run()
+    assert stored() == {1: (2, 2, 0, 1), 2: (1, 1, 0, 1)}
+
+    add_rows(tmp_path, "patient_diagnoses", [entry(first, 2, mrn=None), entry(first, 500)])
+    run()
+    assert stored() == {1: (4, 2, 2, 0), 2: (1, 1, 0, 1)}
+
+
+def test_an_episode_ends_only_after_more_than_720_quiet_hours(spark, tmp_path):
+    times = [datetime(2023, 1, 1, 8), datetime(2023, 1, 31, 8), datetime(2023, 3, 2, 8, 0, 1)]
+    folder = write_tables(
+        tmp_path,
+        patient_diagnoses=[*map(entry, times), entry(times[0], code="I10, E11.9,Z00")],
+        ccm_codes=[{"diagnoses": "I10"}, {"diagnoses": "E11.9"}],
+    )
+    assert sorted(row[2:] for row in stream_care_episodes(spark, folder).collect()) == [
+        (date(2023, 1, 1), date(2023, 1, 31), 3, 2),
+        (date(2023, 3, 2), date(2023, 3, 2), 1, 1),
+    ]
+
+
 def test_a_polling_stream_runs_until_it_is_stopped(spark, tmp_path):
     def arrive(row_id):
         row = export_row(PAYER_ONLY, row_id, mrn=str(row_id), secondary_insurance="A")
