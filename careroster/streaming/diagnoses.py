@@ -13,6 +13,7 @@ from careroster.functions.logic import any_of, is_true
 from careroster.layouts import PATIENT
 from careroster.operators.frames import union_all
 from careroster.operators.programs import PROGRAMS, match_codes, only_listed, qualify
+from careroster.sources.storage import KeyedTable
 from careroster.sources.tables import (
     Source,
     ccm_list,
@@ -21,7 +22,7 @@ from careroster.sources.tables import (
     open_tables,
     patient_codes,
 )
-from careroster.streaming.runner import Pace, keep_current, open_feeds
+from careroster.streaming.runner import Pace, keep_current, open_feeds, run_stream
 from careroster.workspace import output_folder
 
 
@@ -83,8 +84,8 @@ def stream_care_episodes(
     """Group each patient's chronic diagnoses into episodes that end after a quiet spell.
 
     The stream cuts time into periods of `quiet_days` and keeps a summary of each: a period is too
-    short for a break, and a late row changes only its own. Episodes are read off the summaries, so
-    a late row joins two episodes without anything having to be taken back.
+    short for a break, and a late row changes only its own. Each batch then replaces the stored
+    episodes of just the patients whose summaries it changed, so a late row may join two episodes.
     """
     folder = f"{output_folder(spark, 'streams', output_dir)}/care_episodes"
     rows = open_feeds(spark, source, pace)["patient_diagnoses"].dropna(subset="noted_at")
@@ -102,7 +103,17 @@ def stream_care_episodes(
     key = [*PATIENT, "period", "cell"]
     chronic = only_listed(codes, ccm_list(open_tables(spark, source)))
     summaries = _summarize(chronic, key, (F.count("*") / mentions_per_row).cast("bigint"))
-    return episodes(keep_current(summaries, folder, key, pace), quiet_days)
+    periods = KeyedTable(spark, f"{folder}/periods", key)
+    patients = KeyedTable(spark, f"{folder}/table", PATIENT)
+
+    def store(batch: DataFrame, name: str) -> None:
+        changed = periods.upsert(batch, name).select(*PATIENT)
+        found = episodes(periods.read().join(changed, PATIENT, "left_semi"), quiet_days)
+        own = F.collect_list(F.struct(*found.drop(*PATIENT).columns)).alias("episodes")
+        patients.upsert(found.groupBy(*PATIENT).agg(own), name)
+
+    run_stream(summaries, folder, store, pace)
+    return patients.read().select(*PATIENT, F.inline("episodes"))
 
 
 def episodes(summaries: DataFrame, quiet_days: int) -> DataFrame:
