@@ -32,6 +32,7 @@ EXAMPLES_PER_CENTROID = 20
 REJECTION_SLACK = 0.9
 
 _FEATURES = 2**FEATURE_BITS
+_LETTERS_AT_ONCE = 50_000
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _CENTROID = "lang string, centroid array<float>, limit array<double>"
 _PREDICTION = "lang_pred string, score double, margin double, rejected boolean"
@@ -141,13 +142,23 @@ def _gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     points = points[(points != ord(" ")) | starts_run(points)]
     if len(points) == 1:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if len(points) > _LETTERS_AT_ONCE:
+        starts = range(0, len(points), _LETTERS_AT_ONCE)
+        counts = sum(np.bincount(_grams(points[start:]), minlength=_FEATURES) for start in starts)
+        return np.flatnonzero(counts), counts[counts > 0]
+    features = np.sort(_grams(points))
+    edges = np.flatnonzero(np.append(starts_run(features), True))
+    return features[edges[:-1]].astype(np.int64), edges[1:] - edges[:-1]
+
+
+def _grams(points: np.ndarray) -> np.ndarray:
+    """The features of the n-grams that start within the first `_LETTERS_AT_ONCE` code points."""
+    points = points[: _LETTERS_AT_ONCE + LONGEST_GRAM]
     grams = [points * _GRAM_MULTIPLIER]
     for before in range(1, LONGEST_GRAM):
         shorter = grams[-1][:-1]
         grams.append((shorter ^ (shorter >> 15) ^ points[before:]) * _GRAM_MULTIPLIER)
-    features = np.sort(np.concatenate(grams) >> (32 - FEATURE_BITS))
-    edges = np.flatnonzero(np.append(starts_run(features), True))
-    return features[edges[:-1]].astype(np.int64), edges[1:] - edges[:-1]
+    return np.concatenate([each[:_LETTERS_AT_ONCE] for each in grams]) >> (32 - FEATURE_BITS)
 
 
 def _all_features(texts: pa.Array) -> np.ndarray:
