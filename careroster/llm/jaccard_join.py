@@ -132,7 +132,9 @@ def _prepare(
 
     shingles = over_texts(spark, partial(text_shingles, width=words), "array<long>")
     hopeful = scratch.table("hopeful", _may_have_partner(scratch, members, classes, percent))
-    texts = docs.select(row_key().alias("row"), "text").join(hopeful, "row").dropDuplicates(["row"])
+    # This side grows with the corpus, and its compressed files understate it: never broadcast it.
+    texts = docs.select(row_key().alias("row"), "text").join(hopeful.hint("merge"), "row")
+    texts = texts.dropDuplicates(["row"])
     sets = scratch.table("shingles", texts.select("set_id", shingles.alias("shingles")))
     sets = scratch.table("ordered", _rarest_first(scratch, sets, classes, percent))
     keys = _prefixes(sets, percent)
