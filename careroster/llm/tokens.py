@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from array import array
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,9 @@ from careroster.llm.workers import over_texts
 ID_BYTES = 4
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED = 64
+WORDS_PER_CALL = 64
 
+_DIVIDER = "~"
 _SPACING_PROBE = " It's  one,\ttwo\n\nor 33 étés ... (so)\r\nthey say "
 
 
@@ -49,6 +52,17 @@ def token_pieces(
     )
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    """One tokenizer for all tasks of a worker, as each new one leaves a cache behind."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class _Encoder:
     """One task's tokenizer. If it drops white space, each distinct word is encoded only once."""
 
@@ -67,28 +81,33 @@ class _Encoder:
         ]
         return pa.array(pieces, pa.list_(pa.binary()))
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     @cached_property
     def _ignores_spacing(self) -> bool:
         return self._ids([_SPACING_PROBE]) == [b"".join(self._ids(_SPACING_PROBE.split()))]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        tokenizer = _tokenizer(self._definition.value)
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Encode words many to a text, and cut its ids at a divider that stands between them."""
+        (divider,) = self._ids([_DIVIDER])
+        groups = [words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL)]
+        encoded = []
+        for group, ids in zip(groups, self._ids([f" {_DIVIDER} ".join(group) for group in groups])):
+            parts = ids.split(divider) if divider else []
+            is_sound = len(parts) == len(group) and not any(len(part) % ID_BYTES for part in parts)
+            encoded += parts if is_sound else self._ids(group)
+        return encoded
+
     def _by_words(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False)
         encoded = np.array(list(map(self._known.get, words)), object)
         new = np.flatnonzero(np.equal(encoded, None))
-        for place, word, ids in zip(new.tolist(), words[new], self._ids(words[new].tolist())):
+        for place, word, ids in zip(new.tolist(), words[new], self._word_ids(words[new].tolist())):
             encoded[place] = ids
             if len(word) <= LONGEST_REMEMBERED and len(self._known) < REMEMBERED_WORDS:
                 self._known[word] = ids
