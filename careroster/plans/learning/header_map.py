@@ -119,8 +119,12 @@ def _features() -> Column:
     digits = F.length(masked) - F.length(F.replace(masked, F.lit("9")))
     makeup = F.concat_ws("#", F.least(digits, F.lit(12)), F.floor(F.log2(F.length(masked) + 1)))
     words = F.regexp_extract_all(masked, F.lit(r"[\p{L}\p{M}]{2,}"), 0)
-    texts = F.concat(F.array(shape, outline, makeup), words)
-    features = F.transform(texts, lambda text: F.pmod(F.xxhash64(text), F.lit(FEATURES)))
+
+    def hashed(text: Column, nth: Column) -> Column:
+        """Shapes are even and words odd, so that the many words do not blur the few shapes."""
+        return 2 * F.pmod(F.xxhash64(text), F.lit(FEATURES // 2)) + (nth >= _SHAPES).cast("int")
+
+    features = F.transform(F.concat(F.array(shape, outline, makeup), words), hashed)
     return F.posexplode(features).alias("nth", "feature")
 
 
