@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from careroster.llm.documents import row_key, take_rows, text_or_empty
 from careroster.llm.staging import Scratch, settings, stored
+from careroster.operators.frames import BROADCAST_ROWS
 from careroster.sources.storage import KeyedTable, StoredTable
 from careroster.streaming.runner import Pace, run_stream
 
@@ -149,15 +150,21 @@ def _group_summary() -> list[Column]:
 def _variants(hits: DataFrame, scratch: Scratch) -> DataFrame:
     """The `locator` of each hit whose bytes differ from its witness's, with its text as `variant`.
 
-    Only the files that the locators name are read.
+    Only the files that the locators name are read. Locators and copies compress so well that their
+    files would let Spark broadcast far too many of them, so these joins choose for themselves.
     """
     wanted = hits.select(F.explode(F.array("locator", "witness")).alias("locator"))
-    files = [row.file for row in wanted.select("locator.file").distinct().collect()]
+    files = dict(wanted.groupBy("locator.file").count().collect())
     if not files:
         return hits.select("locator", F.lit(None).cast("string").alias("variant"))
     documents = scratch.spark.read.schema(_DOCUMENTS).parquet(*map(_literal, map(unquote, files)))
-    located = documents.select(_locator(), "text").join(wanted.distinct(), "locator")
+    # Tags that collide only fetch a text too many: the comparison goes by whole locators.
+    tag = F.xxhash64("locator").alias("tag")
+    strategy = "broadcast" if sum(files.values()) <= BROADCAST_ROWS else "merge"
+    tags = wanted.select(tag).distinct().hint(strategy)
+    located = documents.select(_locator(), "text").select("*", tag).join(tags, "tag", "left_semi")
     texts = scratch.table("texts", located.select("locator", _normalised().alias("variant")))
+    texts = texts.hint("merge")
     compared = hits.join(texts, "locator").join(texts.toDF("witness", "expected"), "witness")
     return compared.where(F.col("variant") != F.col("expected")).select("locator", "variant")
 

@@ -12,7 +12,7 @@ from careroster.llm.queries import exact_duplicates
 from careroster.llm.statements import EXACT_DUPLICATES_SQL
 from careroster.sources.storage import StoredTable
 from tests.llm.corpus import documents, run_sql, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, nodes, recorded_plans
 
 LONG = "long " * 200_000
 EARLY = [(5, "a b"), (6, "a \t\r\n b"), (7, " a b"), (8, "A b"), (9, None), (10, LONG + "1")]
@@ -63,6 +63,17 @@ def test_verdicts_hold_across_arrivals_and_a_crash(spark, tmp_path, monkeypatch,
     assert "RocksDB" in (tmp_path / "index/checkpoint/offsets/0").read_text()
 
 
+def test_hits_beyond_the_broadcast_bound_are_compared_in_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("careroster.llm.exact_dedup.BROADCAST_ROWS", 0)
+    deliver(tmp_path, "all.parquet", EARLY + LATE)
+    index = DuplicateIndex(spark, f"{tmp_path}/all.parquet", f"{tmp_path}/index", key_digits=1)
+    with recorded_plans(spark) as plans:
+        index.catch_up()
+    assert bag(index.verdicts().drop("row")) == expected(EARLY + LATE)
+    assert any(nodes(plan, "SortMergeJoin", "witness") for plan in plans)
+    assert not any(nodes(plan, "BroadcastExchange", "witness") for plan in plans)
+
+
 def test_one_row_of_each_text_stays_with_its_columns(spark):
     docs = with_clashing_columns(documents(spark, EARLY + LATE))
     kept = drop_exact_duplicates(docs)
