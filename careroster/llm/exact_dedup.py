@@ -3,7 +3,8 @@
 The state is keyed by the digest of a text, lives in RocksDB and never expires. For each digest it
 retains the identifier that stays, the count so far, and a locator (file and row) of the first text
 seen. A row that hits a known digest is compared with that text byte for byte, so even colliding
-digests never merge different texts. Copies are combined in each task before they reach the state.
+digests never merge different texts. Copies are combined in each task, both before they reach the
+state and before they are compared.
 """
 
 from __future__ import annotations
@@ -66,12 +67,8 @@ class DuplicateIndex:
             .parquet(f"{_literal(parent or '.')}/{{{_literal(name)}}}")
         )
         # Both branches of the union read this one exchange, so the texts are hashed once.
-        arrived = feed.select(
-            F.sha2(_normalised(), 256).alias("text_sha256"),
-            "doc_id",
-            row_key().alias("row"),
-            _locator(),
-        ).repartition("locator")
+        arrived = feed.select(_digest(_normalised()), "doc_id", row_key().alias("row"), _locator())
+        arrived = arrived.repartition("locator")
         first_seen = F.min(F.struct("batch_time", "locator"))["locator"].alias("witness")
         timed = arrived.withColumn("batch_time", F.current_timestamp())
         state = timed.groupBy(self._key).agg(*_group_summary(), first_seen)
@@ -109,7 +106,8 @@ class DuplicateIndex:
             )
             witnesses = groups.where(F.col("group_size") > 1).select("key", "witness")
             hits = rows.join(witnesses, "key").where(F.col("locator") != F.col("witness"))
-            variants = _variants(scratch.table("hits", hits.select("locator", "witness")), scratch)
+            hits = scratch.table("hits", hits.select("locator", "witness"))
+            variants = _variants(hits, self._key, scratch)
             self._groups.upsert(groups.select("key", "keep_id", "group_size", "keeper"), name)
             self._ledger.write(rows.join(variants, "locator", "left"), name)
 
@@ -132,6 +130,10 @@ def _normalised() -> Column:
     return F.regexp_replace(text_or_empty(), _UNEVEN_SPACE, " ")
 
 
+def _digest(text: Column | str) -> Column:
+    return F.sha2(text, 256).alias("text_sha256")
+
+
 def _locator() -> Column:
     place = F.struct(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index")
@@ -147,26 +149,44 @@ def _group_summary() -> list[Column]:
     ]
 
 
-def _variants(hits: DataFrame, scratch: Scratch) -> DataFrame:
+def _variants(hits: DataFrame, key: Column, scratch: Scratch) -> DataFrame:
     """The `locator` of each hit whose bytes differ from its witness's, with its text as `variant`.
 
-    Only the files that the locators name are read. Locators and copies compress so well that their
-    files would let Spark broadcast far too many of them, so these joins choose for themselves.
+    The texts of a key are all equal just if the least equals the greatest, so a task passes on two
+    however many copies it reads. Only where they differ is each hit joined to its witness.
+    """
+    none = hits.select("locator", F.lit(None).cast("string").alias("variant")).where(F.lit(False))
+    texts = _texts_at(hits.select(F.explode(F.array("locator", "witness")).alias("locator")))
+    if texts is None:
+        return none
+    texts = texts.select("*", _digest("variant")).select(key, "locator", "variant")
+    extremes = texts.groupBy("key").agg((F.min("variant") != F.max("variant")).alias("differ"))
+    collided = scratch.table("collided", extremes.where("differ").select("key"))
+    if collided.isEmpty():
+        return none
+    texts = texts.join(collided, "key", "left_semi").drop("key")
+    texts = scratch.table("texts", texts).hint("merge")
+    compared = hits.join(texts, "locator").join(texts.toDF("witness", "expected"), "witness")
+    return compared.where(F.col("variant") != F.col("expected")).select("locator", "variant")
+
+
+def _texts_at(wanted: DataFrame) -> DataFrame | None:
+    """Each wanted `locator` with its normalised text as `variant`, or None if none is wanted.
+
+    Only the files that the locators name are read. Locators compress so well that their files
+    would let Spark broadcast far too many of them, so their count decides.
     """
-    wanted = hits.select(F.explode(F.array("locator", "witness")).alias("locator"))
     files = dict(wanted.groupBy("locator.file").count().collect())
     if not files:
-        return hits.select("locator", F.lit(None).cast("string").alias("variant"))
-    documents = scratch.spark.read.schema(_DOCUMENTS).parquet(*map(_literal, map(unquote, files)))
-    # Tags that collide only fetch a text too many: the comparison goes by whole locators.
+        return None
+    paths = map(_literal, map(unquote, files))
+    documents = wanted.sparkSession.read.schema(_DOCUMENTS).parquet(*paths)
+    # Tags that collide only fetch a text too many: a verdict goes by whole locators.
     tag = F.xxhash64("locator").alias("tag")
     strategy = "broadcast" if sum(files.values()) <= BROADCAST_ROWS else "merge"
     tags = wanted.select(tag).distinct().hint(strategy)
     located = documents.select(_locator(), "text").select("*", tag).join(tags, "tag", "left_semi")
-    texts = scratch.table("texts", located.select("locator", _normalised().alias("variant")))
-    texts = texts.hint("merge")
-    compared = hits.join(texts, "locator").join(texts.toDF("witness", "expected"), "witness")
-    return compared.where(F.col("variant") != F.col("expected")).select("locator", "variant")
+    return located.select("locator", _normalised().alias("variant"))
 
 
 def _literal(path: str) -> str:

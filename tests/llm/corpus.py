@@ -2,16 +2,22 @@
 
 import random
 import re
+from contextlib import contextmanager
 from itertools import combinations
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from careroster.llm.staging import Scratch
+from tests.support import plan_of
+
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     *("row", "_row", "key", "KEY_", "size", "number", "copies", "run", "fields", "score", "count"),
     *("firsts", "counts", "set_id", "digest", "locator", "pool", "draw", "lot", "a.b", "toxic"),
+    *("id", "content"),
 )
 
 
@@ -26,6 +32,19 @@ def with_clashing_columns(frame):
     return frame.withColumns({name: F.lit("mine") for name in CLASHING})
 
 
+@contextmanager
+def recorded_steps():
+    """Gather the plan of each step that the block writes, by the step's name."""
+    plans, write = {}, Scratch.write
+
+    def record(scratch, name, rows):
+        plans[name] = plan_of(rows)
+        return write(scratch, name, rows)
+
+    with patch.object(Scratch, "write", record):
+        yield plans
+
+
 def prose(seed, count, vocabulary=5000):
     """A list of random words."""
     draw = random.Random(seed)

@@ -11,7 +11,7 @@ from careroster.llm.exact_dedup import DuplicateIndex, drop_exact_duplicates
 from careroster.llm.queries import exact_duplicates
 from careroster.llm.statements import EXACT_DUPLICATES_SQL
 from careroster.sources.storage import StoredTable
-from tests.llm.corpus import documents, run_sql, with_clashing_columns
+from tests.llm.corpus import documents, recorded_steps, run_sql, with_clashing_columns
 from tests.support import bag, nodes, recorded_plans
 
 LONG = "long " * 200_000
@@ -74,6 +74,16 @@ def test_hits_beyond_the_broadcast_bound_are_compared_in_a_shuffle(spark, tmp_pa
     assert not any(nodes(plan, "BroadcastExchange", "witness") for plan in plans)
 
 
+def test_copies_are_compared_in_the_tasks_that_read_them(spark, tmp_path):
+    deliver(tmp_path, "all.parquet", [(n, "hot" if n % 3 else f"text {n}") for n in range(300)])
+    index = DuplicateIndex(spark, f"{tmp_path}/all.parquet", f"{tmp_path}/index")
+    with recorded_steps() as plans:
+        index.catch_up()
+    assert bag(index.verdicts().where("kept").select("group_size")) == {(1,): 100, (200,): 1}
+    assert nodes(plans["collided"], "SortAggregate", "partial_min(variant")
+    assert not any(nodes(plan, "Exchange", "variant#") for plan in plans.values())
+
+
 def test_one_row_of_each_text_stays_with_its_columns(spark):
     docs = with_clashing_columns(documents(spark, EARLY + LATE))
     kept = drop_exact_duplicates(docs)
