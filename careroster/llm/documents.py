@@ -41,16 +41,21 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def take_rows(docs: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
-    """One document for each `row` key in `wanted`, as often as its `copies` say."""
-    row, copies, number = (spare_name(docs, name) for name in ("row", "copies", "number"))
-    wanted = wanted.select(F.col("row").alias(row), F.col("copies").cast("int").alias(copies))
+    """One document for each `row` key in `wanted`, as often as its `copies` say.
+
+    Each task drops its own repeated rows before the documents' only shuffle, so a row may repeat
+    any number of times. `wanted` grows with the corpus and is never broadcast.
+    """
+    row = [spare_name(docs, name) for name in ("id", "content")]
+    copies, number = (spare_name(docs, name) for name in ("copies", "number"))
+    wanted = wanted.select("row.*", F.col("copies").cast("int")).toDF(*row, copies)
     return (
-        docs.withColumn(row, key)
-        .join(wanted, row)
-        .withColumn(number, F.row_number().over(Window.partitionBy(row).orderBy(row)))
+        docs.withColumns(dict(zip(row, [key["id"], key["content"]])))
+        .withColumn(number, F.row_number().over(Window.partitionBy(*row).orderBy(*row)))
         .where(F.col(number) == 1)
+        .join(wanted.hint("merge"), row)
         .withColumn(number, F.explode(F.array_repeat(F.lit(0), F.col(copies))))
-        .drop(row, copies, number)
+        .drop(*row, copies, number)
     )
 
 
