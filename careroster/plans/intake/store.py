@@ -21,6 +21,8 @@ from careroster.workspace import cached, checkpointed, side_by_side
 BATCH_FILES = 200_000
 LEDGER_PARTS = 32
 
+_FOLDED = "folded"
+
 
 class IntakeStore:
     """A table per kind of file, a quarantine and a ledger, in `<folder>/intake`.
@@ -116,7 +118,7 @@ class IntakeStore:
         if len(current.parts()) < LEDGER_PARTS:
             return current
         following = self._generation(int(current.path.rsplit("/", 1)[1]) + 1)
-        following.write(current.read(), "folded")
+        following.write(current.read(), _FOLDED)
         return following
 
     def _generation(self, number: int) -> StoredTable:
@@ -127,10 +129,22 @@ class IntakeStore:
         return ledger.read(parts) if (parts := ledger.parts()) else None
 
     def _committed(self, name: str) -> DataFrame:
-        batches = [batch for (batch,) in self.ledger().select("batch").distinct().collect()]
+        batches = self._finished_batches()
         rows = self.spark.read.parquet(f"{self.path}/{name}")
         return rows.where(F.col("batch").isin(batches)).drop("batch")
 
+    def _finished_batches(self) -> list[str]:
+        """A part of the ledger bears its batch's name, so only a folded one has to be read."""
+        ledger = self._ledger()
+        parts = ledger.parts()
+        if not parts:
+            raise FileNotFoundError(f"Nothing has been loaded into {self.path}")
+        batches = [part.label for part in parts if part.label != _FOLDED]
+        if folded := [part for part in parts if part.label == _FOLDED]:
+            names = ledger.read(folded).select("batch").distinct()
+            batches += [batch for (batch,) in names.collect()]
+        return batches
+
 
 def _file() -> Column:
     """What tells files apart, as one value in which a missing number equals another."""

@@ -7,17 +7,18 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careroster.operators.deliveries import KINDS
 from careroster.operators.flags import eligible
 from careroster.operators.frames import select_columns, union_all
 from careroster.operators.schema import FLAG, WORK_COLUMNS
 from careroster.plans.intake.store import IntakeStore
-from careroster.plans.screening.inputs import check_inputs
+from careroster.plans.screening.inputs import check_inputs, required_inputs
 from careroster.plans.screening.screen import screen
 from careroster.plans.screening.verdicts import enrollable_matches
 from careroster.profiles import OFFICE_VISIT, Profile, RunSettings
 from careroster.sources.storage import StoredTable
-from careroster.sources.tables import Source, Tables, of_facilities, open_tables
-from careroster.workspace import output_folder
+from careroster.sources.tables import Source, Tables, of_facilities, open_tables, open_together
+from careroster.workspace import output_folder, side_by_side
 
 _KIND_OF_TABLE = {"patient_diagnoses": "diagnoses", "exclusions": "exclusions"}
 
@@ -38,6 +39,7 @@ def screen_delivered_files(
     """
     folder = f"{output_folder(spark, 'delivered', output_dir)}/delivered/{profile.name}"
     loaded = open_tables(spark, source)
+    open_together(loaded, {"csv_files", *required_inputs(profile)} - {profile.roster_table})
     store = IntakeStore(spark, folder, [profile])
     store.load(of_facilities(loaded["csv_files"], [profile]))
 
@@ -56,13 +58,14 @@ def screen_delivered_files(
 
 def _with_deliveries(loaded: Tables, store: IntakeStore, profile: Profile) -> Tables:
     """The input tables with the delivered roster in place of the loaded one, and lookups added."""
-    roster = of_facilities(store.records("roster"), [profile]).select(
+    records = dict(zip(KINDS, side_by_side(store.spark, store.records, KINDS)))
+    roster = of_facilities(records["roster"], [profile]).select(
         F.struct("file_id", "record_no").alias("row_id"), *profile.columns
     )
     delivered = {profile.roster_table: roster}
     for table, kind in _KIND_OF_TABLE.items():
         earlier = [loaded[table]] if table in loaded else []
-        delivered[table] = union_all([*earlier, store.records(kind)])
+        delivered[table] = union_all([*earlier, records[kind]])
     return ChainMap(delivered, loaded)
 
 
