@@ -1,79 +1,5 @@
-"""Tables between the steps of an operator, kept as Parquet in the shared folder.
+"""The tables that corpus operators keep between their steps; see `careroster.staging`."""
 
-Writing a step out cuts its lineage, and it matters for hot keys too: adaptive execution splits the
-crowded partitions of a join only if neither side is a fresh aggregate. So a per-key summary is
-always written before it is joined back to the rows that it came from.
-"""
+from careroster.staging import Scratch, settings, stored
 
-from __future__ import annotations
-
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from itertools import count
-
-from pyspark.sql import DataFrame, SparkSession
-
-from careroster import filesystem
-from careroster.workspace import output_folder
-
-_STEP_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Once a step is written, nothing reads its shuffle files again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
-_FILE_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "parquet.block.size": str(32 * 1024 * 1024),
-}
-
-
-class Scratch:
-    """A new folder for the steps of one run. As a context manager, it removes itself at the end."""
-
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark = spark
-        self._folder = output_folder(spark, job)
-        self._numbers = count(1)
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *failure) -> None:
-        system, location = filesystem.resolve(self.spark, self._folder)
-        system.delete(location, True)
-
-    def new_path(self, name: str) -> str:
-        """A path in the folder that is not yet in use."""
-        return f"{self._folder}/{next(self._numbers):02d}-{name}"
-
-    def write(self, name: str, rows: DataFrame) -> str:
-        """Compute `rows` now, and return where they are."""
-        path = self.new_path(name)
-        with settings(self.spark, _STEP_SETTINGS):
-            rows.write.options(**_FILE_OPTIONS).parquet(path)
-        return path
-
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Compute `rows` now, and return them as read from their files."""
-        return self.spark.read.schema(rows.schema).parquet(self.write(name, rows))
-
-
-def stored(name: str, rows: DataFrame) -> DataFrame:
-    """Compute a result into a folder of its own, which stays for as long as the shared one does."""
-    return Scratch(rows.sparkSession, name).table(name, rows)
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a block, except those on which the session has made its own choice."""
-    unset = [key for key in values if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, values[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+__all__ = ["Scratch", "settings", "stored"]

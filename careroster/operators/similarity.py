@@ -9,17 +9,21 @@ measured. Two kinds of signature are used:
 * Deletions (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). Close
   texts become equal when each loses at most k characters. There are many per text, but only
   near-identical texts share one. They take over wherever a segment is crowded.
+
+A text has some twenty segments, so the texts are shuffled by their keys and cut up only in the task
+that joins them. Only the texts of hot keys are spread over all tasks segment by segment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careroster.operators.frames import broadcast_if_few
-from careroster.workspace import checkpointed
+from careroster.operators.frames import broadcast_if_few, union_all
+from careroster.operators.skew import find_hot_keys, mark_hot_keys
+from careroster.staging import settings, stored
 
 # About where measuring against all who share a segment costs more than listing deletions.
 CROWDED_SEGMENT = 128
@@ -28,6 +32,12 @@ CROWDED_SEGMENT = 128
 # therefore always meet on segments.
 LONGEST_FOR_DELETIONS = 48
 
+# A task holds the segments of about this many texts in memory.
+TASK_TEXTS = 100_000
+
+# Lets a join on keys and signature use inputs that are partitioned by the keys alone.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def similar_texts(
     texts: DataFrame,
@@ -35,28 +45,54 @@ def similar_texts(
     keys: Sequence[str],
     max_distance: int,
     crowd: int = CROWDED_SEGMENT,
+    store: Callable[[str, DataFrame], DataFrame] = stored,
 ) -> DataFrame:
     """Every `text` and `other_text` with equal keys whose edit `distance` is within the limit.
 
     Both inputs have the key columns and `text`, without repeats, and are read more than once.
-    A segment is crowded when more than `crowd` of the other texts have it.
+    A segment is crowded when more than `crowd` of the other texts have it. The result is computed
+    now, into the table that `store` makes of it.
     """
-    probes = _segments(texts, keys, max_distance, slack=max_distance)
-    index = _segments(others, keys, max_distance, slack=0)
+    spark = texts.sparkSession
+
+    def segments(chosen: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+        slacks = ((texts, max_distance), (others, 0))
+        return [_segments(chosen(side), keys, max_distance, slack) for side, slack in slacks]
+
+    probes, index = segments(lambda side: side)
     sizes = index.where(F.length("text") <= LONGEST_FOR_DELETIONS).groupBy("signature").count()
-    crowded = checkpointed(sizes.where(F.col("count") > crowd).select("signature"))
+    crowded = store("crowded_segments", sizes.where(F.col("count") > crowd).select("signature"))
     crowded_segments = crowded.count()
-    if not crowded_segments:
-        return _verified(probes, index, keys, max_distance).distinct()
-
     crowded = broadcast_if_few(crowded, crowded_segments)
-    sparse = (side.join(crowded, "signature", "left_anti") for side in (probes, index))
-    dense = (
-        _deletions(side.join(crowded, "signature", "left_semi"), keys, max_distance)
-        for side in (probes, index)
-    )
-    by_segment, by_deletion = (_verified(*sides, keys, max_distance) for sides in (sparse, dense))
-    return by_segment.union(by_deletion).distinct()
+
+    def by_segment(chosen: Callable[[DataFrame], DataFrame], join: str) -> DataFrame:
+        sides = segments(chosen)
+        if crowded_segments:
+            sides = [side.join(crowded, "signature", "left_anti") for side in sides]
+        return _verified(*sides, keys, max_distance, join)
+
+    hot = find_hot_keys(texts if texts is others else union_all([texts, others]), keys)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), others.count() // TASK_TEXTS)
+
+    def of_hot_keys(side: DataFrame) -> DataFrame:
+        return mark_hot_keys(side, hot, keys).where(F.isnotnull("_hot"))
+
+    def of_other_keys(side: DataFrame) -> DataFrame:
+        if hot is not None:
+            side = mark_hot_keys(side, hot, keys).where(F.isnull("_hot"))
+        return side.repartition(tasks, *keys)
+
+    found = [by_segment(of_other_keys, "shuffle_hash")]
+    if hot is not None:
+        found.append(by_segment(of_hot_keys, "merge"))
+    if crowded_segments:
+        dense = (
+            _deletions(side.join(crowded, "signature", "left_semi"), keys, max_distance)
+            for side in (probes, index)
+        )
+        found.append(_verified(*dense, keys, max_distance, "merge"))
+    with settings(spark, _JOIN_IN_PLACE):
+        return store("similar_texts", union_all(found).distinct())
 
 
 def _segments(texts: DataFrame, keys: Sequence[str], edits: int, slack: int) -> DataFrame:
@@ -91,9 +127,11 @@ def _deletions(texts: DataFrame, keys: Sequence[str], edits: int) -> DataFrame:
     return variants.select(*keys, "text", F.xxhash64(*keys, rest).alias("signature"))
 
 
-def _verified(left: DataFrame, right: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+def _verified(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], limit: int, join: str
+) -> DataFrame:
     # Spark's size estimates ignore how signatures multiply the rows, and would allow a broadcast.
-    others = right.withColumnRenamed("text", "other_text").hint("merge")
+    others = right.withColumnRenamed("text", "other_text").hint(join)
     candidates = left.join(others, ["signature", *keys])
     is_equal = F.col("text") == F.col("other_text")
     distance = F.when(is_equal, 0).otherwise(F.levenshtein("text", "other_text", limit))

@@ -12,11 +12,15 @@ the number of charts.
 The fitted model then tells which sets of fields a pair must agree in to be likely at all, and every
 pair that does, typos in the names allowed, is scored. Charts with the same details are scored once,
 as a group, so that many copies of one chart cost only one row each.
+
+A chart takes part once for each set of fields, so the sets are worked through in passes, each of
+which frees its disk before the next begins. Pairs get their charts' details only to be scored.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -34,6 +38,7 @@ from careroster.operators.skew import enrich_by_key
 from careroster.plans.patients.history import newest_values
 from careroster.profiles import PROFILES, Profile
 from careroster.sources.tables import Source, open_tables, patient_rows
+from careroster.staging import Scratch, stored
 from careroster.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -46,9 +51,15 @@ PATTERNS = 2 ** len(FIELDS)
 LETTERS_PER_EDIT = 3
 MAX_EDITS = 2
 
+# A further pass over the charts pays off from this many rows of a chart and a set of fields. With
+# `MAX_PASSES` of them, each needs less disk than merging the rosters into charts does.
+PASS_ROWS = 4_000_000
+MAX_PASSES = 8
+
 # Where fitting starts: how often each field agrees for one person, and for two housemates.
 _FIRST_GUESS = ((0.9, 0.9, 0.9, 0.6, 0.4, 0.7), (0.01, 0.5, 0.001, 0.6, 0.01, 0.9))
 _FITTING_STEPS = 200
+_NOT_COMPARED = ("address_line2", "city", "state", "zip")
 _PLACES = range(len(FIELDS))
 _NAMES, _OTHERS = _PLACES[:2], _PLACES[2:]
 _AGREES = (np.arange(PATTERNS)[:, None] >> np.arange(len(FIELDS))) & 1
@@ -83,16 +94,18 @@ def learn_chart_matching(
     chart of the other. `chart_pairs` spells these pairs out. Each row shows how far each field
     agrees, from 0 to 1, or null where a value is unknown.
     """
-    charts = checkpointed(comparable_charts(patient_rows(open_tables(spark, source), profiles)))
-    groups = checkpointed(shared_groups(charts))
-
-    model = fit(pattern_counts(groups))
-    logger.info("Agreement within one person: %s", dict(zip(FIELDS, model.agreement[0].tolist())))
-    return likely_matches(charts, model.posteriors()[:, 0], min_probability)
+    rows = patient_rows(open_tables(spark, source), profiles)
+    with Scratch(spark, "learn_chart_matching") as scratch:
+        charts = scratch.table("charts", comparable_charts(rows))
+        model = fit(pattern_counts(shared_groups(charts)))
+        within_person = dict(zip(FIELDS, model.agreement[0].tolist()))
+        logger.info("Agreement within one person: %s", within_person)
+        return likely_matches(charts, model.posteriors()[:, 0], min_probability)
 
 
 def comparable_charts(rows: DataFrame) -> DataFrame:
     """Each patient's newest details as the array `values`, by `FIELDS`; null where unknown."""
+    rows = rows.withColumns(dict.fromkeys(_NOT_COMPARED, F.lit(None).cast("string")))
     records = newest_values(rows.where(F.col("mrn") != WALK_IN_MRN))
     split = {**name_parts("patient_name"), **address_parts("full_address")}
 
@@ -113,16 +126,23 @@ def comparable_charts(rows: DataFrame) -> DataFrame:
 
 
 def shared_groups(charts: DataFrame) -> DataFrame:
-    """The `count` of every `group` of several charts that agree in a set of `fields`."""
+    """How many `groups` of each `count` of several charts agree in a set of `fields`."""
     group = F.xxhash64(*_chosen_values(_PLACES)).alias("group")
-    sizes = _with_field_sets(charts, range(PATTERNS)).groupBy("fields", group).count()
-    return sizes.where(F.col("count") > 1)
+
+    def counted(field_sets: Sequence[int]) -> DataFrame:
+        sizes = _with_field_sets(charts, field_sets).groupBy("fields", group).count()
+        shared = sizes.where(F.col("count") > 1)
+        return shared.groupBy("fields", "count").agg(F.count("*").alias("groups"))
+
+    with Scratch(charts.sparkSession, "shared_groups") as scratch:
+        parts = [scratch.table("sizes", counted(sets)) for sets in _passes(charts, range(PATTERNS))]
+        return checkpointed(union_all(parts))
 
 
 def pattern_counts(groups: DataFrame) -> np.ndarray:
     """How many pairs of charts agree in exactly each set of fields."""
     size = F.col("count").cast("decimal(18, 0)")
-    totals = groups.groupBy("fields").agg(F.sum(size * (size - 1))).collect()
+    totals = groups.groupBy("fields").agg(F.sum(size * (size - 1) * F.col("groups"))).collect()
     return exactly({fields: int(twice) // 2 for fields, twice in totals})
 
 
@@ -154,24 +174,32 @@ def likely_matches(
     charts: DataFrame, probabilities: np.ndarray, min_probability: float
 ) -> DataFrame:
     """The copies and matches among charts, given the probability of each pattern of agreement."""
-    charts = charts.select(F.struct(*PATIENT, "values").alias("b"), "values")
-    grouped = enrich_by_key(charts, ["values"], ["b"], aggregates={"a": F.min("b")})
-    grouped = checkpointed(grouped.drop("values"))
-    copies = grouped.where(F.col("a") != F.col("b")).withColumn("relation", F.lit("copy"))
-    firsts = grouped.where(F.col("a") == F.col("b")).select("a.*")
-
     telling = np.flatnonzero(probabilities >= min_probability).tolist()
     smallest = [a for a in telling if a and not any(0 < b < a and a & b == b for b in telling)]
-    matches = _agreeing_pairs(firsts, smallest).withColumn("relation", F.lit("match"))
-
-    shown = [f"{field}_agreement" for field in FIELDS]
-    scored = (
-        union_all([copies, matches])
-        .withColumns(dict(zip(shown, _agreements(F.col("a.values"), F.col("b.values")))))
-        .withColumn("match_probability", _probability(list(map(F.col, shown)), probabilities))
-        .where((F.col("relation") == "copy") | (F.col("match_probability") >= min_probability))
-    )
-    return scored.select(*_sides(), "relation", *shown, "match_probability")
+    charts = charts.select(F.struct(*PATIENT).alias("member"), "values")
+    grouped = enrich_by_key(charts, ["values"], ["member"], aggregates={"first": F.min("member")})
+    is_first = F.col("first") == F.col("member")
+
+    with Scratch(charts.sparkSession, "likely_matches") as scratch:
+        copy_of = F.when(~is_first, F.col("first")).alias("copy_of")
+        grouped = scratch.table("grouped", grouped.select(copy_of, "member", "values"))
+        copies = grouped.where(F.isnotnull("copy_of")).toDF("a", "b", "values_a")
+        copies = copies.withColumns({"values_b": F.col("values_a"), "relation": F.lit("copy")})
+        firsts = grouped.where(F.isnull("copy_of")).drop("copy_of")
+        matches = _agreeing_pairs(firsts, smallest, scratch).withColumn("relation", F.lit("match"))
+
+        shown = [f"{field}_agreement" for field in FIELDS]
+        scored = (
+            union_all([copies, matches])
+            .withColumns(dict(zip(shown, _agreements(F.col("values_a"), F.col("values_b")))))
+            .withColumn("match_probability", _probability(list(map(F.col, shown)), probabilities))
+        )
+        # Written before it is filtered, or Spark would copy all the scoring into the filter.
+        scored = scratch.table(
+            "scored", scored.select(*_sides(), "relation", *shown, "match_probability")
+        )
+        is_likely = (F.col("relation") == "copy") | (F.col("match_probability") >= min_probability)
+        return stored("chart_matches", scored.where(is_likely))
 
 
 def chart_pairs(matches: DataFrame) -> DataFrame:
@@ -189,23 +217,51 @@ def _sides() -> list[Column]:
     return [F.col(side)[key].alias(f"{key}_{side}") for side in "ab" for key in PATIENT]
 
 
-def _agreeing_pairs(charts: DataFrame, field_sets: Sequence[int]) -> DataFrame:
-    """The pairs `a`, `b` that agree in one of the sets of fields, but for typos in the names."""
+def _passes(charts: DataFrame, field_sets: Sequence[int]) -> list[Sequence[int]]:
+    """Deal all the sets of fields out to one pass or more, by the number of charts."""
+    wanted = math.ceil(charts.count() * len(field_sets) / PASS_ROWS)
+    passes = max(1, min(wanted, len(field_sets), MAX_PASSES))
+    return [field_sets[start::passes] for start in range(passes)]
+
+
+def _agreeing_pairs(charts: DataFrame, field_sets: Sequence[int], scratch: Scratch) -> DataFrame:
+    """The pairs `a`, `b` that agree in one of the sets of fields, but for typos in the names.
+
+    Each comes with `values_a` and `values_b`.
+    """
+    found = [_linked_groups(charts, sets, scratch) for sets in _passes(charts, field_sets)]
+    links, members = map(union_all, zip(*found))
+    paired = scratch.table("paired", charts.join(members, "member", "left_semi"))
+    pairs = scratch.table("pairs", pair_members(links, members).select("a", "b").distinct())
+    return pairs.join(paired.toDF("a", "values_a"), "a").join(paired.toDF("b", "values_b"), "b")
+
+
+def _linked_groups(
+    charts: DataFrame, field_sets: Sequence[int], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The links and members for `pair_members`; a group's charts are equal in a set of fields.
+
+    Most charts have no partner. They drop out as soon as that shows.
+    """
     keyed = _with_field_sets(charts, field_sets).select(
-        F.struct(*charts.columns).alias("member"),
+        "member",
         F.xxhash64("fields", *_chosen_values(_OTHERS)).alias("rest"),
         F.concat_ws(" ", *_chosen_values(_NAMES)).alias("text"),
     )
-    keyed = checkpointed(keyed)
-    names = checkpointed(keyed.drop("member").distinct())
-    group, other = (F.struct("rest", F.col(text).alias("text")) for text in ("text", "other_text"))
-    links = (
-        similar_texts(names, names, ["rest"], MAX_EDITS)
-        .where(F.col("text") <= F.col("other_text"))
-        .select(group.alias("group"), other.alias("other"))
-    )
-    pairs = pair_members(links, keyed.select(group.alias("group"), "member"))
-    return pairs.select("a", "b").distinct()
+    sized = enrich_by_key(keyed, ["rest"], ["member"], aggregates={"charts": F.count("*")})
+    group, other = (F.xxhash64("rest", text) for text in ("text", "other_text"))
+
+    with Scratch(charts.sparkSession, "linked_groups") as own:
+        keyed = own.table("keyed", sized.where(F.col("charts") > 1).drop("charts"))
+        counted = own.table("names", keyed.groupBy("rest", "text").count())
+        names = counted.drop("count")
+        close = similar_texts(names, names, ["rest"], MAX_EDITS, store=own.table)
+        between = close.where(F.col("text") < F.col("other_text")).select(group, other)
+        within = counted.where(F.col("count") > 1).select(group, group)
+        links = scratch.table("links", between.union(within).toDF("group", "other"))
+        linked = links.select(F.explode(F.array("group", "other")).alias("group"))
+        members = keyed.select(group.alias("group"), "member").join(linked, "group", "left_semi")
+        return links, scratch.table("members", members)
 
 
 def _agreements(a: Column, b: Column) -> list[Column]:
