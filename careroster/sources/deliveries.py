@@ -8,15 +8,20 @@ An input folder holds them in one of two forms:
 
 The executors list and read a folder of loose files themselves, through Arrow's file systems.
 Spark's own file source would keep the whole listing in one process, and pass over empty files.
+Both the listing and the contents go to Spark in small batches, so a Python worker holds little.
 """
 
 from __future__ import annotations
 
 import math
+import os
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -29,6 +34,10 @@ from careroster.workspace import checkpointed
 DELIVERIES = "csv_files"
 TASK_BYTES = 16 * 1024 * 1024
 
+# A Python worker passes on what it has once it has listed so many files, or read so many bytes.
+BATCH_ENTRIES = 1_000
+BATCH_BYTES = 256 * 1024
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LOOSE_PATH = r"([^/]+)/([^/]+)/(-?[0-9]+|)_?([^/]*)\z"
 
@@ -39,43 +48,72 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     Beside the columns of the packed table, each has its `length` and any `fault` of its number.
     """
     uri = quote(filesystem.qualified(spark, folder), safe=":/@").replace("s3a://", "s3://")
-
-    def list_files(batches):
-        system, root = FileSystem.from_uri(uri)
-        for subfolder in (name for batch in batches for name in batch["folder"].to_pylist()):
-            files = [
-                {
-                    "path": f"{subfolder}/{entry.base_name}",
-                    "modified": entry.mtime_ns // 1_000_000,
-                    "length": entry.size,
-                }
-                for entry in system.get_file_info(FileSelector(f"{root}/{subfolder}"))
-                if entry.is_file and not entry.base_name.startswith((".", "_"))
-            ]
-            if files:
-                yield pa.RecordBatch.from_pylist(files)
-
-    def read_files(paths: pa.Array) -> pa.Array:
-        system, root = FileSystem.from_uri(uri)
-        contents = []
-        for path in paths.to_pylist():
-            with system.open_input_stream(f"{root}/{path}", compression=None) as file:
-                contents.append(file.read())
-        return pa.array(contents, pa.binary())
-
     subfolders = [
         {"folder": "/".join(path.split("/")[-2:])}
         for path in filesystem.glob(spark, f"{folder}/*/*", only_folders=True)
     ]
     listing = inline_table(spark, subfolders, "folder string").mapInArrow(
-        list_files, "path string, modified bigint, length bigint"
+        file_lister(uri), "path string, modified bigint, length bigint"
     )
     listing = checkpointed(listing.withColumn("modificationTime", F.timestamp_millis("modified")))
     total = listing.agg(F.sum("length")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
     files = checkpointed(with_number_fault(_described(listing)).repartition(tasks, "path"))
-    content = F.arrow_udf(read_files, "binary")("path").cast("string")
-    return files.withColumn("content", content).drop("path", "modified")
+    read = F.arrow_udf(file_reader(uri), "binary")
+    return files.withColumn("content", read("path").cast("string")).drop("path", "modified")
+
+
+def file_lister(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for the executors that lists the files in each `folder` below `uri`.
+
+    Arrow hands over a folder's listing only as a whole, so a mounted folder is scanned without it.
+    """
+
+    def entries(system: FileSystem, folder: str) -> Iterator[tuple[str, int, int]]:
+        hidden = (".", "_")
+        if isinstance(system, LocalFileSystem):
+            with os.scandir(folder) as scan:
+                for entry in scan:
+                    if not entry.name.startswith(hidden) and entry.is_file():
+                        with suppress(FileNotFoundError):
+                            yield entry.name, entry.stat().st_mtime_ns, entry.stat().st_size
+        else:
+            for entry in system.get_file_info(FileSelector(folder)):
+                if entry.is_file and not entry.base_name.startswith(hidden):
+                    yield entry.base_name, entry.mtime_ns, entry.size
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        files = (
+            {"path": f"{subfolder}/{name}", "modified": modified // 1_000_000, "length": length}
+            for batch in batches
+            for subfolder in batch["folder"].to_pylist()
+            for name, modified, length in entries(system, f"{root}/{subfolder}")
+        )
+        while listed := list(islice(files, BATCH_ENTRIES)):
+            yield pa.RecordBatch.from_pylist(listed)
+
+    return list_files
+
+
+def file_reader(uri: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """A function for the executors that gives the whole content of each path below `uri`."""
+
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, root = FileSystem.from_uri(uri)
+        for paths in batches:
+            contents, held = [], 0
+            for path in paths:
+                with system.open_input_stream(f"{root}/{path.as_py()}", compression=None) as file:
+                    contents.append(file.read())
+                held += len(contents[-1])
+                if held >= BATCH_BYTES:
+                    yield pa.array(contents, pa.binary())
+                    contents, held = [], 0
+            if contents:
+                yield pa.array(contents, pa.binary())
+
+    return read_files
 
 
 def watch_delivery_folder(reader: DataStreamReader, folder: str) -> DataFrame:
