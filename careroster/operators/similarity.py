@@ -5,18 +5,22 @@ measured. Two kinds of signature are used:
 
 * Segments (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Of a text cut into k + 1 segments,
   k edits leave one intact, and it can have moved only a little. There are few per text, but many
-  texts may share one, as with a common first name.
+  texts may share one, as with a common first name. What such a crowded segment leaves of two close
+  texts is close as well, and is cut into segments again.
 * Deletions (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). Close
   texts become equal when each loses at most k characters. There are many per text, but only
-  near-identical texts share one. They take over wherever a segment is crowded.
+  near-identical texts share one. They take over wherever that second cut leaves a crowd.
 
 A text has some twenty segments, so the texts are shuffled by their keys and cut up only in the task
-that joins them. Only the texts of hot keys are spread over all tasks segment by segment.
+that joins them. Only the texts of hot keys are spread over all tasks segment by segment, in passes
+that each free their disk before the next begins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +39,18 @@ LONGEST_FOR_DELETIONS = 48
 # A task holds the segments of about this many texts in memory.
 TASK_TEXTS = 100_000
 
+# Segments that have to be shuffled get a further pass for each so many texts.
+PASS_TEXTS = 500_000
+MAX_PASSES = 8
+
 # Lets a join on keys and signature use inputs that are partitioned by the keys alone.
 _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
+# One bit for each letter that a text holds.
+_LETTER_BITS = " | ".join(
+    f"if(contains(text, '{letter}'), {1 << at}, 0)" for at, letter in enumerate(ascii_lowercase)
+)
+
 
 def similar_texts(
     texts: DataFrame,
@@ -59,20 +72,25 @@ def similar_texts(
         slacks = ((texts, max_distance), (others, 0))
         return [_segments(chosen(side), keys, max_distance, slack) for side, slack in slacks]
 
-    probes, index = segments(lambda side: side)
-    sizes = index.where(F.length("text") <= LONGEST_FOR_DELETIONS).groupBy("signature").count()
-    crowded = store("crowded_segments", sizes.where(F.col("count") > crowd).select("signature"))
-    crowded_segments = crowded.count()
-    crowded = broadcast_if_few(crowded, crowded_segments)
+    def crowds(name: str, index: DataFrame) -> tuple[DataFrame, int]:
+        sizes = index.where(F.length("text") <= LONGEST_FOR_DELETIONS).groupBy("signature").count()
+        table = store(name, sizes.where(F.col("count") > crowd))
+        rows = table.count()
+        return broadcast_if_few(table, rows), rows
 
-    def by_segment(chosen: Callable[[DataFrame], DataFrame], join: str) -> DataFrame:
-        sides = segments(chosen)
+    everything = segments(lambda side: side)
+    crowded, crowded_segments = crowds("crowded_segments", everything[1])
+
+    def by_segment(sides: Sequence[DataFrame], join: str) -> DataFrame:
         if crowded_segments:
-            sides = [side.join(crowded, "signature", "left_anti") for side in sides]
+            sides = _filtered(sides, crowded, "left_anti")
         return _verified(*sides, keys, max_distance, join)
 
     hot = find_hot_keys(texts if texts is others else union_all([texts, others]), keys)
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), others.count() // TASK_TEXTS)
+    size = others.count() if texts is others else max(texts.count(), others.count())
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TASK_TEXTS)
+    passes = max(1, min(math.ceil(size / PASS_TEXTS), MAX_PASSES))
+    fits_task = F.col("count") <= TASK_TEXTS
 
     def of_hot_keys(side: DataFrame) -> DataFrame:
         return mark_hot_keys(side, hot, keys).where(F.isnotnull("_hot"))
@@ -82,60 +100,108 @@ def similar_texts(
             side = mark_hot_keys(side, hot, keys).where(F.isnull("_hot"))
         return side.repartition(tasks, *keys)
 
-    found = [by_segment(of_other_keys, "shuffle_hash")]
-    if hot is not None:
-        found.append(by_segment(of_hot_keys, "merge"))
+    def in_crowds(sides: Sequence[DataFrame]) -> list[DataFrame]:
+        sides = _filtered(sides, crowded.where(fits_task), "left_semi")
+        return [side.withColumnRenamed("signature", "_crowd") for side in sides]
+
+    def cut_again(sides: Sequence[DataFrame]) -> list[DataFrame]:
+        slacks, within = zip(sides, (max_distance, 0)), [*keys, "_crowd"]
+        return [_segments(side, within, max_distance, slack, "_rest") for side, slack in slacks]
+
+    def share(sides: Sequence[DataFrame], turn: int) -> list[DataFrame]:
+        return [side.where(F.col("_slot") % passes == turn) for side in sides]
+
+    found, dense = [by_segment(segments(of_other_keys), "shuffle_hash")], []
     if crowded_segments:
-        dense = (
-            _deletions(side.join(crowded, "signature", "left_semi"), keys, max_distance)
-            for side in (probes, index)
-        )
-        found.append(_verified(*dense, keys, max_distance, "merge"))
+        still_crowded, left_over = crowds("still_crowded", cut_again(in_crowds(everything))[1])
+        too_large = crowded.where(~fits_task)
+        if not too_large.isEmpty():
+            sides = _filtered(everything, too_large, "left_semi")
+            sides = [store("dense", side.select(*keys, "text").distinct()) for side in sides]
+            # The rows multiply a hundredfold below, which adaptive execution cannot foresee.
+            sides = [side.repartition(tasks, *keys, "text") for side in sides]
+            dense = [_deletions(side, keys, max_distance) for side in sides]
+
+    def spread_pairs(turn: int) -> Iterator[DataFrame]:
+        if hot is not None:
+            yield by_segment(share(segments(of_hot_keys), turn), "merge")
+        if crowded_segments:
+            sides, within = in_crowds(share(everything, turn)), [*keys, "_crowd"]
+            sides = cut_again([side.repartition(tasks, "_crowd") for side in sides])
+            thinned = _filtered(sides, still_crowded, "left_anti")
+            yield _verified(*thinned, within, max_distance, "shuffle_hash").drop("_crowd")
+            if left_over:
+                sides = _filtered(sides, still_crowded, "left_semi")
+                sides = [side.withColumnRenamed("signature", "_inner") for side in sides]
+                sides = [_deletions(s, [*within, "_inner"], max_distance, "_rest") for s in sides]
+                yield _verified(*sides, within, max_distance, "merge").drop("_crowd")
+        if dense:
+            yield _verified(*share(dense, turn), keys, max_distance, "merge")
+
     with settings(spark, _JOIN_IN_PLACE):
-        return store("similar_texts", union_all(found).distinct())
+        if hot is not None or crowded_segments:
+            found += [store("spread", union_all(spread_pairs(turn))) for turn in range(passes)]
+        equal = texts.join(others, [*keys, "text"], "left_semi").select(*keys, "text")
+        equal = equal.withColumns({"other_text": F.col("text"), "distance": F.lit(0)})
+        return store("similar_texts", union_all([equal, union_all(found).distinct()]))
+
+
+def _filtered(sides: Sequence[DataFrame], signatures: DataFrame, join: str) -> list[DataFrame]:
+    return [side.join(signatures, "signature", join) for side in sides]
 
 
-def _segments(texts: DataFrame, keys: Sequence[str], edits: int, slack: int) -> DataFrame:
-    """The segments that a text up to `slack` edits away may have in common with each text."""
-    own_length, length, segment = F.length("text"), F.col("length"), F.col("segment")
+def _segments(
+    texts: DataFrame, keys: Sequence[str], edits: int, slack: int, cut: str = "text"
+) -> DataFrame:
+    """The segments that a text up to `slack` edits away may have in common with each one in `cut`.
+
+    `_rest` is what a segment leaves of it. Rows with equal signatures have the same `_slot`.
+    """
+    own_length, length, segment = F.length(cut), F.col("length"), F.col("segment")
     shortest, gap = F.greatest(own_length - slack, F.lit(0)), own_length - length
     # Some intact segment has no more edits before it, nor after it, than it has segments there.
     before, after = F.least(segment, F.lit(slack)), F.least(edits - segment, F.lit(slack))
     start, end = (F.floor(at * length / (edits + 1)) for at in (segment, segment + 1))
     shifted = start + F.col("shift")
-    piece = F.substr("text", shifted + 1, end - start)
+    signature = F.xxhash64(*keys, length, segment, F.substr(cut, shifted + 1, end - start))
+    rest = F.overlay(cut, F.lit(""), (shifted + 1).cast("int"), (end - start).cast("int"))
+    slot = (length * (edits + 1) + segment).alias("_slot")
     return (
         texts.withColumn("length", _each(shortest, own_length + slack))
         .withColumn("segment", _each(F.lit(0), F.lit(edits)))
         .withColumn("shift", _each(F.greatest(-before, gap - after), F.least(before, gap + after)))
         .where((shifted >= 0) & (shifted + end - start <= own_length))
-        .select(*keys, "text", F.xxhash64(*keys, length, segment, piece).alias("signature"))
+        .select(*keys, "text", signature.alias("signature"), rest.alias("_rest"), slot)
     )
 
 
-def _deletions(texts: DataFrame, keys: Sequence[str], edits: int) -> DataFrame:
-    """What is left of each text after losing up to `edits` characters, from left to right."""
-    # The rows multiply a hundredfold below, which adaptive execution cannot foresee.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = texts.select(*keys, "text").repartition(partitions, *keys, "text").distinct()
-    variants = variants.withColumns({"rest": F.col("text"), "at": F.lit(1)})
-    rest, at = F.col("rest"), F.col("at")
+def _deletions(texts: DataFrame, keys: Sequence[str], edits: int, cut: str = "text") -> DataFrame:
+    """What is left of each text in `cut` after losing up to `edits` characters, left to right."""
+    variants = texts.withColumns({"_rest": F.col(cut), "_at": F.lit(1)})
+    rest, at = F.col("_rest"), F.col("_at")
     for _ in range(edits):
         # The position past the end deletes nothing.
-        variants = variants.withColumn("at", _each(at, F.length(rest) + 1))
-        variants = variants.withColumn("rest", F.overlay(rest, F.lit(""), at, 1))
-    return variants.select(*keys, "text", F.xxhash64(*keys, rest).alias("signature"))
+        variants = variants.withColumn("_at", _each(at, F.length(rest) + 1))
+        variants = variants.withColumn("_rest", F.overlay(rest, F.lit(""), at, 1))
+    variants = variants.select(*keys, "text", F.xxhash64(*keys, rest).alias("signature"))
+    return variants.withColumn("_slot", F.shiftrightunsigned("signature", 1))
 
 
 def _verified(
     left: DataFrame, right: DataFrame, keys: Sequence[str], limit: int, join: str
 ) -> DataFrame:
+    """The pairs of different texts that share a signature and are within the limit."""
+    letters = F.expr(_LETTER_BITS).alias("_own")
+    left, right = (side.select(*keys, "text", "signature", letters) for side in (left, right))
     # Spark's size estimates ignore how signatures multiply the rows, and would allow a broadcast.
-    others = right.withColumnRenamed("text", "other_text").hint(join)
+    others = right.withColumnsRenamed({"text": "other_text", "_own": "_theirs"}).hint(join)
     candidates = left.join(others, ["signature", *keys])
-    is_equal = F.col("text") == F.col("other_text")
-    distance = F.when(is_equal, 0).otherwise(F.levenshtein("text", "other_text", limit))
-    return candidates.withColumn("distance", distance).where("distance >= 0").drop("signature")
+    # An edit takes one letter away and brings one in at most, which is far cheaper to check.
+    may_be_close = F.bit_count(F.col("_own").bitwiseXOR(F.col("_theirs"))) <= 2 * limit
+    differ = F.col("text") != F.col("other_text")
+    distance = F.when(may_be_close & differ, F.levenshtein("text", "other_text", limit))
+    pairs = candidates.select(*keys, "text", "other_text", distance.alias("distance"))
+    return pairs.where("distance > 0")
 
 
 def _each(first: Column, last: Column) -> Column:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from careroster import filesystem
+from careroster.operators import similarity
 from careroster.operators.similarity import similar_texts
 from careroster.plans.learning import chart_matching
 from careroster.workspace import shared_folder
@@ -77,3 +78,27 @@ def test_hot_and_rare_keys_together_lose_no_similar_pair(spark, salted, crowd):
     texts = spark.createDataFrame(rows, "key int, text string")
     pairs = [(k, a, b, edit_distance(a, b)) for (k, a), (j, b) in product(rows, rows) if k == j]
     assert bag(similar_texts(texts, texts, ["key"], 2, crowd)) == bag(p for p in pairs if p[3] <= 2)
+
+
+def assert_finds_every_pair(spark, names, crowd):
+    texts = spark.createDataFrame([(7, name) for name in names], "rest bigint, text string")
+    pairs = [(7, a, b, edit_distance(a, b)) for a, b in product(names, names)]
+    found = similar_texts(texts, texts, ["rest"], 2, crowd)
+    assert bag(found) == bag(pair for pair in pairs if pair[3] <= 2)
+
+
+def test_a_common_first_name_is_cut_again_and_lists_no_deletions(spark, salted, monkeypatch):
+    rng = random.Random(3)
+    names = ["mary " + "".join(rng.choices("bcdfghklmnpr", k=10)) for _ in range(40)]
+    names += [name[:at] + name[at + 1 :] + "x" * (at % 2) for at, name in enumerate(names[:15])]
+    monkeypatch.setattr(similarity, "_deletions", lambda *_: pytest.fail("deletions were listed"))
+    monkeypatch.setattr(similarity, "PASS_TEXTS", 30)
+    assert_finds_every_pair(spark, names, 10)
+
+
+@pytest.mark.parametrize("task_texts", [10, 1000])
+def test_deletions_in_passes_keep_every_pair_and_its_key(spark, monkeypatch, task_texts):
+    names = ["".join(letters) for size in range(6) for letters in product("ab", repeat=size)]
+    monkeypatch.setattr(similarity, "PASS_TEXTS", 40)
+    monkeypatch.setattr(similarity, "TASK_TEXTS", task_texts)
+    assert_finds_every_pair(spark, names, 3)
