@@ -65,7 +65,7 @@ class IntakeStore:
     ) -> None:
         """Load those of the files that are pending, oldest first and parsing each once.
 
-        Everything is decided on names and digests, so the contents are never shuffled.
+        Everything is decided on names and digests, so no decision shuffles the contents.
 
         Args:
             kinds: The tables to write. Files of the other kinds must not be among `files`.

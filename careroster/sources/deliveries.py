@@ -8,7 +8,8 @@ An input folder holds them in one of two forms:
 
 The executors list and read a folder of loose files themselves, through Arrow's file systems.
 Spark's own file source would keep the whole listing in one process, and pass over empty files.
-Both the listing and the contents go to Spark in small batches, so a Python worker holds little.
+Both the listing and the contents go to Spark in small batches, and a long file goes in pieces, so
+a Python worker holds little, however many and however long the files are.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ TASK_BYTES = 16 * 1024 * 1024
 BATCH_ENTRIES = 1_000
 BATCH_BYTES = 256 * 1024
 
+# A longer file is read in pieces of this length, which Spark puts together in a shuffle.
+PIECE_BYTES = 1024 * 1024
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LOOSE_PATH = r"([^/]+)/([^/]+)/(-?[0-9]+|)_?([^/]*)\z"
 
@@ -56,11 +60,16 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
         file_lister(uri), "path string, modified bigint, length bigint"
     )
     listing = checkpointed(listing.withColumn("modificationTime", F.timestamp_millis("modified")))
-    total = listing.agg(F.sum("length")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
-    files = checkpointed(with_number_fault(_described(listing)).repartition(tasks, "path"))
+    length = F.col("length")
+    is_long = length > PIECE_BYTES
+    total, total_long = listing.agg(F.sum(length), F.sum(F.when(is_long, length))).first()
+    files = checkpointed(_spread(with_number_fault(_described(listing)), total or 0))
     read = F.arrow_udf(file_reader(uri), "binary")
-    return files.withColumn("content", read("path").cast("string")).drop("path", "modified")
+    contents = files.withColumn("content", read("path"))
+    if total_long:
+        long_files = _read_in_pieces(files.where(is_long), total_long, uri)
+        contents = contents.where(~is_long).unionByName(long_files)
+    return contents.withColumn("content", F.col("content").cast("string")).drop("path", "modified")
 
 
 def file_lister(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -116,12 +125,46 @@ def file_reader(uri: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     return read_files
 
 
+def piece_reader(uri: str) -> Callable[[Iterator[tuple[pa.Array, ...]]], Iterator[pa.Array]]:
+    """A function for the executors that reads one piece for each path, start and size.
+
+    A piece without a size reaches to the end of its file.
+    """
+
+    def read_pieces(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        system, root = FileSystem.from_uri(uri)
+        for columns in batches:
+            for path, start, size in zip(*columns):
+                with system.open_input_file(f"{root}/{path.as_py()}") as file:
+                    file.seek(start.as_py())
+                    yield pa.array([file.read(size.as_py())], pa.binary())
+
+    return read_pieces
+
+
 def watch_delivery_folder(reader: DataStreamReader, folder: str) -> DataFrame:
     """Stream the loose files that appear in a folder. Spark leaves out those of length zero."""
     files = reader.format("binaryFile").schema(_BINARY_FILE).load(f"{folder}/*/*")
     return _described(files).withColumn("content", F.col("content").cast("string")).drop("path")
 
 
+def _spread(rows: DataFrame, total: int) -> DataFrame:
+    """Deal rows by `path` over enough tasks for files of `total` bytes."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(total / TASK_BYTES)), "path")
+
+
+def _read_in_pieces(files: DataFrame, total: int, uri: str) -> DataFrame:
+    """Add the `content` of files of `total` bytes, none of which a Python worker holds whole."""
+    start, length, step = F.col("start"), F.col("length"), F.lit(PIECE_BYTES)
+    starts = files.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, step)))
+    read = F.arrow_udf(piece_reader(uri), "binary")
+    # The last piece has no size, so that a file which grew after the listing is not cut short.
+    pieces = starts.withColumn("piece", read("path", start, F.when(start + step < length, step)))
+    content = F.expr("listagg(piece) WITHIN GROUP (ORDER BY start)")
+    return _spread(pieces, total).groupBy(*files.columns).agg(content.alias("content"))
+
+
 def _described(files: DataFrame) -> DataFrame:
     """Add the columns of the packed table that a file's path and time give."""
     facility, kind, number, name = (

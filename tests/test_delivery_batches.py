@@ -1,10 +1,14 @@
 """A worker holds only a few loose files at a time. Their contents are made up."""
 
 import tracemalloc
+from functools import wraps
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from careroster.sources.deliveries import file_lister, file_reader
+from careroster.sources.tables import InputFolder
+from tests.support import deliver, nodes, plan_of
 
 
 def consumed(batches, measure):
@@ -35,3 +39,37 @@ def test_files_are_read_whole_and_in_order_but_few_at_a_time(tmp_path):
     assert [content for batch in read(iter(paths)) for content in batch.to_pylist()] == contents
     files, held = consumed(read(iter(paths)), len)
     assert files == len(contents) and held < 1_200_000
+
+
+def test_a_long_file_arrives_whole_but_is_never_whole_in_a_worker(spark, tmp_path, monkeypatch):
+    arrow_udf = F.arrow_udf
+
+    def watched_udf(read, returned):
+        @wraps(read)
+        def read_little(batches):
+            for batch in read(batches):
+                if batch.nbytes > 1_200_000:
+                    raise MemoryError(f"{batch.nbytes} bytes at once")
+                yield batch
+
+        return arrow_udf(read_little, returned)
+
+    monkeypatch.setattr(F, "arrow_udf", watched_udf)
+    numbered = "".join(f"{number}\n" for number in range(900_000)).encode()
+    cut_inside_letters, not_utf8 = ("\N{EURO SIGN}" * 700_000).encode(), b"\xe9" * 2**21
+    contents = dict(enumerate([b"", b"MRN\n1", numbered, cut_inside_letters, not_utf8]))
+    for file_id, content in contents.items():
+        deliver(tmp_path, "payer_only", "exclusions", file_id, content)
+    files = InputFolder(spark, tmp_path)["csv_files"]
+    assert dict(files.selectExpr("file_id", "binary(content)").collect()) == contents
+    (shuffle,) = nodes(plan_of(files), "Exchange")
+    assert "piece#" in shuffle and "content#" not in shuffle
+
+
+def test_a_long_file_is_opened_only_if_wanted_and_read_to_its_present_end(spark, tmp_path):
+    for file_id in (1, 2):
+        deliver(tmp_path, "payer_only", "exclusions", file_id, b"x" * 1_500_000)
+    listed = InputFolder(spark, tmp_path)["csv_files"]
+    (tmp_path / "csv_files/payer_only/exclusions/1_export.csv").unlink()
+    deliver(tmp_path, "payer_only", "exclusions", 2, b"x" * 2_500_000)
+    assert listed.where("file_id = 2").select(F.length("content")).collect() == [(2_500_000,)]
