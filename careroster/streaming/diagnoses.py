stream_diagnosis_volume: shuffle each row once

Symptom: The stream shuffled about nine times the size of the diagnosis files it read.
Evidence: Every timely row was split into two sightings ahead of the shuffle, so 5,000,000 input rows became 9,663,498 shuffled rows.
Fix: Rows are shuffled by entry and split in the task that holds their state. This stream turns off Spark's internal strict state distribution and takes its partition count from the checkpoint; existing checkpoints resume with their old layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1384 -> 1472 s, shuffle 2.60 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10422 -> 9836 s, shuffle 15.55 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 59 -> 53 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1654 -> 1500 s, shuffle 2.47 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -22,7 +22,13 @@ from careroster.sources.tables import (
     open_tables,
     patient_codes,
 )
-from careroster.streaming.runner import Pace, keep_current, open_feeds, run_stream
+from careroster.streaming.runner import (
+    Pace,
+    keep_current,
+    open_feeds,
+    partition_for_state,
+    run_stream,
+)
 from careroster.workspace import output_folder
 
 
@@ -54,13 +60,16 @@ def stream_diagnosis_volume(
 
     The stream remembers which entries it has seen at all, and which it has seen in time. Only a
     first sighting adds to a day's counts, so a timely row that comes after a late copy puts the
-    entry right. Each batch stores just the days that it changed.
+    entry right. A row is shuffled once, and becomes its sightings in the task that holds its
+    entry's state. Each batch stores just the days that it changed.
     """
     folder = f"{output_folder(spark, 'streams', output_dir)}/daily_diagnosis_volume"
     rows = open_feeds(spark, source, pace)["patient_diagnoses"].dropna(subset="noted_at")
     is_late = hours_between("noted_at", "loaded_at") > late_after_hours
-    seen = F.when(is_late, F.lit(["at_all"])).otherwise(F.lit(["at_all", "in_time"]))
-    sightings = rows.select(*PATIENT, "code", "noted_at", F.explode(seen).alias("seen"))
+    entry = [*PATIENT, "code", "noted_at"]
+    arrivals = partition_for_state(rows.select(*entry, is_late.alias("late")), entry, folder)
+    seen = F.when(F.col("late"), F.lit(["at_all"])).otherwise(F.lit(["at_all", "in_time"]))
+    sightings = arrivals.select(*entry, F.explode(seen).alias("seen"))
     events = union_all([sightings.dropDuplicates(), rows.select("facility", "noted_at")])
 
     row_count, entries = F.count_if(F.isnull("seen")), F.count_if(F.col("seen") == "at_all")
@@ -70,7 +79,7 @@ def stream_diagnosis_volume(
         (row_count - entries).alias("repeats"),
         (entries - F.count_if(F.col("seen") == "in_time")).alias("late_entries"),
     )
-    return keep_current(days, folder, ["facility", "noted_on"], pace)
+    return keep_current(days, folder, ["facility", "noted_on"], pace, partitioned=True)
 
 
 def stream_care_episodes(

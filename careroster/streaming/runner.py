@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careroster import filesystem
 from careroster.sources.deliveries import DELIVERIES, watch_delivery_folder
 from careroster.sources.storage import KeyedTable
 from careroster.sources.tables import InputFolder, Source, Tables
@@ -22,6 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_BY_ALL_KEYS = "spark.sql.streaming.statefulOperator.useStrictDistribution"
 _STARTING = threading.Lock()
 
 
@@ -62,18 +65,42 @@ def open_feeds(spark: SparkSession, source: Source, pace: Pace) -> Tables:
     return source if isinstance(source, Mapping) else InputFeeds(spark, str(source), pace)
 
 
+def partition_for_state(rows: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+    """Shuffle the stream kept in `folder` by some of its state's keys. Run it as `partitioned`.
+
+    The rows may then be multiplied on their way to the state without a further shuffle. Spark no
+    longer guards where that state lies, so the `keys` must never change for a checkpoint, and the
+    number of partitions is taken from it. State that Spark laid out itself is left to Spark.
+    """
+    spark = rows.sparkSession
+    batches = filesystem.glob(spark, f"{folder}/checkpoint/offsets/[0-9]*")
+    if batches:
+        kept = spark.read.json(batches[-1], "conf map<string, string>").dropna().first().conf
+    else:
+        kept = {
+            _PARTITIONS: spark.conf.get(_PARTITIONS),
+            _SHUFFLE_BY_ALL_KEYS: spark.conf.get(_SHUFFLE_BY_ALL_KEYS, "false"),
+        }
+    if kept[_SHUFFLE_BY_ALL_KEYS] == "true":
+        return rows
+    return rows.repartition(int(kept[_PARTITIONS]), *keys)
+
+
 def run_stream(
     stream: DataFrame,
     folder: str,
     store_batch: Callable[[DataFrame, str], object],
     pace: Pace,
     now_and_then: Callable[[], object] = lambda: None,
+    *,
+    partitioned: bool = False,
 ) -> None:
     """Pass each batch of new or changed rows to `store_batch`, with a name that is its own.
 
     Progress is kept in `<folder>/checkpoint`. After a stop, the unfinished batch comes again with
     the same name and rows, so storing it twice must do no harm. `now_and_then` is called every
-    `CHORE_SECONDS` while the stream runs, and once it has ended.
+    `CHORE_SECONDS` while the stream runs, and once it has ended. A `partitioned` stream keeps its
+    state where `partition_for_state` has put the rows.
     """
     writer = (
         stream.writeStream.outputMode("update")
@@ -84,7 +111,7 @@ def run_stream(
         writer = writer.trigger(processingTime=pace.poll_every)
     else:
         writer = writer.trigger(availableNow=True)
-    with _STARTING, _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession, partitioned):
         query = writer.start()
     try:
         while not query.awaitTermination(CHORE_SECONDS):
@@ -102,24 +129,31 @@ def keep_current(
     *,
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     remove_if: str | None = None,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Upsert a streaming aggregate into the keyed table `<folder>/table`, and return that table.
 
-    `finish` is applied to each batch of changed rows first; for `remove_if` see `KeyedTable`.
+    `finish` is applied to each batch of changed rows first; for `remove_if` see `KeyedTable`, and
+    for `partitioned` see `run_stream`.
     """
     table = KeyedTable(changes.sparkSession, f"{folder}/table", keys)
     run_stream(
-        changes, folder, lambda batch, name: table.upsert(finish(batch), name, remove_if), pace
+        changes,
+        folder,
+        lambda batch, name: table.upsert(finish(batch), name, remove_if),
+        pace,
+        partitioned=partitioned,
     )
     return table.read()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession, partitioned: bool) -> Iterator[None]:
     """Start queries on RocksDB, unless the session has made its own choice."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    values = _STATE_SETTINGS | ({_SHUFFLE_BY_ALL_KEYS: "false"} if partitioned else {})
+    unset = [key for key in values if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, values[key])
     try:
         yield
     finally:

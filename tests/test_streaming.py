@@ -1,11 +1,13 @@
 """Streams end with the same result however their rows arrive and wherever they are stopped."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from careroster.catalog import jobs
 from careroster.operators.deliveries import KINDS
@@ -23,12 +25,14 @@ from tests.support import (
     assert_matches_sql,
     deliver,
     export_row,
+    session_settings,
     stopped_at,
     write_tables,
 )
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 STANDING = {"ccm_codes", "rpm_codes", "device_rules", "providers"}
+SHUFFLE_BY_ALL_KEYS = "spark.sql.streaming.statefulOperator.useStrictDistribution"
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -144,6 +148,44 @@ def test_the_stored_days_are_current_after_every_batch(spark, tmp_path):
     assert stored() == {1: (4, 2, 2, 0), 2: (1, 1, 0, 1)}
 
 
+def test_a_diagnosis_row_is_shuffled_once_before_it_is_multiplied(
+    spark, tmp_path, monkeypatch, capsys
+):
+    stop = StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: (query.explain(), stop(query)))
+    add_rows(tmp_path, "patient_diagnoses", [entry(datetime(2023, 5, 1))])
+    stream_diagnosis_volume(spark, str(tmp_path))
+
+    steps = re.findall("Exchange|Generate|StreamingDeduplicate", capsys.readouterr().out)
+    assert steps[::-1] == ["Exchange", "Generate", "StreamingDeduplicate", "Exchange"]
+    assert spark.conf.get(SHUFFLE_BY_ALL_KEYS, None) is None
+
+
+@pytest.mark.parametrize(
+    "first_run",
+    [{"spark.sql.shuffle.partitions": "3"}, {SHUFFLE_BY_ALL_KEYS: "true"}],
+    ids=["other_partitions", "laid_out_by_spark"],
+)
+def test_odd_entries_are_known_again_after_a_restart_with_other_settings(
+    spark, tmp_path, first_run
+):
+    def arrive(hours_to_load):
+        rows = [
+            entry(datetime(2023, 5, day), hours_to_load[day % 2], mrn, code)
+            for day in range(1, 5)
+            for mrn in (None, "", " ", "1", "1")
+            for code in (None, "", "I10", "I10,E11.9")
+        ]
+        add_rows(folder, "patient_diagnoses", [*rows, rows[0] | {"noted_at": None}])
+        days = stream_diagnosis_volume(spark, folder, output_dir=str(tmp_path / "output"))
+        assert_matches_sql(days, "stream_diagnosis_volume", folder)
+
+    folder = write_tables(tmp_path / "input")
+    with session_settings(spark, first_run):
+        arrive((1, 200))
+    arrive((200, 1))
+
+
 def test_an_episode_ends_only_after_more_than_720_quiet_hours(spark, tmp_path):
     times = [datetime(2023, 1, 1, 8), datetime(2023, 1, 31, 8), datetime(2023, 3, 2, 8, 0, 1)]
     folder = write_tables(
