screen_all_facilities: shuffle only what the enrollment table needs

Symptom: Publishing shuffled more than four times the size of the tables it read.
Evidence: Of 326 MB, 181 were roster rows with all their text, including rows a gate had already rejected, and 125 were diagnoses shuffled first by code and then by patient.
Fix: Rejected rows lose their details before the shuffle and still mark later rows as duplicates. Diagnoses are shuffled once by patient; a busy account is split over tasks and only its pieces are merged afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1131 -> 1010 s, shuffle 3.38 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.19 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 3952 -> 3176 s, shuffle 20.57 -> 12.36 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 7.10 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 1238 -> 1009 s, shuffle 3.03 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.14 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -74,6 +74,29 @@ def enrich_by_key(
     return _join_all(salted.drop("_hot"), copies, [*keys, "_salt"]).drop("_salt")
 
 
+def pieces_of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in `wanted`, shuffled once by the keys and a new column `piece`.
+
+    Grouping by both takes no further shuffle. Piece 0 holds all rows of its key; those of a hot
+    key are dealt over the pieces from 1 up instead, even if they are equal. Null matches nothing.
+
+    The key columns are sampled at once, so `rows` should be a scan or a checkpoint. A task that is
+    run again then also deals its rows the same way.
+    """
+    wanted = wanted.select(*keys).distinct()
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        rows, wanted = (side.withColumn("piece", F.lit(0)) for side in (rows, wanted))
+    else:
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_hot._salts")
+        own = F.coalesce(salt + 1, F.lit(0))
+        every = F.explode(F.sequence(F.lit(0), F.coalesce("_hot._salts", F.lit(0))))
+        rows = mark_hot_keys(rows, hot, keys).withColumn("piece", own).drop("_hot")
+        wanted = mark_hot_keys(wanted, hot, keys).withColumn("piece", every).drop("_hot")
+    # A task holds only its own share of the distinct keys, and need not sort the far more rows.
+    return rows.join(wanted.hint("shuffle_hash"), [*keys, "piece"])
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """List the keys that a sample shows to be hot; None if there are none.
 

@@ -19,7 +19,7 @@ from careroster.plans.screening.verdicts import enrollable_matches
 from careroster.profiles import PROFILES, Profile, RunSettings
 from careroster.sources.storage import StoredTable
 from careroster.sources.tables import Source, open_tables
-from careroster.workspace import checkpointed, output_folder, side_by_side
+from careroster.workspace import output_folder, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def screen_all_facilities(
 
     Nothing is written unless all inputs are there. Facilities that are already published for the
     run date are skipped, so a stopped run resumes; `republish` replaces them instead. The diagnoses
-    are read once for all the facilities that are due.
+    are matched once for all the facilities that are due.
     """
     tables = open_tables(spark, source)
     check_inputs(tables, profiles)
@@ -86,13 +86,14 @@ def screen_all_facilities(
     logger.info("%d of %d facilities are due for %s", len(due), len(profiles), settings.run_date)
 
     def publish(profile: Profile, matches: DataFrame | None) -> None:
-        processed = screen(tables[profile.roster_table], tables, profile, settings, matches=matches)
+        roster = tables[profile.roster_table]
+        processed = screen(roster, tables, profile, settings, matches=matches, strip_rejected=True)
         table.publish(profile.name, eligible(processed), settings)
         logger.info("Published %s for %s", profile.name, settings.run_date)
 
     def publish_all(charted: bool) -> None:
         group = [profile for profile in due if profile.diagnosis_table == charted]
-        matches = checkpointed(enrollable_matches(tables, group)) if charted and group else None
+        matches = enrollable_matches(tables, group) if charted and group else None
         side_by_side(spark, lambda profile: publish(profile, matches), group)
 
     side_by_side(spark, publish_all, [True, False])

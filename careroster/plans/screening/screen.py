@@ -31,6 +31,7 @@ def screen(
     devices: bool = True,
     repeat_lists: bool = True,
     matches: DataFrame | None = None,
+    strip_rejected: bool = False,
 ) -> DataFrame:
     """Process a roster: every row comes back cleaned, with its `delete` flag and its programs.
 
@@ -43,7 +44,7 @@ def screen(
         devices: Whether to assign devices. Who is enrolled does not depend on them.
         repeat_lists: Whether a patient's further rows repeat the `combined_diagnoses` that the
             first has from the diagnosis table. Otherwise they hold null.
-        matches: As for `assess`, where only the enrolled rows are wanted.
+        matches, strip_rejected: As for `assess`, where only the enrolled rows are wanted.
     """
     roster = conform_headers(roster, profile.renames).drop(*WORK_COLUMNS)
     exported = roster.columns
@@ -52,7 +53,14 @@ def screen(
     neutral = [name if name in known else f"_other{place}" for place, name in enumerate(exported)]
 
     rosters = {profile: roster.toDF(*neutral)}
-    rows = assess(rosters, tables, devices=devices, all_codes=True, matches=matches)
+    rows = assess(
+        rosters,
+        tables,
+        devices=devices,
+        all_codes=True,
+        matches=matches,
+        strip_rejected=strip_rejected,
+    )
     if profile.has_programs:
         texts = {column: code_text(codes) for column, codes in CODE_LIST_COLUMNS.items()}
         if profile.diagnosis_table and not repeat_lists:

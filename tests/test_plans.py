@@ -1,5 +1,7 @@
 """The plans are those that large inputs need."""
 
+import re
+
 import pytest
 
 from careroster.catalog import jobs
@@ -43,6 +45,23 @@ def test_publishing_all_facilities_reads_the_diagnoses_once(spark, plan):
     assert sum(len(nodes(each, "Scan", "patient_diagnoses")) for each in plans) == 1
 
 
+@pytest.mark.parametrize("hot_keys", [False, True])
+def test_publishing_shuffles_the_diagnoses_once_and_no_details_of_rejected_rows(
+    spark, plan, request, hot_keys
+):
+    if hot_keys:
+        request.getfixturevalue("salted")
+    with recorded_plans(spark) as plans:
+        plan("screen_all_facilities")
+    (matching,) = (each for each in plans if nodes(each, "Scan", "patient_diagnoses"))
+    assert sum("mrn#" in shuffle for shuffle in nodes(matching, "Exchange", "code#")) == 1
+
+    rosters = [(each, shuffle) for each in plans for shuffle in nodes(each, "Exchange", "phone#")]
+    assert len(rosters) == 5
+    for each, shuffle in rosters:
+        assert re.search(r"THEN null ELSE \S+ END AS home_phone#", each.partition(shuffle)[0])
+
+
 def test_list_lengths_are_added_up_without_building_the_lists(plan):
     assert "collect_" not in plan("length_audit")
 

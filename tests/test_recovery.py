@@ -12,7 +12,7 @@ from careroster.plans.intake import imports, merges
 from careroster.plans.intake.store import IntakeStore
 from careroster.plans.screening.enrollments import upsert_enrollments
 from careroster.plans.screening.publish import EnrollmentTable, screen_all_facilities
-from careroster.profiles import PAYER_ONLY, PROFILES
+from careroster.profiles import NAMED_SITE, PAYER_ONLY, PROFILES
 from careroster.sources.storage import KeyedTable
 from careroster.sources.tables import InputFolder
 from tests.support import (
@@ -49,6 +49,38 @@ def test_publishing_resumes_with_the_unfinished_facility(spark, awkward_dir, tmp
     assert bag(emptied) == bag(replaced.where("facility <> 'payer_only'"))
 
 
+@pytest.mark.parametrize("hot_keys", [False, True])
+def test_publishing_heeds_rejected_first_rows_and_keeps_whole_code_lists(
+    spark, tmp_path, request, hot_keys
+):
+    if hot_keys:
+        request.getfixturevalue("salted")
+    # The patients and their codes are made up for the test.
+    visits = [("away", "Annex"), ("away", None), ("busy", None), ("busy", "Annex"), ("calm", None)]
+    visits += [(None, None), (" ", None), ("uncoded", None)]
+    unlisted = [f"Z{number}" for number in range(10, 40)]
+    cells = [("busy", cell) for cell in [*unlisted, "I10", "I10, E11.9", None, ","] * 2]
+    cells += [(mrn, "I10") for mrn in ("away", "calm", "calm", None, " ", "unknown")]
+    at_site = {"facility": NAMED_SITE.name}
+    folder = write_tables(
+        tmp_path,
+        roster_named_site=[
+            export_row(NAMED_SITE, row_id, mrn=mrn, city="Ely", appointment_facility_name=site)
+            for row_id, (mrn, site) in enumerate(visits)
+        ],
+        patient_diagnoses=[at_site | {"mrn": mrn, "code": cell} for mrn, cell in cells],
+        ccm_codes=[{"diagnoses": "I10"}, {"diagnoses": "Z10"}],
+        rpm_codes=[at_site | {"diagnoses": "I10"}],
+    )
+    published = screen_all_facilities(spark, folder, profiles=[NAMED_SITE])
+    shown = published.select("mrn", "city", "combined_diagnoses", "ccm_qualified")
+    assert sorted(shown.collect()) == [
+        ("busy", "Ely", ", ".join(["E11.9", "I10", *unlisted]), "CCM"),
+        ("calm", "Ely", "I10", None),
+    ]
+    assert_matches_sql(published, "screen_all_facilities", folder)
+
+
 def test_nothing_is_published_unless_every_facility_has_its_inputs(spark, awkward_dir, tmp_path):
     profiles = [PAYER_ONLY, replace(PAYER_ONLY, name="new_clinic")]
     with pytest.raises(MissingInputError, match="roster_new_clinic"):

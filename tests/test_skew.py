@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from careroster.operators import skew
 from careroster.operators.ordering import number_rows
 from careroster.operators.runs import number_runs
-from careroster.operators.skew import enrich_by_key
+from careroster.operators.skew import enrich_by_key, pieces_of_keys
 from tests.support import bag, session_settings
 
 AS_ON_LARGE_DATA = {
@@ -70,6 +70,25 @@ def test_one_key_is_spread_over_all_tasks(spark, salted):
         assert largest_share(number_runs(rows, ["key"], "row_id", "value")) < 0.3
 
 
+@pytest.mark.parametrize("listed_keys", [0, 1, skew.MAX_HOT_KEYS])
+def test_pieces_hold_each_wanted_row_once(spark, rows, salted, monkeypatch, listed_keys):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", listed_keys)
+    keys = ["hot", "hot", "warm", "k3", "k3", None, "absent"]
+    wanted = spark.createDataFrame([(key,) for key in keys], "key string")
+    pieces = pieces_of_keys(rows, wanted, ["key"]).select(*rows.columns, "piece").collect()
+
+    plain = rows.join(wanted, "key", "left_semi").select(rows.columns)
+    assert bag(row[:-1] for row in pieces) == bag(plain)
+    whole = {row.key for row in pieces if row.piece == 0}
+    assert whole.isdisjoint(row.key for row in pieces if row.piece > 0)
+
+
+def test_equal_rows_of_a_hot_key_are_dealt_over_all_tasks(spark, salted):
+    rows = spark.range(4000, numPartitions=64).select((F.col("id") / 3990).cast("int").alias("key"))
+    with session_settings(spark, AS_ON_LARGE_DATA):
+        assert largest_share(pieces_of_keys(rows, rows, ["key"])) < 0.3
+
+
 def test_rows_are_numbered_without_gaps(rows):
     keyed = rows.dropna(subset="key")
     plain = keyed.withColumn(
