likely_duplicate_charts: pair only the charts that have a partner

Symptom: The search for duplicate charts shuffled about five times the size of the rosters it read.
Evidence: Every name was linked to itself, so all 451,920 charts went through the pairing shuffles (97 MB) though only 52,275 have a partner; the distinct names were also shuffled four times (49 MB) and joined with themselves.
Fix: Charts are counted per name once. That table feeds the name matching, which needs no self-join, and links a name to itself only if several charts share it. Charts without a link drop out before the pairing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1084 -> 500 s, shuffle 2.12 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.31 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 185 -> 117 MB; at 6 GB of input CPU 4596 -> 2516 s, shuffle 21.47 -> 9.27 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.84 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 681 -> 608 s, shuffle 2.12 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.31 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 185 -> 117 MB.

@@ -25,6 +25,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careroster.functions.logic import any_of
 from careroster.operators.frames import broadcast_if_few, union_all
 from careroster.operators.skew import find_hot_keys, mark_hot_keys
 from careroster.staging import settings, stored
@@ -141,11 +142,18 @@ def similar_texts(
     with settings(spark, _JOIN_IN_PLACE):
         if hot is not None or crowded_segments:
             found += [store("spread", union_all(spread_pairs(turn))) for turn in range(passes)]
-        equal = texts.join(others, [*keys, "text"], "left_semi").select(*keys, "text")
+        equal = _in_both(texts, others, [*keys, "text"])
         equal = equal.withColumns({"other_text": F.col("text"), "distance": F.lit(0)})
         return store("similar_texts", union_all([equal, union_all(found).distinct()]))
 
 
+def _in_both(texts: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """The texts that are among the others. A table holds all its own, but null equals nothing."""
+    if texts is others:
+        return texts.where(~any_of(map(F.isnull, columns))).select(columns)
+    return texts.join(others, columns, "left_semi").select(columns)
+
+
 def _filtered(sides: Sequence[DataFrame], signatures: DataFrame, join: str) -> list[DataFrame]:
     return [side.join(signatures, "signature", join) for side in sides]
 

@@ -11,10 +11,11 @@ from careroster.functions.contacts import NO_BIRTH_DATES, NO_EMAIL, name_parts
 from careroster.functions.text import digits, folded, is_filled
 from careroster.layouts import NAME_AND_BIRTH, PATIENT, WALK_IN_MRN
 from careroster.operators.components import connected_components
+from careroster.operators.frames import union_all
 from careroster.operators.pairs import pair_members
 from careroster.operators.programs import CCM, RPM
 from careroster.operators.similarity import similar_texts
-from careroster.operators.skew import enrich_by_key
+from careroster.operators.skew import enrich_by_key, pieces_of_keys
 from careroster.plans.screening.verdicts import enrolled
 from careroster.profiles import PROFILES, Profile, with_columns
 from careroster.sources.tables import Source, first_rows, open_tables, patient_rows
@@ -31,7 +32,8 @@ def likely_duplicate_charts(
     """Find every pair of patients with one birth date whose names are a typo or two apart.
 
     Each distinct name is looked up once, by signatures. Patients are paired only after their
-    names have matched, each pair once, and a common name's pairs are spread over all tasks.
+    names have matched, each pair once, and a common name's pairs are spread over all tasks. Most
+    patients have no partner, and drop out before the pairing.
     """
     firsts = first_rows(
         open_tables(spark, source), with_columns(profiles, *NAME_AND_BIRTH), NAME_AND_BIRTH
@@ -46,13 +48,20 @@ def likely_duplicate_charts(
     def named_by(text: str) -> Column:
         return F.struct("birth_date", F.col(text).alias("text"))
 
-    names = charts.drop("member").distinct()
-    links = (
-        similar_texts(names, names, ["birth_date"], max_distance)
-        .where(F.col("text") <= F.col("other_text"))
-        .select(named_by("text").alias("group"), named_by("other_text").alias("other"), "distance")
+    counted = checkpointed(charts.groupBy("birth_date", "text").count())
+    names = counted.drop("count")
+    close = similar_texts(names, names, ["birth_date"], max_distance)
+    between = close.where(F.col("text") < F.col("other_text"))
+    within = counted.where(F.col("count") > 1).withColumns(
+        {"other_text": F.col("text"), "distance": F.lit(0)}
     )
-    pairs = pair_members(links, charts.select(named_by("text").alias("group"), "member"))
+    links = union_all([between, within])
+
+    linked = links.select("birth_date", F.explode(F.array("text", "other_text")).alias("text"))
+    partnered = pieces_of_keys(charts, linked, ["birth_date", "text"])
+    group, other = named_by("text").alias("group"), named_by("other_text").alias("other")
+    members = checkpointed(partnered.select(group, "member"))
+    pairs = pair_members(links.select(group, other, "distance"), members)
     sides = (F.col(side)[key].alias(f"{key}_{side}") for side in "ab" for key in PATIENT)
     return pairs.select(*sides, "group.birth_date", "distance")
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from careroster.layouts import WALK_IN_MRN
 from careroster.operators.components import connected_components
 from careroster.operators.similarity import LONGEST_FOR_DELETIONS, similar_texts
+from careroster.plans.patients import identity
 from careroster.plans.patients.identity import (
     double_enrollments,
     likely_duplicate_charts,
@@ -18,7 +20,7 @@ from careroster.plans.patients.identity import (
 from careroster.plans.quality.lookups import unmatched_providers
 from careroster.profiles import PAYER_ONLY, SINGLE_PROVIDER
 from tests.brute_force import edit_distance, least_reachable
-from tests.support import bag, duck, export_row, view_rows, write_tables
+from tests.support import bag, duck, export_row, nodes, plan_of, view_rows, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -63,6 +65,15 @@ def test_no_similar_pair_is_missed(spark, limit, crowd):
     )
 
 
+def test_texts_equal_themselves_without_a_join_unless_they_are_null(spark):
+    rows = [(1, "ann"), (1, "anne"), (1, ""), (1, None), (None, "ann"), (None, "anne")]
+    texts = spark.createDataFrame(rows, "key int, text string")
+    found = similar_texts(texts, texts, ["key"], 2, store=lambda name, table: table)
+    assert "LeftSemi" not in plan_of(found)
+    assert bag(found) == bag(similar_texts(texts, texts.select("*"), ["key"], 2))
+    assert sorted(row.text for row in found.where("distance = 0").collect()) == ["", "ann", "anne"]
+
+
 def test_long_chains_and_large_stars_become_components(spark, salted):
     rng = random.Random(2)
     edges = [
@@ -95,6 +106,37 @@ def test_likely_duplicate_charts(spark, folder):
     assert expected and bag(likely_duplicate_charts(spark, folder)) == expected
 
 
+@pytest.fixture
+def odd_charts(tmp_path):
+    """Three charts of one person, among charts that are alone, repeated or incomplete."""
+    day = "1950-02-03"
+    charts = [("1", "Ann", day), ("2", " ANN", day), ("3", "Anne", day), ("1", "Ann", day)]
+    charts += [("4", "Roberta", day), ("4", "Ann", day), ("5", "Ann", "1961-04-05")]
+    charts += [(None, "Ann", day), (" ", "Ann", day), ("6", None, day), ("7", None, day)]
+    charts += [("8", "Ann", None), ("9", "Ann", None)]
+    rows = [
+        export_row(PAYER_ONLY, row_id, mrn=mrn, first_name=name, last_name="Lee", birth_date=born)
+        for row_id, (mrn, name, born) in enumerate(charts)
+    ]
+    return write_tables(tmp_path, roster_payer_only=rows)
+
+
+def test_repeated_and_incomplete_charts_add_no_pairs(spark, odd_charts, empty_dir):
+    pairs = likely_duplicate_charts(spark, odd_charts).select("mrn_a", "mrn_b", "distance")
+    assert sorted(pairs.collect()) == [("1", "2", 0), ("1", "3", 1), ("2", "3", 1)]
+    assert likely_duplicate_charts(spark, empty_dir).isEmpty()
+
+
+def test_names_are_grouped_once_and_only_charts_with_a_partner_are_paired(spark, odd_charts):
+    with patch.object(identity, "similar_texts", wraps=identity.similar_texts) as matching:
+        with patch.object(identity, "pair_members", wraps=identity.pair_members) as pairing:
+            likely_duplicate_charts(spark, odd_charts)
+    links, members = pairing.call_args.args
+    assert links.count() == 2
+    assert sorted(row.member.mrn for row in members.collect()) == ["1", "2", "3"]
+    assert nodes(plan_of(matching.call_args.args[0]), "Exchange") == []
+
+
 def persons_by_brute_force(folder, split_names=False):
     holders = defaultdict(list)
     for row in view_rows(folder, "patient_rows"):
